@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 _HALF_LOG_TWO_PI = 0.5 * math.log(2 * math.pi)
 
-# From this count on, three terms of Stirling's series are as good as the exact value.
-_SERIES_FROM = 64
+# From this count on, two terms of Stirling's continued fraction are as good as the exact value.
+_SERIES_FROM = 128
 _LOG_FACTORIALS = [math.lgamma(n + 1) for n in range(_SERIES_FROM)]
 _STIRLING_ERRORS = [0.0] + [
     _LOG_FACTORIALS[n] - ((n + 0.5) * math.log(n) - n + _HALF_LOG_TWO_PI)
@@ -25,9 +25,7 @@ def _tabulated(table: list[float], count: Column, beyond: Column) -> Column:
 
 
 def _stirling_series(count: Column) -> Column:
-    inverse = F.try_divide(F.lit(1.0), count)
-    square = inverse * inverse
-    return inverse * (1 / 12 - square * (1 / 360 - square / 1260))
+    return F.try_divide(count, 12.0 * count * count + 0.4)
 
 
 def _stirling_error(count: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hallscope.schemas import SEAT
 from hallscope.sources.floor_plans import FALLBACK_PLAN, PLAN_SUFFIX, parse_rules
+from hallscope.storage import materialize
 
 # The area of a seat that no rule covers.
 OTHER_AREA = "その他"
@@ -79,8 +80,8 @@ def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> Dat
 
 
 def seat_areas(rows: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
-    """The ``area`` of every seat that occurs in ``rows``, to join back on hall and unit."""
-    return place_seats(rows.select(*SEAT).distinct(), halls, area_maps).select(*SEAT, "area")
+    """The ``area`` of every seat that occurs in ``rows``, stored so that its size is known in a join."""
+    return materialize(place_seats(rows.select(*SEAT).distinct(), halls, area_maps).select(*SEAT, "area"))
 
 
 def with_earlier_overlaps(rules: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
 
     After a plain ``withColumns``, Catalyst copies a column's whole expression into every later
     filter and may move it into a lambda, where it runs once per array element. It does not look
-    through a generator, so the columns are emitted by a generator of one row.
+    through a generator, so the columns are emitted by a generator of one row. That also starts a
+    new method in the generated code, which keeps long formulas small enough for the JIT compiler.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select("*", F.inline(F.array(row)))

@@ -25,104 +25,91 @@ SMALLEST_LOG_LIKELIHOOD = -745.0
 # Added to every likelihood of a pooled estimate, so that counters which fit nothing favour nothing.
 LIKELIHOOD_FLOOR = 1e-10
 
-_LOG_LIKELIHOODS = [f"_log_likelihood{number}" for number in SETTINGS]
-_WEIGHTS = [f"_weight{number}" for number in SETTINGS]
-
-
-def _chances(setting: Column) -> Column:
-    """A usable setting's chances per spin, with their logarithms taken once per model."""
-    rb, total, grape = (1 / setting[name] for name in ("rb_odds", "total_odds", "grape_odds"))
-    chances = F.struct(
-        F.log(rb).alias("log_rb"),
-        F.log(total).alias("log_total"),
-        F.log(grape).alias("log_grape"),
-        (rb + total).alias("bonuses"),
-        grape.alias("grape"),
-    )
-    return F.when(setting["usable"], chances)
-
-
-def with_figures(rows: DataFrame, model_specs: DataFrame, model: str = "model_name", how: str = "left") -> DataFrame:
-    """Add the ``constants`` and per-setting ``chances`` of the model that a column names."""
-    figures = parse_specs(model_specs).select(
-        F.col("model_name").alias(model), "constants", F.transform("settings", _chances).alias("chances")
-    )
-    return rows.join(figures, model, how)
-
-
-def _with_log_likelihoods(rows: DataFrame, grapes: Column, min_spins: int) -> DataFrame:
+# Apart from a part that all settings share, a log-likelihood is linear in these five counts.
+# Their coefficients are worked out once per model, as plain columns: nested ones would make the
+# generated code too long for the JVM to compile, and the scoring several times slower.
+_COEFFICIENTS = {
+    "_regulars": "-ln({setting}.rb_odds)",
+    "_bonuses": "-ln({setting}.total_odds)",
+    "_grapes": "-ln({setting}.grape_odds)",
+    "_spins": "-1 / {setting}.rb_odds - 1 / {setting}.total_odds",
+    "_grape_spins": "-1 / {setting}.grape_odds",
+}
+_FIGURES = {
+    f"{count}_{number}": coefficient.format(setting=f"settings[{number - 1}]")
+    for number in SETTINGS
+    for count, coefficient in _COEFFICIENTS.items()
+}
+
+
+def _per_setting(template: str) -> list[str]:
+    return [template.format(n=number) for number in SETTINGS]
+
+
+def _with_figures(rows: DataFrame, model_specs: DataFrame, model: str = "model_name", how: str = "left") -> DataFrame:
+    """Add the ``constants`` and the coefficients of the model that a column names."""
+    coefficients = (f"{value} AS {name}" for name, value in _FIGURES.items())
+    return rows.join(parse_specs(model_specs).selectExpr(f"model_name AS {model}", "constants", *coefficients), model, how)
+
+
+def _with_log_likelihoods(figured: DataFrame, odds: str, min_spins: int) -> DataFrame:
     """Add each setting's log-likelihood; null if it is unusable or the counters are impossible.
 
-    Where ``grapes`` is null the grape factor is left out.
+    Where the grape ``odds`` are null or 0, the grape factor is left out.
     """
-    counted = rows.withColumns(
+    counted = figured.withColumn("_grapes", F.rint(F.try_divide("game", odds))).withColumns(
         {
-            "_spins": F.when((F.col("game") >= min_spins) & F.col("chances").isNotNull(), F.col("game")),
+            "_regulars": F.col("rb").cast("double"),
             "_bonuses": bonuses(),
-            "_grapes": F.coalesce(grapes, F.lit(0.0)),
-            "_grape_spins": F.when(grapes.isNull(), 0).otherwise(F.col("game")),
-        }
-    )
-    spins, rb, total, grapes = (F.col(name) for name in ("_spins", "rb", "_bonuses", "_grapes"))
-    shared = F.log(spins) * (rb + total + grapes) - reduce(add, map(log_factorial, (rb, total, grapes)))
-    return counted.withColumn("_shared", shared).withColumns(
-        {
-            name: F.expr(
-                f"""_shared + rb * chances[{index}].log_rb + _bonuses * chances[{index}].log_total
-                + _grapes * chances[{index}].log_grape - _spins * chances[{index}].bonuses
-                - _grape_spins * chances[{index}].grape"""
-            )
-            for index, name in enumerate(_LOG_LIKELIHOODS)
+            "_grapes": F.coalesce("_grapes", F.lit(0.0)),
+            "_spins": F.when(F.col("game") >= min_spins, F.col("game").cast("double")),
+            "_grape_spins": F.when(F.col("_grapes").isNull(), 0.0).otherwise(F.col("game")),
         }
     )
+    hits = [F.col(name) for name in ("_regulars", "_bonuses", "_grapes")]
+    shared = F.log("_spins") * reduce(add, hits) - reduce(add, map(log_factorial, hits))
+    linear = " + ".join(f"{count} * {count}_{{n}}" for count in _COEFFICIENTS)
+    return with_computed(counted, _shared=shared).selectExpr("*", *_per_setting(f"_shared + {linear} AS _log_{{n}}"))
 
 
-def _grape_count(odds: str) -> Column:
-    return F.rint(F.try_divide("game", odds))
+def _with_posterior(figured: DataFrame, min_spins: int) -> DataFrame:
+    best = F.greatest(*_per_setting("_log_{n}"))
+    weighted = (
+        _with_log_likelihoods(figured, "grape_odds", min_spins)
+        .withColumn("_best", best)
+        .selectExpr("*", *_per_setting("coalesce(exp(_log_{n} - _best), 0D) AS _weight_{n}"))
+        .withColumn("_scale", F.expr(f"try_divide(1D, {' + '.join(_per_setting('_weight_{n}'))})"))
+    )
+    shares = F.expr(f"array({', '.join(_per_setting('_weight_{n} * _scale'))})")
+    scored = with_computed(weighted, posterior=F.when(F.col("_best") >= SMALLEST_LOG_LIKELIHOOD, shares))
+    return scored.selectExpr(*(name for name in figured.columns if name not in {"constants", *_FIGURES}), "posterior")
 
 
-def with_posterior(rows: DataFrame, min_spins: int = MIN_SPINS) -> DataFrame:
-    """Add ``posterior`` to rows that have counters, ``grape_odds`` and a model's ``chances``.
+def score(days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS, cherry_aimed: bool = False) -> DataFrame:
+    """Add inferred ``grape_odds`` and the ``posterior`` to machine-days that have a ``model_name``.
 
-    It holds the six unrounded probabilities, or null if the day cannot be scored: too few spins,
-    missing bonus counts, no usable setting, or counters that fit none. Grape odds that are null or
-    0 leave the grape factor out.
+    The posterior holds the six unrounded probabilities, or null if the day cannot be scored: too
+    few spins, missing bonus counts, no usable setting, or counters that fit none.
     """
-    best = F.greatest(*_LOG_LIKELIHOODS)
-    weighted = (
-        _with_log_likelihoods(rows, _grape_count("grape_odds"), min_spins)
-        .withColumn("_best", F.when(best >= SMALLEST_LOG_LIKELIHOOD, best))
-        .withColumns(
-            {
-                weight: F.coalesce(F.exp(F.col(log_likelihood) - F.col("_best")), F.lit(0.0))
-                for weight, log_likelihood in zip(_WEIGHTS, _LOG_LIKELIHOODS)
-            }
-        )
-        .withColumn("_sum", reduce(add, map(F.col, _WEIGHTS)))
-    )
-    shares = F.array(*(F.try_divide(weight, "_sum") for weight in _WEIGHTS))
-    scored = with_computed(weighted, posterior=F.when(F.col("_best").isNotNull(), shares))
-    return scored.select(*rows.columns, "posterior").drop("constants", "chances")
+    figured = _with_figures(days, model_specs)
+    return _with_posterior(figured.withColumn("grape_odds", grape_odds("constants", cherry_aimed)), min_spins)
 
 
-def score(
-    days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS, cherry_aimed: bool = False
-) -> DataFrame:
-    """Add inferred ``grape_odds`` and the ``posterior`` to machine-days that name their model."""
-    figured = with_figures(days, model_specs)
-    return with_posterior(figured.withColumn("grape_odds", grape_odds("constants", cherry_aimed)), min_spins)
+def rescore(days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS) -> DataFrame:
+    """Like :func:`score`, for machine-days that bring their ``grape_odds`` along."""
+    return _with_posterior(_with_figures(days, model_specs), min_spins)
 
 
 def scored_days(results: DataFrame, models: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS) -> DataFrame:
     """Only the results that can be scored. Most others are dropped at the scan or in the join."""
     eligible = results.where(F.col("game") >= min_spins).dropna(subset=["bb", "rb"]).join(models, "model_id")
-    figured = with_figures(eligible, model_specs, how="inner").withColumn("grape_odds", grape_odds("constants"))
-    return with_posterior(figured, min_spins).where(F.col("posterior").isNotNull())
+    figured = _with_figures(eligible, model_specs, how="inner").withColumn("grape_odds", grape_odds("constants"))
+    return _with_posterior(figured, min_spins).where(F.col("posterior").isNotNull())
 
 
 def percent(setting_no: int) -> Column:
     """A setting's probability in whole hundredths; 0 for a day that is not scored."""
-    return F.coalesce(F.rint(F.get("posterior", setting_no - 1) * 100).cast("int"), F.lit(0))
+    return F.expr(f"coalesce(int(rint(posterior[{setting_no - 1}] * 100)), 0)")
 
 
 def high_percent() -> Column:
@@ -135,26 +122,18 @@ def five_more() -> Column:
     return high_percent() / 100.0
 
 
-def with_pooled_estimate(
-    cells: DataFrame, model_specs: DataFrame, model: str, min_spins: int = MIN_SPINS
-) -> DataFrame:
+def with_pooled_estimate(cells: DataFrame, model_specs: DataFrame, model: str, min_spins: int = MIN_SPINS) -> DataFrame:
     """Add ``inferred_odds`` and ``five_more`` to counters that may be sums over many machines.
 
     Sums are judged by the figures of one ``model``, with default constants if it has none. Grapes
     always count, every usable setting gets a floor under its likelihood, and rounding comes last.
     """
-    figured = with_figures(cells, model_specs, model).withColumn("inferred_odds", grape_odds(constants_or_default()))
-    grapes = _grape_count("inferred_odds")
-
-    def floored(index: int, log_likelihood: str) -> Column:
-        likelihood = F.coalesce(F.when(grapes.isNotNull(), F.exp(log_likelihood)), F.lit(0.0))
-        return F.when(F.get("chances", index).isNotNull(), likelihood + LIKELIHOOD_FLOOR).otherwise(0.0)
-
-    weighted = _with_log_likelihoods(figured, grapes, min_spins).withColumns(
-        {_WEIGHTS[index]: floored(index, name) for index, name in enumerate(_LOG_LIKELIHOODS)}
-    )
-    high = reduce(add, (F.col(_WEIGHTS[number - 1]) for number in HIGH_SETTINGS))
-    share = F.when(F.col("game") >= min_spins, F.try_divide(high, reduce(add, map(F.col, _WEIGHTS))))
-    return weighted.select(
-        *cells.columns, "inferred_odds", F.coalesce(round_even(share, 2), F.lit(0.0)).alias("five_more")
+    figured = _with_figures(cells, model_specs, model).withColumn("inferred_odds", grape_odds(constants_or_default()))
+    likelihood = "coalesce(if(_grape_spins > 0, exp(_log_{n}), NULL), 0D)"
+    usable = "_spins_{n} + _grape_spins_{n} IS NOT NULL"
+    weighted = _with_log_likelihoods(figured, "inferred_odds", min_spins).selectExpr(
+        "*", *_per_setting(f"if({usable}, {likelihood} + {LIKELIHOOD_FLOOR}, 0D) AS _weight_{{n}}")
     )
+    high = reduce(add, (F.col(f"_weight_{number}") for number in HIGH_SETTINGS))
+    share = F.when(F.col("game") >= min_spins, F.try_divide(high, F.expr(" + ".join(_per_setting("_weight_{n}")))))
+    return weighted.select(*cells.columns, "inferred_odds", F.coalesce(round_even(share, 2), F.lit(0.0)).alias("five_more"))

@@ -2,7 +2,7 @@
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallscope.defaults import BENCHMARK_SETTING
@@ -10,6 +10,7 @@ from hallscope.functions.dates import month_start, month_text
 from hallscope.functions.distributions import binomial_probability, binomial_sigma, binomial_support
 from hallscope.functions.rates import over_positive
 from hallscope.schemas import SEAT
+from hallscope.session import shuffle_partitions
 from hallscope.sources.model_specs import setting_chances
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize
@@ -22,7 +23,7 @@ def _played(results: DataFrame) -> DataFrame:
     return results.where((F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0))
 
 
-def _spins_and_hits() -> list:
+def _spins_and_hits() -> list[Column]:
     return [F.sum("game").alias("spins"), (F.sum("bb") + F.sum("rb")).alias("hits")]
 
 
@@ -80,45 +81,52 @@ def bonus_central_intervals(spark: SparkSession, data: Data, *, setting_no: int
     count however many machines there are.
     """
     tables = Tables(spark, data)
-    case = ["model_name", "game"]
     tally = materialize(
         tables.with_model(tables["results"].where((F.col("game") > 0) & (F.col("bb") >= 0)))
         .join(setting_chances(tables["model_specs"], setting_no, "bb_odds"), "model_name")
-        .groupBy(*case, "chance", "bb")
+        .groupBy("model_name", "chance", "game", "bb")
         .count()
     )
-    game, chance, hits = F.col("game"), F.col("chance"), F.col("hits")
+    binomial, game, chance, hits = ["chance", "game"], F.col("game"), F.col("chance"), F.col("hits")
     tails = {level: (100 - level) / 200 for level in CENTRAL_LEVELS}
     # Counts below this range hold less mass than a double can add; those above it lie past every quantile.
     lowest, _ = binomial_support(game, chance, tail=1e-18)
     _, highest = binomial_support(game, chance, tail=min(tails.values()))
-    up_to = Window.partitionBy(*case).orderBy("hits").rowsBetween(Window.unboundedPreceding, 0)
+    up_to = Window.partitionBy(*binomial).orderBy("hits").rowsBetween(Window.unboundedPreceding, 0)
 
-    def quantile(mass: float):
+    def quantile(mass: float) -> Column:
         return F.min(F.when(F.col("cumulative") >= mass, hits))
 
-    levels = [
-        F.struct(F.lit(level).alias("level_pct"), quantile(tail).alias("low_count"), quantile(1 - tail).alias("high_count"))
-        for level, tail in tails.items()
-    ]
+    # The cases are few bytes but much work, so they are spread before they are expanded.
     ranges = (
-        tally.groupBy(*case)
-        .agg(F.max("chance").alias("chance"))
+        tally.select(*binomial)
+        .repartition(shuffle_partitions(spark), *binomial)
+        .distinct()
         .withColumn("hits", F.explode(F.sequence(lowest, highest)))
-        .withColumn("cumulative", F.sum(binomial_probability(hits, game, chance)).over(up_to))
-        .groupBy(*case)
-        .agg(F.array(*levels).alias("levels"))
-    )
-    inside = F.col("bb").between(F.col("low_count"), F.col("high_count"))
-    interval = [*case, "level_pct", "low_count", "high_count"]
-    return (
-        ranges.join(tally, case)
-        .select(*case, F.inline_outer("levels"), "bb", "count")
-        .groupBy(*interval)
+        .withColumn("probability", binomial_probability(hits, game, chance))
+        .withColumn("cumulative", F.sum("probability").over(up_to))
+        .groupBy(*binomial)
         .agg(
-            F.try_divide("game", "high_count").alias("best_odds"),
-            F.try_divide("game", "low_count").alias("worst_odds"),
+            *(quantile(tail).alias(f"low{level}") for level, tail in tails.items()),
+            *(quantile(1 - tail).alias(f"high{level}") for level, tail in tails.items()),
+        )
+    )
+
+    def interval(level: int) -> Column:
+        low, high = F.col(f"low{level}"), F.col(f"high{level}")
+        return F.struct(
+            F.lit(level).alias("level_pct"),
+            F.max(low).alias("low_count"),
+            F.max(high).alias("high_count"),
+            F.try_divide(game, F.max(high)).alias("best_odds"),
+            F.try_divide(game, F.max(low)).alias("worst_odds"),
             F.sum("count").alias("n_results"),
-            F.sum(F.when(inside, F.col("count")).otherwise(0)).alias("n_inside"),
+            F.sum(F.when(F.col("bb").between(low, high), F.col("count")).otherwise(0)).alias("n_inside"),
         )
+
+    return (
+        tally.join(ranges.hint("shuffle_hash"), binomial)
+        .groupBy("model_name", *binomial)
+        .agg(F.array(*map(interval, CENTRAL_LEVELS)).alias("intervals"))
+        .select("model_name", "game", F.inline("intervals"))
     )

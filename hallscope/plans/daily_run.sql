@@ -11,7 +11,7 @@ WITH listed AS (
     FROM harvest_pages JOIN listed ON file_stem = file_name[:-16]
     WHERE play_date IS NOT NULL
     QUALIFY bool_and(model_name <> '') OVER (PARTITION BY file_name ORDER BY row_no)
-), stored AS (
+), stored AS MATERIALIZED (
     FROM loaded
     UNION ALL BY NAME
     FROM harvested ANTI JOIN loaded USING (hall_id, unit_no, play_date)

@@ -39,14 +39,15 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_features(results: DataFrame, holdout_start: date) -> DataFrame:
-    eligible = results.where((F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0)).dropna(subset=["medals"])
+def _with_features(tables: Tables, holdout_start: date) -> DataFrame:
+    eligible = tables["results"].where((F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0)).dropna(subset=["medals"])
     usual = (
         eligible.where((F.col("play_date") < holdout_start) & F.col("game").between(F.greatest("bb", "rb"), _MAX_SPINS))
         .groupBy("model_id")
         .agg(*((F.sum(name) / F.sum("game")).alias(f"usual_{name}") for name in ("bb", "rb")))
     )
-    return eligible.join(materialize(usual), "model_id", "left").withColumns(_features())
+    labelled = eligible.join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
+    return labelled.join(materialize(usual), "model_id", "left").withColumns(_features())
 
 
 def _train(examples: DataFrame, path: str) -> None:
@@ -66,7 +67,7 @@ def setting_classifier(
     on, all settings are equally likely.
     """
     tables, folder = Tables(spark, data), f"{workspace(spark, out_dir)}/setting_classifier"
-    days = _with_features(tables["results"], holdout_start).join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
+    days = _with_features(tables, holdout_start)
     held_out = F.col("play_date") >= holdout_start
     examples = materialize(days.where(~held_out & F.col("known_setting").isNotNull()).select("known_setting", *_features()))
     if examples.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.rates import MEDALS_PER_SPIN
 from hallscope.sources.tables import Data, Tables
+from hallscope.storage import materialize
 
 # The constants, and the counter that each is paid for.
 _TERMS = {"pay_bb": "bb", "pay_rb": "rb", "pay_spin": "game"}
@@ -50,7 +51,7 @@ def payout_constants_fit(spark: SparkSession, data: Data, *, min_results: int =
         swapped = _determinant(["paid" if name == counter else name for name in counters])
         return F.when(F.col("fitted"), F.try_divide(swapped, "determinant"))
 
-    fits = (
+    fits = materialize(
         days.groupBy("model_id")
         .agg(F.count("*").alias("n_results"), *moments)
         .withColumn("determinant", _determinant(counters))
@@ -58,8 +59,5 @@ def payout_constants_fit(spark: SparkSession, data: Data, *, min_results: int =
         .select("model_id", "n_results", "fitted", *(solved(counter).alias(name) for name, counter in _TERMS.items()))
     )
     residual = F.col("paid") - sum(F.col(name) * F.col(counter) for name, counter in _TERMS.items())
-    return (
-        days.join(fits, "model_id")
-        .groupBy("model_id")
-        .agg(*(F.max(name).alias(name) for name in fits.columns[1:]), F.sqrt(F.avg(residual * residual)).alias("rmse"))
-    )
+    errors = days.join(fits, "model_id").groupBy("model_id").agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    return fits.join(errors, "model_id")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hallscope.functions.dates import calendar_parts
 from hallscope.operators.areas import seat_areas
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
-from hallscope.operators.posterior import five_more, with_figures, with_posterior
+from hallscope.operators.posterior import five_more, rescore
 from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
-from hallscope.sinks.exports import read_csv, write_csv, write_csv_per_hall
+from hallscope.sinks.exports import read_csv, write_csv_per_hall
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize, workspace
 
@@ -20,42 +20,35 @@ ENRICHED_SCHEMA = (
 )
 
 
-def _enriched(tables: Tables, cherry_aimed: bool = False) -> DataFrame:
+def enrich_unit_days(spark: SparkSession, data: Data, *, out_dir: str | None = None, cherry_aimed: bool = False) -> DataFrame:
+    """Every machine-day with names, odds, area, calendar parts and its chance of a high setting.
+
+    No column is null. Each hall's rows are written as CSV under ``enriched``. They are gathered by
+    hall while they are still narrow, and rebalancing spreads a giant hall over several files.
+    """
+    tables = Tables(spark, data)
     results = tables["results"]
-    seats = materialize(tables.with_hall(seat_areas(results, tables["halls"], tables["area_maps"])))
-    days = tables.with_model(results).join(seats, list(SEAT))
-    return (
+    placed = results.join(seat_areas(results, tables["halls"], tables["area_maps"]), list(SEAT))
+    days = tables.with_model(tables.with_hall(placed.hint("rebalance", "hall_id")))
+    rows = (
         with_daily_figures(days, tables["model_specs"], cherry_aimed)
         .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")
         .withColumns({**calendar_parts(), "unit_last": F.abs(F.col("unit_no") % 10).cast("string")})
     )
-
-
-def enrich_unit_days(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, cherry_aimed: bool = False
-) -> DataFrame:
-    """Every machine-day with names, odds, area, calendar parts and its chance of a high setting.
-
-    No column is null. Each hall's rows are written as CSV under ``enriched``.
-    """
-    rows = _enriched(Tables(spark, data), cherry_aimed)
     write_csv_per_hall(rows, f"{workspace(spark, out_dir)}/enriched")
     return rows
 
 
-def rescore_saved_csv(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, saved_dir: str | None = None
-) -> DataFrame:
+def rescore_saved_csv(spark: SparkSession, data: Data, *, out_dir: str | None = None, saved_dir: str | None = None) -> DataFrame:
     """Estimate the settings again from saved CSV alone, say after published odds were corrected.
 
     ``saved_dir`` is an earlier export of the enriched rows; without one they are saved first.
     """
-    tables = Tables(spark, data)
     if saved_dir is None:
-        saved_dir = f"{workspace(spark, out_dir)}/saved"
-        write_csv(_enriched(tables), saved_dir)
+        out_dir = workspace(spark, out_dir)
+        enrich_unit_days(spark, data, out_dir=out_dir)
+        saved_dir = f"{out_dir}/enriched"
     saved = read_csv(spark, saved_dir, ENRICHED_SCHEMA).fillna("").select(
         *UNIT_DAY, "hall_name", "model_name", "area", *COUNTERS, "grape_odds", F.col("five_more").alias("five_more_saved")
     )
-    rescored = with_posterior(with_figures(saved, tables["model_specs"]))
-    return rescored.select(*saved.columns, five_more().alias("five_more_new"))
+    return rescore(saved, Tables(spark, data)["model_specs"]).select(*saved.columns, five_more().alias("five_more_new"))

@@ -8,7 +8,7 @@ from hallscope.functions.rates import grape_odds, zero_if_negligible
 from hallscope.operators import posterior
 from hallscope.operators.tracking import track_beliefs
 from hallscope.schemas import UNIT_DAY
-from hallscope.sources.model_specs import SETTINGS, constants_or_default, published_settings
+from hallscope.sources.model_specs import SETTINGS, constants_or_default, parse_specs, published_settings
 from hallscope.sources.setting_labels import known_settings
 from hallscope.sources.tables import Data, Tables
 
@@ -25,7 +25,7 @@ def inferred_grape_odds(spark: SparkSession, data: Data) -> DataFrame:
     constants standing in for models that publish none.
     """
     tables = Tables(spark, data)
-    return posterior.with_figures(tables.with_model(tables["results"]), tables["model_specs"]).select(
+    return tables.with_model(tables["results"]).join(parse_specs(tables["model_specs"]), "model_name", "left").select(
         "result_id",
         "model_name",
         grape_odds("constants").alias("grape_off"),
