@@ -61,10 +61,10 @@ def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> Dat
     The first rule whose range holds the seat wins. A hall without a plan of its own uses the
     fallback plan, and seats of unknown halls are dropped.
     """
-    blocks = _covering_blocks(parse_rules(area_maps))
+    blocks = materialize(_covering_blocks(parse_rules(area_maps)))
     levels = F.sequence(F.lit(0), F.coalesce("top_level", F.lit(0)))
     return (
-        seats.join(_hall_plans(halls, area_maps, blocks), "hall_id")
+        seats.join(materialize(_hall_plans(halls, area_maps, blocks)), "hall_id")
         .withColumn("level", F.explode(levels))
         .withColumn("block", _block_of("unit_no"))
         .join(blocks, ["map_file", "level", "block"], "left")

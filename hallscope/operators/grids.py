@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions import ColumnOrName, as_column
 from hallscope.functions.rates import is_hit, summed
+from hallscope.storage import materialize
 
 TOTAL = "total"
 PAYOUT_COUNTERS = ("game", "medals")
@@ -59,7 +60,7 @@ def mark_shown_lines(cells: DataFrame, line: Sequence[str], column: str, filled:
     positions = column_positions(cells.where(F.col(line[0]).isNull()), column)
     second = positions.where(F.col("column_pos") == 2).select("hall_id", F.col(column).alias("_second"))
     shown = anywhere_on_line(F.col(column).eqNullSafe(F.col("_second")) & filled, line)
-    return cells.join(second, "hall_id", "left").withColumn("shown", shown).drop("_second")
+    return cells.join(materialize(second), "hall_id", "left").withColumn("shown", shown).drop("_second")
 
 
 def hits_per_line(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:

@@ -9,7 +9,7 @@ from hallscope.schemas import SEAT
 from hallscope.sinks.exports import quarantine
 from hallscope.sources.floor_plans import parse_rules, unreadable_plans
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import workspace
+from hallscope.storage import materialize, workspace
 
 
 def area_rules(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +31,9 @@ def unit_areas(spark: SparkSession, data: Data) -> DataFrame:
 def area_map_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Signs of a stale plan on each hall's newest day: mixed islands and uncovered seats."""
     tables = Tables(spark, data)
-    named = tables.with_model(tables["results"])
-    newest = named.groupBy("hall_id").agg(F.max("play_date").alias("play_date"))
-    floor = named.join(newest, ["hall_id", "play_date"]).select("result_id", *SEAT, "play_date", "model_name")
+    last_day = F.max("play_date").alias("play_date")
+    machines = materialize(tables.with_model(tables["results"].groupBy(*SEAT, "model_id").agg(last_day)))
+    floor = machines.join(machines.groupBy("hall_id").agg(last_day), ["hall_id", "play_date"], "left_semi")
     island = ["hall_id", "area", "play_date"]
     return (
         place_seats(floor, tables["halls"], tables["area_maps"])

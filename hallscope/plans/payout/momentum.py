@@ -14,6 +14,7 @@ from hallscope.operators.ranking import with_ranks
 from hallscope.operators.rolling import with_rolling_medals
 from hallscope.schemas import UNIT_DAY
 from hallscope.sources.tables import Data, Tables
+from hallscope.storage import materialize
 
 _HALL_MODEL = ("hall_id", "model_id")
 _SPANS = (3, 5, 7)
@@ -76,7 +77,7 @@ def next_day_picks(
     age = F.datediff("pick_date", "play_date")
     order = Window.partitionBy("hall_id", "model_name").orderBy("prior", "unit_no")
     picks = (
-        selected.join(pick_dates, "hall_id")
+        selected.join(materialize(pick_dates), "hall_id")
         .where(age <= prior_days)
         .groupBy("hall_id", "model_name", "pick_date", "unit_no")
         .agg(F.zeroifnull(F.sum("medals")).alias("prior"), F.count("*").alias("n_days"), F.min(age).alias("age"))

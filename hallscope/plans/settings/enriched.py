@@ -28,8 +28,8 @@ def enrich_unit_days(spark: SparkSession, data: Data, *, out_dir: str | None = N
     """
     tables = Tables(spark, data)
     results = tables["results"]
-    placed = results.join(seat_areas(results, tables["halls"], tables["area_maps"]), list(SEAT))
-    days = tables.with_model(tables.with_hall(placed.hint("rebalance", "hall_id")))
+    seats = materialize(tables.with_hall(seat_areas(results, tables["halls"], tables["area_maps"])))
+    days = tables.with_model(results.join(seats, list(SEAT)).hint("rebalance", "hall_id"))
     rows = (
         with_daily_figures(days, tables["model_specs"], cherry_aimed)
         .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")

@@ -13,10 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a giant hall in a join even if the next operator must then shuffle again ...
+    # Split a giant hall in a join even if the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # ... and never let a per-seat window or aggregate inherit a partitioning by hall alone.
-    "spark.sql.requireAllClusterKeysForDistribution": "true",
     # Drop folders hold very many small files.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Recording the Python call site of every column doubles the time to build a plan.

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from hallscope.functions.dates import Period, month_start
 from hallscope.functions.text import contains_fragment
 from hallscope.schemas import SCHEMAS
-from hallscope.storage import exists
+from hallscope.storage import exists, materialize
 
 MONTH_PARTITION = "play_month"
 
 
+def _of_months(parts: list[DataFrame], wanted: Column) -> list[DataFrame]:
+    return [part.where(wanted) if MONTH_PARTITION in part.columns else part for part in parts]
+
+
 class Tables:
     """Named tables, each found as ``<folder>/<name>.parquet``.
 
@@ -60,16 +64,12 @@ class Tables:
             raise FileNotFoundError(f"no {name}.parquet in {self!r}")
         return reduce(DataFrame.unionByName, (part.drop(MONTH_PARTITION) for part in parts))
 
-    def _results_of_months(self, wanted: Column) -> DataFrame:
-        parts = self.parts("results")
-        return self._union("results", [p.where(wanted) if MONTH_PARTITION in p.columns else p for p in parts])
-
     def results(self, period: Period | None = None) -> DataFrame:
         """The results of a period, or all. Months outside the period are never opened."""
         if period is None:
             return self["results"]
         months = F.col(MONTH_PARTITION).between(month_start(period.start), period.end)
-        return self._results_of_months(months).where(period.contains())
+        return self._union("results", _of_months(self.parts("results"), months)).where(period.contains())
 
     def results_on(self, hall_days: DataFrame) -> DataFrame:
         """The results of the given pairs of ``hall_id`` and ``play_date``.
@@ -82,7 +82,7 @@ class Tables:
         dates = [f"date_from_unix_date({day})" for day in sorted(days)] or ["NULL"]
         months = ", ".join(f"trunc({day}, 'month')" for day in dates)
         return (
-            self._results_of_months(F.expr(f"{MONTH_PARTITION} IN ({months})"))
+            self._union("results", _of_months(self.parts("results"), F.expr(f"{MONTH_PARTITION} IN ({months})")))
             .where(f"play_date IN ({', '.join(dates)})")
             .join(hall_days.distinct(), ["hall_id", "play_date"], "left_semi")
         )
@@ -110,7 +110,7 @@ class Tables:
 
     def hall_directory(self) -> DataFrame:
         """The ``hall_id`` of each exact pair of ``prefecture_name`` and ``hall_name``."""
-        return (
+        return materialize(
             self["halls"]
             .join(self["prefectures"], "prefecture_id")
             .groupBy("prefecture_name", "hall_name")
@@ -118,4 +118,18 @@ class Tables:
         )
 
 
+class OneHall(Tables):
+    """The same tables narrowed to one hall: the first whose name contains ``fragment``."""
+
+    def __init__(self, tables: Tables, fragment: str):
+        super().__init__(tables.spark, tables)
+        self.hall_id = tables["halls"].where(contains_fragment("hall_name", fragment)).agg(F.min("hall_id")).first()[0]
+        if self.hall_id is None:
+            raise LookupError(f"no hall's name contains {fragment!r}")
+
+    def parts(self, name: str) -> list[DataFrame]:
+        own = F.col("hall_id") == self.hall_id
+        return [part.where(own) if "hall_id" in part.columns else part for part in super().parts(name)]
+
+
 Data = str | PathLike | Tables

@@ -53,8 +53,10 @@ def workspace(spark: SparkSession, out_dir: str | None = None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder, and read from there.
 
-    The table outlives any executor, later steps read only the columns they need, and its real
-    size decides whether it is broadcast. It is dropped when this application ends.
+    The table outlives any executor, and later steps read only the columns they need. In a join its
+    real size decides whether it is broadcast, and if it is not, Spark can split a skewed key of the
+    other side, which it cannot do against the output of an aggregate or window. The table is dropped
+    when this application ends.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/hallscope/step-{uuid.uuid4().hex}"
