@@ -8,7 +8,6 @@ join with its current weights and an aggregation.
 
 import sys
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame

@@ -1,4 +1,4 @@
-"""Telling the groups that fit one task from those that must be spread over many."""
+"""Keeping work evenly spread over tasks."""
 
 from collections.abc import Callable, Sequence
 
@@ -11,6 +11,15 @@ from hallscope.storage import materialize
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+def spread(texts: DataFrame) -> DataFrame:
+    """Deal a scan of raw texts out to all cores, if it has fewer partitions than there are cores.
+
+    Pages and CSV bodies compress so well that splitting them by stored size leaves cores idle.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+
+
 def by_group_size(
     rows: DataFrame, group: Sequence[str], ordinary: Transformation, oversized: Transformation
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from hallscope.plans.collection.coverage import (
     extract_summary,
     missing_dates,
     report_period_coverage,
+    short_days,
     store_audit,
 )
-from hallscope.plans.collection.harvest import harvest_pages, page_identity
+from hallscope.plans.collection.harvest import harvest_manifest, harvest_pages, page_identity
 from hallscope.plans.collection.second_source import second_source_export, second_source_reconcile
 from hallscope.plans.collection.worklist import hall_lookup, worklist_due_days, worklist_extract
 from hallscope.plans.daily import daily_run
@@ -88,6 +89,7 @@ __all__ = [
     "hall_lookup",
     "hall_profile_clusters",
     "hall_setting_mix",
+    "harvest_manifest",
     "harvest_pages",
     "history_report",
     "history_sheet_layout",
@@ -130,6 +132,7 @@ __all__ = [
     "setting_predict_report",
     "setting_table",
     "sheet_workbook_export",
+    "short_days",
     "store_audit",
     "store_create",
     "unit_areas",

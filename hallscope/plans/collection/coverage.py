@@ -60,6 +60,20 @@ def backfill_worklist(spark: SparkSession, data: Data, *, run_date: date = RUN_D
     )
 
 
+def short_days(spark: SparkSession, data: Data) -> DataFrame:
+    """Stored days with fewer units than the stored days on both sides: collections that broke off.
+
+    The gap checks count such a day as present, so this is the list of days to fetch again.
+    """
+    days = Window.partitionBy("hall_id").orderBy("play_date")
+    return (
+        _hall_days(Tables(spark, data)["results"])
+        .withColumn("expected_rows", F.least(F.lag("n_rows").over(days), F.lead("n_rows").over(days)))
+        .withColumn("missing_rows", F.col("expected_rows") - F.col("n_rows"))
+        .where(F.col("missing_rows") > 0)
+    )
+
+
 def report_period_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Each report's window as of the day after a hall's newest, and how much of it is stored."""
     run_date = F.col("run_date")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.defaults import RESULT_SITE
+from hallscope.operators.skew import spread
 from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine
 from hallscope.sinks.named_files import write_named_files
@@ -15,7 +16,7 @@ from hallscope.storage import materialize, workspace
 
 def page_identity(spark: SparkSession, data: Data, *, site: str = RESULT_SITE) -> DataFrame:
     """The date and hall of each saved page by its address and by its title, and whether they agree."""
-    identified = pages.identify_pages(Tables(spark, data)["saved_pages"], site)
+    identified = pages.identify_pages(spread(Tables(spark, data)["saved_pages"]), site)
     return identified.withColumn("dates_agree", F.col("url_date") == F.col("title_date"))
 
 
@@ -33,7 +34,7 @@ def harvest_pages(
     ``only_halls`` narrows the harvest to pairs of ``prefecture_name`` and ``hall_name``.
     """
     tables, root = Tables(spark, data), workspace(spark, out_dir)
-    parsed = materialize(pages.parse_pages(tables["saved_pages"]))
+    parsed = materialize(pages.parse_pages(spread(tables["saved_pages"])))
     accepted = pages.accepted_pages(parsed)
     if only_halls is not None:
         accepted = accepted.join(only_halls, ["prefecture_name", "hall_name"], "left_semi")
@@ -44,3 +45,21 @@ def harvest_pages(
         lambda: quarantine(pages.rejected_pages(parsed), root, "pages", ["page_id"]),
     )
     return units.select("file_name", "row_no", "page_id", *RECORD_COLUMNS)
+
+
+def harvest_manifest(spark: SparkSession, data: Data) -> DataFrame:
+    """Account for every saved page: 'kept', 'superseded' by a later fetch, or why it is rejected.
+
+    ``kept_page_id`` is the page that supplies its hall-day; without one the day must be fetched again.
+    """
+    parsed = pages.parse_pages(spread(Tables(spark, data)["saved_pages"]))
+    versions = materialize(parsed.select("page_id", "file_name", "fetched_at", "reason", F.array_size("units").alias("n_rows")))
+    kept = pages.newest_versions(pages.accepted_pages(versions)).select("file_name", F.col("page_id").alias("kept_page_id"))
+    outcome = F.when(F.col("page_id") == F.col("kept_page_id"), "kept").otherwise("superseded")
+    return versions.join(kept, "file_name", "left").select(
+        "page_id",
+        F.coalesce("reason", outcome).alias("status"),
+        "file_name",
+        F.zeroifnull("n_rows").cast("bigint").alias("n_rows"),
+        "kept_page_id",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.rates import summed
 from hallscope.operators.aliases import apply_aliases
 from hallscope.operators.deliveries import good_records
+from hallscope.operators.skew import spread
 from hallscope.schemas import STORE_TABLES
 from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine
@@ -79,7 +80,7 @@ def register_halls(spark: SparkSession, data: Data, *, out_dir: str | None = Non
 def register_models(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Add the model names met in delivered files to the store. Old ids stay; new names get new ones."""
     store = Store(spark, workspace(spark, out_dir), data)
-    records = good_records(with_records(with_name_parts(store["drop_files"])))
+    records = good_records(with_records(with_name_parts(spread(store["drop_files"]))))
     names = materialize(
         records.groupBy("model_name")
         .agg(F.count("*").alias("n_records"))

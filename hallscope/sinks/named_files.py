@@ -35,6 +35,11 @@ def unescape_name(name: Column) -> Column:
     return F.replace(name, F.lit("%25"), F.lit("%"))
 
 
+def open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for one of Spark's URIs, and the folder's path in it."""
+    return fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+
+
 def _fit(name: str) -> str:
     """A name that is too long for a file system keeps its start and its ending around a digest."""
     encoded = name.encode()
@@ -51,7 +56,7 @@ def _holds(filesystem: fs.FileSystem, path: str, content: bytes) -> bool:
 
 
 def _write_batches(folder_uri: str, batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-    filesystem, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    filesystem, folder = open_folder(folder_uri)
     for batch in batches:
         for name, content in zip(*(column.to_pylist() for column in batch.columns)):
             path = f"{folder}/{_fit(name)}"

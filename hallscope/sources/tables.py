@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.dates import Period, month_start
 from hallscope.functions.text import contains_fragment
 from hallscope.schemas import SCHEMAS
-from hallscope.storage import exists, materialize
+from hallscope.storage import exists, full_path, materialize
 
 MONTH_PARTITION = "play_month"
 
@@ -23,22 +23,26 @@ def _of_months(parts: list[DataFrame], wanted: Column) -> list[DataFrame]:
 class Tables:
     """Named tables, each found as ``<folder>/<name>.parquet``.
 
-    A table that lies in several layers is the union of its parts, which is how a store adds to a
+    A table that lies in several folders is the union of its parts, which is how a store adds to a
     snapshot without copying it. A DataFrame given by name stands in for the stored table.
     """
 
     def __init__(self, spark: SparkSession, *layers: Data, **frames: DataFrame):
-        unknown = frames.keys() - SCHEMAS.keys()
-        if unknown:
+        if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
-        self.frames = frames
-        self.layers = tuple(
-            dict.fromkeys(layer if isinstance(layer, Tables) else str(layer).rstrip("/") for layer in layers)
-        )
-
-    def __repr__(self) -> str:
-        return f"{type(self).__name__}({', '.join([*map(repr, self.layers), *self.frames])})"
+        self.folders: list[str] = []
+        self.frames: dict[str, DataFrame] = {}
+        self.only_hall: int | None = None
+        for layer in layers:
+            if isinstance(layer, Tables):
+                self.folders += layer.folders
+                self.frames |= layer.frames
+                self.only_hall = layer.only_hall
+            else:
+                self.folders.append(full_path(spark, str(layer)))
+        self.folders = list(dict.fromkeys(self.folders))
+        self.frames |= frames
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._union(name, self.parts(name))
@@ -47,21 +51,29 @@ class Tables:
         """These tables with some swapped, for instance ``halls`` narrowed to the ones wanted."""
         return Tables(self.spark, self, **frames)
 
+    def of_hall(self, fragment: str) -> Tables:
+        """These tables narrowed to one hall: the first whose name contains ``fragment``."""
+        narrowed = self.replace()
+        matches = self["halls"].where(contains_fragment("hall_name", fragment))
+        narrowed.only_hall = matches.agg(F.min("hall_id")).first()[0]
+        if narrowed.only_hall is None:
+            raise LookupError(f"no hall's name contains {fragment!r}")
+        return narrowed
+
     def parts(self, name: str) -> list[DataFrame]:
         """The table's parts as they are now, with their partition columns."""
         if name in self.frames:
-            return [self.frames[name]]
-        found = []
-        for layer in self.layers:
-            if isinstance(layer, Tables):
-                found += layer.parts(name)
-            elif exists(self.spark, path := f"{layer}/{name}.parquet"):
-                found.append(self.spark.read.schema(SCHEMAS[name]).parquet(path))
-        return found
+            found = [self.frames[name]]
+        else:
+            paths = (f"{folder}/{name}.parquet" for folder in self.folders)
+            found = [self.spark.read.schema(SCHEMAS[name]).parquet(path) for path in paths if exists(self.spark, path)]
+        if self.only_hall is None or "hall_id" not in SCHEMAS[name]:
+            return found
+        return [part.where(F.col("hall_id") == self.only_hall) for part in found]
 
     def _union(self, name: str, parts: list[DataFrame]) -> DataFrame:
         if not parts:
-            raise FileNotFoundError(f"no {name}.parquet in {self!r}")
+            raise FileNotFoundError(f"no {name}.parquet in {self.folders}")
         return reduce(DataFrame.unionByName, (part.drop(MONTH_PARTITION) for part in parts))
 
     def results(self, period: Period | None = None) -> DataFrame:
@@ -118,18 +130,4 @@ class Tables:
         )
 
 
-class OneHall(Tables):
-    """The same tables narrowed to one hall: the first whose name contains ``fragment``."""
-
-    def __init__(self, tables: Tables, fragment: str):
-        super().__init__(tables.spark, tables)
-        self.hall_id = tables["halls"].where(contains_fragment("hall_name", fragment)).agg(F.min("hall_id")).first()[0]
-        if self.hall_id is None:
-            raise LookupError(f"no hall's name contains {fragment!r}")
-
-    def parts(self, name: str) -> list[DataFrame]:
-        own = F.col("hall_id") == self.hall_id
-        return [part.where(own) if "hall_id" in part.columns else part for part in super().parts(name)]
-
-
 Data = str | PathLike | Tables

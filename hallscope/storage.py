@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways to name a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if absent and return its full URI, which means the same on every executor."""
     filesystem, location = _locate(spark, path)

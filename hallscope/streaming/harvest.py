@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hallscope.functions.rates import summed
+from hallscope.operators.skew import spread
 from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine
 from hallscope.sinks.keyed_table import KeyedTable
@@ -32,7 +33,7 @@ class HarvestedDays:
         return saved_pages.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.folder}/progress")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(pages.parse_pages(batch))
+        parsed = materialize(pages.parse_pages(spread(batch)))
         concurrently(
             self.tables.spark,
             lambda: quarantine(pages.rejected_pages(parsed), self.folder, "pages", ["page_id"]),
