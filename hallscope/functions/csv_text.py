@@ -1,5 +1,7 @@
 """Splitting and joining CSV lines whose columns differ from file to file."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def header_positions(header: str, headings: Mapping[str, str]) -> Column:
+    """A struct that gives, for each name, the index of its heading in the ``header`` array, or -1."""
+    indexes = {name: F.array_position(header, heading).cast("int") - 1 for name, heading in headings.items()}
+    return F.struct(*(index.alias(name) for name, index in indexes.items()))
+
+
 def text_field(text: Column) -> Column:
     """Any text as one CSV field on one line: control characters become spaces, null is empty."""
     flat = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"\p{Cntrl}", " ")

@@ -1,12 +1,12 @@
 """Placing seats in the areas of their hall's floor plan.
 
 Matching seats to ranges is a range join, which Spark would run as a nested loop per hall. Here a
-range is covered by aligned blocks of 1, 2, 4, ... seats, two per size at most, and a seat looks up
-the one block of each size that it lies in. That is an equality join whose cost grows with the
-logarithm of a range's width, however wide the ranges are and however many of them overlap.
+range is tiled with aligned blocks of 1, 256, 65,536, ... seat numbers, and a seat looks up the one
+block of each size that it lies in. That is an equality join with eight lookups per seat, however
+wide the ranges are and however many of them overlap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.schemas import SEAT
@@ -16,105 +16,67 @@ from hallscope.storage import materialize
 # The area of a seat that no rule covers.
 OTHER_AREA = "その他"
 
+# The seat numbers of a block differ only in their lowest ``bits``: 0, 8, 16, ... of them.
+_BITS_PER_SIZE = 8
+_BLOCKS_PER_NEXT_SIZE = 2**_BITS_PER_SIZE
 
-def _bit_length(number: Column) -> Column:
-    return F.length(F.bin(number))
 
+def _each_size() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(63), F.lit(_BITS_PER_SIZE)))
 
-def _block_of(number: str) -> Column:
-    return F.expr(f"shiftright({number}, level)")
 
+def _block_of(seat: str) -> Column:
+    return F.expr(f"shiftright({seat}, bits)")
 
-def _covering_blocks(rules: DataFrame) -> DataFrame:
-    """Per plan, size ``level`` and ``block``: the first rule that covers the whole block."""
-    width = F.try_subtract("end_unit", "start_unit")
-    offset_mask = F.expr("~shiftleft(-1L, level)")
-    starts_inside = F.col("start_unit").bitwiseAND(offset_mask) != 0
-    ends_inside = F.col("end_unit").bitwiseAND(offset_mask) != offset_mask
-    first = _block_of("start_unit") + starts_inside.cast("int")
-    last = _block_of("end_unit") - ends_inside.cast("int")
-    return (
-        rules.where("valid")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.coalesce(_bit_length(width), F.lit(63)))))
-        .withColumn("block", F.explode(F.when(first <= last, F.array(first, last))))
-        .groupBy(F.col("file_name").alias("map_file"), "level", "block")
-        .agg(F.min(F.struct("rule_pos", "area")).alias("rule"))
-    )
 
+def _tiles(rules: DataFrame) -> DataFrame:
+    """Per plan and block, the first rule that has this block among the tiles of its range.
 
-def _hall_plans(halls: DataFrame, area_maps: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each hall's ``map_file`` and the largest block size that it uses."""
-    files = area_maps.select("file_name")
-    fallback = files.where(F.col("file_name") == FALLBACK_PLAN).agg(F.max("file_name")).scalar()
-    top_levels = blocks.groupBy("map_file").agg(F.max("level").alias("top_level"))
+    Of the blocks of one size that fit into a range, only those near its two ends are tiles. The
+    ones between them lie within blocks of the next size.
+    """
+    low_bits = F.expr("~shiftleft(-1L, bits)")
+    starts_midway = F.col("start_unit").bitwiseAND(low_bits) != 0
+    ends_midway = F.col("end_unit").bitwiseAND(low_bits) != low_bits
+    first, last = F.col("first"), F.col("last")
+    reach = F.least(F.try_subtract(last, first), F.lit(_BLOCKS_PER_NEXT_SIZE - 1))
+    near_ends = F.array_union(F.sequence(first, first + reach), F.sequence(last - reach, last))
     return (
-        halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("own_file"))
-        .join(files, F.col("own_file") == F.col("file_name"), "left")
-        .select("hall_id", F.coalesce("file_name", fallback).alias("map_file"))
-        .join(top_levels, "map_file", "left")
+        rules.where("valid")
+        .withColumn("bits", _each_size())
+        .withColumn("first", _block_of("start_unit") + starts_midway.cast("int"))
+        .withColumn("last", _block_of("end_unit") - ends_midway.cast("int"))
+        .withColumn("block", F.explode(F.when(first <= last, near_ends)))
+        .groupBy(F.col("file_name").alias("map_file"), "bits", "block")
+        .agg(F.min(F.struct("rule_pos", "area")).alias("rule"))
     )
 
 
 def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
     """Add ``map_file``, ``area`` and ``rule_pos`` to distinct rows that each name a seat.
 
-    The first rule whose range holds the seat wins. A hall without a plan of its own uses the
-    fallback plan, and seats of unknown halls are dropped.
+    The first rule whose range holds the seat wins. A hall without a plan of its own is pointed to
+    the fallback plan, whether or not that exists. Seats of unknown halls are dropped.
     """
-    blocks = materialize(_covering_blocks(parse_rules(area_maps)))
-    levels = F.sequence(F.lit(0), F.coalesce("top_level", F.lit(0)))
+    own_files = halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("own_file"))
     return (
-        seats.join(materialize(_hall_plans(halls, area_maps, blocks)), "hall_id")
-        .withColumn("level", F.explode(levels))
+        seats.join(own_files, "hall_id")
+        .join(area_maps.select("file_name"), F.col("own_file") == F.col("file_name"), "left")
+        .withColumns({"map_file": F.coalesce("file_name", F.lit(FALLBACK_PLAN)), "bits": _each_size()})
         .withColumn("block", _block_of("unit_no"))
-        .join(blocks, ["map_file", "level", "block"], "left")
+        .join(materialize(_tiles(parse_rules(area_maps))), ["map_file", "bits", "block"], "left")
+        .where(F.col("rule").isNotNull() | (F.col("bits") == 0))
         .groupBy(*seats.columns, "map_file")
         .agg(F.min("rule").alias("rule"))
-        .select(
-            *seats.columns,
-            "map_file",
-            F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"),
-            "rule.rule_pos",
-        )
+        .select(*seats.columns, "map_file", F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"), "rule.rule_pos")
     )
 
 
-def seat_areas(rows: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
-    """The ``area`` of every seat that occurs in ``rows``, stored so that its size is known in a join."""
-    return materialize(place_seats(rows.select(*SEAT).distinct(), halls, area_maps).select(*SEAT, "area"))
-
+def with_area(rows: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
+    """The rows whose hall exists, with the ``area`` of their seat.
 
-def with_earlier_overlaps(rules: DataFrame) -> DataFrame:
-    """Add ``n_earlier_overlaps``: the valid rules earlier in the plan that share a seat with this.
-
-    Rules are never paired. A plan's positions are halved again and again; any two rules part ways
-    in exactly one halving, the earlier to the left. So one sweep along the seat numbers per
-    halving counts, for each rule on the right, the left ranges that open by its end less those
-    that close before its start.
+    Each seat is placed once, however many rows it has. ``rows`` is read twice for that, so it
+    should be a scan or a stored table.
     """
-
-    def mark(seat: str, turn: int, opened: int, closed: int) -> Column:
-        numbers = {"turn": turn, "opened": opened, "closed": closed}
-        return F.struct(F.col(seat).alias("seat"), *(F.lit(n).alias(name) for name, n in numbers.items()))
-
-    # At one seat number: ranges open, then later rules take their counts, then ranges close.
-    left_marks = F.array(mark("start_unit", 0, 1, 0), mark("end_unit", 2, 0, 1))
-    right_marks = F.array(mark("end_unit", 1, 1, 0), mark("start_unit", 1, 0, 1))
-    on_right = _block_of("rule_pos") % 2 == 1
-    sweep = Window.partitionBy("file_name", "level", "halving").orderBy("seat", "turn")
-
-    def left_so_far(event: str) -> Column:
-        return F.col(event) * F.sum(F.when(on_right, 0).otherwise(F.col(event))).over(sweep)
-
-    last_pos = F.max("rule_pos").over(Window.partitionBy("file_name"))
-    overlaps = (
-        rules.where("valid")
-        .withColumn("top_level", _bit_length(last_pos) - 1)
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
-        .withColumn("halving", F.shiftright(_block_of("rule_pos"), 1))
-        .select("*", F.inline(F.when(on_right, right_marks).otherwise(left_marks)))
-        .withColumn("overlaps", F.when(on_right, left_so_far("opened") - left_so_far("closed")))
-        .groupBy("file_name", "rule_pos")
-        .agg(F.sum("overlaps").alias("n_earlier_overlaps"))
-    )
-    return rules.join(overlaps, ["file_name", "rule_pos"], "left").fillna(0, ["n_earlier_overlaps"])
+    placed = place_seats(rows.select(*SEAT).distinct(), halls, area_maps)
+    return rows.join(materialize(placed.select(*SEAT, "area")), list(SEAT))

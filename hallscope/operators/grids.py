@@ -2,7 +2,8 @@
 
 A grid is kept in long form, one row per cell that has results. A null line or column key marks a
 total, so a model or area that happens to be called "total" stays apart until it is labelled.
-Rates are derived from a grid afterwards, which makes every total a rate of sums.
+Rates are derived from a grid afterwards, which makes every total a rate of sums. Columns come from
+the calendar, so a window along one line is small however large the hall is.
 """
 
 from collections.abc import Sequence
@@ -46,6 +47,14 @@ def column_positions(rows: DataFrame, column: str, newest_first: bool = False) -
     )
 
 
+def with_nth_column(
+    rows: DataFrame, among: DataFrame, column: str, position: int, newest_first: bool = False
+) -> DataFrame:
+    """Add ``nth_column``: the hall's column at this position in ``among``, or null if it has fewer."""
+    nth = column_positions(among, column, newest_first).where(F.col("column_pos") == position)
+    return rows.join(materialize(nth.select("hall_id", F.col(column).alias("nth_column"))), "hall_id", "left")
+
+
 def anywhere_on_line(condition: Column, line: Sequence[str]) -> Column:
     """Whether some cell of this cell's line meets the condition."""
     return F.coalesce(F.bool_or(condition).over(Window.partitionBy("hall_id", *line)), F.lit(False))
@@ -57,35 +66,34 @@ def mark_shown_lines(cells: DataFrame, line: Sequence[str], column: str, filled:
     This keeps short-lived machines off a sheet; they still count in its totals. Columns ascend
     and the total comes last, so with a single column the second one is the total.
     """
-    positions = column_positions(cells.where(F.col(line[0]).isNull()), column)
-    second = positions.where(F.col("column_pos") == 2).select("hall_id", F.col(column).alias("_second"))
-    shown = anywhere_on_line(F.col(column).eqNullSafe(F.col("_second")) & filled, line)
-    return cells.join(materialize(second), "hall_id", "left").withColumn("shown", shown).drop("_second")
-
-
-def hits_per_line(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:
-    """Per line: its cells ``n_days``, the hits among them ``hit_days``, and its total counters."""
-    inner = F.col(column).isNotNull()
-    return cells.groupBy("hall_id", *line).agg(
-        F.count_if(inner).alias("n_days"),
-        F.count_if(inner & is_hit(hit_rate)).alias("hit_days"),
-        *(F.max(F.when(~inner, F.col(name))).alias(name) for name in PAYOUT_COUNTERS),
+    total_line = cells.where(F.col(line[0]).isNull())
+    shown = anywhere_on_line(F.col(column).eqNullSafe(F.col("nth_column")) & filled, line)
+    return with_nth_column(cells, total_line, column, 2).withColumn("shown", shown).drop("nth_column")
+
+
+def with_line_hits(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:
+    """Add ``n_days``, the cells of the line but for its total, and ``hit_days``, the hits among them."""
+    inner, along_line = F.col(column).isNotNull(), Window.partitionBy("hall_id", *line)
+    return cells.withColumns(
+        {
+            "n_days": F.count_if(inner).over(along_line),
+            "hit_days": F.count_if(inner & is_hit(hit_rate)).over(along_line),
+        }
     )
 
 
-def hits_per_column(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:
-    """Per column, the total one too: its lines ``n_units`` and their hits ``hit_units``."""
+def column_hits(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:
+    """Count down each column of :func:`with_line_hits`, the total column too but not the total line.
+
+    Of a column's ``n_units`` lines, ``hit_units`` have a hit in it and ``repeat_units`` have at
+    least two hits in all.
+    """
     return (
         cells.where(F.col(line[0]).isNotNull())
         .groupBy("hall_id", column)
-        .agg(F.count("*").alias("n_units"), F.count_if(is_hit(hit_rate)).alias("hit_units"))
-    )
-
-
-def repeat_hitters(line_hits: DataFrame, line: Sequence[str]) -> DataFrame:
-    """Per hall, from :func:`hits_per_line`: its lines, and those that hit at least twice."""
-    return (
-        line_hits.where(F.col(line[0]).isNotNull())
-        .groupBy("hall_id")
-        .agg(F.count("*").alias("n_units"), F.count_if(F.col("hit_days") >= 2).alias("hit_units"))
+        .agg(
+            F.count("*").alias("n_units"),
+            F.count_if(is_hit(hit_rate)).alias("hit_units"),
+            F.count_if(F.col("hit_days") >= 2).alias("repeat_units"),
+        )
     )

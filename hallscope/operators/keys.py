@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.functions import ColumnOrName
-from hallscope.session import shuffle_partitions
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -19,13 +18,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")
 
 
-def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int | Column) -> DataFrame:
-    """Give rows with distinct keys distinct ids, all greater than ``above``.
+def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: int, lanes: int) -> DataFrame:
+    """Give n rows with distinct keys distinct ids, from ``above + 1`` to at most ``above + n * lanes``.
 
     Rows are dealt into lanes by a hash of their key, and each lane counts through its own residue
-    class. No task sees all rows, the ids are nearly dense, and a retried task repeats its ids.
+    class. A task sees only its lane, the ids are nearly dense, and a retried task repeats its ids.
     """
-    lanes = shuffle_partitions(rows.sparkSession)
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))

@@ -2,77 +2,82 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallscope.functions import ColumnOrName, as_column
 from hallscope.operators.skew import by_group_size
-from hallscope.session import max_group_rows
+from hallscope.session import shuffle_partitions
+from hallscope.storage import materialize
 
-Orders = Mapping[str, Sequence[str]]
+Order = Sequence[ColumnOrName]
 
 
-def with_ranks(rows: DataFrame, group: Sequence[str], **orders: Sequence[str]) -> DataFrame:
+def nulls_last(*keys: ColumnOrName) -> list[Column]:
+    """An order for :func:`with_ranks` in which a null key is ranked, behind all other values."""
+    return [part for key in keys for part in (F.isnull(key), as_column(key))]
+
+
+def sort_key(order: Order) -> Column:
+    """One value that sorts as the order does, and that joins even where its parts are null."""
+    return F.struct(*(as_column(part).alias(f"part{number}") for number, part in enumerate(order)))
+
+
+def with_ranks(rows: DataFrame, group: Sequence[str], **orders: Order) -> DataFrame:
     """Add one rank column per keyword: one plus the number of the group's rows that sort lower.
 
-    Each keyword lists the integer columns to sort by, ascending. Ties share a rank, so an order
-    that ends in a unique column numbers the rows. A row whose first sort column is null gets no
-    rank and is not counted; the later sort columns must not be null.
+    Each keyword lists the values to sort by, ascending. Ties share a rank, so an order that ends in
+    a unique column numbers the rows. A row whose first value is null gets no rank and is not counted.
     """
     ranked = by_group_size(
         rows,
         group,
-        ordinary=lambda part: _rank_by_sorting(part, group, orders),
-        oversized=lambda part: _rank_by_counting(part, group, orders),
+        ordinary=lambda part: _rank_within_tasks(part, group, orders),
+        oversized=lambda part: _rank_across_tasks(part, group, orders),
     )
     return ranked.select(*rows.columns, *orders)
 
 
-def _rank_by_sorting(rows: DataFrame, group: Sequence[str], orders: Orders) -> DataFrame:
+def _rank_within_tasks(rows: DataFrame, group: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
     ranks = {}
     for name, order in orders.items():
-        window = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
-        ranks[name] = F.when(F.col(order[0]).isNotNull(), F.rank().over(window)).cast("bigint")
+        leading, *others = map(as_column, order)
+        window = Window.partitionBy(*group).orderBy(leading.asc_nulls_last(), *others)
+        ranks[name] = F.when(leading.isNotNull(), F.rank().over(window)).cast("bigint")
     return rows.withColumns(ranks)
 
 
-def _rank_by_counting(rows: DataFrame, group: Sequence[str], orders: Orders) -> DataFrame:
-    """Rank without sorting the group: count the rows that lose on each sort column in turn."""
+def _rank_across_tasks(rows: DataFrame, group: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
     ranked = rows
     for name, order in orders.items():
-        ranked = ranked.withColumn(name, F.lit(1).cast("bigint"))
-        for depth, value in enumerate(order):
-            peers = [*group, *order[:depth]]
-            ranked = (
-                ranked.join(_count_below(rows, peers, value), [*peers, value], "left")
-                .withColumn(name, F.col(name) + F.col("_below"))
-                .drop("_below")
-            )
+        keys = rows.where(as_column(order[0]).isNotNull()).select(*group, sort_key(order).alias("_key"))
+        ranks = materialize(_key_ranks(keys, group).withColumnRenamed("_rank", name))
+        ranked = ranked.withColumn("_key", sort_key(order)).join(ranks, [*group, "_key"], "left").drop("_key")
     return ranked
 
 
-def _count_below(rows: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
-    """For each distinct integer ``value`` among peers, how many of their rows have a smaller one.
+def _key_ranks(keys: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``_rank`` of each distinct ``_key`` in its group.
 
-    Equal values collapse before the shuffle. The distinct values are cut into bands of fixed
-    width, which bounds the size of every window: a running count within the band, plus a running
-    count over the totals of the bands.
+    Equal keys collapse before the shuffle. The distinct ones are cut into sorted ranges, one per
+    task, and a rank adds the rows of the group's earlier ranges to those before it in its own.
+    Spark picks the cuts from a sample, so the ranges are stored to be the same in both sums.
     """
-    band_bits = max(max_group_rows(rows.sparkSession).bit_length() - 1, 1)
-    tally = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*peers, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.shiftright(F.col(value).cast("bigint"), band_bits))
-    )
 
-    def rows_before(partition: Sequence[str], order: str):
-        earlier = Window.partitionBy(*partition).orderBy(order)
-        return F.sum("_rows").over(earlier) - F.col("_rows")
+    def rows_before(partition: Sequence[str], order: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("_rows")
 
-    bands = (
-        tally.groupBy(*peers, "_band")
+    in_range = [*group, "_range"]
+    tally = materialize(
+        keys.groupBy(*group, "_key")
+        .agg(F.count("*").alias("_rows"))
+        .repartitionByRange(shuffle_partitions(keys.sparkSession), *group, "_key")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    offsets = (
+        tally.groupBy(*in_range)
         .agg(F.sum("_rows").alias("_rows"))
-        .select(*peers, "_band", rows_before(peers, "_band").alias("_in_lower_bands"))
+        .select(*in_range, rows_before(group, "_range").alias("_offset"))
     )
-    below = F.col("_in_lower_bands") + rows_before([*peers, "_band"], value)
-    return tally.join(bands, [*peers, "_band"]).select(*peers, value, below.alias("_below"))
+    rank = 1 + F.col("_offset") + rows_before(in_range, "_key")
+    return tally.join(offsets, in_range).select(*group, "_key", rank.alias("_rank"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallscope.session import max_group_rows
+from hallscope.session import max_group_rows, shuffle_partitions
 from hallscope.storage import materialize
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -20,15 +20,25 @@ def spread(texts: DataFrame) -> DataFrame:
     return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
 
 
+def gather(files: DataFrame) -> DataFrame:
+    """Merge the partitions of a scan of many small files, which would each get a task and an output file."""
+    spark = files.sparkSession
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def by_group_size(
-    rows: DataFrame, group: Sequence[str], ordinary: Transformation, oversized: Transformation
+    rows: DataFrame,
+    group: Sequence[str],
+    ordinary: Transformation,
+    oversized: Transformation,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit one task and ``oversized`` to the others.
 
-    Both must compute the same thing. Sizes are measured, by a count that reads only the group
-    columns, and most runs find no oversized group and pay for nothing else.
+    Sizes are measured, by a count that reads only the group columns, and most runs find no
+    oversized group and pay for nothing else. ``max_rows`` overrides the session's limit.
     """
-    too_large = F.col("count") > max_group_rows(rows.sparkSession)
+    too_large = F.col("count") > (max_rows or max_group_rows(rows.sparkSession))
     large_groups = rows.groupBy(*group).count().where(too_large).drop("count")
     if large_groups.isEmpty():
         return ordinary(rows)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallscope.defaults import FAMILY, RUN_DATE
@@ -27,6 +27,18 @@ def hall_lookup(spark: SparkSession, data: Data) -> DataFrame:
     return _resolved(Tables(spark, data)).select("entry_id", "match_kind", "n_matches", "hall_id", "resolved_name")
 
 
+def _numbered(results: DataFrame) -> DataFrame:
+    """Add ``row_pos``. Only a day's rows are sorted together; the hall's newer days are merely counted."""
+    hall_day, n_rows = ["hall_id", "play_date"], F.count("*")
+    newer_rows = F.sum(n_rows).over(Window.partitionBy("hall_id").orderBy(F.desc("play_date"))) - n_rows
+    offsets = results.groupBy(*hall_day).agg(newer_rows.alias("newer_rows"))
+    return (
+        with_ranks(results, hall_day, day_pos=["unit_no", "result_id"])
+        .join(offsets.hint("shuffle_hash"), hall_day)
+        .withColumn("row_pos", F.col("newer_rows") + F.col("day_pos"))
+    )
+
+
 def worklist_extract(
     spark: SparkSession,
     data: Data,
@@ -41,12 +53,9 @@ def worklist_extract(
     """
     tables = Tables(spark, data)
     found = _resolved(tables).dropna(subset=["hall_id"]).select("hall_id", F.col("resolved_name").alias("hall_name"))
-    selected = (
-        tables.with_model(tables.results(period or sheet_period(run_date)), family)
-        .join(materialize(found.distinct()), "hall_id")
-        .withColumn("age", -F.unix_date("play_date"))
-    )
-    return with_ranks(selected, ["hall_id"], row_pos=["age", "unit_no", "result_id"]).select(
+    named = tables.with_model(tables.results(period or sheet_period(run_date)), family)
+    selected = named.join(materialize(found.distinct()), "hall_id")
+    return _numbered(selected).select(
         "result_id", "hall_id", "hall_name", "model_name", "unit_no", "play_date", *COUNTERS, "row_pos"
     )
 

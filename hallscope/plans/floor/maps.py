@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.functions.rates import summed
-from hallscope.operators.areas import place_seats, with_earlier_overlaps
+from hallscope.operators.areas import place_seats
+from hallscope.operators.overlaps import with_earlier_overlaps
 from hallscope.schemas import SEAT
 from hallscope.sinks.exports import quarantine
 from hallscope.sources.floor_plans import parse_rules, unreadable_plans
@@ -23,9 +24,16 @@ def area_rules(spark: SparkSession, data: Data, *, out_dir: str | None = None) -
 
 
 def unit_areas(spark: SparkSession, data: Data) -> DataFrame:
-    """The island of every seat, with the plan and the rule that put it there."""
+    """The island of every seat, with the plan and the rule that put it there.
+
+    The plan is the hall's own or else the fallback; ``map_file`` is null if neither exists.
+    """
     tables = Tables(spark, data)
-    return place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"])
+    return (
+        place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"])
+        .join(tables["area_maps"].select("file_name"), F.col("map_file") == F.col("file_name"), "left")
+        .select(*SEAT, F.col("file_name").alias("map_file"), "area", "rule_pos")
+    )
 
 
 def area_map_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -45,12 +45,8 @@ def corner_position_rate(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables(spark, data)
     seats = tables["results"].groupBy(*SEAT).agg(F.count("*").alias("n_results"), *summed(*PAYOUT_COUNTERS))
     banked = materialize(place_seats(seats, tables["halls"], tables["area_maps"]).dropna(subset=["rule_pos"]))
-    ranked = with_ranks(
-        banked.withColumn("reversed_no", F.bitwise_not("unit_no")),
-        ["hall_id", "rule_pos"],
-        from_low_end=["unit_no"],
-        from_high_end=["reversed_no"],
-    )
+    bank = ["hall_id", "rule_pos"]
+    ranked = with_ranks(banked, bank, from_low_end=["unit_no"], from_high_end=[F.bitwise_not("unit_no")])
     return (
         ranked.groupBy("hall_id", F.least("from_low_end", "from_high_end").cast("int").alias("corner_pos"))
         .agg(F.count("*").alias("n_units"), *summed("n_results", *PAYOUT_COUNTERS))

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,38 +22,43 @@ _MAX_SPINS = 20_000
 _MAX_EXTRA_BONUSES = 30
 _MAX_MEDALS = 6_000
 
+_BONUSES = ("bb", "rb")
+_FEATURES = ["spins", "log_spins", "net_medals", "extra_bb", "extra_rb"]
+
 
 def _clip(value: Column, limit: int) -> Column:
     return F.greatest(F.least(F.zeroifnull(value), F.lit(limit)), F.lit(-limit))
 
 
-def _features() -> dict[str, Column]:
-    """How long a machine was played, what it paid, and its bonuses beyond its model's usual ones."""
-    spins = _clip(F.col("game"), _MAX_SPINS)
-    return {
-        "spins": spins,
-        "log_spins": F.log(spins),
-        "net_medals": _clip(F.col("medals"), _MAX_MEDALS),
-        **{f"extra_{name}": _clip(F.col(name) - spins * F.col(f"usual_{name}"), _MAX_EXTRA_BONUSES) for name in ("bb", "rb")},
-    }
-
-
-def _with_features(tables: Tables, holdout_start: date) -> DataFrame:
-    eligible = tables["results"].where((F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0)).dropna(subset=["medals"])
+def _save_usual_rates(training_days: DataFrame, path: str) -> DataFrame:
+    """Learn each model's bonuses per spin from its sound days, save them, and read them back."""
     usual = (
-        eligible.where((F.col("play_date") < holdout_start) & F.col("game").between(F.greatest("bb", "rb"), _MAX_SPINS))
+        training_days.where(F.col("game").between(F.greatest(*_BONUSES), _MAX_SPINS))
         .groupBy("model_id")
-        .agg(*((F.sum(name) / F.sum("game")).alias(f"usual_{name}") for name in ("bb", "rb")))
+        .agg(*((F.sum(name) / F.sum("game")).alias(f"usual_{name}") for name in _BONUSES))
     )
-    labelled = eligible.join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
-    return labelled.join(materialize(usual), "model_id", "left").withColumns(_features())
+    usual.write.mode("overwrite").parquet(path)
+    return usual.sparkSession.read.schema(usual.schema).parquet(path)
+
 
+def _with_features(days: DataFrame, usual_rates: DataFrame) -> DataFrame:
+    """Add how long a machine was played, what it paid, and its bonuses beyond its model's usual ones."""
+    spins = _clip(F.col("game"), _MAX_SPINS)
+    features = {"spins": spins, "log_spins": F.log(spins), "net_medals": _clip(F.col("medals"), _MAX_MEDALS)}
+    for name in _BONUSES:
+        features[f"extra_{name}"] = _clip(F.col(name) - spins * F.col(f"usual_{name}"), _MAX_EXTRA_BONUSES)
+    return days.join(usual_rates, "model_id", "left").withColumns(features)
 
-def _train(examples: DataFrame, path: str) -> None:
-    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
+
+def _with_chances(days: DataFrame, examples: DataFrame, path: str) -> DataFrame:
+    """Train on the examples, save the model, and add the ``chances`` that the reloaded one gives each setting."""
+    if examples.isEmpty():
+        return days.withColumn("chances", F.lit([1 / len(SETTINGS)] * len(SETTINGS)))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-5)
-    model = Pipeline(stages=[assembler, learner]).fit(examples.withColumn("label", F.col("known_setting") - 1))
-    model.write().overwrite().save(path)
+    learner.fit(assembler.transform(examples)).write().overwrite().save(path)
+    scored = LogisticRegressionModel.load(path).transform(assembler.transform(days))
+    return scored.withColumn("chances", vector_to_array("probability"))
 
 
 def setting_classifier(
@@ -67,18 +71,18 @@ def setting_classifier(
     on, all settings are equally likely.
     """
     tables, folder = Tables(spark, data), f"{workspace(spark, out_dir)}/setting_classifier"
-    days = _with_features(tables, holdout_start)
     held_out = F.col("play_date") >= holdout_start
-    examples = materialize(days.where(~held_out & F.col("known_setting").isNotNull()).select("known_setting", *_features()))
-    if examples.isEmpty():
-        scored = days.where(held_out).withColumn("chances", F.lit([1 / len(SETTINGS)] * len(SETTINGS)))
-    else:
-        _train(examples, f"{folder}/model")
-        scored = PipelineModel.load(f"{folder}/model").transform(days.where(held_out))
-        scored = scored.withColumn("chances", vector_to_array("probability"))
+    eligible = tables["results"].where(
+        (F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0) & F.col("medals").isNotNull()
+    )
+    labelled = eligible.join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
+    days = _with_features(labelled, _save_usual_rates(eligible.where(~held_out), f"{folder}/usual_rates"))
+    label = (F.col("known_setting") - 1).alias("label")
+    examples = materialize(days.where(~held_out & F.col("known_setting").isNotNull()).select(label, *_FEATURES))
+
     p_high = sum(F.zeroifnull(F.get("chances", number - 1)) for number in HIGH_SETTINGS)
     estimates = materialize(
-        scored.select(
+        _with_chances(days.where(held_out), examples, f"{folder}/model").select(
             "result_id",
             "known_setting",
             F.array_position("chances", F.array_max("chances")).cast("int").alias("predicted_setting"),

@@ -2,10 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +51,9 @@ def _with_features(results: DataFrame) -> DataFrame:
         _track_record("hall_id", last_digit()).alias("digit_record"),
         _track_record("hall_id", F.weekday("play_date")).alias("weekday_record"),
     )
-    model_records = daily_counts(*model_day).select(*model_day, _track_record("hall_id", "model_id").alias("model_record"))
+    model_records = daily_counts(*model_day).select(
+        *model_day, _track_record("hall_id", "model_id").alias("model_record")
+    )
 
     seat = Window.partitionBy(*SEAT).orderBy("play_date", "result_id")
 
@@ -68,6 +68,16 @@ def _with_features(results: DataFrame) -> DataFrame:
     )
 
 
+def _fit_chance(cases: DataFrame) -> Column:
+    """The chance of a hit as a plain formula of the features, so that scoring builds no vectors."""
+    if cases.isEmpty():
+        return F.lit(_PRIOR_SHARE)
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases)
+    model = LogisticRegression(weightCol="count", regParam=1e-4).fit(vectors)
+    log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def next_day_hit_forecast(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
@@ -80,12 +90,6 @@ def next_day_hit_forecast(
     days = materialize(_with_features(Tables(spark, data)["results"]))
     held_out = F.col("play_date") >= holdout_start
     cases = materialize(days.where(~held_out).groupBy(F.col("hit").cast("double").alias("label"), *_FEATURES).count())
-    if cases.isEmpty():
-        scored = days.where(held_out).withColumn("p_hit", F.lit(_PRIOR_SHARE))
-    else:
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        model = Pipeline(stages=[assembler, LogisticRegression(weightCol="count", regParam=1e-4)]).fit(cases)
-        scored = model.transform(days.where(held_out)).withColumn("p_hit", vector_to_array("probability")[1])
-    forecasts = scored.select("result_id", "play_date", "hit", "p_hit")
+    forecasts = days.where(held_out).select("result_id", "play_date", "hit", _fit_chance(cases).alias("p_hit"))
     report_quality(forecasts, "p_hit", F.col("hit"), f"{workspace(spark, out_dir)}/hit_forecast/quality")
     return forecasts

@@ -6,21 +6,36 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hallscope.functions.rates import round_even
+from hallscope.storage import materialize
+
 logger = logging.getLogger(__name__)
 
 
 def report_quality(predictions: DataFrame, probability: str, outcome: Column, path: str) -> None:
     """Log the area under the ROC curve, and write it to ``path`` as JSON with the calibration.
 
-    Rows whose ``outcome`` is null play no part.
+    Rows whose ``outcome`` is null play no part. The others are tallied in one pass by their
+    probability to four decimals, so the curve is drawn from that tally and no row is ever sorted.
     """
-    judged = predictions.select(F.col(probability).alias("predicted"), outcome.cast("double").alias("label")).dropna()
-    roc_auc = BinaryClassificationEvaluator(rawPredictionCol="predicted").evaluate(judged)
+    predicted, label = F.col("predicted"), F.col("label")
+    tally = materialize(
+        predictions.select(F.col(probability).alias("predicted"), outcome.cast("double").alias("label"))
+        .dropna()
+        .groupBy(round_even(predicted, 4).alias("score"), label)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(predicted).alias("predicted"),
+            F.sum((predicted - label) ** 2).alias("squared_error"),
+        )
+    )
+    roc_auc = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="n_rows", numBins=0).evaluate(tally)
     logger.info("%s: area under the ROC curve on held-out rows is %.3f", probability, roc_auc)
-    judged.agg(
-        F.count("*").alias("n_rows"),
-        F.when(F.min("label") < F.max("label"), roc_auc).alias("roc_auc"),
-        F.avg("predicted").alias("mean_predicted"),
-        F.avg("label").alias("true_share"),
-        F.avg((F.col("predicted") - F.col("label")) ** 2).alias("brier"),
+    n_rows = F.sum("n_rows")
+    tally.agg(
+        F.zeroifnull(n_rows).alias("n_rows"),
+        F.when(F.min(label) < F.max(label), roc_auc).alias("roc_auc"),
+        (F.sum(predicted) / n_rows).alias("mean_predicted"),
+        (F.sum(label * F.col("n_rows")) / n_rows).alias("true_share"),
+        (F.sum("squared_error") / n_rows).alias("brier"),
     ).write.mode("overwrite").json(path)

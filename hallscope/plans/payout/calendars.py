@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hallscope.defaults import FAMILY
 from hallscope.functions.dates import month_start, month_text
 from hallscope.functions.rates import bonuses, medal_rate, rate_columns, summed
-from hallscope.operators.areas import seat_areas
+from hallscope.operators.areas import with_area
 from hallscope.operators.grids import PAYOUT_COUNTERS, TOTAL, grid, label
 from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
 from hallscope.sources.tables import Data, Tables
+from hallscope.storage import materialize
 
 
 def unit_bonus_rates(spark: SparkSession, data: Data) -> DataFrame:
@@ -57,9 +58,9 @@ def model_day_wide(spark: SparkSession, data: Data) -> DataFrame:
 def island_month_rate(spark: SparkSession, data: Data, *, family: str = FAMILY) -> DataFrame:
     """The payout of each island by calendar month, with totals."""
     tables = Tables(spark, data)
-    selected = tables.with_model(tables["results"], family)
+    selected = tables.of_family(tables["results"], family)
     sums = selected.groupBy(*SEAT, month_start().alias("month")).agg(*summed(*PAYOUT_COUNTERS))
-    placed = sums.join(seat_areas(selected, tables["halls"], tables["area_maps"]), list(SEAT))
+    placed = with_area(materialize(sums), tables["halls"], tables["area_maps"])
     return grid(placed, ["area"], "month").select(
         "hall_id",
         label("area").alias("area_label"),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.functions.dates import calendar_parts
-from hallscope.operators.areas import seat_areas
+from hallscope.operators.areas import with_area
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
 from hallscope.operators.posterior import five_more, rescore
-from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
+from hallscope.schemas import COUNTERS, UNIT_DAY
 from hallscope.sinks.exports import read_csv, write_csv_per_hall
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize, workspace
+from hallscope.storage import workspace
 
 ENRICHED_SCHEMA = (
     "hall_id BIGINT, unit_no BIGINT, play_date DATE, hall_name STRING, model_name STRING, "
@@ -20,16 +20,16 @@ ENRICHED_SCHEMA = (
 )
 
 
-def enrich_unit_days(spark: SparkSession, data: Data, *, out_dir: str | None = None, cherry_aimed: bool = False) -> DataFrame:
+def enrich_unit_days(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, cherry_aimed: bool = False
+) -> DataFrame:
     """Every machine-day with names, odds, area, calendar parts and its chance of a high setting.
 
-    No column is null. Each hall's rows are written as CSV under ``enriched``. They are gathered by
-    hall while they are still narrow, and rebalancing spreads a giant hall over several files.
+    No column is null: what is missing or undefined reads 0. Each hall's rows are written as CSV
+    under ``enriched``, in place of its earlier ones.
     """
     tables = Tables(spark, data)
-    results = tables["results"]
-    seats = materialize(tables.with_hall(seat_areas(results, tables["halls"], tables["area_maps"])))
-    days = tables.with_model(results.join(seats, list(SEAT)).hint("rebalance", "hall_id"))
+    days = tables.with_hall(tables.with_model(with_area(tables["results"], tables["halls"], tables["area_maps"])))
     rows = (
         with_daily_figures(days, tables["model_specs"], cherry_aimed)
         .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")
@@ -39,7 +39,9 @@ def enrich_unit_days(spark: SparkSession, data: Data, *, out_dir: str | None = N
     return rows
 
 
-def rescore_saved_csv(spark: SparkSession, data: Data, *, out_dir: str | None = None, saved_dir: str | None = None) -> DataFrame:
+def rescore_saved_csv(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, saved_dir: str | None = None
+) -> DataFrame:
     """Estimate the settings again from saved CSV alone, say after published odds were corrected.
 
     ``saved_dir`` is an earlier export of the enriched rows; without one they are saved first.
@@ -48,7 +50,11 @@ def rescore_saved_csv(spark: SparkSession, data: Data, *, out_dir: str | None =
         out_dir = workspace(spark, out_dir)
         enrich_unit_days(spark, data, out_dir=out_dir)
         saved_dir = f"{out_dir}/enriched"
-    saved = read_csv(spark, saved_dir, ENRICHED_SCHEMA).fillna("").select(
-        *UNIT_DAY, "hall_name", "model_name", "area", *COUNTERS, "grape_odds", F.col("five_more").alias("five_more_saved")
+    saved = (
+        read_csv(spark, saved_dir, ENRICHED_SCHEMA)
+        .fillna("")
+        .withColumnRenamed("five_more", "five_more_saved")
+        .select(*UNIT_DAY, "hall_name", "model_name", "area", *COUNTERS, "grape_odds", "five_more_saved")
     )
-    return rescore(saved, Tables(spark, data)["model_specs"]).select(*saved.columns, five_more().alias("five_more_new"))
+    rescored = rescore(saved, Tables(spark, data)["model_specs"])
+    return rescored.select(*saved.columns, five_more().alias("five_more_new"))

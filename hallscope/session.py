@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a giant hall in a join even if the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Drop folders hold very many small files.
+    # Results compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,6 +36,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that this session's owner has chosen for the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

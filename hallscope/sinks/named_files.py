@@ -1,4 +1,4 @@
-"""Writing one file per row under an exact name, which Spark's own writers cannot do."""
+"""Writing files under exact names from the executors, which Spark's own writers cannot do."""
 
 import sys
 import uuid
@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallscope.storage import make_folder
+from hallscope.storage import make_folder, run_for_effect
 
-# Send this module's functions along with their tasks, so executors need not have it installed.
+# Send this module's code along with its tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Characters that cannot stand in a file name, and their percent codes.
@@ -30,17 +30,41 @@ def escape_name(name: Column) -> Column:
 
 
 def unescape_name(name: Column) -> Column:
+    """The text that :func:`escape_name` made this file name from."""
     for character, code in _ESCAPES.items():
         name = F.replace(name, F.lit(f"%{code}"), F.lit(character))
     return F.replace(name, F.lit("%25"), F.lit("%"))
 
 
-def open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for one of Spark's URIs, and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+class SharedFolder:
+    """A folder of the cluster's file system as Python code in a task sees it."""
 
+    def __init__(self, uri: str):
+        self.filesystem, self.path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-def _fit(name: str) -> str:
+    def read(self, name: str) -> bytes | None:
+        """The file's content, or None if there is no such file."""
+        try:
+            with self.filesystem.open_input_stream(f"{self.path}/{name}", compression=None) as stream:
+                return stream.readall()
+        except FileNotFoundError:
+            return None
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create or replace a file, in a way that makes retried tasks and reruns harmless.
+
+        The file appears whole, by a rename from a hidden draft, and one that has the right content
+        already is left untouched.
+        """
+        if self.read(name) == content:
+            return
+        draft = f"{self.path}/.{uuid.uuid4().hex}"
+        with self.filesystem.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        self.filesystem.move(draft, f"{self.path}/{name}")
+
+
+def _shortened(name: str) -> str:
     """A name that is too long for a file system keeps its start and its ending around a digest."""
     encoded = name.encode()
     if len(encoded) <= _MAX_NAME_BYTES:
@@ -48,32 +72,16 @@ def _fit(name: str) -> str:
     return f"{encoded[:200].decode(errors='ignore')}~{sha256(encoded).hexdigest()[:16]}{name[-4:]}"
 
 
-def _holds(filesystem: fs.FileSystem, path: str, content: bytes) -> bool:
-    if filesystem.get_file_info(path).size != len(content):
-        return False
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        return stream.readall() == content
-
-
 def _write_batches(folder_uri: str, batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-    filesystem, folder = open_folder(folder_uri)
+    folder = SharedFolder(folder_uri)
     for batch in batches:
-        for name, content in zip(*(column.to_pylist() for column in batch.columns)):
-            path = f"{folder}/{_fit(name)}"
-            if not _holds(filesystem, path, content):
-                draft = f"{folder}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content)
-                filesystem.move(draft, path)
+        for name, body in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
+            folder.write(_shortened(name), body)
         yield RecordBatch.from_pydict({"n_files": [batch.num_rows]})
 
 
 def write_named_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` as UTF-8 to ``folder/<file_name>``, from the executors.
-
-    A file appears whole, by a rename from a hidden draft, and one that has the right content
-    already is left untouched. So retried tasks and reruns are harmless.
-    """
+    """Write each row's ``body`` as UTF-8 to ``folder/<file_name>``."""
     write = partial(_write_batches, make_folder(files.sparkSession, folder))
     rows = files.select(escape_name(F.col("file_name")).alias("name"), F.col("body").cast("binary"))
-    rows.mapInArrow(write, "n_files BIGINT").write.format("noop").mode("append").save()
+    run_for_effect(rows.mapInArrow(write, "n_files BIGINT"))

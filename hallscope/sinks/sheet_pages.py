@@ -1,0 +1,99 @@
+"""The part of writing a sheet that runs in a task: one page's lines become a wide CSV file."""
+
+import sys
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from hallscope.operators.grids import TOTAL
+from hallscope.sinks.named_files import SharedFolder
+
+# Send this module's code along with its tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class Layout:
+    """All that a task must know of a sheet: how its lines and columns sort, and the texts of its headings."""
+
+    line: Sequence[str]
+    newest_first: bool
+    labels: Sequence[str]
+    measures: Sequence[str]
+    last_heading: str | None
+
+
+@dataclass(frozen=True)
+class Page:
+    """A page as CSV. The ``divider`` stands in for the ``header`` below lines that are there already."""
+
+    sheet: str
+    number: int
+    is_last: bool
+    header: bytes
+    divider: bytes
+    body: bytes
+
+
+def _csv(rows: Iterable[Iterable[str]]) -> bytes:
+    return "".join(",".join(row) + "\n" for row in rows).encode()
+
+
+def _grid(lines: pa.Table, layout: Layout) -> tuple[list[str], np.ndarray]:
+    """The headings of the columns in which some line has a cell, and the texts by line and column."""
+    cells = pc.list_flatten(lines["cells"])
+    keys, texts = pc.struct_field(cells, "key"), pc.struct_field(cells, "text")
+    columns = keys.unique().sort()
+    if layout.newest_first:
+        columns = columns[::-1]
+    grid = np.full((lines.num_rows, len(columns)), "," * (len(layout.measures) - 1), dtype=object)
+    grid[pc.list_parent_indices(lines["cells"]).to_numpy(), pc.index_in(keys, columns).to_numpy()] = texts.to_numpy()
+    return columns.cast(pa.string()).fill_null(TOTAL).to_pylist(), grid
+
+
+def lay_out(lines: pa.Table, layout: Layout, stamp: str) -> Page:
+    """Sort one page's lines and align their cells. All texts come as finished CSV fields."""
+    lines = lines.sort_by([(key, "ascending") for key in layout.line])
+    headings, grid = _grid(lines, layout)
+    if layout.last_heading:
+        headings.append(layout.last_heading)
+        grid = np.column_stack([grid, lines["last_text"].to_numpy()])
+
+    corner = [stamp, *[""] * (len(layout.labels) - 1)]
+    repeated_headings = [heading for heading in headings for _ in layout.measures]
+    sheet, number, n_pages = (lines[name][0].as_py() for name in ("sheet", "page", "n_pages"))
+    return Page(
+        sheet,
+        number,
+        is_last=number == n_pages,
+        header=_csv([[*corner, *list(layout.measures) * len(headings)], [*layout.labels, *repeated_headings]]),
+        divider=_csv([[*corner, *repeated_headings]]),
+        body=_csv(np.column_stack([lines["labels"].to_numpy(), grid]).tolist()),
+    )
+
+
+def _file_name(sheet: str, number: int) -> str:
+    return f"{sheet}.csv" if number == 1 else f"{sheet}.{number}.csv"
+
+
+def replace_page(workbook: SharedFolder, page: Page) -> None:
+    """Write the page over its old self. The last one also clears the pages that the sheet has outlived."""
+    workbook.write(_file_name(page.sheet, page.number), page.header + page.body)
+    following = page.number + 1
+    while page.is_last and workbook.read(_file_name(page.sheet, following)) is not None:
+        workbook.write(_file_name(page.sheet, following), b"")
+        following += 1
+
+
+def append_page(workbook: SharedFolder, page: Page) -> None:
+    """Add the page's lines to its file, unless these very lines under this very stamp end it already."""
+    name = _file_name(page.sheet, page.number)
+    written = workbook.read(name)
+    if not written:
+        workbook.write(name, page.header + page.body)
+    elif not written.endswith((page.header + page.body, page.divider + page.body)):
+        workbook.write(name, written + page.divider + page.body)

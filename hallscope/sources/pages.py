@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions import html_text
-from hallscope.functions.csv_text import number_field, text_field
+from hallscope.functions.csv_text import header_positions, number_field, text_field
 from hallscope.functions.text import BYTE_ORDER_MARK, extract, to_integer
 from hallscope.operators.aliases import apply_aliases
 from hallscope.operators.columns import with_computed
@@ -44,24 +44,27 @@ def identify_pages(pages: DataFrame, site: str) -> DataFrame:
     )
 
 
-def _position(header: str) -> Column:
-    return F.array_position("header", header).cast("int") - 1
+def _other_positions() -> Column:
+    """The indexes of the headers that have no column of their own."""
+    known = [MODEL_HEADER, *PAGE_HEADERS.values()]
+    return F.array_compact(F.transform("header", lambda heading, index: F.when(~heading.isin(known), index)))
 
 
 def _other_cells(cells: Column) -> Column:
-    """The cells under headers that have no column of their own."""
-    known = [MODEL_HEADER, *PAGE_HEADERS.values()]
-    return F.filter(cells, lambda _, index: ~F.get("header", index).isin(known))
+    return F.transform("other_positions", lambda index: F.get(cells, index))
 
 
 def _unit(cells: Column) -> Column:
-    def number(header: str) -> Column:
-        digits = F.replace(F.get(cells, _position(header)), F.lit(","))
-        return F.when(_position(header) < 0, F.lit(0)).otherwise(to_integer(digits))
+    """A table row as a unit, by the ``positions`` of its page's headers."""
+    positions = F.col("positions")
+
+    def number(name: str) -> Column:
+        digits = F.replace(F.get(cells, positions[name]), F.lit(","))
+        return F.when(positions[name] < 0, F.lit(0)).otherwise(to_integer(digits))
 
     return F.struct(
-        F.get(cells, _position(MODEL_HEADER)).alias("model_name"),
-        *(number(header).alias(name) for name, header in PAGE_HEADERS.items()),
+        F.get(cells, positions["model_name"]).alias("model_name"),
+        *(number(name).alias(name) for name in PAGE_HEADERS),
         _other_cells(cells).alias("other_cells"),
     )
 
@@ -82,8 +85,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         title=html_text.title(markup),
         table=html_text.table_rows(html_text.element_content(markup, TABLE_ELEMENT)),
     ).withColumns({"title": html_text.visible_text(F.col("title")), "header": F.get("table", 0)})
+    headers = {"model_name": MODEL_HEADER, **PAGE_HEADERS}
+    bound = with_computed(parts, positions=header_positions("header", headers), other_positions=_other_positions())
     parsed = with_computed(
-        parts,
+        bound,
         hall_name=extract("title", _TITLE, 2),
         units=F.transform(F.slice("table", 3, F.size("table")), _unit),
     )
@@ -91,7 +96,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("html").isNull(), "fetch_failed")
         .when(F.col("hall_name").isNull(), "no_title")
         .when(F.size("units") == 0, "no_data_rows")
-        .when(_position(MODEL_HEADER) < 0, "no_model_column")
+        .when(F.col("positions.model_name") < 0, "no_model_column")
         .when(F.exists("units", _is_unreadable), "unreadable_number")
     )
     day = _dashed(extract("title", _TITLE, 1))
@@ -110,10 +115,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def accepted_pages(parsed: DataFrame) -> DataFrame:
+    """The parsed pages that have nothing wrong with them."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "html")
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
+    """The other pages as they were saved, each with its ``reason``."""
     rejected = parsed.where(F.col("reason").isNotNull())
     return rejected.select("page_id", "prefecture_name", "url", "fetched_at", "reason", "html")
 

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from hallscope.functions.dates import Period, month_start
 from hallscope.functions.text import contains_fragment
 from hallscope.schemas import SCHEMAS
-from hallscope.storage import exists, full_path, materialize
+from hallscope.storage import exists, full_path
 
 MONTH_PARTITION = "play_month"
 
 
+def _is_one_of(column: str, days: list[str]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(f'DATE {day!r}' for day in days)})") if days else F.lit(False)
+
+
 def _of_months(parts: list[DataFrame], wanted: Column) -> list[DataFrame]:
     return [part.where(wanted) if MONTH_PARTITION in part.columns else part for part in parts]
 
@@ -90,12 +94,11 @@ class Tables:
         delivery against the store costs what its days cost and not what the store does.
         """
         hall_days = hall_days.select("hall_id", "play_date").dropna()
-        days = hall_days.agg(F.collect_set(F.unix_date("play_date"))).first()[0]
-        dates = [f"date_from_unix_date({day})" for day in sorted(days)] or ["NULL"]
-        months = ", ".join(f"trunc({day}, 'month')" for day in dates)
+        days = sorted(hall_days.agg(F.collect_set("play_date").cast("array<string>")).first()[0])
+        months = sorted({f"{day[:-2]}01" for day in days})
         return (
-            self._union("results", _of_months(self.parts("results"), F.expr(f"{MONTH_PARTITION} IN ({months})")))
-            .where(f"play_date IN ({', '.join(dates)})")
+            self._union("results", _of_months(self.parts("results"), _is_one_of(MONTH_PARTITION, months)))
+            .where(_is_one_of("play_date", days))
             .join(hall_days.distinct(), ["hall_id", "play_date"], "left_semi")
         )
 
@@ -104,6 +107,10 @@ class Tables:
         models = self["models"]
         return rows.join(models.where(contains_fragment("model_name", family)) if family else models, "model_id")
 
+    def of_family(self, rows: DataFrame, family: str | None) -> DataFrame:
+        """Like :meth:`with_model` without the name, for jobs that sum by the narrower id first."""
+        return self.with_model(rows, family).drop("model_name")
+
     def of_known_halls(self, rows: DataFrame) -> DataFrame:
         """The rows whose hall exists.
 
@@ -122,7 +129,7 @@ class Tables:
 
     def hall_directory(self) -> DataFrame:
         """The ``hall_id`` of each exact pair of ``prefecture_name`` and ``hall_name``."""
-        return materialize(
+        return (
             self["halls"]
             .join(self["prefectures"], "prefecture_id")
             .groupBy("prefecture_name", "hall_name")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -56,6 +59,13 @@ def workspace(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/hallscope/run-{uuid.uuid4().hex}"
 
 
+def _write_step(frame: DataFrame) -> str:
+    """Write an intermediate table to a folder of its own, with a name that nothing else can have."""
+    path = f"{shared_folder(frame.sparkSession)}/hallscope/step-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder, and read from there.
 
@@ -64,13 +74,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     other side, which it cannot do against the output of an aggregate or window. The table is dropped
     when this application ends.
     """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/hallscope/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    filesystem, location = _locate(spark, path)
+    path = _write_step(frame)
+    filesystem, location = _locate(frame.sparkSession, path)
     filesystem.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but dropped after the block, so that a stream's batches leave nothing behind."""
+    path = _write_step(frame)
+    filesystem, location = _locate(frame.sparkSession, path)
+    try:
+        yield frame.sparkSession.read.schema(frame.schema).parquet(path)
+    finally:
+        filesystem.delete(location, True)
+
+
+def run_for_effect(frame: DataFrame) -> None:
+    """Compute all of ``frame`` for what its tasks do, and keep none of its rows."""
+    frame.write.format("noop").mode("append").save()
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+    """No rows with these columns, in a form that Catalyst knows to be empty and plans away."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

@@ -9,39 +9,56 @@ from hallscope.sources.tables import Data, Tables
 from hallscope.storage import workspace
 from hallscope.streaming.runner import WAVES, replay
 
-_SECONDS_PER_DAY = 24 * 60 * 60
-# Longer than one day and shorter than two: the next day continues a stretch, the one after does not.
-_STRETCH_GAP = "36 hours"
 _SCHEMA = "hall_id BIGINT, first_date DATE, last_date DATE, n_days BIGINT, n_results BIGINT, gap_after BIGINT"
 
 
+def _joined(stretches: DataFrame) -> DataFrame:
+    """Join each hall's stretches that overlap or touch. A hall has no more of them than it has days."""
+    in_order = Window.partitionBy("hall_id").orderBy("first_date", "last_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("follows_gap", F.datediff("first_date", reached) > 1)
+        .withColumn("stretch_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("hall_id", "stretch_no")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_results").alias("n_results"),
+        )
+        .withColumn("n_days", F.datediff("last_date", "first_date").cast("bigint") + 1)
+        .withColumn("gap_after", F.datediff(F.lead("first_date").over(in_order), "last_date").cast("bigint") - 1)
+        .drop("stretch_no")
+    )
+
+
 class HallCoverage:
-    """One row per stretch. Stretches are session windows, so a day that fills a gap joins two."""
+    """One row per stretch. The stored table is the job's state: a batch rewrites only the halls it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/table", _SCHEMA, ["hall_id"])
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
-        """Keep the table current from a stream of results. State is one entry per stretch."""
-        midnight = F.timestamp_seconds(F.unix_date("play_date").cast("bigint") * _SECONDS_PER_DAY)
-        stretches = results.groupBy("hall_id", F.session_window(midnight, _STRETCH_GAP)).agg(
-            F.min("play_date").alias("first_date"), F.max("play_date").alias("last_date"), F.count("*").alias("n_results")
+        """Keep the table current from a stream of results, for which no day is too late."""
+        return results.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.folder}/progress")
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        days = (
+            batch.groupBy("hall_id", F.col("play_date").alias("first_date"))
+            .agg(F.count("*").alias("n_results"))
+            .withColumn("last_date", F.col("first_date"))
         )
-        writer = stretches.writeStream.outputMode("complete").foreachBatch(self._take)
-        return writer.option("checkpointLocation", f"{self.folder}/progress")
+        stored = self.table.read().join(batch.select("hall_id").distinct(), "hall_id", "left_semi")
+        self.table.upsert(_joined(days.unionByName(stored.select(*days.columns))), batch_id)
 
-    def _take(self, stretches: DataFrame, batch_id: int) -> None:
-        next_start = F.lead("first_date").over(Window.partitionBy("hall_id").orderBy("first_date"))
-        lengths = {
-            "n_days": F.datediff("last_date", "first_date").cast("bigint") + 1,
-            "gap_after": F.datediff(next_start, "last_date").cast("bigint") - 1,
-        }
-        self.table.replace(stretches.withColumns(lengths).drop("session_window"), batch_id)
 
+def stream_hall_coverage(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+) -> DataFrame:
+    """Each hall's unbroken stretches of collected days, and the gaps between them, from a replay of the results.
 
-def stream_hall_coverage(spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES) -> DataFrame:
-    """Replay the results into the table of stretches, and read it back."""
+    A late day that fills a gap joins the stretches on both sides of it.
+    """
     coverage = HallCoverage(spark, f"{workspace(spark, out_dir)}/hall_coverage")
     replay(Tables(spark, data)["results"], "result_id", coverage.follow, coverage.folder, n_waves)
     return coverage.table.read()

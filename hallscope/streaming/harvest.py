@@ -11,7 +11,7 @@ from hallscope.sinks.exports import quarantine
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources import pages
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize, workspace
+from hallscope.storage import staged, workspace
 from hallscope.streaming.runner import WAVES, replay
 
 _SCHEMA = (
@@ -33,14 +33,15 @@ class HarvestedDays:
         return saved_pages.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.folder}/progress")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(pages.parse_pages(spread(batch)))
-        concurrently(
-            self.tables.spark,
-            lambda: quarantine(pages.rejected_pages(parsed), self.folder, "pages", ["page_id"]),
-            lambda: self.table.upsert(self._merged(pages.accepted_pages(parsed)), batch_id),
-        )
+        with staged(pages.parse_pages(spread(batch))) as parsed:
+            concurrently(
+                self.tables.spark,
+                lambda: quarantine(pages.rejected_pages(parsed), self.folder, "pages", ["page_id"]),
+                lambda: self.table.upsert(self._merged(pages.accepted_pages(parsed)), batch_id),
+            )
 
     def _merged(self, accepted: DataFrame) -> DataFrame:
+        """For each hall-day that these pages show, the rows of the newest among them and the stored page."""
         version = ["file_name", "page_id", "fetched_at"]
         stored = self.table.read().join(accepted.select("file_name"), "file_name", "left_semi")
         kept = (
@@ -55,7 +56,9 @@ class HarvestedDays:
         return old_rows.unionByName(new_rows).join(kept, ["file_name", "page_id"])
 
 
-def stream_page_harvest(spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES) -> DataFrame:
+def stream_page_harvest(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+) -> DataFrame:
     """Replay the saved pages into the table of harvested days, and summarise each hall-day."""
     tables = Tables(spark, data)
     days = HarvestedDays(tables, f"{workspace(spark, out_dir)}/harvested_days")

@@ -126,10 +126,12 @@ def assert_matches_definition(result: DataFrame | pa.Table, name: str, data: str
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
-def sheet_files(out_dir, sheet: str, hall_id: int = 1) -> list[Path]:
-    return sorted(Path(out_dir, "workbooks", f"sheet={sheet}", f"hall_id={hall_id}").rglob("*.csv"))
+def sheet_pages(out_dir, sheet: str, hall_id: int = 1) -> list[list[list[str]]]:
+    """The rows of each page of a sheet."""
+    workbook = Path(out_dir, "workbooks", f"hall_id={hall_id}")
+    paths = sorted(workbook.glob(f"{sheet}.*"), key=lambda path: (len(path.name), path.name))
+    return [list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in paths]
 
 
 def read_sheet(out_dir, sheet: str, hall_id: int = 1) -> list[list[str]]:
-    text = "".join(path.read_text(encoding="utf-8") for path in sheet_files(out_dir, sheet, hall_id))
-    return list(csv.reader(text.splitlines()))
+    return [row for page_rows in sheet_pages(out_dir, sheet, hall_id) for row in page_rows]

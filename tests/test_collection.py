@@ -67,6 +67,11 @@ def test_unreadable_floor_plans_are_quarantined(spark, awkward_data, tmp_path):
     ]
 
 
+def test_a_seat_has_no_plan_if_the_fallback_is_absent_too(spark, tmp_path):
+    data = write_tables(tmp_path, results=[(1, 1, 1, 3, day("2026-03-01"), 0, 0, 0, 0)])
+    assert tuples(plans.unit_areas(spark, data)) == [(1, 3, None, "その他", None)]
+
+
 def test_hand_kept_json_files_stand_in_for_their_tables(spark, tmp_path):
     (tmp_path / "一号店_area_map.json").write_text('[{"area": "a", "start": 1, "end": 5}]')
     (tmp_path / "figures.json").write_text(json.dumps({MODEL: json.loads(spec_body())}, indent=2))

@@ -5,6 +5,7 @@ import pytest
 from hallscope import DropFolder, Store, Tables, plans
 from hallscope.schemas import SCHEMAS
 from hallscope.sinks.loader import Loader
+from hallscope.storage import shared_folder
 from tests.helpers import csv_body, day, frame, moment, tuples, write_tables
 
 STORED = (10, 1, 1, 1, day("2026-03-01"), None, None, None, None)
@@ -74,7 +75,8 @@ def test_a_changed_file_is_a_new_delivery_that_adds_only_new_units(store, folder
 def test_a_load_that_dies_after_storing_is_finished_by_the_next(store, folder):
     drop(folder, "北県_一号店_2026-03-02.csv", "new,1,8,8,8,8", "new,2,8,8,8,8")
     interrupted = Loader(store)
-    interrupted.store_rows(interrupted.judge(folder.read()))
+    with interrupted.judge(folder.read()) as judged:
+        interrupted.store_rows(judged)
     assert archived(store) == [] and interrupted.manifest() is None
 
     Loader(store).load_folder(folder)
@@ -94,6 +96,21 @@ def test_nothing_is_archived_if_storing_fails(store, folder, monkeypatch):
     assert archived(store) == [] and Loader(store).manifest() is None
 
 
+def test_a_load_leaves_no_intermediate_tables_behind(spark, store, folder):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/step-*"))
+    drop(folder, "北県_一号店_2026-03-02.csv", "new,1,8,8,8,8")
+    Loader(store).load_folder(folder)
+    assert store.loaded_results().count() == 1 and set(shared.glob("*/step-*")) == before
+
+
+def test_loads_that_are_numbered_by_several_tasks_never_share_an_id(tiny_tasks, store, folder):
+    for played in ("02", "03"):
+        drop(folder, f"北県_一号店_2026-03-{played}.csv", *(f"{played}-{unit},{unit},8,8,8,8" for unit in range(50)))
+        Loader(store).load_folder(folder)
+    assert len(set(tuples(store["results"], "result_id"))) == len(set(tuples(store["models"], "model_id"))) == 101
+
+
 def test_deliveries_with_any_name_pass_through_a_folder_unchanged(spark, folder):
     names = ["a.csv", "a.csv", "../up.csv", "_hidden", "a:b\\c", "100%2F %25 [x]*{y}?.csv", "1-2~a.csv", "𠮷#.gz", ""]
     rows = [(n - 3, name, moment(n / 7), "﻿" + name * n) for n, name in enumerate(names)] + [(9, "nil", moment(0), "")]
@@ -174,5 +191,6 @@ def test_the_monthly_table_rewrites_only_touched_hall_months(spark, awkward_data
 
     drop(folder, "南県_ＧＡＭＭＡ_2025-12-10.csv", "other,1,5,5,5,5")
     assert refreshed() == [(4, "2025-12", "other", 1), (4, "2025-12", "ポポランA", 2)]
-    assert spark.read.parquet(*map(str, tmp_path.glob("monthly_payout/*-changes"))).count() == 2
+    _, after_the_load = sorted(tmp_path.glob("monthly_payout/*"))
+    assert spark.read.parquet(str(after_the_load)).count() == 2
     assert refreshed() == []

@@ -5,15 +5,16 @@ import random
 
 import pytest
 
-from hallscope.operators.areas import OTHER_AREA, place_seats, with_earlier_overlaps
+from hallscope.operators.areas import OTHER_AREA, place_seats
 from hallscope.operators.grids import grid
 from hallscope.operators.hall_search import resolve_halls
 from hallscope.operators.keys import with_new_ids
-from hallscope.operators.ranking import with_ranks
+from hallscope.operators.overlaps import with_earlier_overlaps
+from hallscope.operators.ranking import nulls_last, with_ranks
 from hallscope.operators.rolling import with_rolling_medals
 from hallscope.schemas import SCHEMAS
 from hallscope.session import MAX_GROUP_ROWS
-from hallscope.sources.floor_plans import parse_rules
+from hallscope.sources.floor_plans import FALLBACK_PLAN, parse_rules
 from tests.helpers import day, frame, numbered, tuples
 
 EXTREMES = [-(2**63), -(2**63) + 1, -(2**40), 2**31, 2**63 - 2, 2**63 - 1]
@@ -41,6 +42,35 @@ def test_ranks(spark, setting, max_rows):
     assert tuples(ranked, "unit", "tied", "place") == [(row[2], rank(row, 2), rank(row, 3)) for row in rows]
 
 
+@pytest.mark.parametrize("max_rows", [3, 10**6], ids=["split", "whole"])
+def test_ranks_by_texts_with_nulls_last(spark, setting, max_rows):
+    setting(MAX_GROUP_ROWS, max_rows)
+    in_order = [("", 1), ("Z", 2), ("Z", None), ("a", 1), ("ｚ", 1), ("𠮷", 1), (None, 5), (None, None)]
+    rows = frame(spark, [(1, *row) for row in reversed(in_order)], "hall BIGINT, area STRING, unit BIGINT")
+    ranked = with_ranks(rows, ["hall"], line_no=nulls_last("area", "unit"))
+    assert tuples(ranked, "line_no", "area", "unit") == numbered(in_order)
+
+
+def test_ranges_of_every_width_hold_exactly_their_seats(spark):
+    rng = random.Random(8)
+    ranges = [sorted(rng.randrange(-(2**bits), 2**bits) for _ in range(2)) for bits in range(1, 63)]
+    ranges += [(low, high) for low in (0, 1, 255, 256) for high in (510, 511, 512, 65534, 65535, 65536)]
+    seats = {
+        (hall, unit)
+        for hall, (start, end) in enumerate(ranges)
+        for step in (-1, 0, *(rng.randrange(2**bits) for bits in range(1, (end - start).bit_length() + 1)))
+        for unit in (start + step, end - step)
+    }
+    plans = [json.dumps([{"area": "in", "start": start, "end": end}]) for start, end in ranges]
+    placed = place_seats(
+        frame(spark, seats, "hall_id BIGINT, unit_no BIGINT"),
+        frame(spark, [(hall, str(hall), 1) for hall in range(len(ranges))], SCHEMAS["halls"]),
+        frame(spark, [(f"{hall}_area_map.json", plan) for hall, plan in enumerate(plans)], SCHEMAS["area_maps"]),
+    )
+    inside = [(hall, unit) for hall, unit in seats if ranges[hall][0] <= unit <= ranges[hall][1]]
+    assert tuples(placed.where("area = 'in'"), "hall_id", "unit_no") == sorted(inside)
+
+
 def test_a_seat_gets_the_first_rule_that_holds_it(spark):
     plans = {"a": random_rules(random.Random(3), 25), "b": [{"area": "all", "start": -(2**63), "end": 2**63 - 1}], "c": None}
     units = [*range(-80, 80), *EXTREMES]
@@ -55,7 +85,7 @@ def test_a_seat_gets_the_first_rule_that_holds_it(spark):
 
     expected = [(hall, unit, area(rules, unit)) for hall, rules in enumerate(plans.values(), 1) for unit in units]
     assert tuples(placed, "hall_id", "unit_no", "area") == sorted(expected)
-    assert set(tuples(placed.where("hall_id = 3"), "map_file", "rule_pos")) == {(None, None)}
+    assert set(tuples(placed.where("hall_id = 3"), "map_file", "rule_pos")) == {(FALLBACK_PLAN, None)}
 
 
 def test_earlier_overlaps(spark):
@@ -96,7 +126,7 @@ def test_a_line_called_total_stays_apart_from_the_total(spark):
 
 
 def test_new_ids_are_distinct_nearly_dense_and_independent_of_partitioning(spark):
-    first, second = (tuples(with_new_ids(spark.range(0, 5000, 1, parts), "new", ["id"], 100)) for parts in (1, 7))
+    first, second = (tuples(with_new_ids(spark.range(0, 5000, 1, parts), "new", ["id"], 100, 4)) for parts in (1, 7))
     ids = {new for _, new in first}
     assert first == second
     assert len(ids) == 5000 and min(ids) > 100 and max(ids) < 5600

@@ -64,13 +64,14 @@ def test_a_watched_folder_takes_plain_files_as_they_come(spark, awkward_data, tm
 
 def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
     schema = "hall BIGINT, value BIGINT"
-    table = KeyedTable(spark, str(tmp_path), schema, ["hall"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["hall"], max_folders=3)
     expected = {}
     for version, batch in enumerate([{1: [1, 2], 2: [3]}, {1: [4]}, {1: [5, 6], 3: [7]}, {2: [8]}, {}]):
-        table.upsert(frame(spark, [(hall, value) for hall, values in batch.items() for value in values], schema), version)
+        rows = [(hall, value) for hall, values in batch.items() for value in values]
+        table.upsert(frame(spark, rows, schema), version)
         expected |= batch
         assert tuples(table.read()) == [(hall, value) for hall, values in expected.items() for value in values]
-    assert [path.name[13:] for path in sorted(tmp_path.iterdir())] == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert {Path(name).parent.name.lstrip("0") for name in table.read().inputFiles()} == {"3-snapshot", "4-changes"}
 
 
 def test_an_uncommitted_version_is_invisible_and_written_again(spark, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from hallscope import Store, plans
 from hallscope.session import MAX_GROUP_ROWS
-from tests.helpers import MODEL, day, numbered, read_sheet, sheet_files, spec_body, tuples, write_tables
+from tests.helpers import MODEL, day, numbered, read_sheet, sheet_pages, spec_body, tuples, write_tables
 
 STAMP = "UPDATED: 2026-03-24"
 
@@ -38,7 +38,7 @@ def test_rate_sheets_have_days_then_total_and_counts(spark, data, tmp_path):
         [MODEL, "1.0", "1.0"],
         ["total", "1.0", "1.0"],
     ]
-    assert len(sheet_files(tmp_path, "UNIT_RATE")) == 1
+    assert len(sheet_pages(tmp_path, "UNIT_RATE")) == 1
 
 
 def test_day_sheets_interleave_measures_and_replace_only_their_own_day(spark, data, tmp_path):
@@ -83,12 +83,39 @@ def test_appending_writes_the_header_only_into_an_empty_sheet(spark, data, tmp_p
     assert read_sheet(tmp_path, "MORE5") == [*first, ["UPDATED: 2026-03-25", "", "", *first[1][3:]], *first[2:]]
 
 
-def test_an_oversized_sheet_continues_in_further_files(spark, setting, data, tmp_path):
-    plans.model_unit_rate_report(spark, data, out_dir=tmp_path / "whole")
+def test_a_repeated_addition_is_appended_once(spark, data, tmp_path):
+    sizes = []
+    for run_date in ["2026-03-24", "2026-03-24", "2026-03-25", "2026-03-25"]:
+        plans.island_setting_report(spark, data, out_dir=tmp_path, run_date=day(run_date))
+        sizes.append(len(read_sheet(tmp_path, "MORE5")))
+    assert sizes == [6, 6, 11, 11]
+
+
+@pytest.mark.parametrize(
+    ("report", "sheets"),
+    [
+        (plans.model_unit_rate_report, ["MODEL_UNIT_RATE"]),
+        (plans.rate_report, ["MODEL_RATE", "ISLAND_RATE", "UNIT_RATE"]),
+        (plans.history_report, ["HISTORY"]),
+    ],
+)
+def test_an_oversized_sheet_continues_on_pages_that_are_cleared_when_it_shrinks(
+    spark, setting, data, tmp_path, report, sheets
+):
     setting(MAX_GROUP_ROWS, 4)
-    plans.model_unit_rate_report(spark, data, out_dir=tmp_path / "split")
-    assert len(sheet_files(tmp_path / "split", "MODEL_UNIT_RATE")) > 1
-    assert read_sheet(tmp_path / "split", "MODEL_UNIT_RATE") == read_sheet(tmp_path / "whole", "MODEL_UNIT_RATE")
+    report(spark, data, out_dir=tmp_path)
+    split = {sheet: sheet_pages(tmp_path, sheet) for sheet in sheets}
+    setting(MAX_GROUP_ROWS, 10**6)
+    report(spark, data, out_dir=tmp_path)
+
+    def filled_cells(rows: list[list[str]]) -> list[dict]:
+        measures, headings, *lines = rows
+        return [{key: text for key, text in zip(zip(measures, headings), line) if text} for line in lines]
+
+    for sheet, pages in split.items():
+        whole, *outlived = sheet_pages(tmp_path, sheet)
+        assert len(pages) > 1 and outlived == [[]] * (len(pages) - 1)
+        assert [line for rows in pages for line in filled_cells(rows)] == filled_cells(whole)
 
 
 def test_the_export_publishes_and_lists_every_sheet(spark, data, tmp_path):
@@ -111,7 +138,7 @@ def test_a_second_daily_run_leaves_the_same_store_and_sheets(spark, awkward_data
 
     first = run()
     assert len([sheet for (hall_id, _), sheet in first[1].items() if hall_id == 1 and sheet]) == 6
-    assert not sheet_files(tmp_path, "MODEL_RATE", hall_id=3)
+    assert not sheet_pages(tmp_path, "MODEL_RATE", hall_id=3)
     assert run() == first
 
 
@@ -119,5 +146,5 @@ def test_switches_turn_off_steps_of_the_daily_run(spark, awkward_data, tmp_path)
     off = dict.fromkeys(["harvest", "model_rate", "unit_rate", "day_rate", "history"], False)
     record = plans.daily_run(spark, awkward_data, out_dir=tmp_path, drop_dir=tmp_path / "drop", **off)
     assert set(tuples(record, "sheet")) == {("ISLAND_RATE",)}
-    assert [path.name for path in tmp_path.glob("workbooks/sheet=*")] == ["sheet=ISLAND_RATE"]
+    assert {path.name for path in tmp_path.glob("workbooks/*/*")} == {"ISLAND_RATE.csv"}
     assert not list(tmp_path.glob("drop/*"))
