@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hallscope import plans, streaming
 from hallscope.functions.dates import Period
 from hallscope.session import build_session
+from hallscope.sources.database import read_database
 from hallscope.sources.floor_plans import read_floor_plans
 from hallscope.sources.model_specs import read_spec_file
 from hallscope.sources.tables import Tables
@@ -46,12 +48,14 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="hallscope", description="Load and analyse slot-machine results.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--data", nargs="+", required=True, metavar="FOLDER", help="folders of input tables")
+        command.add_argument("--data", nargs="+", default=[], metavar="FOLDER", help="folders of input tables")
+        command.add_argument("--database", metavar="FILE", help="a SQLite file to read the store's four tables from")
         command.add_argument("--floor-plans", metavar="FOLDER", help="JSON floor plans to use as area_maps")
         command.add_argument("--model-specs", metavar="FILE", help="a JSON file of figures to use as model_specs")
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
@@ -63,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    frames = {}
+    frames = read_database(spark, arguments.database) if arguments.database else {}
     if arguments.floor_plans:
         frames["area_maps"] = read_floor_plans(spark, arguments.floor_plans)
     if arguments.model_specs:
@@ -73,7 +77,13 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    """Run the job that the arguments name, and show or save its result."""
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if not (arguments.data or arguments.database):
+        parser.error("name the input with --data or --database")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark, job = build_session(), JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job) if option.name in arguments}
     if options.get("period"):

@@ -25,6 +25,7 @@ def _used_by(name: str) -> list[str]:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether the job has one. Learned, approximate and iterative jobs, and those that hand out ids, do not."""
     return name in _statements()
 
 

@@ -1,5 +1,8 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,4 +10,10 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A column given as itself or by its name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def any_null(*columns: ColumnOrName) -> Column:
+    """Whether at least one of the values is missing."""
+    return reduce(or_, map(F.isnull, columns))

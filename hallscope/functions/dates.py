@@ -18,6 +18,7 @@ def month_start(day: ColumnOrName = "play_date") -> Column:
 
 
 def month_text(day: ColumnOrName = "play_date") -> Column:
+    """The month as YYYY-MM."""
     return F.date_format(day, "yyyy-MM")
 
 
@@ -27,6 +28,7 @@ def last_digit(day: ColumnOrName = "play_date") -> Column:
 
 
 def calendar_parts(day: ColumnOrName = "play_date") -> dict[str, Column]:
+    """The parts of a date that payout is analysed by. Weekdays count from Monday as 0."""
     return {
         "year": F.year(day),
         "month": month_text(day),
@@ -48,9 +50,11 @@ class Period(NamedTuple):
 
     @classmethod
     def of(cls, start: date | Column, end: date | Column) -> "Period":
+        """A period from dates, columns or one of each."""
         return cls(F.lit(start), F.lit(end))
 
     def contains(self, day: ColumnOrName = "play_date") -> Column:
+        """Whether the day lies in the period."""
         return as_column(day).between(self.start, self.end)
 
 
@@ -69,14 +73,17 @@ def sheet_period(run_date: date | Column) -> Period:
 
 
 def half_year_period(run_date: date | Column) -> Period:
+    """From the first day of the sixth month back to the run date."""
     return Period.of(month_start(_months_before(run_date, 6)), run_date)
 
 
 def long_run_period(run_date: date | Column) -> Period:
+    """From the first day of the hundredth month back to the run date."""
     return Period.of(month_start(_months_before(run_date, LONG_RUN_MONTHS)), run_date)
 
 
 def history_period(run_date: date | Column, extra_months: int | Column = 0) -> Period:
+    """The 38 days before the run date and that date itself, reaching back further by any extra months."""
     return Period.of(F.date_sub(_months_before(run_date, extra_months), HISTORY_DAYS), run_date)
 
 

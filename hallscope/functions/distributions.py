@@ -63,6 +63,7 @@ def binomial_probability(hits: Column, trials: Column, chance: Column) -> Column
 
 
 def binomial_sigma(trials: Column, chance: Column) -> Column:
+    """The standard deviation of the number of successes."""
     return F.sqrt(trials * chance * (1 - chance))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions import ColumnOrName, as_column
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Regular expressions: Unicode white space (ideographic space included), and a plain decimal.
 SPACE = r"\p{IsWhite_Space}"
@@ -15,6 +15,7 @@ DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 
 
 def non_empty(text: Column) -> Column:
+    """The text, or null if it is empty."""
     return F.when(text != "", text)
 
 
@@ -24,10 +25,12 @@ def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 
 
 def strip(text: ColumnOrName) -> Column:
+    """The text without Unicode white space at its ends."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
 def words(text: ColumnOrName) -> Column:
+    """The pieces between runs of Unicode white space."""
     return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
 
 

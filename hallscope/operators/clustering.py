@@ -7,7 +7,7 @@ each iteration is one aggregation that returns a row per cluster, and lost clust
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hallscope.storage import materialize
@@ -15,6 +15,10 @@ from hallscope.storage import materialize
 Centres = list[list[float]]
 
 
+def _mean(point: str, size: int) -> Column:
+    return F.array(*(F.avg(F.get(point, index)) for index in range(size))).alias("mean")
+
+
 def _distances(point: str, centres: Centres) -> Column:
     def distance(centre: Column) -> Column:
         squares = F.zip_with(point, centre, lambda own, mean: (own - mean) * (own - mean))
@@ -28,6 +32,23 @@ def _nearest(point: str, centres: Centres) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
+def _regroup(rows: DataFrame, point: str, centres: Centres, split: Column | None) -> list[Row]:
+    """Give each row to its nearest centre, and summarise every cluster that gets any, in their order.
+
+    ``n_moved`` counts the rows that ``split`` had elsewhere, and ``outlier`` is the cluster's
+    farthest point with its distance, or null if all its points are the same.
+    """
+    nearest = _nearest(point, centres)
+    farthest = F.max(F.struct(F.array_min(_distances(point, centres)), point))
+    clusters = rows.groupBy(nearest.alias("number")).agg(
+        _mean(point, len(centres[0])),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.lit(True) if split is None else split != nearest).alias("n_moved"),
+        F.when(F.min(point) != F.max(point), farthest).alias("outlier"),
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.number)
+
+
 def with_clusters(
     rows: DataFrame, point: str, size: int, seed: str, k: int, tolerance: float = 0.01, max_iterations: int = 100
 ) -> DataFrame:
@@ -38,32 +59,22 @@ def with_clusters(
     There are ``k`` clusters, none empty, unless there are fewer distinct points.
     """
     rows = materialize(rows)
-    mean = F.array(*(F.avg(F.get(point, index)) for index in range(size))).alias("mean")
-    seeds = rows.groupBy(seed).agg(F.count("*").alias("n_rows"), mean).orderBy(F.desc("n_rows"), seed).head(k)
-    if not seeds:
+    groups = rows.groupBy(seed).agg(F.count("*").alias("n_rows"), _mean(point, size))
+    centres = [group.mean for group in groups.orderBy(F.desc("n_rows"), seed).head(k)]
+    if not centres:
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
     # Whenever there is a split, the centres are the means of its clusters.
-    centres, split = [group.mean for group in seeds], None
+    split = None
     for iteration in count(1):
-        nearest = _nearest(point, centres)
-        clusters = sorted(
-            rows.groupBy(nearest.alias("number"))
-            .agg(
-                mean,
-                F.count("*").alias("n_rows"),
-                F.count_if(F.lit(True) if split is None else split != nearest).alias("n_moved"),
-                (F.min(point) != F.max(point)).alias("varied"),
-                F.max(F.struct(F.array_min(_distances(point, centres)), point)).alias("farthest"),
-            )
-            .collect()
-        )
-        settled = sum(cluster.n_moved for cluster in clusters) <= tolerance * sum(cluster.n_rows for cluster in clusters)
-        if split is not None and (settled or iteration >= max_iterations):
-            return rows.withColumn("cluster_no", split).withColumn("distance", F.get(_distances(point, centres), "cluster_no"))
+        clusters = _regroup(rows, point, centres, split)
+        moved = sum(cluster.n_moved for cluster in clusters) / sum(cluster.n_rows for cluster in clusters)
+        if split is not None and (moved <= tolerance or iteration >= max_iterations):
+            break
         means = [cluster.mean for cluster in clusters]
-        outliers = [cluster.farthest for cluster in clusters if cluster.varied]
+        outliers = [cluster.outlier for cluster in clusters if cluster.outlier]
         if len(clusters) < k and outliers:
             centres, split = [*means, max(outliers)[point]], None
         else:
             centres, split = means, _nearest(point, [centres[cluster.number] for cluster in clusters])
+    return rows.withColumn("cluster_no", split).withColumn("distance", F.get(_distances(point, centres), "cluster_no"))

@@ -2,7 +2,14 @@
 
 Regular bonuses, all bonuses and inferred grapes are taken as Poisson counts whose means follow
 from each setting's published odds; with a flat prior the posterior is the normalised likelihood.
-Everything is a column expression over one join with the models' figures: no shuffle, no Python.
+A count of k hits in g spins at odds x adds this to a setting's log-likelihood:
+
+    [k ln(g) - ln(k!)]  -  k ln(x)  -  g / x
+
+The bracket is the same for all settings and is computed once per day; ln(x) and 1/x are computed
+once per model. So scoring is a join with the models' figures and a few multiplications per row,
+with no shuffle and no Python. Each setting has plain columns of its own rather than a place in an
+array, which keeps all of it within whole-stage code generation.
 """
 
 from functools import reduce
@@ -25,37 +32,35 @@ SMALLEST_LOG_LIKELIHOOD = -745.0
 # Added to every likelihood of a pooled estimate, so that counters which fit nothing favour nothing.
 LIKELIHOOD_FLOOR = 1e-10
 
-# Apart from a part that all settings share, a log-likelihood is linear in these five counts.
-# Their coefficients are worked out once per model, as plain columns: nested ones would make the
-# generated code too long for the JVM to compile, and the scoring several times slower.
+# The counts of a day, and the coefficient that each has in the log-likelihood of setting {n}.
 _COEFFICIENTS = {
-    "_regulars": "-ln({setting}.rb_odds)",
-    "_bonuses": "-ln({setting}.total_odds)",
-    "_grapes": "-ln({setting}.grape_odds)",
-    "_spins": "-1 / {setting}.rb_odds - 1 / {setting}.total_odds",
-    "_grape_spins": "-1 / {setting}.grape_odds",
-}
-_FIGURES = {
-    f"{count}_{number}": coefficient.format(setting=f"settings[{number - 1}]")
-    for number in SETTINGS
-    for count, coefficient in _COEFFICIENTS.items()
+    "_regulars": "-ln(settings[{n} - 1].rb_odds)",
+    "_bonuses": "-ln(settings[{n} - 1].total_odds)",
+    "_grapes": "-ln(settings[{n} - 1].grape_odds)",
+    "_spins": "-1 / settings[{n} - 1].rb_odds - 1 / settings[{n} - 1].total_odds",
+    "_grape_spins": "-1 / settings[{n} - 1].grape_odds",
 }
 
 
-def _per_setting(template: str) -> list[str]:
-    return [template.format(n=number) for number in SETTINGS]
+def _per_setting(*templates: str) -> list[str]:
+    """Each SQL template once per setting, with the setting's number for {n}."""
+    return [template.format(n=number) for template in templates for number in SETTINGS]
+
+
+def _total(name: str, settings: tuple[int, ...] = SETTINGS) -> Column:
+    return F.expr(" + ".join(f"{name}_{number}" for number in settings))
 
 
-def _with_figures(rows: DataFrame, model_specs: DataFrame, model: str = "model_name", how: str = "left") -> DataFrame:
-    """Add the ``constants`` and the coefficients of the model that a column names."""
-    coefficients = (f"{value} AS {name}" for name, value in _FIGURES.items())
-    return rows.join(parse_specs(model_specs).selectExpr(f"model_name AS {model}", "constants", *coefficients), model, how)
+def _figures(model_specs: DataFrame) -> DataFrame:
+    """Per ``model_name``: its ``constants``, and ``<count>_<n>`` for every count and setting."""
+    coefficients = _per_setting(*(f"{formula} AS {count}_{{n}}" for count, formula in _COEFFICIENTS.items()))
+    return parse_specs(model_specs).selectExpr("model_name", "constants", *coefficients)
 
 
 def _with_log_likelihoods(figured: DataFrame, odds: str, min_spins: int) -> DataFrame:
-    """Add each setting's log-likelihood; null if it is unusable or the counters are impossible.
+    """Add ``_log_<n>``; null if the setting is unusable, the spins too few or a count impossible.
 
-    Where the grape ``odds`` are null or 0, the grape factor is left out.
+    Where the grape ``odds`` are null or 0, no spin counts for grapes, which leaves that factor out.
     """
     counted = figured.withColumn("_grapes", F.rint(F.try_divide("game", odds))).withColumns(
         {
@@ -68,21 +73,20 @@ def _with_log_likelihoods(figured: DataFrame, odds: str, min_spins: int) -> Data
     )
     hits = [F.col(name) for name in ("_regulars", "_bonuses", "_grapes")]
     shared = F.log("_spins") * reduce(add, hits) - reduce(add, map(log_factorial, hits))
-    linear = " + ".join(f"{count} * {count}_{{n}}" for count in _COEFFICIENTS)
-    return with_computed(counted, _shared=shared).selectExpr("*", *_per_setting(f"_shared + {linear} AS _log_{{n}}"))
+    own = " + ".join(f"{count} * {count}_{{n}}" for count in _COEFFICIENTS)
+    return with_computed(counted, _shared=shared).selectExpr("*", *_per_setting(f"_shared + {own} AS _log_{{n}}"))
 
 
 def _with_posterior(figured: DataFrame, min_spins: int) -> DataFrame:
-    best = F.greatest(*_per_setting("_log_{n}"))
+    """Add the ``posterior``. Likelihoods are taken relative to the best one, so that none underflows."""
     weighted = (
         _with_log_likelihoods(figured, "grape_odds", min_spins)
-        .withColumn("_best", best)
+        .withColumn("_best", F.greatest(*_per_setting("_log_{n}")))
         .selectExpr("*", *_per_setting("coalesce(exp(_log_{n} - _best), 0D) AS _weight_{n}"))
-        .withColumn("_scale", F.expr(f"try_divide(1D, {' + '.join(_per_setting('_weight_{n}'))})"))
+        .withColumn("_scale", F.try_divide(F.lit(1.0), _total("_weight")))
     )
-    shares = F.expr(f"array({', '.join(_per_setting('_weight_{n} * _scale'))})")
-    scored = with_computed(weighted, posterior=F.when(F.col("_best") >= SMALLEST_LOG_LIKELIHOOD, shares))
-    return scored.selectExpr(*(name for name in figured.columns if name not in {"constants", *_FIGURES}), "posterior")
+    shares = F.array(*map(F.expr, _per_setting("_weight_{n} * _scale")))
+    return with_computed(weighted, posterior=F.when(F.col("_best") >= SMALLEST_LOG_LIKELIHOOD, shares))
 
 
 def score(days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS, cherry_aimed: bool = False) -> DataFrame:
@@ -91,20 +95,23 @@ def score(days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS, c
     The posterior holds the six unrounded probabilities, or null if the day cannot be scored: too
     few spins, missing bonus counts, no usable setting, or counters that fit none.
     """
-    figured = _with_figures(days, model_specs)
-    return _with_posterior(figured.withColumn("grape_odds", grape_odds("constants", cherry_aimed)), min_spins)
+    figured = days.join(_figures(model_specs), "model_name", "left")
+    inferred = figured.withColumn("grape_odds", grape_odds("constants", cherry_aimed))
+    return _with_posterior(inferred, min_spins).select(*days.columns, "grape_odds", "posterior")
 
 
 def rescore(days: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS) -> DataFrame:
     """Like :func:`score`, for machine-days that bring their ``grape_odds`` along."""
-    return _with_posterior(_with_figures(days, model_specs), min_spins)
+    figured = days.join(_figures(model_specs), "model_name", "left")
+    return _with_posterior(figured, min_spins).select(*days.columns, "posterior")
 
 
 def scored_days(results: DataFrame, models: DataFrame, model_specs: DataFrame, min_spins: int = MIN_SPINS) -> DataFrame:
     """Only the results that can be scored. Most others are dropped at the scan or in the join."""
     eligible = results.where(F.col("game") >= min_spins).dropna(subset=["bb", "rb"]).join(models, "model_id")
-    figured = _with_figures(eligible, model_specs, how="inner").withColumn("grape_odds", grape_odds("constants"))
-    return _with_posterior(figured, min_spins).where(F.col("posterior").isNotNull())
+    figured = eligible.join(_figures(model_specs), "model_name").withColumn("grape_odds", grape_odds("constants"))
+    scored = _with_posterior(figured, min_spins).select(*eligible.columns, "posterior")
+    return scored.where(F.col("posterior").isNotNull())
 
 
 def percent(setting_no: int) -> Column:
@@ -125,15 +132,16 @@ def five_more() -> Column:
 def with_pooled_estimate(cells: DataFrame, model_specs: DataFrame, model: str, min_spins: int = MIN_SPINS) -> DataFrame:
     """Add ``inferred_odds`` and ``five_more`` to counters that may be sums over many machines.
 
-    Sums are judged by the figures of one ``model``, with default constants if it has none. Grapes
-    always count, every usable setting gets a floor under its likelihood, and rounding comes last.
+    Sums are judged by the figures of the model that the column ``model`` names, with default
+    constants if it has none. Grapes always count, every usable setting gets a floor under its
+    likelihood, and rounding comes last.
     """
-    figured = _with_figures(cells, model_specs, model).withColumn("inferred_odds", grape_odds(constants_or_default()))
+    figured = cells.join(_figures(model_specs).withColumnRenamed("model_name", model), model, "left")
+    inferred = figured.withColumn("inferred_odds", grape_odds(constants_or_default()))
     likelihood = "coalesce(if(_grape_spins > 0, exp(_log_{n}), NULL), 0D)"
     usable = "_spins_{n} + _grape_spins_{n} IS NOT NULL"
-    weighted = _with_log_likelihoods(figured, "inferred_odds", min_spins).selectExpr(
+    weighted = _with_log_likelihoods(inferred, "inferred_odds", min_spins).selectExpr(
         "*", *_per_setting(f"if({usable}, {likelihood} + {LIKELIHOOD_FLOOR}, 0D) AS _weight_{{n}}")
     )
-    high = reduce(add, (F.col(f"_weight_{number}") for number in HIGH_SETTINGS))
-    share = F.when(F.col("game") >= min_spins, F.try_divide(high, F.expr(" + ".join(_per_setting("_weight_{n}")))))
-    return weighted.select(*cells.columns, "inferred_odds", F.coalesce(round_even(share, 2), F.lit(0.0)).alias("five_more"))
+    high_share = F.when(F.col("game") >= min_spins, F.try_divide(_total("_weight", HIGH_SETTINGS), _total("_weight")))
+    return weighted.select(*cells.columns, "inferred_odds", F.zeroifnull(round_even(high_share, 2)).alias("five_more"))

@@ -13,12 +13,13 @@ from hallscope.plans.collection.coverage import (
     report_period_coverage,
     short_days,
     store_audit,
+    stored_days,
 )
 from hallscope.plans.collection.harvest import harvest_manifest, harvest_pages, page_identity
-from hallscope.plans.collection.second_source import second_source_export, second_source_reconcile
+from hallscope.plans.collection.second_source import alias_suggestions, second_source_export, second_source_reconcile
 from hallscope.plans.collection.worklist import hall_lookup, worklist_due_days, worklist_extract
 from hallscope.plans.daily import daily_run
-from hallscope.plans.floor.maps import area_map_audit, area_rules, unit_areas
+from hallscope.plans.floor.maps import area_map_audit, area_rules, floor_plan_draft, unit_areas
 from hallscope.plans.floor.seats import corner_position_rate, unit_number_evidence
 from hallscope.plans.floor.spells import new_machine_rate, unit_model_spells
 from hallscope.plans.learning.classifier import setting_classifier
@@ -44,6 +45,7 @@ from hallscope.plans.payout.calendars import (
 )
 from hallscope.plans.payout.momentum import next_day_picks, rank_backtest, rolling_medal_ranks
 from hallscope.plans.payout.sketches import distinct_units_approx, medal_quantiles_approx
+from hallscope.plans.reports.custom import rate_grid
 from hallscope.plans.reports.day_of_month import day_hit_counts, model_unit_rate_report, rate_report, unit_hit_counts
 from hallscope.plans.reports.history import history_report, history_sheet_layout
 from hallscope.plans.reports.islands import island_ranks, island_setting_report, island_totals
@@ -62,11 +64,13 @@ from hallscope.plans.settings.halls import (
     adjacent_high_runs,
     hall_high_setting_ranking,
     hall_setting_mix,
+    payout_implied_setting,
     setting_carryover,
 )
 
 __all__ = [
     "adjacent_high_runs",
+    "alias_suggestions",
     "area_map_audit",
     "area_rules",
     "backfill_worklist",
@@ -85,6 +89,7 @@ __all__ = [
     "enrich_unit_days",
     "extract_summary",
     "file_inventory",
+    "floor_plan_draft",
     "hall_high_setting_ranking",
     "hall_lookup",
     "hall_profile_clusters",
@@ -114,9 +119,11 @@ __all__ = [
     "next_day_picks",
     "page_identity",
     "payout_constants_fit",
+    "payout_implied_setting",
     "posterior_calibration",
     "prefecture_rate_rollup",
     "rank_backtest",
+    "rate_grid",
     "rate_report",
     "redelivery_conflicts",
     "register_halls",
@@ -135,6 +142,7 @@ __all__ = [
     "short_days",
     "store_audit",
     "store_create",
+    "stored_days",
     "unit_areas",
     "unit_bonus_rates",
     "unit_hit_counts",

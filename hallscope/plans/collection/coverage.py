@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallscope.defaults import COLLECTION_START, RUN_DATE
-from hallscope.functions import dates
-from hallscope.functions.rates import MEDALS_PER_SPIN, summed
+from hallscope.functions import any_null, dates
+from hallscope.functions.rates import MEDALS_PER_SPIN, medal_rate, summed
 from hallscope.operators.areas import place_seats
 from hallscope.schemas import COUNTERS, SEAT
 from hallscope.sources.tables import Data, Tables
@@ -26,6 +26,19 @@ def _hall_days(results: DataFrame) -> DataFrame:
     return results.groupBy("hall_id", "play_date").agg(F.count("*").alias("n_rows"))
 
 
+def stored_days(spark: SparkSession, data: Data, *, period: dates.Period | None = None) -> DataFrame:
+    """The days that the store has for each hall, with their size, play and payout."""
+    tables = Tables(spark, data)
+    days = (
+        tables.results(period)
+        .groupBy("hall_id", "play_date")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("model_id").alias("n_models"), *summed("game", "medals"))
+    )
+    return tables.with_hall(days).select(
+        "hall_id", "play_date", "hall_name", "n_rows", "n_models", "game", "medals", medal_rate().alias("medal_rate")
+    )
+
+
 def missing_dates(
     spark: SparkSession, data: Data, *, run_date: date = RUN_DATE, first_day: date = COLLECTION_START
 ) -> DataFrame:
@@ -46,7 +59,8 @@ def missing_dates(
 def backfill_worklist(spark: SparkSession, data: Data, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each hall's gaps since its first day, as worklist entries: how far back and how many days."""
     tables = Tables(spark, data)
-    next_present = F.coalesce(F.lead("play_date").over(Window.partitionBy("hall_id").orderBy("play_date")), F.lit(run_date))
+    days = Window.partitionBy("hall_id").orderBy("play_date")
+    next_present = F.coalesce(F.lead("play_date").over(days), F.lit(run_date))
     gaps = (
         _hall_days(tables["results"].where(F.col("play_date") < run_date))
         .select("hall_id", F.date_add("play_date", 1).alias("gap_start"), F.date_sub(next_present, 1).alias("gap_end"))
@@ -76,16 +90,16 @@ def short_days(spark: SparkSession, data: Data) -> DataFrame:
 
 def report_period_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Each report's window as of the day after a hall's newest, and how much of it is stored."""
-    run_date = F.col("run_date")
-    windows = [
-        F.struct(F.lit(name).alias("period_name"), period(run_date).start.alias("start_date"), period(run_date).end.alias("end_date"))
-        for name, period in REPORT_PERIODS.items()
-    ]
+
+    def window(name: str) -> Column:
+        start, end = REPORT_PERIODS[name](F.col("run_date"))
+        return F.struct(F.lit(name).alias("period_name"), start.alias("start_date"), end.alias("end_date"))
+
     inside = F.col("play_date").between(F.col("start_date"), F.col("end_date"))
     return (
         _hall_days(Tables(spark, data)["results"])
         .withColumn("run_date", F.date_add(F.max("play_date").over(Window.partitionBy("hall_id")), 1))
-        .select("*", F.inline(F.array(*windows)))
+        .select("*", F.inline(F.array(*map(window, REPORT_PERIODS))))
         .groupBy("hall_id", "period_name", "run_date", "start_date", "end_date")
         .agg(
             (F.datediff("end_date", "start_date").cast("bigint") + 1).alias("days_expected"),
@@ -129,7 +143,7 @@ def store_audit(spark: SparkSession, data: Data) -> DataFrame:
     tables = Tables(spark, data)
     game, medals = F.col("game"), F.col("medals")
     faults = {
-        "n_null": F.exists(F.array(*COUNTERS), F.isnull),
+        "n_null": any_null(*COUNTERS),
         "n_negative": F.least("game", "bb", "rb") < 0,
         "n_idle_payout": (game == 0) & (medals != 0),
         "n_impossible_loss": (game > 0) & (medals < -MEDALS_PER_SPIN * game),
@@ -146,5 +160,6 @@ def store_audit(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("hall_id", "month")
         .agg(*summed(*counts))
         .join(tables["halls"], "hall_id", "left")
-        .select("hall_id", dates.month_text("month").alias("month"), F.col("hall_name").isNotNull().alias("hall_known"), *counts)
+        .withColumns({"month": dates.month_text("month"), "hall_known": F.col("hall_name").isNotNull()})
+        .select("hall_id", "month", "hall_known", *counts)
     )

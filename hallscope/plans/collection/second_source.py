@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.functions import any_null
 from hallscope.operators.deliveries import with_differences
 from hallscope.operators.keys import first_per_key
 from hallscope.schemas import COUNTERS, UNIT_DAY
@@ -39,10 +40,35 @@ def second_source_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     stored = tables.results_on(tables["unit_lists"]).drop("model_id")
     status = (
         F.when(F.col("kept_result_id").isNull(), "not_stored")
-        .when(F.exists(F.array(*(f"kept_{name}" for name in COUNTERS)), F.isnull), "incomplete")
+        .when(any_null(*(f"kept_{name}" for name in COUNTERS)), "incomplete")
         .when(F.col("differs"), "differs")
         .otherwise("equal")
     )
     return with_differences(newest, stored).select(
         *UNIT_DAY, "capture_id", status.alias("status"), *(f"{name}_diff" for name in COUNTERS)
     )
+
+
+def alias_suggestions(spark: SparkSession, data: Data) -> DataFrame:
+    """Entries for the alias list: what the store calls the machines that the second source spells otherwise.
+
+    Every machine-day that both have is a vote for the stored name, so no two names are ever
+    compared. ``listed_name`` is what the alias list says today; null marks a missing entry.
+    """
+    tables = Tables(spark, data)
+    readable = parse_unit_lists(tables["unit_lists"]).where(F.col("ok") & F.col("model_name").isNotNull())
+    spelled = readable.select(*UNIT_DAY, F.col("model_name").alias("alias_name")).distinct()
+    matches = tables.with_model(spelled.join(tables.results_on(tables["unit_lists"]), list(UNIT_DAY)))
+    listed = tables["model_aliases"].withColumnRenamed("canonical_name", "listed_name")
+    return (
+        matches.groupBy("alias_name", "model_name")
+        .agg(F.count("*").alias("votes"))
+        .groupBy("alias_name")
+        .agg(
+            F.min_by("model_name", F.struct(-F.col("votes"), "model_name")).alias("suggested_name"),
+            F.max("votes").alias("n_matches"),
+            (F.max("votes") / F.sum("votes")).alias("match_share"),
+        )
+        .where(F.col("suggested_name") != F.col("alias_name"))
+        .join(listed, "alias_name", "left")
+    )

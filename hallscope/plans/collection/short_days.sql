@@ -1,9 +1,17 @@
 WITH days AS (
-    SELECT hall_id, play_date, count(*) AS n_rows, row_number() OVER (PARTITION BY hall_id ORDER BY play_date) AS day_no
-    FROM results GROUP BY 1, 2
+    SELECT
+        hall_id, play_date,
+        count(*) AS n_rows,
+        row_number() OVER (PARTITION BY hall_id ORDER BY play_date) AS day_no
+    FROM results
+    GROUP BY 1, 2
 )
-SELECT hall_id, own.play_date, own.n_rows, min(other.n_rows) AS expected_rows, expected_rows - own.n_rows AS missing_rows
-FROM days AS own JOIN days AS other USING (hall_id)
+SELECT
+    hall_id, own.play_date, own.n_rows,
+    min(other.n_rows) AS expected_rows,
+    expected_rows - own.n_rows AS missing_rows
+FROM days AS own
+JOIN days AS other USING (hall_id)
 WHERE abs(own.day_no - other.day_no) = 1
 GROUP BY 1, 2, 3
 HAVING missing_rows > 0

@@ -79,7 +79,9 @@ def daily_run(
     """
     root = workspace(spark, out_dir)
     store = Store(spark, root, data)
-    folder, listed = concurrently(spark, lambda: open_drop_folder(store, drop_dir), lambda: materialize(_listed_halls(store)))
+    folder, listed = concurrently(
+        spark, lambda: open_drop_folder(store, drop_dir), lambda: materialize(_listed_halls(store))
+    )
     if harvest:
         harvest_pages(spark, store, out_dir=root, drop_dir=folder.path, only_halls=listed)
     Loader(store).load_folder(folder)

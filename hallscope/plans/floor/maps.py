@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.rates import summed
 from hallscope.operators.areas import place_seats
 from hallscope.operators.overlaps import with_earlier_overlaps
+from hallscope.operators.ranking import with_ranks
 from hallscope.schemas import SEAT
 from hallscope.sinks.exports import quarantine
 from hallscope.sources.floor_plans import parse_rules, unreadable_plans
@@ -36,15 +37,21 @@ def unit_areas(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def area_map_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Signs of a stale plan on each hall's newest day: mixed islands and uncovered seats."""
-    tables = Tables(spark, data)
+def _current_floor(tables: Tables) -> DataFrame:
+    """The seats of each hall's newest ``play_date``, with their ``model_name``."""
     last_day = F.max("play_date").alias("play_date")
     machines = materialize(tables.with_model(tables["results"].groupBy(*SEAT, "model_id").agg(last_day)))
-    floor = machines.join(machines.groupBy("hall_id").agg(last_day), ["hall_id", "play_date"], "left_semi")
-    island = ["hall_id", "area", "play_date"]
+    return machines.join(machines.groupBy("hall_id").agg(last_day), ["hall_id", "play_date"], "left_semi")
+
+
+def area_map_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Signs of a stale plan on each hall's newest day: mixed islands and uncovered seats.
+
+    An island usually holds one model, so ``n_strays`` of other models mean that machines were moved.
+    """
+    tables, island = Tables(spark, data), ["hall_id", "area", "play_date"]
     return (
-        place_seats(floor, tables["halls"], tables["area_maps"])
+        place_seats(_current_floor(tables), tables["halls"], tables["area_maps"])
         .groupBy(*island, "model_name")
         .agg(
             F.count("*").alias("n_units"),
@@ -63,3 +70,19 @@ def area_map_audit(spark: SparkSession, data: Data) -> DataFrame:
             (F.sum("n_units") - F.max("n_units")).alias("n_strays"),
         )
     )
+
+
+def floor_plan_draft(spark: SparkSession, data: Data) -> DataFrame:
+    """Ranges to start a new or stale plan from: the runs of one model along each hall's newest floor.
+
+    Within a run, a seat's place among all seats and its place among its model's rise together, so
+    their difference names the run. Unused seat numbers do not end one.
+    """
+    tables = Tables(spark, data)
+    floor = tables.of_known_halls(_current_floor(tables))
+    return (
+        with_ranks(floor, ["hall_id"], place=["unit_no"], model_place=["model_name", "unit_no"])
+        .groupBy("hall_id", "play_date", "model_name", (F.col("place") - F.col("model_place")).alias("run"))
+        .agg(F.min("unit_no").alias("start_unit"), F.max("unit_no").alias("end_unit"), F.count("*").alias("n_units"))
+        .select("hall_id", "start_unit", "end_unit", "model_name", "n_units", "play_date")
+    )

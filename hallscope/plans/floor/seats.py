@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.dates import last_digit
 from hallscope.functions.rates import medal_rate, summed
+from hallscope.functions.seats import ends_doubled, unit_last_digit
 from hallscope.operators.areas import place_seats
 from hallscope.operators.grids import PAYOUT_COUNTERS
 from hallscope.operators.ranking import with_ranks
@@ -15,12 +16,11 @@ from hallscope.storage import materialize
 
 def unit_number_evidence(spark: SparkSession, data: Data) -> DataFrame:
     """Payout by a seat number's last digit, doubled digits or match with the date, against the rest."""
-    unit_no = F.col("unit_no")
-    digit = F.abs(unit_no % 10)
-    doubled = ~unit_no.between(-9, 9) & (unit_no % 100 % 11 == 0)
+    traits = {"digit": unit_last_digit(), "doubled": ends_doubled(), "date_match": unit_last_digit() == last_digit()}
     kinds = (
         Tables(spark, data)["results"]
-        .groupBy("hall_id", digit.alias("digit"), doubled.alias("doubled"), (digit == last_digit()).alias("date_match"))
+        .withColumns(traits)
+        .groupBy("hall_id", *traits)
         .agg(F.count("*").alias("n_results"), *summed(*PAYOUT_COUNTERS))
     )
     patterns = F.array(

@@ -60,9 +60,12 @@ def register_halls(spark: SparkSession, data: Data, *, out_dir: str | None = Non
         .join(hall_ids("existing_hall_id"), hall, "left")
     )
     refused = F.col("prefecture_id").isNull()
-    faults = entries.where(refused).select("entry_id", "prefecture_name", "hall_name", F.lit("no_prefecture").alias("reason"))
+    reason = F.lit("no_prefecture").alias("reason")
+    faults = entries.where(refused).select("entry_id", "prefecture_name", "hall_name", reason)
     concurrently(
-        spark, lambda: store.register("halls", entries), lambda: quarantine(faults, store.root, "worklist", ["entry_id"])
+        spark,
+        lambda: store.register("halls", entries),
+        lambda: quarantine(faults, store.root, "worklist", ["entry_id"]),
     )
     status = (
         F.when(refused, "no_prefecture")

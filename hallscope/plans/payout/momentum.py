@@ -39,24 +39,35 @@ def rolling_medal_ranks(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rank_backtest(
-    spark: SparkSession, data: Data, *, run_date: date = RUN_DATE, base_days: int = 29, prior_days: int = 7
+    spark: SparkSession,
+    data: Data,
+    *,
+    run_date: date = RUN_DATE,
+    family: str | None = None,
+    base_days: int = 29,
+    prior_days: int = 7,
+    drop_last_unit: bool = False,
 ) -> DataFrame:
     """What each day's worst, second worst, ... machine of the week before went on to pay.
 
     On each base day a hall's units of one model are put in order of their ``prior`` medals, and
     that day's medals are added up by position. A prior never sees its own day or a later one.
+    ``drop_last_unit`` leaves the highest seat of each day out of the sums, though not out of the order.
     """
-    first_day = run_date - timedelta(days=base_days)
-    period = Period.of(first_day - timedelta(days=prior_days), run_date - timedelta(days=1))
+    tables, first_day = Tables(spark, data), run_date - timedelta(days=base_days)
+    results = tables.results(Period.of(first_day - timedelta(days=prior_days), run_date - timedelta(days=1)))
     days_before = (
         Window.partitionBy(*_HALL_MODEL, "unit_no").orderBy(F.unix_date("play_date")).rangeBetween(-prior_days, -1)
     )
     days = (
-        _daily_medals(Tables(spark, data).results(period))
+        _daily_medals(tables.of_family(results, family) if family else results)
         .withColumn("prior", F.sum("medals").over(days_before))
         .where(F.col("play_date") >= first_day)
     )
-    ranked = with_ranks(days, [*_HALL_MODEL, "play_date"], rank_pos=["prior", "unit_no"]).dropna(subset=["prior"])
+    orders = {"rank_pos": ["prior", "unit_no"], "from_last": [F.bitwise_not("unit_no")]}
+    ranked = with_ranks(days, [*_HALL_MODEL, "play_date"], **orders).dropna(subset=["prior"])
+    if drop_last_unit:
+        ranked = ranked.where(F.col("from_last") > 1)
     position = [*_HALL_MODEL, "rank_pos"]
     cell = [*position, "play_date", "unit_no", "prior"]
     return (

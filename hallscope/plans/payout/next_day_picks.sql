@@ -6,7 +6,10 @@ WITH candidates AS (
     GROUP BY ALL
     HAVING max(play_date) = pick_date - 1
 )
-SELECT hall_id, model_name, (row_number() OVER (PARTITION BY hall_id, model_name ORDER BY prior, unit_no))::INT AS pick_no,
-       pick_date, unit_no, area, prior, n_days
-FROM candidates JOIN unit_areas USING (hall_id, unit_no)
+SELECT
+    hall_id, model_name,
+    (row_number() OVER (PARTITION BY hall_id, model_name ORDER BY prior, unit_no))::INT AS pick_no,
+    pick_date, unit_no, area, prior, n_days
+FROM candidates
+JOIN unit_areas USING (hall_id, unit_no)
 QUALIFY pick_no <= 3

@@ -1,8 +1,12 @@
 -- uses: rate_report, unit_areas
-SELECT hall_id, row_label AS unit_label, coalesce(any_value(area), 'total') AS area,
-       count(*) FILTER (day_label <> 'total') AS n_days,
-       count(*) FILTER (day_label <> 'total' AND (medal_rate >= 1.05 OR game = 0 AND medals > 0)) AS hit_days,
-       max(medal_rate) FILTER (day_label = 'total') AS medal_rate
-FROM rate_report LEFT JOIN (SELECT hall_id, unit_no::VARCHAR AS row_label, area FROM unit_areas) USING (hall_id, row_label)
+SELECT
+    hall_id,
+    row_label AS unit_label,
+    coalesce(any_value(area), 'total') AS area,
+    count(*) FILTER (day_label <> 'total') AS n_days,
+    count(*) FILTER (day_label <> 'total' AND (medal_rate >= 1.05 OR game = 0 AND medals > 0)) AS hit_days,
+    max(medal_rate) FILTER (day_label = 'total') AS medal_rate
+FROM rate_report
+LEFT JOIN (SELECT hall_id, unit_no::VARCHAR AS row_label, area FROM unit_areas) USING (hall_id, row_label)
 WHERE sheet = 'UNIT_RATE'
 GROUP BY 1, 2

@@ -1,9 +1,9 @@
 """The preprocessed machine-days that analysts take away as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hallscope.functions.dates import calendar_parts
+from hallscope.functions.seats import unit_last_digit
 from hallscope.operators.areas import with_area
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
 from hallscope.operators.posterior import five_more, rescore
@@ -33,7 +33,7 @@ def enrich_unit_days(
     rows = (
         with_daily_figures(days, tables["model_specs"], cherry_aimed)
         .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")
-        .withColumns({**calendar_parts(), "unit_last": F.abs(F.col("unit_no") % 10).cast("string")})
+        .withColumns({**calendar_parts(), "unit_last": unit_last_digit().cast("string")})
     )
     write_csv_per_hall(rows, f"{workspace(spark, out_dir)}/enriched")
     return rows

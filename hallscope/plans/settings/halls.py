@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallscope.defaults import FAMILY
-from hallscope.functions.rates import summed, zero_if_negligible
+from hallscope.functions.dates import Period
+from hallscope.functions.rates import payout, summed, zero_if_negligible
+from hallscope.operators.keys import first_per_key
 from hallscope.operators.mixture import fit_setting_mix
 from hallscope.operators.posterior import high_percent, percent, score, scored_days
 from hallscope.operators.ranking import with_ranks
 from hallscope.schemas import SEAT, UNIT_DAY
+from hallscope.sources.model_specs import published_settings
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize
 
@@ -45,9 +48,8 @@ def hall_high_setting_ranking(spark: SparkSession, data: Data, *, family: str =
         .where(F.col("n_scored") > 0)
         .join(tables["halls"], "hall_id")
     )
-    leading, trailing = _fraction_digits("p6", "n_scored")
-    sortable = materialize(halls.withColumns({"leading": -leading, "trailing": -trailing}))
-    return with_ranks(sortable, ["prefecture_id"], prefecture_rank=["leading", "trailing"]).select(
+    highest_first = [-digits for digits in _fraction_digits("p6", "n_scored")]
+    return with_ranks(materialize(halls), ["prefecture_id"], prefecture_rank=highest_first).select(
         "hall_id",
         "hall_name",
         "prefecture_id",
@@ -121,3 +123,23 @@ def hall_setting_mix(spark: SparkSession, data: Data, *, iterations: int = 20) -
         zero_if_negligible(F.get("first_weights", "index")).alias("first_weight"),
         zero_if_negligible(F.col("weight")).alias("weight"),
     )
+
+
+def payout_implied_setting(spark: SparkSession, data: Data, *, period: Period | None = None) -> DataFrame:
+    """For each hall and model, the setting whose published payout is nearest to what was really paid.
+
+    Unlike the estimates from bonus counts, this also sees the days that players gave up on early.
+    Halls that show no medals for a model, and models without published payouts, are left out.
+    """
+    tables = Tables(spark, data)
+    sums = (
+        tables.with_model(tables.results(period).where((F.col("game") > 0) & F.col("medals").isNotNull()))
+        .groupBy("hall_id", "model_name")
+        .agg(F.count("*").alias("n_results"), *summed("game", "medals"), F.bool_or(F.col("medals") != 0).alias("shown"))
+        .where("shown")
+        .select("hall_id", "model_name", "n_results", "game", "medals", (payout() * 100).alias("paid_pct"))
+    )
+    published = published_settings(tables["model_specs"]).dropna(subset=["payout_pct"])
+    closeness = [F.abs(F.col("paid_pct") - F.col("payout_pct")), "setting_no"]
+    nearest = first_per_key(sums.join(published, "model_name"), ["hall_id", "model_name"], closeness)
+    return nearest.select(*sums.columns, "setting_no", F.col("payout_pct").alias("published_pct"))

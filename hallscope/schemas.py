@@ -43,6 +43,7 @@ class Constraints:
 
     @property
     def required(self) -> list[str]:
+        """The columns that may not be null."""
         return [self.id_column, *self.natural_key, *self.also_required]
 
 

@@ -1,11 +1,9 @@
 """The makers' published figures: odds per setting and payout constants, given as JSON."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.functions import any_null
 from hallscope.functions.text import json_field, to_decimal, whole_json
 
 SETTINGS = (1, 2, 3, 4, 5, 6)
@@ -50,6 +48,7 @@ def read_spec_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def constants_or_default(constants: str = "constants") -> Column:
+    """A model's own payout constants, or the default ones if it publishes none."""
     default = F.struct(*(F.lit(value).alias(name) for name, value in DEFAULT_CONSTANTS.items()))
     return F.coalesce(constants, default)
 
@@ -80,7 +79,7 @@ def _constants(document: Column) -> Column:
         name: json_field(document, f"$.grape_contents.{field}", "number")
         for name, field in CONSTANT_FIELDS.items()
     }
-    complete = reduce(and_, (value.isNotNull() for value in values.values()))
+    complete = ~any_null(*values.values())
     return F.when(complete, F.struct(*(value.alias(name) for name, value in values.items())))
 
 

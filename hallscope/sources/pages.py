@@ -1,13 +1,11 @@
 """Saved result pages: which hall and day they show, and the table of units they hold."""
 
 import re
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallscope.functions import html_text
+from hallscope.functions import any_null, html_text
 from hallscope.functions.csv_text import header_positions, number_field, text_field
 from hallscope.functions.text import BYTE_ORDER_MARK, extract, to_integer
 from hallscope.operators.aliases import apply_aliases
@@ -70,7 +68,7 @@ def _unit(cells: Column) -> Column:
 
 
 def _is_unreadable(unit: Column) -> Column:
-    return reduce(or_, (unit[name].isNull() for name in PAGE_HEADERS))
+    return any_null(*(unit[name] for name in PAGE_HEADERS))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """The second source: captures of text rows with eight fields between white space."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hallscope.functions import any_null
 from hallscope.functions.text import to_decimal, to_integer, words
 from hallscope.operators.columns import with_computed
 
@@ -25,7 +23,7 @@ def parse_unit_lists(unit_lists: DataFrame) -> DataFrame:
         for position, name in enumerate(FIELDS)
     }
     parsed = with_computed(texts.withColumn("fields", words(F.replace("row_text", F.lit("1/")))), **values)
-    readable = reduce(and_, (F.col(name).isNotNull() for name in COUNT_FIELDS))
+    readable = ~any_null(*COUNT_FIELDS)
     return parsed.withColumn("ok", readable & (F.size("fields") == len(FIELDS))).select(
         "capture_id",
         (F.col("index") + 1).cast("bigint").alias("row_no"),

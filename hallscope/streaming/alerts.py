@@ -36,6 +36,7 @@ class HighSettingAlerts:
         )
 
     def read(self) -> DataFrame:
+        """The alerts of all committed batches."""
         return self.tables.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/table")
 
 

@@ -1,6 +1,6 @@
 """A live board of every seat's latest days."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,7 +50,10 @@ class UnitBoard:
             .withColumns({"n_results": F.sum("counts_as").over(all_days), "age": F.row_number().over(newest_first)})
             .where(F.col("age") <= _KEPT_DAYS)
             .groupBy(*SEAT)
-            .agg(F.max("n_results").alias("n_results"), F.sort_array(F.collect_list(F.struct(*_DAY)), asc=False).alias("days"))
+            .agg(
+                F.max("n_results").alias("n_results"),
+                F.sort_array(F.collect_list(F.struct(*_DAY)), asc=False).alias("days"),
+            )
         )
         self.table.upsert(changed, batch_id)
 
@@ -58,7 +61,7 @@ class UnitBoard:
         """The board with its sums; a sum is null while the seat has too few days for it."""
         days = F.col("days")
 
-        def newest_sum(span: int):
+        def newest_sum(span: int) -> Column:
             return sum(F.get(days, index)["medals"] for index in range(span)).alias(f"sum{span}")
 
         return self.table.read().select(
@@ -72,8 +75,10 @@ class UnitBoard:
         )
 
 
-def stream_unit_last_seven(spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES) -> DataFrame:
-    """Replay the results into the board, and read each seat's medals over its last 3 and 7 days."""
+def stream_unit_last_seven(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+) -> DataFrame:
+    """Each seat's medals over its last three and seven recorded days, from a replay of the results."""
     board = UnitBoard(spark, f"{workspace(spark, out_dir)}/unit_board")
     replay(Tables(spark, data)["results"], "result_id", board.follow, board.folder, n_waves)
     return board.read()

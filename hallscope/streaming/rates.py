@@ -17,6 +17,7 @@ _SCHEMA = (
     "hall_id BIGINT, month STRING, model_label STRING, is_total BOOLEAN, n_results BIGINT, game BIGINT, "
     "medals BIGINT, bb BIGINT, rb BIGINT, medal_rate DOUBLE, rb_odds DOUBLE, total_odds DOUBLE"
 )
+_KEY = ["hall_id", "month", "model_label", "is_total"]
 
 
 class LiveRates:
@@ -25,7 +26,7 @@ class LiveRates:
     def __init__(self, tables: Tables, folder: str):
         self.tables = tables
         self.folder = folder
-        self.table = KeyedTable(tables.spark, f"{folder}/table", _SCHEMA, ["hall_id", "month", "model_label", "is_total"])
+        self.table = KeyedTable(tables.spark, f"{folder}/table", _SCHEMA, _KEY)
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
         """Keep the table current from a stream of results.
@@ -49,8 +50,13 @@ class LiveRates:
         self.table.upsert(self.tables.of_known_halls(rows), batch_id)
 
 
-def stream_rate_refresh(spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES) -> DataFrame:
-    """Replay the results into the live table of monthly rates, and read it back."""
+def stream_rate_refresh(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+) -> DataFrame:
+    """Each hall's monthly payout and odds by model, kept current through a replay of the results.
+
+    Days often arrive weeks late, and each still updates its own month. Returns the stored table.
+    """
     tables = Tables(spark, data)
     rates = LiveRates(tables, f"{workspace(spark, out_dir)}/live_rates")
     replay(tables["results"], "result_id", rates.follow, rates.folder, n_waves)

@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from tests.helpers import HEADER, PAGE_HEADERS, csv_body, day, moment, numbered, page, spec_body, write_tables
@@ -53,6 +53,11 @@ def _results() -> list[tuple]:
         (4999, 20, 20, 750),
     ]
 
+    def model(seat: int, played: date) -> int:
+        """Every third seat gets another model after the 8th of March. Model 6 does not exist."""
+        replaced = played > day("2026-03-08") and seat % 3 == 2
+        return [1, 1, 1, 1, 2, 3, 4, 7, 6, 2, 1][(seat + 4 * replaced) % 11]
+
     def counters() -> tuple:
         if rng.random() < 0.2:
             return rng.choice(odd_counters)
@@ -61,7 +66,7 @@ def _results() -> list[tuple]:
         return game, bb, rb, int(round(bb * 240.5 + rb * 96 + game * (0.47 + 8 / 5.85 - 3), -2))
 
     rows = [
-        (hall, [1, 1, 1, 1, 2, 3, 4, 7, 6, 2, 1][(seat + 4 * (played > day("2026-03-08") and seat % 3 == 2)) % 11], unit, played)
+        (hall, model(seat, played), unit, played)
         for hall, (units, days) in floors.items()
         for played in days
         for seat, unit in enumerate(units)
@@ -114,12 +119,13 @@ def _model_specs() -> list[tuple]:
 
 def _drop_files() -> list[tuple]:
     alpha, beta = "北県_Alpha_7 100%_", '北県_ "Beta", & Co _'
+    reordered = "RB,model_name,unit_no,note"
     files = [
         (alpha + "2026-03-21.csv", 30, csv_body("ポポランA,1,7000,100,30,25", "new,2,1,2,3,4", "ポポランA,7,9,9,9,9")),
         (alpha + "2026-03-21.csv", 2, csv_body('ポポランA,1,"6,000",+120円,20　,10', "ポポランA,1,5,5,5,5")),
         (alpha + "2026-03-21.csv", 2, csv_body("ポポランA,1,6000,120,20,10", "new ポポラン,2,1,2,3,5")),
         (alpha + "2026-03-10.csv", 5, csv_body(*(f"ポポランA,{unit},0,0,0,0" for unit in range(9)))),
-        (alpha + "2026-02-20.csv", 50, csv_body("", "3,ポポランA,1,x", "", "4,ポポランA,2", header="RB,model_name,unit_no,note")),
+        (alpha + "2026-02-20.csv", 50, csv_body("", "3,ポポランA,1,x", "", "4,ポポランA,2", header=reordered)),
         (beta + "2026-03-22.csv", 26, csv_body('" #ポポラン,""B"" ",1,5,5,5,5', "late,2,5x,5,5,5", "later,3,5,5,5,5")),
         (beta + "2026-03-23.csv", 27, f'{HEADER}\nother,1,5,5,5,5,"{"a,""b" * 20000}"\n"cut, na'),
         (beta + "2026-03-19.csv", 28, csv_body("other,1,99999999999999999999,5,5,5")),
@@ -139,13 +145,14 @@ def _drop_files() -> list[tuple]:
 def _saved_pages() -> list[tuple]:
     alpha = "2026/03/21 Alpha_7 100%"
     good = [['<a href="#">ﾎﾟﾎﾟﾗﾝ</a>', 1, "7,000", "<span>+1,200</span>", 30, 25], [" ポポランA\n", 8, 1, -2, 3, 4]]
+    entities = [[5, "a, &quot;b&quot;", "ポポラン&lt;&amp;amp;", 2]]
     pages = [
         (1, page(alpha, good[:1])),
         (9, page(alpha, good + good)),
         (9, page(alpha, [*good, ["", 9, 1, 1, 1, 1], ["ポポランA", 10, 1, 1, 1, 1]])),
         (20, page(alpha, [["ポポランA", 1, "-", 1, 1, 1]])),
         (4, page(alpha, good)),
-        (3, page("2026/03/22 Alpha_7 100%", [[5, "a, &quot;b&quot;", "ポポラン&lt;&amp;amp;", 2]], ["RB", "メモ", "機種名", "台番号"])),
+        (3, page("2026/03/22 Alpha_7 100%", entities, ["RB", "メモ", "機種名", "台番号"])),
         (3, page("2026/03/23 Alpha_7 100%", [["ポポランA", 1, 2]])),
         (3, page("2026/03/20 Alpha_7 100%", [])),
         (3, page("2026/03/19 Alpha_7 100%", [[1, 2, 3, 4, 5]], PAGE_HEADERS[1:])),
@@ -155,17 +162,19 @@ def _saved_pages() -> list[tuple]:
     ]
     urls = ["2026-3-21-alpha-7-%e3-data-data/#top", "2026-03-22-x-data/", "list/?hall=1"]
     return numbered(
-        ("北県", f"https://halldata.example/{urls[n % 3]}", moment(hours), html) for n, (hours, html) in enumerate(pages)
+        ("北県", f"https://halldata.example/{urls[n % 3]}", moment(hours), html)
+        for n, (hours, html) in enumerate(pages)
     )
 
 
 def _unit_lists() -> list[tuple]:
     texts = ["1 5000 20 20 +750 1/250.0 1/250 --", "　2\t0\n0 0 0 -- -- 1/.5 ", None, "", "3 1 1 1", "x 1 1 1 1 1 1 1"]
+    repeats = [f"{unit % 9} {unit} 0 0 0 -- -- --" for unit in range(2, 10)] * 2
     first = (1, 1, day("2026-03-10"), moment(1), None, texts)
     return [
         first,
         first,
-        (2, 1, day("2026-03-10"), moment(1), "ﾎﾟﾎﾟﾗﾝ", [f"{unit % 9} {unit} 0 0 0 -- -- --" for unit in range(2, 10)] * 2),
+        (2, 1, day("2026-03-10"), moment(1), "ﾎﾟﾎﾟﾗﾝ", repeats),
         (3, 1, day("2026-03-11"), moment(2), "x", None),
         (4, 42, day("2026-03-11"), moment(2), "x", []),
     ]

@@ -31,7 +31,8 @@ _ARROW_TYPES = {
 
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(", ")]
-    return pa.table({name: pa.array([row[n] for row in rows], _ARROW_TYPES[kind]) for n, (name, kind) in enumerate(fields)})
+    columns = {name: pa.array([row[n] for row in rows], _ARROW_TYPES[kind]) for n, (name, kind) in enumerate(fields)}
+    return pa.table(columns)
 
 
 def frame(spark, rows, schema: str) -> DataFrame:
@@ -65,7 +66,7 @@ def moment(hours: float) -> datetime:
 
 
 def csv_body(*lines: str, header: str = HEADER) -> str:
-    return "﻿" + "\r\n".join([header, *lines, ""])
+    return "\ufeff" + "\r\n".join([header, *lines, ""])
 
 
 def page(title: str, rows, headers=PAGE_HEADERS) -> str:
@@ -116,7 +117,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=tolerance, abs=1e-14) if isinstance(v, float) else v for v in wanted)
+            close = (pytest.approx(v, rel=tolerance, abs=1e-14) if isinstance(v, float) else v for v in wanted)
+            assert got == tuple(close)
 
 
 def assert_matches_definition(result: DataFrame | pa.Table, name: str, data: str) -> None:

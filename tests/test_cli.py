@@ -23,8 +23,8 @@ def test_options_follow_the_job_and_the_run_date_is_today():
 
 
 def test_an_extract_of_one_hall_period_and_model(spark, awkward_data, tmp_path):
-    options = ["--hall", "ALPHA", "--period", "2026-03-01", "2026-03-02", "--family", "Oth", "--save", f"{tmp_path}/out"]
-    main(["worklist_extract", "--data", awkward_data, *options])
+    options = ["--hall", "ALPHA", "--period", "2026-03-01", "2026-03-02", "--family", "Oth"]
+    main(["worklist_extract", "--data", awkward_data, *options, "--save", f"{tmp_path}/out"])
     saved = tuples(spark.read.parquet(f"{tmp_path}/out"), "row_pos", "hall_id", "model_name", "play_date")
     assert saved == [(1, 1, "other", day("2026-03-02")), (2, 1, "other", day("2026-03-01"))]
 

@@ -12,12 +12,18 @@ def test_harvested_files_keep_other_columns_and_are_replaced_by_a_rerun(spark, t
     for version, medals in enumerate(["-5", "+1,200"]):
         html = page("2026/03/21 A&amp;B", [["x, &quot;y&quot;", 7, "alias", medals]], headers)
         data = write_tables(
-            tmp_path / f"data{version}", saved_pages=[(1, "北県", "url", moment(1), html)], model_aliases=[("alias", MODEL)]
+            tmp_path / f"data{version}",
+            saved_pages=[(1, "北県", "url", moment(1), html)],
+            model_aliases=[("alias", MODEL)],
         )
         plans.harvest_pages(spark, data, out_dir=tmp_path)
     (written,) = (tmp_path / "drop").iterdir()
     assert written.name == "北県_A&B_2026-03-21.csv"
-    assert written.read_bytes().decode() == '﻿model_name,unit_no,game,medals,BB,RB,メモ\r\nポポランA,7,0,1200,0,0,"x, ""y"""\r\n'
+    assert written.read_bytes().decode().split("\r\n") == [
+        "\ufeffmodel_name,unit_no,game,medals,BB,RB,メモ",
+        'ポポランA,7,0,1200,0,0,"x, ""y"""',
+        "",
+    ]
 
 
 def test_a_title_can_neither_leave_the_drop_folder_nor_outgrow_a_file_name(spark, tmp_path):
@@ -52,7 +58,7 @@ def test_every_page_is_accounted_for_and_rejected_ones_are_quarantined_once(spar
 def test_the_second_source_is_exported_with_a_byte_order_mark(spark, awkward_data, tmp_path):
     rows = plans.second_source_export(spark, awkward_data, out_dir=tmp_path)
     texts = [path.read_text(encoding="utf-8") for path in tmp_path.glob("second_source/*.csv")]
-    assert all(text.startswith("﻿capture_id,row_no,hall_id,play_date,model_name,unit_no,game,") for text in texts)
+    assert all(text.startswith("\ufeffcapture_id,row_no,hall_id,play_date,model_name,unit_no,game,") for text in texts)
     assert sum(len(list(csv.DictReader(text.splitlines()))) for text in texts) == rows.where("ok").count() == 18
     faults = spark.read.parquet(f"{tmp_path}/quarantine/unit_lists")
     assert tuples(faults, "row_no", "row_text") == [(3, None), (4, ""), (5, "3 1 1 1"), (6, "x 1 1 1 1 1 1 1")]
@@ -75,9 +81,13 @@ def test_a_seat_has_no_plan_if_the_fallback_is_absent_too(spark, tmp_path):
 def test_hand_kept_json_files_stand_in_for_their_tables(spark, tmp_path):
     (tmp_path / "一号店_area_map.json").write_text('[{"area": "a", "start": 1, "end": 5}]')
     (tmp_path / "figures.json").write_text(json.dumps({MODEL: json.loads(spec_body())}, indent=2))
-    data = write_tables(tmp_path / "data", results=[(1, 1, 1, 3, day("2026-03-01"), 0, 0, 0, 0)], model_specs=[(MODEL, spec_body())])
+    results = [(1, 1, 1, 3, day("2026-03-01"), 0, 0, 0, 0)]
+    data = write_tables(tmp_path / "data", results=results, model_specs=[(MODEL, spec_body())])
     tables = Tables(
-        spark, data, area_maps=read_floor_plans(spark, str(tmp_path)), model_specs=read_spec_file(spark, f"{tmp_path}/figures.json")
+        spark,
+        data,
+        area_maps=read_floor_plans(spark, str(tmp_path)),
+        model_specs=read_spec_file(spark, f"{tmp_path}/figures.json"),
     )
     assert tuples(plans.unit_areas(spark, tables), "area") == [("a",)]
     assert tuples(plans.setting_table(spark, tables)) == tuples(plans.setting_table(spark, data))

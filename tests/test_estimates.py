@@ -22,7 +22,8 @@ def exact_posteriors(data: str) -> dict[tuple, np.ndarray]:
 
 
 def test_the_posterior_is_the_normalised_product_of_three_poisson_probabilities(spark, tmp_path):
-    counters = [(6000, 25, 22, 1150), (4999, 25, 22, 1150), (6000, None, 22, 1150), (6000, 25, 22, -15000), (6000, 25, 22, 40000)]
+    unscorable = [(4999, 25, 22, 1150), (6000, None, 22, 1150), (6000, 25, 22, -15000), (6000, 25, 22, 40000)]
+    counters = [(6000, 25, 22, 1150), *unscorable]
     data = write_tables(
         tmp_path,
         results=numbered((1, 1, unit, day("2026-03-01"), *values) for unit, values in enumerate(counters)),
@@ -33,7 +34,9 @@ def test_the_posterior_is_the_normalised_product_of_three_poisson_probabilities(
         return math.exp(count * math.log(6000 / odds) - 6000 / odds - math.lgamma(count + 1))
 
     grapes = round(6000 / round(8 * 6000 / (1150 + 18000 - 25 * 240.5 - 22 * 96 - 6000 * 0.47), 2))
-    likelihoods = [poisson(22, 470 - 36 * n) * poisson(47, 177.25 - 9 * n) * poisson(grapes, 6.2 - 0.07 * n) for n in range(1, 7)]
+    likelihoods = [
+        poisson(22, 470 - 36 * n) * poisson(47, 177.25 - 9 * n) * poisson(grapes, 6.2 - 0.07 * n) for n in range(1, 7)
+    ]
     expected = [round(likelihood / sum(likelihoods), 2) for likelihood in likelihoods]
     scored, *unscored = tuples(plans.setting_posterior(spark, data))
     assert scored == (1, True, *expected, round(expected[4] + expected[5], 2))

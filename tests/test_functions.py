@@ -27,7 +27,8 @@ def test_undefined_rates_are_null_and_huge_counters_do_not_overflow(spark):
 
 
 def test_ties_round_to_even(spark):
-    assert evaluate(spark, rates.round_even(F.col("x"), 1), [0.25, 0.75, -0.25, 0.26], "DOUBLE") == [0.2, 0.8, -0.2, 0.3]
+    rounded = evaluate(spark, rates.round_even(F.col("x"), 1), [0.25, 0.75, -0.25, 0.26], "DOUBLE")
+    assert rounded == [0.2, 0.8, -0.2, 0.3]
 
 
 def test_a_hit_is_judged_on_the_rounded_rate(spark):
@@ -70,7 +71,8 @@ def test_fields_split_as_the_standard_reader_splits_them(spark):
 
 def test_any_text_survives_as_a_field(spark):
     texts = ["plain", " a ", 'say "hi", twice', '"', "#1", "𠮷", ""]
-    assert evaluate(spark, csv_text.split_fields(csv_text.text_field(F.col("x"))), texts) == [[value] for value in texts]
+    round_trip = csv_text.split_fields(csv_text.text_field(F.col("x")))
+    assert evaluate(spark, round_trip, texts) == [[value] for value in texts]
 
 
 def test_visible_text_drops_tags_before_it_decodes_entities(spark):
@@ -106,4 +108,5 @@ def test_binomial_probabilities_are_exact(spark, trials):
     chance, counts = Fraction(1, 16), list(range(0, trials + 1, 1 + trials // 300))
     exact = [float(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)) for k in counts]
     column = distributions.binomial_probability(F.col("x"), F.lit(trials), F.lit(float(chance)))
-    assert evaluate(spark, column, [-1, *counts, trials + 1], "BIGINT") == pytest.approx([0, *exact, 0], rel=1e-11, abs=1e-300)
+    computed = evaluate(spark, column, [-1, *counts, trials + 1], "BIGINT")
+    assert computed == pytest.approx([0, *exact, 0], rel=1e-11, abs=1e-300)

@@ -32,7 +32,8 @@ def test_the_classifier_separates_high_settings_on_held_out_days(spark, medium_d
     assert len(labelled) >= 500
     assert roc_auc(high, labelled.p_high) >= 0.85
     assert labelled.p_high.mean() == pytest.approx(high.mean(), abs=0.03)
-    assert reported_quality(tmp_path / "setting_classifier")["roc_auc"] == pytest.approx(roc_auc(high, labelled.p_high), abs=1e-3)
+    quality = reported_quality(tmp_path / "setting_classifier")
+    assert quality["roc_auc"] == pytest.approx(roc_auc(high, labelled.p_high), abs=1e-3)
     assert (tmp_path / "setting_classifier" / "model" / "metadata").is_dir()
 
 
@@ -40,7 +41,8 @@ def test_held_out_labels_never_reach_the_classifier(spark, awkward_data):
     tables = Tables(spark, awkward_data)
     relabelled = F.when(F.col("play_date") >= HOLDOUT_START, 6).otherwise(F.col("setting_no"))
     changed = tables.replace(setting_labels=tables["setting_labels"].withColumn("setting_no", relabelled))
-    assert_same_rows(*(plans.setting_classifier(spark, data).drop("known_setting").collect() for data in (tables, changed)))
+    estimates = (plans.setting_classifier(spark, data) for data in (tables, changed))
+    assert_same_rows(*(rows.drop("known_setting").collect() for rows in estimates))
 
 
 def test_a_classifier_that_saw_one_setting_predicts_it(spark, awkward_data):
@@ -51,7 +53,8 @@ def test_a_classifier_that_saw_one_setting_predicts_it(spark, awkward_data):
 
 def test_the_forecast_beats_chance_on_held_out_days(spark, medium_data, tmp_path):
     forecasts = plans.next_day_hit_forecast(spark, medium_data, out_dir=tmp_path).toPandas().sort_values("result_id")
-    truth = "SELECT coalesce(game >= 5000 AND 20 * medals >= 3 * game, false) FROM results WHERE play_date >= '2026-03-01'"
+    hit = "coalesce(game >= 5000 AND 20 * medals >= 3 * game, false)"
+    truth = f"SELECT {hit} FROM results WHERE play_date >= '2026-03-01'"
     assert forecasts.hit.tolist() == run_sql(medium_data, f"{truth} ORDER BY result_id")[0].to_pylist()
     assert forecasts.p_hit.between(0, 1).all()
     assert roc_auc(forecasts.hit, forecasts.p_hit) >= 0.62
@@ -64,14 +67,16 @@ def test_a_forecast_sees_nothing_of_its_own_or_later_days(spark, awkward_data, c
     tables = Tables(spark, awkward_data)
     all_hits = {name: F.when(F.col("play_date") >= cut, 9000).otherwise(F.col(name)) for name in ("game", "medals")}
     changed = tables.replace(results=tables["results"].withColumns(all_hits))
-    forecasts = (plans.next_day_hit_forecast(spark, data).where(F.col("play_date") <= cut) for data in (tables, changed))
+    until_cut = F.col("play_date") <= cut
+    forecasts = (plans.next_day_hit_forecast(spark, data).where(until_cut) for data in (tables, changed))
     assert_same_rows(*(rows.drop("hit").collect() for rows in forecasts))
 
 
 def test_payout_constants_equal_least_squares(spark, medium_data):
     days = run_sql(
         medium_data,
-        "FROM results WHERE game BETWEEN 1 AND 20000 AND bb >= 0 AND rb >= 0 AND medals <> 0 AND abs(medals) <= 3 * game",
+        "FROM results WHERE game BETWEEN 1 AND 20000 AND bb >= 0 AND rb >= 0 "
+        "AND medals <> 0 AND abs(medals) <= 3 * game",
     ).to_pandas()
     expected = []
     for model, own in days.groupby("model_id"):
@@ -96,7 +101,8 @@ def test_a_perfect_fit_is_recovered_and_an_undetermined_one_refused(spark, tmp_p
 
 
 def test_halls_lie_nearest_to_their_own_cluster(spark, setting, medium_data):
-    days = run_sql(medium_data, "SELECT *, day(play_date) % 10 AS digit FROM results WHERE game > 0 AND medals IS NOT NULL")
+    played = "SELECT *, day(play_date) % 10 AS digit FROM results WHERE game > 0 AND medals IS NOT NULL"
+    days = run_sql(medium_data, played)
     sums = days.to_pandas().pivot_table(["medals", "game"], "hall_id", "digit", "sum")
     profiles = ((sums.medals / sums.game).sub(sums.medals.sum(axis=1) / sums.game.sum(axis=1), axis=0) / 3).fillna(0)
     clusters = plans.hall_profile_clusters(spark, medium_data).toPandas().set_index("hall_id").sort_index()
@@ -110,7 +116,8 @@ def test_halls_lie_nearest_to_their_own_cluster(spark, setting, medium_data):
     assert clusters.best_lift.tolist() == pytest.approx(profiles.max(axis=1).tolist())
 
     setting("spark.sql.adaptive.enabled", False)
-    assert tuples(plans.hall_profile_clusters(spark, medium_data), "hall_id", "cluster_no") == list(clusters.cluster_no.items())
+    again = tuples(plans.hall_profile_clusters(spark, medium_data), "hall_id", "cluster_no")
+    assert again == list(clusters.cluster_no.items())
 
 
 @pytest.mark.parametrize(("distinct", "expected"), [(1, 1), (3, 3), (9, 4)])

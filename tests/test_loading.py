@@ -113,7 +113,8 @@ def test_loads_that_are_numbered_by_several_tasks_never_share_an_id(tiny_tasks,
 
 def test_deliveries_with_any_name_pass_through_a_folder_unchanged(spark, folder):
     names = ["a.csv", "a.csv", "../up.csv", "_hidden", "a:b\\c", "100%2F %25 [x]*{y}?.csv", "1-2~a.csv", "𠮷#.gz", ""]
-    rows = [(n - 3, name, moment(n / 7), "﻿" + name * n) for n, name in enumerate(names)] + [(9, "nil", moment(0), "")]
+    rows = [(n - 3, name, moment(n / 7), "\ufeff" + name * n) for n, name in enumerate(names)]
+    rows.append((9, "nil", moment(0), ""))
     deliveries = frame(spark, rows, SCHEMAS["drop_files"])
     folder.deliver(deliveries)
     assert tuples(folder.read()) == tuples(deliveries)
@@ -121,7 +122,8 @@ def test_deliveries_with_any_name_pass_through_a_folder_unchanged(spark, folder)
 
 def test_insert_enforces_required_columns_and_natural_keys(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.insert("halls", frame(spark, [(2, "a", 1), (1, "a", 1), (3, "a", 2), (4, None, 1), (5, "A", 1)], SCHEMAS["halls"]))
+    first = [(2, "a", 1), (1, "a", 1), (3, "a", 2), (4, None, 1), (5, "A", 1)]
+    store.insert("halls", frame(spark, first, SCHEMAS["halls"]))
     store.insert("halls", frame(spark, [(6, "a", 1), (7, "b", 1)], SCHEMAS["halls"]))
     assert tuples(store["halls"]) == [(1, "a", 1), (3, "a", 2), (5, "A", 1), (7, "b", 1)]
 
@@ -169,7 +171,8 @@ def test_register_models(spark, awkward_data, tmp_path):
     assert new == {"new": 1, "new ポポラン": 1, "of unknown hall": 1}
     assert all(row.model_id > 7 if row.is_new else row.model_id == row.given_model_id for row in first)
     assert len({row.model_id for row in first}) == len(first) == 9
-    assert {(row.model_name, row.model_id, False) for row in first} == {(row.model_name, row.model_id, row.is_new) for row in second}
+    assert {(row.model_name, row.model_id) for row in first} == {(row.model_name, row.model_id) for row in second}
+    assert not any(row.is_new for row in second)
 
 
 def test_merging_aliases_changes_nothing_but_the_model(spark, awkward_data, tmp_path):

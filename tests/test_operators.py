@@ -33,7 +33,8 @@ def test_ranks(spark, setting, max_rows):
     rng = random.Random(2)
     values = [None, 0, 0, 0, *range(-20, 20), *EXTREMES]
     rows = [(rng.choice([1, 1, 1, 2, 3]), rng.choice(values), unit) for unit in range(-150, 150)]
-    ranked = with_ranks(frame(spark, rows, "hall BIGINT, value BIGINT, unit BIGINT"), ["hall"], tied=["value"], place=["value", "unit"])
+    unranked = frame(spark, rows, "hall BIGINT, value BIGINT, unit BIGINT")
+    ranked = with_ranks(unranked, ["hall"], tied=["value"], place=["value", "unit"])
 
     def rank(row, width):
         peers = [other for other in rows if other[0] == row[0] and other[1] is not None]
@@ -72,12 +73,14 @@ def test_ranges_of_every_width_hold_exactly_their_seats(spark):
 
 
 def test_a_seat_gets_the_first_rule_that_holds_it(spark):
-    plans = {"a": random_rules(random.Random(3), 25), "b": [{"area": "all", "start": -(2**63), "end": 2**63 - 1}], "c": None}
+    every_seat = {"area": "all", "start": -(2**63), "end": 2**63 - 1}
+    plans = {"a": random_rules(random.Random(3), 25), "b": [every_seat], "c": None}
+    files = [(f"{name}_area_map.json", json.dumps(rules)) for name, rules in plans.items() if rules]
     units = [*range(-80, 80), *EXTREMES]
     placed = place_seats(
         frame(spark, [(hall, unit) for hall in (1, 2, 3, 4) for unit in units], "hall_id BIGINT, unit_no BIGINT"),
         frame(spark, numbered((name, 1) for name in plans), SCHEMAS["halls"]),
-        frame(spark, [(f"{name}_area_map.json", json.dumps(rules)) for name, rules in plans.items() if rules], SCHEMAS["area_maps"]),
+        frame(spark, files, SCHEMAS["area_maps"]),
     )
 
     def area(rules, unit):
@@ -93,7 +96,8 @@ def test_earlier_overlaps(spark):
     valid = [(n, rule["start"], rule["end"]) for n, rule in enumerate(rules, 1) if rule["start"] <= rule["end"]]
     counts = {n: sum(m < n and low <= end and start <= high for m, low, high in valid) for n, start, end in valid}
     counted = with_earlier_overlaps(parse_rules(frame(spark, [("plan", json.dumps(rules))], SCHEMAS["area_maps"])))
-    assert tuples(counted, "rule_pos", "n_earlier_overlaps") == [(n + 1, counts.get(n + 1, 0)) for n in range(len(rules))]
+    expected = [(n, counts.get(n, 0)) for n in range(1, len(rules) + 1)]
+    assert tuples(counted, "rule_pos", "n_earlier_overlaps") == expected
 
 
 def test_fragment_search(spark):
@@ -106,9 +110,11 @@ def test_fragment_search(spark):
         frame(spark, [(1, "北県")], SCHEMAS["prefectures"]),
     )
     matches = [
-        [hall for hall, name in enumerate(names, 1) if text.replace("A", "a") in name.replace("A", "a")] for text in fragments
+        [hall for hall, name in enumerate(names, 1) if text.replace("A", "a") in name.replace("A", "a")]
+        for text in fragments
     ]
-    assert tuples(resolved, "entry_id", "n_matches", "hall_id") == numbered((len(ids), min(ids, default=None)) for ids in matches)
+    expected = numbered((len(ids), min(ids, default=None)) for ids in matches)
+    assert tuples(resolved, "entry_id", "n_matches", "hall_id") == expected
 
 
 def test_a_window_breaks_only_where_the_unit_alone_is_missing(spark):
@@ -120,7 +126,8 @@ def test_a_window_breaks_only_where_the_unit_alone_is_missing(spark):
 
 
 def test_a_line_called_total_stays_apart_from_the_total(spark):
-    rows = frame(spark, [(1, "total", 1, 10, None), (1, "x", 1, 5, 2)], "hall_id BIGINT, area STRING, day BIGINT, game BIGINT, medals BIGINT")
+    schema = "hall_id BIGINT, area STRING, day BIGINT, game BIGINT, medals BIGINT"
+    rows = frame(spark, [(1, "total", 1, 10, None), (1, "x", 1, 5, 2)], schema)
     totals = grid(rows, ["area"], "day").where("day IS NULL")
     assert tuples(totals, "area", "game", "medals") == [("total", 10, 0), ("x", 5, 2), (None, 15, 2)]
 

@@ -37,10 +37,18 @@ def test_results_stay_the_same_when_groups_are_split(spark, tiny_tasks, small_da
 
 @pytest.mark.parametrize(
     "job",
-    [plans.hall_lookup, plans.unit_areas, plans.area_rules, plans.missing_dates, plans.drop_file_rows, plans.page_identity],
+    [
+        plans.hall_lookup,
+        plans.unit_areas,
+        plans.area_rules,
+        plans.missing_dates,
+        plans.drop_file_rows,
+        plans.page_identity,
+    ],
 )
 def test_no_plan_pairs_all_rows_or_calls_python(spark, small_data, capsys, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|SinglePartition", plan_of(job(spark, small_data), capsys))
+    plan = plan_of(job(spark, small_data), capsys)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|SinglePartition", plan)
 
 
 @pytest.mark.parametrize("job", [plans.unit_areas, plans.hall_lookup, plans.setting_posterior, plans.store_audit])

@@ -49,7 +49,8 @@ def test_a_replayed_batch_counts_once(spark, awkward_data, tmp_path, monkeypatch
 
 
 def test_alerts_are_not_repeated_by_a_second_replay(spark, awkward_data, tmp_path):
-    first, second = (tuples(streaming.stream_high_setting_alerts(spark, awkward_data, out_dir=tmp_path)) for _ in range(2))
+    job = streaming.stream_high_setting_alerts
+    first, second = (tuples(job(spark, awkward_data, out_dir=tmp_path)) for _ in range(2))
     assert first and first == second
     assert len(list(tmp_path.glob("alerts/progress/commits/[0-9]*"))) >= runner.WAVES
 

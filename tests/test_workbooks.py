@@ -16,7 +16,9 @@ def data(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("sheets"),
         halls=[(1, "一号店", 1), (2, "二号店", 1)],
-        results=numbered((hall, 1, unit, day(f"2026-{played}"), 1000, 5, 4, medals) for hall, unit, played, medals in days),
+        results=numbered(
+            (hall, 1, unit, day(f"2026-{played}"), 1000, 5, 4, medals) for hall, unit, played, medals in days
+        ),
         area_maps=[("一号店_area_map.json", '[{"area": "a, front", "start": 1, "end": 5}]')],
         model_specs=[(MODEL, spec_body())],
     )
@@ -49,7 +51,8 @@ def test_day_sheets_interleave_measures_and_replace_only_their_own_day(spark, da
     assert first == ["a, front", "2", *["1000", "150", "5", "4", "1.05", "250.0", "111.1"] * 2, *[""] * 7]
 
     plans.day_sheets(spark, data, out_dir=tmp_path, run_date=day("2026-03-25"), event_days=[9])
-    assert [row[0] for row in read_sheet(tmp_path, "DAY9")] == ["UPDATED: 2026-03-25", "area", "a, front", "その他", "total"]
+    first_column = [row[0] for row in read_sheet(tmp_path, "DAY9")]
+    assert first_column == ["UPDATED: 2026-03-25", "area", "a, front", "その他", "total"]
     assert read_sheet(tmp_path, "DAY19", hall_id=2)[0][0] == STAMP
 
 
