@@ -47,12 +47,9 @@ def column_positions(rows: DataFrame, column: str, newest_first: bool = False) -
     )
 
 
-def with_nth_column(
-    rows: DataFrame, among: DataFrame, column: str, position: int, newest_first: bool = False
-) -> DataFrame:
-    """Add ``nth_column``: the hall's column at this position in ``among``, or null if it has fewer."""
-    nth = column_positions(among, column, newest_first).where(F.col("column_pos") == position)
-    return rows.join(materialize(nth.select("hall_id", F.col(column).alias("nth_column"))), "hall_id", "left")
+def with_column_pos(cells: DataFrame, positions: DataFrame, column: str) -> DataFrame:
+    """Add each cell's ``column_pos`` from :func:`column_positions`, or null if that lacks its column."""
+    return cells.join(materialize(positions), ["hall_id", column], "left")
 
 
 def anywhere_on_line(condition: Column, line: Sequence[str]) -> Column:
@@ -66,9 +63,16 @@ def mark_shown_lines(cells: DataFrame, line: Sequence[str], column: str, filled:
     This keeps short-lived machines off a sheet; they still count in its totals. Columns ascend
     and the total comes last, so with a single column the second one is the total.
     """
-    total_line = cells.where(F.col(line[0]).isNull())
-    shown = anywhere_on_line(F.col(column).eqNullSafe(F.col("nth_column")) & filled, line)
-    return with_nth_column(cells, total_line, column, 2).withColumn("shown", shown).drop("nth_column")
+    columns = cells.where(F.col(line[0]).isNull()).select("hall_id", column)
+    position = F.row_number().over(Window.partitionBy("hall_id").orderBy(F.asc_nulls_last(column)))
+    # Unlike a plain key, one inside a struct also joins where it is null.
+    key = F.struct(column)
+    positions = columns.select("hall_id", key.alias("column_key"), position.alias("column_pos"))
+    return (
+        with_column_pos(cells.withColumn("column_key", key), positions, "column_key")
+        .withColumn("shown", anywhere_on_line((F.col("column_pos") == 2) & filled, line))
+        .drop("column_key", "column_pos")
+    )
 
 
 def with_line_hits(cells: DataFrame, line: Sequence[str], column: str, hit_rate: float) -> DataFrame:

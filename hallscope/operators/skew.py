@@ -11,13 +11,13 @@ from hallscope.storage import materialize
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """Deal a scan of raw texts out to all cores, if it has fewer partitions than there are cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores, if it has fewer partitions than there are cores.
 
-    Pages and CSV bodies compress so well that splitting them by stored size leaves cores idle.
+    This is for rows that are much work for their stored size, such as well compressed pages.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def gather(files: DataFrame) -> DataFrame:

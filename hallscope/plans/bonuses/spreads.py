@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hallscope.defaults import BENCHMARK_SETTING, MIN_SPINS
 from hallscope.functions.distributions import binomial_probability, binomial_sigma, binomial_support
 from hallscope.functions.rates import summed, zero_if_negligible
+from hallscope.session import shuffle_partitions
 from hallscope.sources.model_specs import published_settings, setting_chances
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize
@@ -37,7 +38,7 @@ def bonus_count_distribution(
 def bonus_histogram(spark: SparkSession, data: Data, *, n_bins: int = 20) -> DataFrame:
     """Equal-width density histograms of each model's daily big and regular bonus counts."""
     histogram = ["model_id", "counter_name"]
-    tally = (
+    tally = materialize(
         Tables(spark, data)["results"]
         .where(F.col("game") > 0)
         .unpivot("model_id", ["bb", "rb"], "counter_name", "value")
@@ -89,8 +90,10 @@ def bonus_observed_vs_expected(
     observed = tally.groupBy("model_name", "hits").agg(*summed("n_results"))
     # Terms outside this support are too small to change any share that is not reported as 0.
     support = F.sequence(*binomial_support(game, chance, tail=1e-28))
+    # The cases are few bytes but much work, so they are spread before they are expanded.
     expected = (
-        tally.groupBy("model_name", "chance", "game")
+        tally.repartition(shuffle_partitions(spark), "model_name", "game")
+        .groupBy("model_name", "chance", "game")
         .agg(*summed("n_results"))
         .withColumn("hits", F.explode(support))
         .groupBy("model_name", "hits")

@@ -56,7 +56,7 @@ def harvest_manifest(spark: SparkSession, data: Data) -> DataFrame:
     n_rows = F.zeroifnull(F.array_size("units")).cast("bigint").alias("n_rows")
     versions = materialize(parsed.select("page_id", "file_name", "fetched_at", "reason", n_rows))
     newest = pages.newest_versions(pages.accepted_pages(versions))
-    kept = newest.select("file_name", F.col("page_id").alias("kept_page_id"))
+    kept = materialize(newest.select("file_name", F.col("page_id").alias("kept_page_id")))
     outcome = F.when(F.col("page_id") == F.col("kept_page_id"), "kept").otherwise("superseded")
     return versions.join(kept, "file_name", "left").select(
         "page_id", F.coalesce("reason", outcome).alias("status"), "file_name", "n_rows", "kept_page_id"

@@ -74,7 +74,7 @@ def worklist_due_days(spark: SparkSession, data: Data, *, run_date: date = RUN_D
         .groupBy("hall_id", F.date_sub(F.lit(run_date), F.col("age").cast("int")).alias("play_date"))
         .agg(*summed("n_entries"), F.min("first_entry_id").alias("first_entry_id"))
     )
-    stored = tables.results_on(due).groupBy("hall_id", "play_date").agg(F.count("*").alias("stored_units"))
+    stored = tables.results_on_dates(due).groupBy("hall_id", "play_date").agg(F.count("*").alias("stored_units"))
     return (
         due.join(stored, ["hall_id", "play_date"], "left")
         .fillna(0, ["stored_units"])

@@ -64,14 +64,15 @@ def rank_backtest(
         .withColumn("prior", F.sum("medals").over(days_before))
         .where(F.col("play_date") >= first_day)
     )
-    orders = {"rank_pos": ["prior", "unit_no"], "from_last": [F.bitwise_not("unit_no")]}
-    ranked = with_ranks(days, [*_HALL_MODEL, "play_date"], **orders).dropna(subset=["prior"])
+    peers = [*_HALL_MODEL, "play_date"]
+    ranked = with_ranks(days, peers, rank_pos=["prior", "unit_no"])
     if drop_last_unit:
-        ranked = ranked.where(F.col("from_last") > 1)
+        ranked = with_ranks(ranked, peers, from_last=[F.bitwise_not("unit_no")]).where(F.col("from_last") > 1)
     position = [*_HALL_MODEL, "rank_pos"]
     cell = [*position, "play_date", "unit_no", "prior"]
     return (
-        ranked.groupingSets([cell, position], *cell)
+        ranked.dropna(subset=["prior"])
+        .groupingSets([cell, position], *cell)
         .agg(*summed("medals"), F.count("*").alias("n_days"))
         .withColumns({"rank_pos": F.col("rank_pos").cast("int"), "play_date": label("play_date")})
         .withColumnRenamed("play_date", "date_label")

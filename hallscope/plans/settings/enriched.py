@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hallscope.functions.dates import calendar_parts
 from hallscope.functions.seats import unit_last_digit
-from hallscope.operators.areas import with_area
+from hallscope.operators.areas import place_seats
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
 from hallscope.operators.posterior import five_more, rescore
-from hallscope.schemas import COUNTERS, UNIT_DAY
+from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
 from hallscope.sinks.exports import read_csv, write_csv_per_hall
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import workspace
+from hallscope.storage import materialize, workspace
 
 ENRICHED_SCHEMA = (
     "hall_id BIGINT, unit_no BIGINT, play_date DATE, hall_name STRING, model_name STRING, "
@@ -29,7 +29,9 @@ def enrich_unit_days(
     under ``enriched``, in place of its earlier ones.
     """
     tables = Tables(spark, data)
-    days = tables.with_hall(tables.with_model(with_area(tables["results"], tables["halls"], tables["area_maps"])))
+    seats = place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"])
+    named_seats = materialize(tables.with_hall(seats).select(*SEAT, "hall_name", "area"))
+    days = tables.with_model(tables["results"].join(named_seats, list(SEAT)))
     rows = (
         with_daily_figures(days, tables["model_specs"], cherry_aimed)
         .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")

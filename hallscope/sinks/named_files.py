@@ -42,6 +42,15 @@ class SharedFolder:
     def __init__(self, uri: str):
         self.filesystem, self.path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self.filesystem.create_dir(self.path)
+
+    def files(self) -> list[fs.FileInfo]:
+        """The files directly inside, but for those that Spark too treats as hidden."""
+        listed = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
+        return [file for file in listed if file.is_file and not file.base_name.startswith(("_", "."))]
+
     def read(self, name: str) -> bytes | None:
         """The file's content, or None if there is no such file."""
         try:

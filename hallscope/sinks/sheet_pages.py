@@ -1,8 +1,10 @@
-"""The part of writing a sheet that runs in a task: one page's lines become a wide CSV file."""
+"""The side of the workbooks that runs in tasks: laying out one page, and writing and reading its file."""
 
+import re
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,12 @@ from hallscope.sinks.named_files import SharedFolder
 # Send this module's code along with its tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STAMP = "UPDATED: "
+SHEET_NAME = "[A-Za-z0-9_-]+"
+
+_PAGE_FILE = re.compile(rf"({SHEET_NAME})(?:\.[0-9]+)?\.csv")
+_STAMPED_ROW = re.compile(f"^{STAMP}([0-9-]{{10}})(.*)", re.MULTILINE)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,7 +63,7 @@ def _grid(lines: pa.Table, layout: Layout) -> tuple[list[str], np.ndarray]:
     return columns.cast(pa.string()).fill_null(TOTAL).to_pylist(), grid
 
 
-def lay_out(lines: pa.Table, layout: Layout, stamp: str) -> Page:
+def lay_out(lines: pa.Table, layout: Layout, run_date: date) -> Page:
     """Sort one page's lines and align their cells. All texts come as finished CSV fields."""
     lines = lines.sort_by([(key, "ascending") for key in layout.line])
     headings, grid = _grid(lines, layout)
@@ -63,7 +71,7 @@ def lay_out(lines: pa.Table, layout: Layout, stamp: str) -> Page:
         headings.append(layout.last_heading)
         grid = np.column_stack([grid, lines["last_text"].to_numpy()])
 
-    corner = [stamp, *[""] * (len(layout.labels) - 1)]
+    corner = [f"{STAMP}{run_date}", *[""] * (len(layout.labels) - 1)]
     repeated_headings = [heading for heading in headings for _ in layout.measures]
     sheet, number, n_pages = (lines[name][0].as_py() for name in ("sheet", "page", "n_pages"))
     return Page(
@@ -76,6 +84,11 @@ def lay_out(lines: pa.Table, layout: Layout, stamp: str) -> Page:
     )
 
 
+def open_workbook(root_uri: str, hall_id: int) -> SharedFolder:
+    """The folder of a hall's sheets, which need not exist yet."""
+    return SharedFolder(f"{root_uri}/hall_id={hall_id}")
+
+
 def _file_name(sheet: str, number: int) -> str:
     return f"{sheet}.csv" if number == 1 else f"{sheet}.{number}.csv"
 
@@ -97,3 +110,16 @@ def append_page(workbook: SharedFolder, page: Page) -> None:
         workbook.write(name, page.header + page.body)
     elif not written.endswith((page.header + page.body, page.divider + page.body)):
         workbook.write(name, written + page.divider + page.body)
+
+
+def describe_pages(root_uri: str, halls: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size and the last stamp of every page that these halls have, as read from its file."""
+    for hall_id in (hall_id for batch in halls for hall_id in batch["hall_id"].to_pylist()):
+        workbook, pages = open_workbook(root_uri, hall_id), []
+        for name in filter(None, (_PAGE_FILE.fullmatch(file.base_name) for file in workbook.files())):
+            text = workbook.read(name[0]).decode()
+            for stamp, rest in _STAMPED_ROW.findall(text)[-1:]:
+                size = {"n_lines": text.count("\n"), "n_columns": rest.count(",") + 1}
+                pages.append({"hall_id": hall_id, "sheet": name[1], **size, "stamp": stamp})
+        if pages:
+            yield pa.RecordBatch.from_pylist(pages)

@@ -87,20 +87,21 @@ class Tables:
         months = F.col(MONTH_PARTITION).between(month_start(period.start), period.end)
         return self._union("results", _of_months(self.parts("results"), months)).where(period.contains())
 
-    def results_on(self, hall_days: DataFrame) -> DataFrame:
-        """The results of the given pairs of ``hall_id`` and ``play_date``.
+    def results_on_dates(self, dated: DataFrame) -> DataFrame:
+        """The results of all halls on the ``play_date`` values that occur in ``dated``.
 
         The distinct dates, a list bounded by the calendar, are pushed into the scan, so checking a
         delivery against the store costs what its days cost and not what the store does.
         """
-        hall_days = hall_days.select("hall_id", "play_date").dropna()
-        days = sorted(hall_days.agg(F.collect_set("play_date").cast("array<string>")).first()[0])
+        days = sorted(dated.agg(F.collect_set("play_date").cast("array<string>")).first()[0])
         months = sorted({f"{day[:-2]}01" for day in days})
-        return (
-            self._union("results", _of_months(self.parts("results"), _is_one_of(MONTH_PARTITION, months)))
-            .where(_is_one_of("play_date", days))
-            .join(hall_days.distinct(), ["hall_id", "play_date"], "left_semi")
-        )
+        parts = _of_months(self.parts("results"), _is_one_of(MONTH_PARTITION, months))
+        return self._union("results", parts).where(_is_one_of("play_date", days))
+
+    def results_on(self, hall_days: DataFrame) -> DataFrame:
+        """The results of just the given pairs of ``hall_id`` and ``play_date``."""
+        pairs = hall_days.select("hall_id", "play_date").dropna()
+        return self.results_on_dates(pairs).join(pairs.distinct(), pairs.columns, "left_semi")
 
     def with_model(self, rows: DataFrame, family: str | None = None) -> DataFrame:
         """The rows whose model exists and has ``family`` in its name, with ``model_name``."""

@@ -43,17 +43,17 @@ class HarvestedDays:
     def _merged(self, accepted: DataFrame) -> DataFrame:
         """For each hall-day that these pages show, the rows of the newest among them and the stored page."""
         version = ["file_name", "page_id", "fetched_at"]
-        stored = self.table.read().join(accepted.select("file_name"), "file_name", "left_semi")
+        stored = self.table.read().join(accepted.select("file_name").distinct(), "file_name", "left_semi")
+        stored_pages = stored.where(F.col("row_no") == 1).select(*version, "n_versions")
         kept = (
-            stored.where(F.col("row_no") == 1)
-            .select(*version, "n_versions")
-            .unionByName(accepted.select(*version, F.lit(1).alias("n_versions")))
+            stored_pages.unionByName(accepted.select(*version, F.lit(1).alias("n_versions")))
             .groupBy("file_name")
             .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"), *summed("n_versions"))
+            .drop("file_name")
         )
         old_rows = stored.drop("n_versions")
-        new_rows = pages.page_units(accepted, self.tables["model_aliases"], "fetched_at").select(*old_rows.columns)
-        return old_rows.unionByName(new_rows).join(kept, ["file_name", "page_id"])
+        new_rows = pages.page_units(pages.newest_versions(accepted), self.tables["model_aliases"], "fetched_at")
+        return old_rows.unionByName(new_rows.select(*old_rows.columns)).join(kept, "page_id")
 
 
 def stream_page_harvest(

@@ -25,7 +25,7 @@ def data(request) -> str:
 def outputs(request, spark, data):
     """Starts the selected jobs a few at a time, since on little data each leaves most cores idle."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
 
         def start(name: str) -> Future:
             return pool.submit(lambda: JOBS[name](spark, data).toArrow())

@@ -197,3 +197,9 @@ def test_the_monthly_table_rewrites_only_touched_hall_months(spark, awkward_data
     _, after_the_load = sorted(tmp_path.glob("monthly_payout/*"))
     assert spark.read.parquet(str(after_the_load)).count() == 2
     assert refreshed() == []
+
+
+def test_a_result_of_an_unknown_model_refreshes_no_month(spark, tmp_path, folder):
+    data = write_tables(tmp_path / "base", results=[STORED, (11, 1, 99, 2, day("2026-03-01"), 5, 5, 5, 5)])
+    table = plans.incremental_month_refresh(spark, data, out_dir=tmp_path, drop_dir=folder.path)
+    assert tuples(table, "month", "n_rows", "refreshed") == [("2026-03", 1, False)]

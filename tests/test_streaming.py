@@ -84,3 +84,13 @@ def test_an_uncommitted_version_is_invisible_and_written_again(spark, tmp_path):
     assert tuples(table.read()) == [(1, 1)]
     table.upsert(frame(spark, [(1, 2)], schema), 1)
     assert tuples(table.read()) == [(1, 2)]
+
+
+def test_a_stream_that_lost_its_checkpoint_is_stopped_rather_than_ignored(spark, tmp_path):
+    schema = "hall BIGINT, value BIGINT"
+    table = KeyedTable(spark, str(tmp_path), schema, ["hall"])
+    for version, value in [(0, 1), (1, 2), (1, 3)]:
+        table.upsert(frame(spark, [(1, value)], schema), version)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(frame(spark, [(1, 4)], schema), 0)
+    assert tuples(table.read()) == [(1, 2)]

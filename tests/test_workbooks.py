@@ -151,3 +151,41 @@ def test_switches_turn_off_steps_of_the_daily_run(spark, awkward_data, tmp_path)
     assert set(tuples(record, "sheet")) == {("ISLAND_RATE",)}
     assert {path.name for path in tmp_path.glob("workbooks/*/*")} == {"ISLAND_RATE.csv"}
     assert not list(tmp_path.glob("drop/*"))
+
+
+def test_a_grid_takes_any_lines_and_columns(spark, data, tmp_path):
+    options = {"line": ["unit_last"], "column": "month", "day_of_month": 9, "newest_first": True, "sheet": "NINES"}
+    cells = plans.rate_grid(spark, data, out_dir=tmp_path, **options)
+    assert tuples(cells, "unit_last_label", "month_label", "n_results", "medal_rate", "mean_medals") == [
+        ("0", "2026-01", 1, 1.0, 0.0),
+        ("0", "2026-02", 1, 0.9, -300.0),
+        ("0", "total", 2, 0.95, -150.0),
+        ("2", "2026-02", 1, 1.05, 150.0),
+        ("2", "total", 1, 1.05, 150.0),
+        ("total", "2026-01", 1, 1.0, 0.0),
+        ("total", "2026-02", 2, 0.975, -75.0),
+        ("total", "total", 3, 0.983, -50.0),
+    ]
+    assert read_sheet(tmp_path, "NINES")[1][::7] == ["unit_last", "total", "2026-02", "2026-01"]
+
+    plans.rate_grid(spark, data, out_dir=tmp_path, totals=False, **options)
+    assert [row[::7] for row in read_sheet(tmp_path, "NINES")[1:]] == [
+        ["unit_last", "2026-02", "2026-01"],
+        ["0", "111.1", "111.1"],
+        ["2", "111.1", ""],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (plans.rate_grid, {"column": "unit_no"}),
+        (plans.rate_grid, {"line": ["weekday"]}),
+        (plans.rate_grid, {"line": ["medals"]}),
+        (plans.rate_grid, {"line": ["day"], "sheet": "../outside"}),
+        (plans.rate_report, {"sheets": ["NO_SUCH_RATE"]}),
+    ],
+)
+def test_unusable_options_are_refused(spark, data, job, options):
+    with pytest.raises(ValueError, match="not"):
+        job(spark, data, **options)
