@@ -31,9 +31,9 @@ def header_positions(header: str, headings: Mapping[str, str]) -> Column:
 
 def text_field(text: Column) -> Column:
     """Any text as one CSV field on one line: control characters become spaces, null is empty."""
-    flat = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"\p{Cntrl}", " ")
-    quoted = F.concat(F.lit('"'), F.replace(flat, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(flat.rlike('^#|[",]'), quoted).otherwise(flat)
+    plain = F.coalesce(text.cast("string"), F.lit(""))
+    escaped = F.replace(F.regexp_replace(plain, r"\p{Cntrl}", " "), F.lit('"'), F.lit('""'))
+    return F.when(plain.rlike(r'^#|[",\p{Cntrl}]'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(plain)
 
 
 def number_field(number: Column) -> Column:

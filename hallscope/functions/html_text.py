@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from hallscope.functions import ColumnOrName
 from hallscope.functions.text import strip
 
-_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
+
+def _up_to(tag: str) -> str:
+    """A pattern for all text before the next "<" that ``tag`` follows. It looks ahead only at a "<"."""
+    return rf"[^<]*+(?:<(?!{tag})[^<]*+)*+"
+
+
+_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b" + _up_to(r"/\1\s*>") + "(?:<[^>]*+>)?)"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|\z)"
-_CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</?t[dh]\b|\z)"
+_ROW = r"(?i)<tr\b[^>]*+>(" + _up_to(r"/?tr\b") + ")"
+_CELL = r"(?i)<t[dh]\b[^>]*+>(" + _up_to(r"/?t[dh]\b") + ")"
 _TAG = r"</?[A-Za-z][^>]*>"
 
 

@@ -1,9 +1,10 @@
 """Placing seats in the areas of their hall's floor plan.
 
-Matching seats to ranges is a range join, which Spark would run as a nested loop per hall. Here a
-range is tiled with aligned blocks of 1, 256, 65,536, ... seat numbers, and a seat looks up the one
-block of each size that it lies in. That is an equality join with eight lookups per seat, however
-wide the ranges are and however many of them overlap.
+Matching seats to ranges is a range join, which Spark would run as a nested loop per hall. Here seat
+numbers are cut into blocks of eight sizes. A range is filed under the one or two blocks that it
+touches, of the smallest size that is as wide as it is, and a seat looks up its block of each size.
+That is an equality join in which no range is ever expanded into its seats, and a seat meets only
+the ranges near it, however long the plan of a giant hall is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,39 +17,25 @@ from hallscope.storage import materialize
 # The area of a seat that no rule covers.
 OTHER_AREA = "その他"
 
-# The seat numbers of a block differ only in their lowest ``bits``: 0, 8, 16, ... of them.
-_BITS_PER_SIZE = 8
-_BLOCKS_PER_NEXT_SIZE = 2**_BITS_PER_SIZE
-
-
-def _each_size() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(63), F.lit(_BITS_PER_SIZE)))
+# The sizes of blocks, as the number of low bits in which the seat numbers of one block differ.
+_BLOCK_BITS = [4, 12, 20, 28, 36, 44, 52, 60]
 
 
 def _block_of(seat: str) -> Column:
     return F.expr(f"shiftright({seat}, bits)")
 
 
-def _tiles(rules: DataFrame) -> DataFrame:
-    """Per plan and block, the first rule that has this block among the tiles of its range.
-
-    Of the blocks of one size that fit into a range, only those near its two ends are tiles. The
-    ones between them lie within blocks of the next size.
-    """
-    low_bits = F.expr("~shiftleft(-1L, bits)")
-    starts_midway = F.col("start_unit").bitwiseAND(low_bits) != 0
-    ends_midway = F.col("end_unit").bitwiseAND(low_bits) != low_bits
-    first, last = F.col("first"), F.col("last")
-    reach = F.least(F.try_subtract(last, first), F.lit(_BLOCKS_PER_NEXT_SIZE - 1))
-    near_ends = F.array_union(F.sequence(first, first + reach), F.sequence(last - reach, last))
+def _filed_ranges(rules: DataFrame) -> DataFrame:
+    """Each distinct range of a plan with the first ``rule`` that has it, once per block that it is filed under."""
+    width = F.try_subtract("end_unit", "start_unit")
+    *smaller, largest = _BLOCK_BITS
     return (
         rules.where("valid")
-        .withColumn("bits", _each_size())
-        .withColumn("first", _block_of("start_unit") + starts_midway.cast("int"))
-        .withColumn("last", _block_of("end_unit") - ends_midway.cast("int"))
-        .withColumn("block", F.explode(F.when(first <= last, near_ends)))
-        .groupBy(F.col("file_name").alias("map_file"), "bits", "block")
+        .groupBy("file_name", "start_unit", "end_unit")
         .agg(F.min(F.struct("rule_pos", "area")).alias("rule"))
+        .withColumn("bits", F.coalesce(*(F.when(width < 2**bits, bits) for bits in smaller), F.lit(largest)))
+        .withColumn("range_block", F.explode(F.sequence(_block_of("start_unit"), _block_of("end_unit"))))
+        .withColumnsRenamed({"file_name": "range_file", "bits": "range_bits"})
     )
 
 
@@ -59,13 +46,21 @@ def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> Dat
     the fallback plan, whether or not that exists. Seats of unknown halls are dropped.
     """
     own_files = halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("own_file"))
+    holds_seat = (
+        (F.col("map_file") == F.col("range_file"))
+        & (F.col("bits") == F.col("range_bits"))
+        & (_block_of("unit_no") == F.col("range_block"))
+        & F.col("unit_no").between(F.col("start_unit"), F.col("end_unit"))
+    )
+    # One of a seat's lookups stays even if it finds nothing, so that an uncovered seat is not lost.
+    needed = F.col("rule").isNotNull() | (F.col("bits") == _BLOCK_BITS[0])
     return (
         seats.join(own_files, "hall_id")
         .join(area_maps.select("file_name"), F.col("own_file") == F.col("file_name"), "left")
-        .withColumns({"map_file": F.coalesce("file_name", F.lit(FALLBACK_PLAN)), "bits": _each_size()})
-        .withColumn("block", _block_of("unit_no"))
-        .join(materialize(_tiles(parse_rules(area_maps))), ["map_file", "bits", "block"], "left")
-        .where(F.col("rule").isNotNull() | (F.col("bits") == 0))
+        .withColumn("map_file", F.coalesce("file_name", F.lit(FALLBACK_PLAN)))
+        .withColumn("bits", F.explode(F.lit(_BLOCK_BITS)))
+        .join(_filed_ranges(parse_rules(area_maps)), holds_seat, "left")
+        .where(needed)
         .groupBy(*seats.columns, "map_file")
         .agg(F.min("rule").alias("rule"))
         .select(*seats.columns, "map_file", F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"), "rule.rule_pos")

@@ -5,6 +5,7 @@ files, and it may return fewer clusters than asked for. Here the caller supplies
 each iteration is one aggregation that returns a row per cluster, and lost clusters are replaced.
 """
 
+import json
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,7 +25,7 @@ def _distances(point: str, centres: Centres) -> Column:
         squares = F.zip_with(point, centre, lambda own, mean: (own - mean) * (own - mean))
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    return F.transform(F.lit(centres), distance)
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
 
 
 def _nearest(point: str, centres: Centres) -> Column:

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.defaults import HOLDOUT_START
 from hallscope.operators.posterior import HIGH_SETTINGS
+from hallscope.plans.learning.linear import linear_score
 from hallscope.plans.learning.quality import report_quality
 from hallscope.schemas import UNIT_DAY
 from hallscope.sources.model_specs import SETTINGS
@@ -50,15 +50,25 @@ def _with_features(days: DataFrame, usual_rates: DataFrame) -> DataFrame:
     return days.join(usual_rates, "model_id", "left").withColumns(features)
 
 
-def _with_chances(days: DataFrame, examples: DataFrame, path: str) -> DataFrame:
-    """Train on the examples, save the model, and add the ``chances`` that the reloaded one gives each setting."""
-    if examples.isEmpty():
-        return days.withColumn("chances", F.lit([1 / len(SETTINGS)] * len(SETTINGS)))
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+def _train(examples: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit the model, save it, and return the reloaded copy."""
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-5)
-    learner.fit(assembler.transform(examples)).write().overwrite().save(path)
-    scored = LogisticRegressionModel.load(path).transform(assembler.transform(days))
-    return scored.withColumn("chances", vector_to_array("probability"))
+    learner.fit(vectors).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def _with_chances(days: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add the ``chances`` of the settings as a plain formula, which is far faster than a vector per row."""
+    classes, coefficients = range(model.numClasses), model.coefficientMatrix.toArray()
+    margins = [linear_score(_FEATURES, coefficients[index], model.interceptVector[index]) for index in classes]
+    weights = [F.exp(F.get("margins", index) - F.array_max("margins")) for index in classes]
+    total = sum(F.get("weights", index) for index in classes)
+    return (
+        days.withColumn("margins", F.array(*margins))
+        .withColumn("weights", F.array(*weights))
+        .withColumn("chances", F.array(*(F.get("weights", index) / total for index in classes)))
+    )
 
 
 def setting_classifier(
@@ -80,9 +90,13 @@ def setting_classifier(
     label = (F.col("known_setting") - 1).alias("label")
     examples = materialize(days.where(~held_out & F.col("known_setting").isNotNull()).select(label, *_FEATURES))
 
+    if examples.isEmpty():
+        scored = days.where(held_out).withColumn("chances", F.lit([1 / len(SETTINGS)] * len(SETTINGS)))
+    else:
+        scored = _with_chances(days.where(held_out), _train(examples, f"{folder}/model"))
     p_high = sum(F.zeroifnull(F.get("chances", number - 1)) for number in HIGH_SETTINGS)
     estimates = materialize(
-        _with_chances(days.where(held_out), examples, f"{folder}/model").select(
+        scored.select(
             "result_id",
             "known_setting",
             F.array_position("chances", F.array_max("chances")).cast("int").alias("predicted_setting"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hallscope.defaults import HOLDOUT_START, MIN_SPINS
 from hallscope.functions.dates import last_digit
+from hallscope.plans.learning.linear import linear_score
 from hallscope.plans.learning.quality import report_quality
 from hallscope.schemas import SEAT
 from hallscope.sources.tables import Data, Tables
@@ -74,8 +75,7 @@ def _fit_chance(cases: DataFrame) -> Column:
         return F.lit(_PRIOR_SHARE)
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="count", regParam=1e-4).fit(vectors)
-    log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-linear_score(_FEATURES, model.coefficients.toArray(), model.intercept)))
 
 
 def next_day_hit_forecast(

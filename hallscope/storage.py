@@ -34,6 +34,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Publish a finished folder under the name that its readers watch for."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     filesystem, location = _locate(spark, path)

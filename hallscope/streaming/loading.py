@@ -10,7 +10,7 @@ from hallscope.sinks.store import Store
 from hallscope.sources.drop_folder import DropFolder
 from hallscope.sources.tables import Data
 from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, catch_up, waves
+from hallscope.streaming.runner import WAVES, catch_up, wave_no
 
 
 def load_as_delivered(deliveries: DataFrame, store: Store) -> DataStreamWriter:
@@ -36,7 +36,9 @@ def stream_load_drop_folder(
     if drop_dir:
         catch_up(writer)
     else:
-        for wave in waves(store["drop_files"], F.unix_seconds("arrived_at"), n_waves):
-            folder.deliver(wave)
+        recorded = store["drop_files"]
+        own_wave = wave_no(recorded, F.unix_seconds("arrived_at"), n_waves)
+        for wave in range(n_waves):
+            folder.deliver(recorded.where(own_wave == wave))
             catch_up(writer)
     return store.with_model(store.loaded_results()).select(*UNIT_DAY, "model_name", *COUNTERS, "file_id")

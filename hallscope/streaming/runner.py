@@ -6,14 +6,14 @@ instead, to fill its output for the first time; the job stops after each wave of
 resumes from its checkpoint, so a replay that breaks off loses at most one wave of work.
 """
 
+import uuid
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hallscope.storage import exists, make_folder
+from hallscope.storage import child_names, exists, make_folder, rename
 
 WAVES = 3
 
@@ -23,26 +23,31 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def waves(rows: DataFrame, arrival: Column, n_waves: int = WAVES) -> list[DataFrame]:
-    """Cut all rows into consecutive waves of similar size along a numeric ``arrival``."""
+def wave_no(rows: DataFrame, arrival: Column, n_waves: int = WAVES) -> Column:
+    """Numbers, from 0, that cut all rows into consecutive waves of similar size along a numeric ``arrival``."""
     shares = [wave / n_waves for wave in range(1, n_waves)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.05) if shares else []
-    bounds = [float("-inf"), *cuts, float("inf")]
-    return [rows.where((arrival > low) & (arrival <= high)) for low, high in pairwise(bounds)]
+    return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def replay(
     rows: DataFrame, id_column: str, job: Callable[[DataFrame], DataStreamWriter], folder: str, n_waves: int = WAVES
 ) -> None:
-    """Deliver ``rows`` to the job in the order of their ids, as Parquet files in ``<folder>/inbox``.
+    """Deliver ``rows`` to the job in the order of their ids, as Parquet files under ``<folder>/inbox``.
 
-    Rows that an earlier replay delivered there are not delivered again.
+    All waves are written in one pass and then published one by one. Rows that an earlier replay
+    published there are not delivered again.
     """
-    spark, inbox = rows.sparkSession, f"{folder}/inbox"
-    if exists(spark, inbox):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(inbox), id_column, "left_anti")
+    spark, inbox, replay_id = rows.sparkSession, f"{folder}/inbox", uuid.uuid4().hex
+    if child_names(spark, inbox):
+        delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        rows = rows.join(delivered, id_column, "left_anti")
+    pending = f"{folder}/pending/{replay_id}"
+    rows.withColumn("wave", wave_no(rows, F.col(id_column), n_waves)).write.partitionBy("wave").parquet(pending)
+
     make_folder(spark, inbox)
-    writer = job(spark.readStream.schema(rows.schema).parquet(inbox))
-    for wave in waves(rows, F.col(id_column), n_waves):
-        wave.write.mode("append").parquet(inbox)
+    writer = job(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+    for wave in range(n_waves):
+        if exists(spark, f"{pending}/wave={wave}"):
+            rename(spark, f"{pending}/wave={wave}", f"{inbox}/{replay_id}-{wave}")
         catch_up(writer)

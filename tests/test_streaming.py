@@ -34,8 +34,8 @@ def fail_after_second_call(monkeypatch, owner, method: str) -> None:
 
 @pytest.mark.parametrize("job", [*UPSERTING, streaming.stream_high_setting_alerts])
 def test_the_order_of_arrival_does_not_matter(spark, awkward_data, monkeypatch, job):
-    in_order = runner.waves
-    monkeypatch.setattr(runner, "waves", lambda rows, arrival, _: in_order(rows, F.hash(arrival), 4))
+    in_order = runner.wave_no
+    monkeypatch.setattr(runner, "wave_no", lambda rows, arrival, _: in_order(rows, F.hash(arrival), 4))
     assert_matches_definition(job(spark, awkward_data), job.__name__, awkward_data)
 
 
