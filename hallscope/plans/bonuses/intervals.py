@@ -28,7 +28,11 @@ def _spins_and_hits() -> list[Column]:
 
 
 def bonus_sigma_bands(spark: SparkSession, data: Data, *, setting_no: int = BENCHMARK_SETTING) -> DataFrame:
-    """Whether each machine's bonuses lie within one to four standard deviations of a setting's."""
+    """Whether each machine's bonuses lie within one to four standard deviations of a setting's.
+
+    These are control bands: a machine far outside them has not been running on that setting. There is
+    one row per machine and band, over all the days on which it was played.
+    """
     tables = Tables(spark, data)
     spins, chance, reach = F.col("spins"), F.col("chance"), F.col("n_sigma") * F.col("sigma")
     return (
@@ -57,7 +61,11 @@ def bonus_sigma_bands(spark: SparkSession, data: Data, *, setting_no: int = BENC
 
 
 def bonus_odds_confidence(spark: SparkSession, data: Data, *, level_pct: int = 90) -> DataFrame:
-    """A confidence interval for each machine's monthly bonus probability, also shown as odds."""
+    """A confidence interval for each machine's monthly bonus probability, also shown as odds.
+
+    It shows how little a month of play pins the odds down. The interval is the normal approximation and
+    is not clipped, so a machine with few bonuses has no worst odds.
+    """
     prob, spins = F.col("prob"), F.col("spins")
     margin = NormalDist().inv_cdf((100 + level_pct) / 200) * F.col("std_error")
     return (

@@ -20,7 +20,11 @@ _MARGIN = 5
 def bonus_count_distribution(
     spark: SparkSession, data: Data, *, spin_counts: Sequence[int] = (1000, 2000, 3000, 4000, 5000), n_sigma: int = 4
 ) -> DataFrame:
-    """The exact probability of each plausible bonus count, for every model, setting and spin count."""
+    """The exact probability of each plausible bonus count, for every model, setting and spin count.
+
+    This is the table in which to look up how unusual a count is. It covers ``n_sigma`` standard
+    deviations on either side of the mean.
+    """
     spins, chance, mu, reach = F.col("spins"), F.col("chance"), F.col("mu"), n_sigma * F.col("sigma")
     plausible = F.sequence(F.greatest(F.floor(mu - reach), F.lit(0)), F.least(F.floor(mu + reach), spins))
     return (
@@ -36,7 +40,11 @@ def bonus_count_distribution(
 
 
 def bonus_histogram(spark: SparkSession, data: Data, *, n_bins: int = 20) -> DataFrame:
-    """Equal-width density histograms of each model's daily big and regular bonus counts."""
+    """Equal-width density histograms of each model's daily big and regular bonus counts.
+
+    Each spans the counts that the model really had on played days, and keeps its empty bins, so a
+    faulty counter shows as a lone bar far out.
+    """
     histogram = ["model_id", "counter_name"]
     tally = materialize(
         Tables(spark, data)["results"]

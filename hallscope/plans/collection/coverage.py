@@ -27,7 +27,10 @@ def _hall_days(results: DataFrame) -> DataFrame:
 
 
 def stored_days(spark: SparkSession, data: Data, *, period: dates.Period | None = None) -> DataFrame:
-    """The days that the store has for each hall, with their size, play and payout."""
+    """The days that the store has for each hall, with their size, play and payout.
+
+    This is the other half of :func:`missing_dates`, and the daily series to chart a hall by.
+    """
     tables = Tables(spark, data)
     days = (
         tables.results(period)
@@ -42,7 +45,11 @@ def stored_days(spark: SparkSession, data: Data, *, period: dates.Period | None
 def missing_dates(
     spark: SparkSession, data: Data, *, run_date: date = RUN_DATE, first_day: date = COLLECTION_START
 ) -> DataFrame:
-    """The days from ``first_day`` to yesterday on which a hall has no results."""
+    """The days from ``first_day`` to yesterday on which a hall has no results.
+
+    Reports pass over such days without a word, so this is the check to run before trusting one. Every
+    row repeats its hall's number of missing days.
+    """
     tables = Tables(spark, data)
     period = dates.Period.of(first_day, run_date - timedelta(days=1))
     present = _hall_days(tables.results(period)).groupBy("hall_id").agg(F.collect_list("play_date").alias("present"))
@@ -57,7 +64,10 @@ def missing_dates(
 
 
 def backfill_worklist(spark: SparkSession, data: Data, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Each hall's gaps since its first day, as worklist entries: how far back and how many days."""
+    """Each hall's gaps since its first day, as worklist entries: how far back and how many days.
+
+    There is one row per run of missing days, and a run may reach up to yesterday.
+    """
     tables = Tables(spark, data)
     days = Window.partitionBy("hall_id").orderBy("play_date")
     next_present = F.coalesce(F.lead("play_date").over(days), F.lit(run_date))
@@ -89,7 +99,10 @@ def short_days(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def report_period_coverage(spark: SparkSession, data: Data) -> DataFrame:
-    """Each report's window as of the day after a hall's newest, and how much of it is stored."""
+    """Each report's window as of the day after a hall's newest, and how much of it is stored.
+
+    A sheet looks the same whether it rests on a full window or on a few days; this tells them apart.
+    """
 
     def window(name: str) -> Column:
         start, end = REPORT_PERIODS[name](F.col("run_date"))
@@ -110,7 +123,10 @@ def report_period_coverage(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def extract_summary(spark: SparkSession, data: Data) -> DataFrame:
-    """What the store holds for each hall: rows, dates, units, and its models and areas."""
+    """What the store holds for each hall: rows, dates, units, and its models and areas.
+
+    Every hall has a row, so the ones that were registered but never collected stand out.
+    """
     tables = Tables(spark, data)
     named = tables.with_model(tables["results"])
     days = _hall_days(named).groupBy("hall_id").agg(
@@ -139,7 +155,11 @@ def extract_summary(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def store_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Per hall and month: results with unknown halls or models, missing counters or impossible values."""
+    """Per hall and month: results with unknown halls or models, missing counters or impossible values.
+
+    The store accepts counters as halls publish them, so this is where faulty ones come to light. One
+    result may count under several faults.
+    """
     tables = Tables(spark, data)
     game, medals = F.col("game"), F.col("medals")
     faults = {

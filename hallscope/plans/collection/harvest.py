@@ -15,7 +15,11 @@ from hallscope.storage import materialize, workspace
 
 
 def page_identity(spark: SparkSession, data: Data, *, site: str = RESULT_SITE) -> DataFrame:
-    """The date and hall of each saved page by its address and by its title, and whether they agree."""
+    """The date and hall of each saved page by its address and by its title, and whether they agree.
+
+    A page whose dates disagree was not the one that the collector asked for. Dates stay texts, since
+    they need not be real.
+    """
     identified = pages.identify_pages(spread(Tables(spark, data)["saved_pages"]), site)
     return identified.withColumn("dates_agree", F.col("url_date") == F.col("title_date"))
 

@@ -11,7 +11,7 @@ from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine, write_csv
 from hallscope.sources.tables import Data, Tables
 from hallscope.sources.unit_lists import FIELDS, parse_unit_lists
-from hallscope.storage import materialize, workspace
+from hallscope.storage import materialize, next_run_folder, workspace
 
 _ORIGIN = ["capture_id", "row_no", "hall_id", "play_date", "model_name"]
 
@@ -19,21 +19,27 @@ _ORIGIN = ["capture_id", "row_no", "hall_id", "play_date", "model_name"]
 def second_source_export(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Every text row of the second source under the store's column names.
 
-    Readable rows are written as CSV to ``second_source``, the others to ``quarantine/unit_lists``.
+    Readable rows are written as CSV to a numbered folder under ``second_source``, and the others
+    to ``quarantine/unit_lists``. A capture that was delivered twice counts once.
     """
     root = workspace(spark, out_dir)
     rows = materialize(parse_unit_lists(Tables(spark, data)["unit_lists"]))
     faults = rows.where(~F.col("ok")).select(*_ORIGIN, F.lit("unreadable_row").alias("reason"), "row_text")
+    export = next_run_folder(spark, f"{root}/second_source")
     concurrently(
         spark,
-        lambda: write_csv(rows.where("ok").select(*_ORIGIN, *FIELDS), f"{root}/second_source", byte_order_mark=True),
+        lambda: write_csv(rows.where("ok").select(*_ORIGIN, *FIELDS), export, byte_order_mark=True),
         lambda: quarantine(faults, root, "unit_lists", ["capture_id", "row_no"]),
     )
     return rows.select(*_ORIGIN, "ok", *FIELDS)
 
 
 def second_source_reconcile(spark: SparkSession, data: Data) -> DataFrame:
-    """The second source's newest figures for each machine-day, compared with the stored ones."""
+    """The second source's newest figures for each machine-day, compared with the stored ones.
+
+    The status is 'not_stored', 'incomplete' if a stored counter is missing, 'equal' or 'differs'.
+    Differences are the second source's value less the stored one.
+    """
     tables = Tables(spark, data)
     readable = parse_unit_lists(tables["unit_lists"]).where("ok")
     newest = first_per_key(readable, UNIT_DAY, [F.desc("captured_at"), F.desc("capture_id"), "row_no"])

@@ -23,7 +23,11 @@ def _resolved(tables: Tables) -> DataFrame:
 
 
 def hall_lookup(spark: SparkSession, data: Data) -> DataFrame:
-    """The hall that each worklist entry means: exactly if it has a prefecture, else by a fragment."""
+    """The hall that each worklist entry means: exactly if it has a prefecture, else by a fragment.
+
+    Of several matching halls the lowest id is taken, so ``n_matches`` above 1 marks an entry that
+    should be spelled out.
+    """
     return _resolved(Tables(spark, data)).select("entry_id", "match_kind", "n_matches", "hall_id", "resolved_name")
 
 
@@ -61,7 +65,11 @@ def worklist_extract(
 
 
 def worklist_due_days(spark: SparkSession, data: Data, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The hall-days that the worklist asks for, and which of them still have to be fetched."""
+    """The hall-days that the worklist asks for, and which of them still have to be fetched.
+
+    This is the collector's list of work. Entries may overlap; a day is listed once however many ask for
+    it.
+    """
     tables = Tables(spark, data)
     horizon, days_ago = (run_date - EARLIEST_DAY).days, F.col("days_ago")
     asked = F.sequence(days_ago, days_ago + F.least(F.col("period_days") - 1, horizon - days_ago))

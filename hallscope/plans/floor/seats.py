@@ -15,7 +15,11 @@ from hallscope.storage import materialize
 
 
 def unit_number_evidence(spark: SparkSession, data: Data) -> DataFrame:
-    """Payout by a seat number's last digit, doubled digits or match with the date, against the rest."""
+    """Payout by a seat number's last digit, doubled digits or match with the date, against the rest.
+
+    A hall that favours such seats shows a ``medal_rate`` well above the ``other_rate`` of its results
+    that do not fit the pattern.
+    """
     traits = {"digit": unit_last_digit(), "doubled": ends_doubled(), "date_match": unit_last_digit() == last_digit()}
     kinds = (
         Tables(spark, data)["results"]
@@ -41,7 +45,11 @@ def unit_number_evidence(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def corner_position_rate(spark: SparkSession, data: Data) -> DataFrame:
-    """Payout by a seat's distance from the nearer end of its bank, the ends being 1."""
+    """Payout by a seat's distance from the nearer end of its bank, the ends being 1.
+
+    Halls are said to favour the seats that passers-by see. A bank is the seats of one floor-plan rule,
+    and unused numbers do not count towards a distance.
+    """
     tables = Tables(spark, data)
     seats = tables["results"].groupBy(*SEAT).agg(F.count("*").alias("n_results"), *summed(*PAYOUT_COUNTERS))
     banked = materialize(place_seats(seats, tables["halls"], tables["area_maps"]).dropna(subset=["rule_pos"]))

@@ -21,7 +21,11 @@ def _with_spells(results: DataFrame) -> DataFrame:
 
 
 def unit_model_spells(spark: SparkSession, data: Data) -> DataFrame:
-    """Which model stood at each seat from when to when, and how it was played."""
+    """Which model stood at each seat from when to when, and how it was played.
+
+    There is one row per unbroken spell of a model. Missing days do not end a spell, and a model that
+    comes back starts a new one.
+    """
     next_start = F.lead("first_date").over(Window.partitionBy(*SEAT).orderBy("spell_no"))
     spell = [*SEAT, "spell_no", "model_id"]
     return (
@@ -38,7 +42,11 @@ def unit_model_spells(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def new_machine_rate(spark: SparkSession, data: Data) -> DataFrame:
-    """How each hall treats newly installed machines in their first week and month."""
+    """How each hall treats newly installed machines in their first week and month.
+
+    A machine is new from the day on which its seat changed model. Seats that never have are 'original',
+    and give the payout to compare with.
+    """
     age = F.datediff("play_date", "installed_on")
     band = F.when(age.isNull(), "original").when(age < 7, "first_week").when(age < 30, "first_month")
     return (

@@ -15,7 +15,7 @@ from hallscope.schemas import UNIT_DAY
 from hallscope.sources.model_specs import SETTINGS
 from hallscope.sources.setting_labels import known_settings
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize, workspace
+from hallscope.storage import materialize, next_run_folder, workspace
 
 # Values beyond these come from faulty counters, and are clipped so that they cannot sway the fit.
 _MAX_SPINS = 20_000
@@ -37,7 +37,7 @@ def _save_usual_rates(training_days: DataFrame, path: str) -> DataFrame:
         .groupBy("model_id")
         .agg(*((F.sum(name) / F.sum("game")).alias(f"usual_{name}") for name in _BONUSES))
     )
-    usual.write.mode("overwrite").parquet(path)
+    usual.write.parquet(path)
     return usual.sparkSession.read.schema(usual.schema).parquet(path)
 
 
@@ -54,7 +54,7 @@ def _train(examples: DataFrame, path: str) -> LogisticRegressionModel:
     """Fit the model, save it, and return the reloaded copy."""
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-5)
-    learner.fit(vectors).write().overwrite().save(path)
+    learner.fit(vectors).save(path)
     return LogisticRegressionModel.load(path)
 
 
@@ -76,11 +76,12 @@ def setting_classifier(
 ) -> DataFrame:
     """Train on the settings known before ``holdout_start`` and estimate those of all later days.
 
-    The model, a multinomial logistic regression, is saved under ``setting_classifier`` beside its
-    quality on the held-out labels, and the reloaded copy does the scoring. With nothing to train
-    on, all settings are equally likely.
+    The model, a multinomial logistic regression, is saved with its quality on the held-out labels
+    in a numbered folder under ``setting_classifier``, and the reloaded copy does the scoring. With
+    nothing to train on, all settings are equally likely.
     """
-    tables, folder = Tables(spark, data), f"{workspace(spark, out_dir)}/setting_classifier"
+    tables = Tables(spark, data)
+    folder = next_run_folder(spark, f"{workspace(spark, out_dir)}/setting_classifier")
     held_out = F.col("play_date") >= holdout_start
     eligible = tables["results"].where(
         (F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0) & F.col("medals").isNotNull()

@@ -13,7 +13,7 @@ from hallscope.plans.learning.linear import linear_score
 from hallscope.plans.learning.quality import report_quality
 from hallscope.schemas import SEAT
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize, workspace
+from hallscope.storage import materialize, next_run_folder, workspace
 
 # A track record starts as if this share of so many results had been hits.
 _PRIOR_SHARE = 0.1
@@ -83,13 +83,17 @@ def next_day_hit_forecast(
 ) -> DataFrame:
     """Train on the days before ``holdout_start`` and forecast each later result's chance of a hit.
 
+    A hit is a well-played day that pays at least 105 percent. A forecast uses only earlier days:
+    the track records of the hall and the model, and how the seat did last time.
+
     Features take few distinct values, so the training days collapse into weighted cases in one
     pass and the logistic regression iterates over those alone. Its quality on the held-out days is
-    written to ``hit_forecast/quality``.
+    written to a numbered folder under ``hit_forecast``.
     """
     days = materialize(_with_features(Tables(spark, data)["results"]))
     held_out = F.col("play_date") >= holdout_start
     cases = materialize(days.where(~held_out).groupBy(F.col("hit").cast("double").alias("label"), *_FEATURES).count())
     forecasts = days.where(held_out).select("result_id", "play_date", "hit", _fit_chance(cases).alias("p_hit"))
-    report_quality(forecasts, "p_hit", F.col("hit"), f"{workspace(spark, out_dir)}/hit_forecast/quality")
+    folder = next_run_folder(spark, f"{workspace(spark, out_dir)}/hit_forecast")
+    report_quality(forecasts, "p_hit", F.col("hit"), f"{folder}/quality")
     return forecasts

@@ -12,7 +12,10 @@ _DIGITS = range(10)
 
 
 def hall_profile_clusters(spark: SparkSession, data: Data, *, n_clusters: int = 4) -> DataFrame:
-    """Cluster halls by their profile: their payout on each last digit of the date, less their usual one."""
+    """Cluster halls by their profile: their payout on each last digit of the date, less their usual one.
+
+    Halls in one cluster hold their events on the same days. A rerun gives the same split.
+    """
     usual = payout(F.sum("medals"), F.sum("game"))
     lifts = [F.coalesce(F.max(F.when(F.col("digit") == digit, payout())) - usual, F.lit(0.0)) for digit in _DIGITS]
     profiles = (

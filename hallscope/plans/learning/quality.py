@@ -38,4 +38,4 @@ def report_quality(predictions: DataFrame, probability: str, outcome: Column, pa
         (F.sum(predicted) / n_rows).alias("mean_predicted"),
         (F.sum(label * F.col("n_rows")) / n_rows).alias("true_share"),
         (F.sum("squared_error") / n_rows).alias("brier"),
-    ).write.mode("overwrite").json(path)
+    ).write.json(path)

@@ -81,7 +81,11 @@ def register_halls(spark: SparkSession, data: Data, *, out_dir: str | None = Non
 
 
 def register_models(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Add the model names met in delivered files to the store. Old ids stay; new names get new ones."""
+    """Add the model names met in delivered files to the store. Old ids stay; new names get new ones.
+
+    Names compare exactly and no alias is applied. Returns every model afterwards, with the number of
+    good records that name it.
+    """
     store = Store(spark, workspace(spark, out_dir), data)
     records = good_records(with_records(with_name_parts(spread(store["drop_files"]))))
     names = materialize(

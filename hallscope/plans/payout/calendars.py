@@ -14,7 +14,10 @@ from hallscope.storage import materialize
 
 
 def unit_bonus_rates(spark: SparkSession, data: Data) -> DataFrame:
-    """Each machine-day's bonus probabilities per spin and its payout rate."""
+    """Each machine-day's bonus probabilities per spin and its payout rate.
+
+    A figure is null where the day has no spins or lacks a counter that it needs.
+    """
     return Tables(spark, data)["results"].select(
         "result_id",
         *UNIT_DAY,
@@ -26,7 +29,10 @@ def unit_bonus_rates(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def weekday_rate(spark: SparkSession, data: Data) -> DataFrame:
-    """Play, payout and bonus odds of each hall by weekday, Monday being 0."""
+    """Play, payout and bonus odds of each hall by weekday, Monday being 0.
+
+    It shows whether a hall pays less on its busy days.
+    """
     return (
         Tables(spark, data)["results"]
         .groupBy("hall_id", "play_date")
@@ -39,7 +45,11 @@ def weekday_rate(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def model_day_wide(spark: SparkSession, data: Data) -> DataFrame:
-    """The payout of every hall's models as a table with one column per day of month."""
+    """The payout of every hall's models as a table with one column per day of month.
+
+    Unlike the sheets, it covers all models and dates and has the same columns for every hall, which
+    suits a dashboard. A day without play is null, never 0.
+    """
     tables = Tables(spark, data)
     day = F.dayofmonth("play_date").alias("day")
     sums = tables["results"].groupBy("hall_id", "model_id", day).agg(*summed(*PAYOUT_COUNTERS))
@@ -56,7 +66,10 @@ def model_day_wide(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def island_month_rate(spark: SparkSession, data: Data, *, family: str = FAMILY) -> DataFrame:
-    """The payout of each island by calendar month, with totals."""
+    """The payout of each island by calendar month, with totals.
+
+    It shows where on the floor a hall puts its high settings over the long run.
+    """
     tables = Tables(spark, data)
     selected = tables.of_family(tables["results"], family)
     sums = selected.groupBy(*SEAT, month_start().alias("month")).agg(*summed(*PAYOUT_COUNTERS))
@@ -71,7 +84,10 @@ def island_month_rate(spark: SparkSession, data: Data, *, family: str = FAMILY)
 
 
 def prefecture_rate_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Monthly payout and bonus odds of every hall, every prefecture and the whole country."""
+    """Monthly payout and bonus odds of every hall, every prefecture and the whole country.
+
+    The wider scopes are the yardstick for a hall's own figures. All are rates of sums.
+    """
     tables = Tables(spark, data)
 
     def scope(kind: str, scope_id, name):

@@ -82,7 +82,11 @@ def rank_backtest(
 def next_day_picks(
     spark: SparkSession, data: Data, *, family: str = FAMILY, n_picks: int = 3, prior_days: int = 7
 ) -> DataFrame:
-    """For each hall and model, the installed machines that paid least over the last week."""
+    """For each hall and model, the installed machines that paid least over the last week.
+
+    This is the shortlist for the day after the hall's newest, on the idea that halls raise the machines
+    that have been cold. :func:`rank_backtest` shows where that idea holds.
+    """
     tables = Tables(spark, data)
     selected = tables.with_model(tables["results"], family)
     pick_dates = selected.groupBy("hall_id").agg(F.date_add(F.max("play_date"), 1).alias("pick_date"))

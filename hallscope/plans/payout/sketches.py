@@ -23,7 +23,11 @@ def _by_month_and_overall(rows: DataFrame) -> GroupedData:
 
 
 def medal_quantiles_approx(spark: SparkSession, data: Data) -> DataFrame:
-    """Approximate percentiles of a played day's win or loss for each model, by month and overall."""
+    """Approximate percentiles of a played day's win or loss for each model, by month and overall.
+
+    They show how wild a model is to play, which its payout rate does not. Every percentile is a value
+    that really occurred.
+    """
     played = Tables(spark, data)["results"].where(F.col("game") > 0).dropna(subset=["medals"])
     percentiles = F.percentile_approx("medals", [pct / 100 for pct in PERCENTS], _PERCENTILE_ACCURACY)
     return (
@@ -35,7 +39,11 @@ def medal_quantiles_approx(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def distinct_units_approx(spark: SparkSession, data: Data) -> DataFrame:
-    """Approximately how many seats and halls carry each model, by month and overall."""
+    """Approximately how many seats and halls carry each model, by month and overall.
+
+    It shows models spreading and being retired. The overall figure merges the monthly sketches, so a
+    seat counts once in it.
+    """
     counted = {"n_units": F.xxhash64(*SEAT), "n_halls": F.col("hall_id")}
     monthly = (
         Tables(spark, data)["results"]

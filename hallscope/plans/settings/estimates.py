@@ -14,7 +14,11 @@ from hallscope.sources.tables import Data, Tables
 
 
 def setting_table(spark: SparkSession, data: Data) -> DataFrame:
-    """The published odds and payout constants as one typed row per model and setting."""
+    """The published odds and payout constants as one typed row per model and setting.
+
+    Every estimate rests on these hand-kept figures, so this is where to look for a typing error: an
+    unreadable one is null, and may make its setting unusable.
+    """
     return published_settings(Tables(spark, data)["model_specs"])
 
 
@@ -37,7 +41,11 @@ def inferred_grape_odds(spark: SparkSession, data: Data) -> DataFrame:
 def setting_posterior(
     spark: SparkSession, data: Data, *, min_spins: int = MIN_SPINS, cherry_aimed: bool = False
 ) -> DataFrame:
-    """The probability of each setting for every machine-day; all 0 where it cannot be scored."""
+    """The probability of each setting for every machine-day; all 0 where it cannot be scored.
+
+    Regular bonuses, all bonuses and inferred grapes are weighed against each setting's published odds.
+    A day needs ``min_spins``, both bonus counts and a model with published odds.
+    """
     tables = Tables(spark, data)
     return posterior.score(tables.with_model(tables["results"]), tables["model_specs"], min_spins, cherry_aimed).select(
         "result_id",
@@ -48,7 +56,11 @@ def setting_posterior(
 
 
 def posterior_calibration(spark: SparkSession, data: Data) -> DataFrame:
-    """The estimated chance of a high setting, in tenths, against the settings that became known."""
+    """The estimated chance of a high setting, in tenths, against the settings that became known.
+
+    In a band that can be trusted, ``high_share`` is close to ``mean_five_more``. Machine-days whose
+    labels disagree are left out.
+    """
     tables = Tables(spark, data)
     labelled = tables["results"].join(known_settings(tables["setting_labels"]), list(UNIT_DAY))
     is_high = F.col("known_setting").isin(*posterior.HIGH_SETTINGS).cast("int")

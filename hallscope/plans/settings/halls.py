@@ -33,7 +33,10 @@ def _fraction_digits(numerator: str, denominator: str) -> tuple[Column, Column]:
 
 
 def hall_high_setting_ranking(spark: SparkSession, data: Data, *, family: str = FAMILY) -> DataFrame:
-    """Each prefecture's halls ranked by their mean chance of setting 6, with how well they are played."""
+    """Each prefecture's halls ranked by their mean chance of setting 6, with how well they are played.
+
+    It answers which hall to go to. Means are compared as exact fractions, and ties share a rank.
+    """
     tables = Tables(spark, data)
     halls = (
         score(tables.with_model(tables["results"], family), tables["model_specs"])
@@ -62,7 +65,11 @@ def hall_high_setting_ranking(spark: SparkSession, data: Data, *, family: str =
 
 
 def setting_carryover(spark: SparkSession, data: Data, *, high_from_percent: int = HIGH_FROM_PERCENT) -> DataFrame:
-    """How often each hall leaves a seemingly high setting in place overnight, or raises a low one."""
+    """How often each hall leaves a seemingly high setting in place overnight, or raises a low one.
+
+    It tells whether yesterday's good machine is worth taking again. Only pairs of consecutive scored
+    days of one machine count.
+    """
     machine = Window.partitionBy(*SEAT, "model_id").orderBy("play_date")
     follows = F.datediff("play_date", F.lag("play_date").over(machine)) == 1
     before, after = F.col("was_high"), F.col("is_high")
@@ -114,7 +121,11 @@ def adjacent_high_runs(
 
 
 def hall_setting_mix(spark: SparkSession, data: Data, *, iterations: int = 20) -> DataFrame:
-    """The share of each setting that a hall uses, by reweighting its machine-days' likelihoods."""
+    """The share of each setting that a hall uses, by reweighting its machine-days' likelihoods.
+
+    A single day's estimate assumes that all settings are equally common, which flatters a tight hall.
+    Each iteration assumes the shares that the one before found.
+    """
     mixes = fit_setting_mix(_scored(Tables(spark, data)), iterations)
     return mixes.select("*", F.posexplode("weights").alias("index", "weight")).select(
         "hall_id",

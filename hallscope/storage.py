@@ -66,6 +66,12 @@ def workspace(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/hallscope/run-{uuid.uuid4().hex}"
 
 
+def next_run_folder(spark: SparkSession, path: str) -> str:
+    """A new numbered folder inside ``path``, so that a run's output never takes the place of an earlier one."""
+    earlier = [int(name) for name in child_names(spark, path) if name.isdecimal()]
+    return f"{path}/{max(earlier, default=0) + 1:06d}"
+
+
 def _write_step(frame: DataFrame) -> str:
     """Write an intermediate table to a folder of its own, with a name that nothing else can have."""
     path = f"{shared_folder(frame.sparkSession)}/hallscope/step-{uuid.uuid4().hex}"

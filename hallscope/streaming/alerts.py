@@ -48,7 +48,10 @@ def stream_high_setting_alerts(
     from_percent: int = ALERT_FROM_PERCENT,
     n_waves: int = WAVES,
 ) -> DataFrame:
-    """Replay the results through the alerting job, and read its alerts back."""
+    """One alert for every machine-day that very likely ran on setting 5 or 6, from a replay of the results.
+
+    Late days raise alerts like new ones, and a restart repeats none.
+    """
     tables = Tables(spark, data)
     alerts = HighSettingAlerts(tables, f"{workspace(spark, out_dir)}/alerts", from_percent)
     replay(tables["results"], "result_id", alerts.follow, alerts.folder, n_waves)

@@ -78,7 +78,10 @@ class UnitBoard:
 def stream_unit_last_seven(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """Each seat's medals over its last three and seven recorded days, from a replay of the results."""
+    """Each seat's medals over its last three and seven recorded days, from a replay of the results.
+
+    Newest goes by the day played and not by arrival, so a late day takes its proper place.
+    """
     board = UnitBoard(spark, f"{workspace(spark, out_dir)}/unit_board")
     replay(Tables(spark, data)["results"], "result_id", board.follow, board.folder, n_waves)
     return board.read()

@@ -59,7 +59,11 @@ class HarvestedDays:
 def stream_page_harvest(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """Replay the saved pages into the table of harvested days, and summarise each hall-day."""
+    """The newest good page of every hall-day, from a replay of the saved pages.
+
+    An older page that arrives later replaces nothing, and rejected pages are quarantined. Returns a
+    summary of the rows kept for each hall-day.
+    """
     tables = Tables(spark, data)
     days = HarvestedDays(tables, f"{workspace(spark, out_dir)}/harvested_days")
     replay(tables["saved_pages"], "page_id", days.follow, days.folder, n_waves)

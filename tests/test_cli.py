@@ -1,3 +1,5 @@
+"""The command line."""
+
 from datetime import date
 
 import pytest

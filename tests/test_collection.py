@@ -1,3 +1,5 @@
+"""Pages, the second source, hand-kept files and exports. All input, broken or not, is made up for the tests."""
+
 import csv
 import json
 
@@ -56,8 +58,10 @@ def test_every_page_is_accounted_for_and_rejected_ones_are_quarantined_once(spar
 
 
 def test_the_second_source_is_exported_with_a_byte_order_mark(spark, awkward_data, tmp_path):
-    rows = plans.second_source_export(spark, awkward_data, out_dir=tmp_path)
-    texts = [path.read_text(encoding="utf-8") for path in tmp_path.glob("second_source/*.csv")]
+    for _ in range(2):
+        rows = plans.second_source_export(spark, awkward_data, out_dir=tmp_path)
+    assert sorted(path.name for path in tmp_path.glob("second_source/*")) == ["000001", "000002"]
+    texts = [path.read_text(encoding="utf-8") for path in tmp_path.glob("second_source/000002/*.csv")]
     assert all(text.startswith("\ufeffcapture_id,row_no,hall_id,play_date,model_name,unit_no,game,") for text in texts)
     assert sum(len(list(csv.DictReader(text.splitlines()))) for text in texts) == rows.where("ok").count() == 18
     faults = spark.read.parquet(f"{tmp_path}/quarantine/unit_lists")

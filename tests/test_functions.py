@@ -1,3 +1,5 @@
+"""Column expressions against plain Python. The malformed texts are made up for the tests."""
+
 import csv
 import math
 import random

@@ -20,7 +20,7 @@ def roc_auc(outcome: pd.Series, score: pd.Series) -> float:
 
 
 def reported_quality(folder: Path) -> dict:
-    (path,) = folder.glob("quality/*.json")
+    (path,) = folder.glob("*/quality/*.json")
     return json.loads(path.read_text())
 
 
@@ -34,7 +34,7 @@ def test_the_classifier_separates_high_settings_on_held_out_days(spark, medium_d
     assert labelled.p_high.mean() == pytest.approx(high.mean(), abs=0.03)
     quality = reported_quality(tmp_path / "setting_classifier")
     assert quality["roc_auc"] == pytest.approx(roc_auc(high, labelled.p_high), abs=1e-3)
-    assert (tmp_path / "setting_classifier" / "model" / "metadata").is_dir()
+    assert (tmp_path / "setting_classifier" / "000001" / "model" / "metadata").is_dir()
 
 
 def test_held_out_labels_never_reach_the_classifier(spark, awkward_data):

@@ -1,3 +1,5 @@
+"""The store and its loader. All files, the corrupt ones too, are made up for the tests."""
+
 from pathlib import Path
 
 import pytest

@@ -35,8 +35,8 @@ def fail_after_second_call(monkeypatch, owner, method: str) -> None:
 @pytest.mark.parametrize("job", [*UPSERTING, streaming.stream_high_setting_alerts])
 def test_the_order_of_arrival_does_not_matter(spark, awkward_data, monkeypatch, job):
     in_order = runner.wave_no
-    monkeypatch.setattr(runner, "wave_no", lambda rows, arrival, _: in_order(rows, F.hash(arrival), 4))
-    assert_matches_definition(job(spark, awkward_data), job.__name__, awkward_data)
+    monkeypatch.setattr(runner, "wave_no", lambda rows, arrival, n_waves: in_order(rows, F.hash(arrival), n_waves))
+    assert_matches_definition(job(spark, awkward_data, n_waves=4), job.__name__, awkward_data)
 
 
 @pytest.mark.parametrize("job", [*UPSERTING, streaming.stream_load_drop_folder])
@@ -72,7 +72,8 @@ def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
         table.upsert(frame(spark, rows, schema), version)
         expected |= batch
         assert tuples(table.read()) == [(hall, value) for hall, values in expected.items() for value in values]
-    assert {Path(name).parent.name.lstrip("0") for name in table.read().inputFiles()} == {"3-snapshot", "4-changes"}
+    folders = {Path(name).parent.name.rpartition("-")[0].lstrip("0") for name in table.read().inputFiles()}
+    assert folders == {"3-snapshot", "4-changes"}
 
 
 def test_an_uncommitted_version_is_invisible_and_written_again(spark, tmp_path):
