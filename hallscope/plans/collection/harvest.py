@@ -1,5 +1,7 @@
 """From saved result pages to the daily files that the loader takes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,20 @@ def harvest_pages(
     *,
     out_dir: str | None = None,
     drop_dir: str | None = None,
+    fetched_since: datetime | None = None,
     only_halls: DataFrame | None = None,
 ) -> DataFrame:
     """Write one cleansed CSV file per hall and day into the drop folder, and return its rows.
 
     The newest good page of a hall-day wins, and rejected pages go to ``quarantine/pages``.
-    ``only_halls`` narrows the harvest to pairs of ``prefecture_name`` and ``hall_name``.
+    ``fetched_since`` spares a regular run the pages that earlier ones have seen, and ``only_halls``
+    narrows the harvest to pairs of ``prefecture_name`` and ``hall_name``.
     """
     tables, root = Tables(spark, data), workspace(spark, out_dir)
-    parsed = materialize(pages.parse_pages(spread(tables["saved_pages"])))
+    saved = tables["saved_pages"]
+    if fetched_since is not None:
+        saved = saved.where(F.col("fetched_at") >= fetched_since)
+    parsed = materialize(pages.parse_pages(spread(saved)))
     accepted = pages.accepted_pages(parsed)
     if only_halls is not None:
         accepted = accepted.join(only_halls, ["prefecture_name", "hall_name"], "left_semi")

@@ -1,6 +1,6 @@
 """The daily run: harvest, load and report for the worklist's halls."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,7 @@ def daily_run(
     drop_dir: str | None = None,
     run_date: date = RUN_DATE,
     family: str = FAMILY,
+    fetched_since: datetime | None = None,
     harvest: bool = True,
     model_rate: bool = True,
     island_rate: bool = True,
@@ -74,8 +75,9 @@ def daily_run(
 ) -> DataFrame:
     """Harvest the listed halls' pages, load the drop folder and rewrite the listed halls' sheets.
 
-    The switches turn off harvesting or single reports. A rerun leaves the same store and sheets.
-    Returns the run's record: for each hall and sheet, the results that it was made from.
+    The switches turn off harvesting or single reports, and ``fetched_since`` skips older pages. A
+    rerun leaves the same store and sheets. Returns the run's record: for each hall and sheet, the
+    results that it was made from.
     """
     root = workspace(spark, out_dir)
     store = Store(spark, root, data)
@@ -83,7 +85,7 @@ def daily_run(
         spark, lambda: open_drop_folder(store, drop_dir), lambda: materialize(_listed_halls(store))
     )
     if harvest:
-        harvest_pages(spark, store, out_dir=root, drop_dir=folder.path, only_halls=listed)
+        harvest_pages(spark, store, out_dir=root, drop_dir=folder.path, fetched_since=fetched_since, only_halls=listed)
     Loader(store).load_folder(folder)
 
     tables, period = store.replace(halls=listed.select(*store["halls"].columns)), sheet_period(run_date)

@@ -1,4 +1,9 @@
-"""The streaming jobs. The functions here replay stored tables through them; see ``runner``."""
+"""The streaming jobs.
+
+Each function here brings one live table up to date and returns it. Given ``source_dir``, or
+``drop_dir`` for the loader, it takes what is new in that folder since its last run. Without one, it
+replays the stored table in ``n_waves`` waves. To run a job without end, see ``runner``.
+"""
 
 from hallscope.streaming.alerts import stream_high_setting_alerts
 from hallscope.streaming.board import stream_unit_last_seven

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hallscope.operators.posterior import five_more, high_percent, scored_days
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, replay
+from hallscope.streaming.runner import WAVES, feed
 
 ALERT_FROM_PERCENT = 80
 
@@ -45,14 +45,15 @@ def stream_high_setting_alerts(
     data: Data,
     *,
     out_dir: str | None = None,
+    source_dir: str | None = None,
     from_percent: int = ALERT_FROM_PERCENT,
     n_waves: int = WAVES,
 ) -> DataFrame:
-    """One alert for every machine-day that very likely ran on setting 5 or 6, from a replay of the results.
+    """One alert for every machine-day that very likely ran on setting 5 or 6, raised as it arrives.
 
     Late days raise alerts like new ones, and a restart repeats none.
     """
     tables = Tables(spark, data)
     alerts = HighSettingAlerts(tables, f"{workspace(spark, out_dir)}/alerts", from_percent)
-    replay(tables["results"], "result_id", alerts.follow, alerts.folder, n_waves)
+    feed(alerts.follow, alerts.folder, tables, "results", source_dir, n_waves)
     return alerts.read()

@@ -8,7 +8,7 @@ from hallscope.schemas import SEAT
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, replay
+from hallscope.streaming.runner import WAVES, feed
 
 _SPANS = (3, 7)
 _KEPT_DAYS = max(_SPANS)
@@ -76,12 +76,12 @@ class UnitBoard:
 
 
 def stream_unit_last_seven(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, source_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """Each seat's medals over its last three and seven recorded days, from a replay of the results.
+    """Each seat's medals over its last three and seven recorded days, kept current as results arrive.
 
     Newest goes by the day played and not by arrival, so a late day takes its proper place.
     """
     board = UnitBoard(spark, f"{workspace(spark, out_dir)}/unit_board")
-    replay(Tables(spark, data)["results"], "result_id", board.follow, board.folder, n_waves)
+    feed(board.follow, board.folder, Tables(spark, data), "results", source_dir, n_waves)
     return board.read()

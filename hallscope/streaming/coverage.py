@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, replay
+from hallscope.streaming.runner import WAVES, feed
 
 _SCHEMA = "hall_id BIGINT, first_date DATE, last_date DATE, n_days BIGINT, n_results BIGINT, gap_after BIGINT"
 
@@ -53,12 +53,12 @@ class HallCoverage:
 
 
 def stream_hall_coverage(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, source_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """Each hall's unbroken stretches of collected days, and the gaps between them, from a replay of the results.
+    """Each hall's unbroken stretches of collected days and the gaps between them, kept current as results arrive.
 
     A late day that fills a gap joins the stretches on both sides of it.
     """
     coverage = HallCoverage(spark, f"{workspace(spark, out_dir)}/hall_coverage")
-    replay(Tables(spark, data)["results"], "result_id", coverage.follow, coverage.folder, n_waves)
+    feed(coverage.follow, coverage.folder, Tables(spark, data), "results", source_dir, n_waves)
     return coverage.table.read()

@@ -12,7 +12,7 @@ from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources import pages
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import staged, workspace
-from hallscope.streaming.runner import WAVES, replay
+from hallscope.streaming.runner import WAVES, feed
 
 _SCHEMA = (
     "file_name STRING, page_id BIGINT, fetched_at TIMESTAMP, row_no BIGINT, model_name STRING, "
@@ -57,16 +57,16 @@ class HarvestedDays:
 
 
 def stream_page_harvest(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, source_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """The newest good page of every hall-day, from a replay of the saved pages.
+    """The newest good page of every hall-day, kept current as pages are fetched.
 
     An older page that arrives later replaces nothing, and rejected pages are quarantined. Returns a
     summary of the rows kept for each hall-day.
     """
     tables = Tables(spark, data)
     days = HarvestedDays(tables, f"{workspace(spark, out_dir)}/harvested_days")
-    replay(tables["saved_pages"], "page_id", days.follow, days.folder, n_waves)
+    feed(days.follow, days.folder, tables, "saved_pages", source_dir, n_waves)
     return (
         days.table.read()
         .groupBy("file_name", "page_id", "n_versions")

@@ -11,7 +11,7 @@ from hallscope.schemas import COUNTERS
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, replay
+from hallscope.streaming.runner import WAVES, feed
 
 _SCHEMA = (
     "hall_id BIGINT, month STRING, model_label STRING, is_total BOOLEAN, n_results BIGINT, game BIGINT, "
@@ -51,13 +51,13 @@ class LiveRates:
 
 
 def stream_rate_refresh(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, n_waves: int = WAVES
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, source_dir: str | None = None, n_waves: int = WAVES
 ) -> DataFrame:
-    """Each hall's monthly payout and odds by model, kept current through a replay of the results.
+    """Each hall's monthly payout and odds by model, kept current as results arrive.
 
     Days often arrive weeks late, and each still updates its own month. Returns the stored table.
     """
     tables = Tables(spark, data)
     rates = LiveRates(tables, f"{workspace(spark, out_dir)}/live_rates")
-    replay(tables["results"], "result_id", rates.follow, rates.folder, n_waves)
+    feed(rates.follow, rates.folder, tables, "results", source_dir, n_waves)
     return rates.table.read().drop("is_total")

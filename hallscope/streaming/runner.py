@@ -1,44 +1,58 @@
-"""Running a stream until it has caught up, and replaying a stored table through one.
+"""Feeding a streaming job until it has caught up, from a live folder or from a stored table.
 
-Every streaming job is a function from a streaming DataFrame to a ``DataStreamWriter``. In
-production the caller picks the source and the trigger. A replay feeds the job a table's history
-instead, to fill its output for the first time; the job stops after each wave of that history and
-resumes from its checkpoint, so a replay that breaks off loses at most one wave of work.
+Every streaming job is a function from a streaming DataFrame to a ``DataStreamWriter``, so a caller
+can pick any source and trigger. The usual source is a growing folder of Parquet files, such as a
+store's results, which is read in place. A table that is not such a folder is replayed instead: the
+job stops after each wave of its history and resumes from its checkpoint, so a replay that breaks
+off loses at most one wave of work.
 """
 
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hallscope.schemas import SCHEMAS
+from hallscope.sources.drop_folder import ANY_FILE_AGE
+from hallscope.sources.tables import Tables
 from hallscope.storage import child_names, exists, make_folder, rename
 
+Job = Callable[[DataFrame], DataStreamWriter]
+
 WAVES = 3
 
+# The tables that can be streamed, and the id in whose order each is replayed.
+_ID_COLUMNS = {"results": "result_id", "saved_pages": "page_id"}
+
+
+def watch_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """A stream of the named table's rows, as Parquet files of them appear anywhere under ``folder``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(str(folder), recursiveFileLookup=True)
+
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the checkpoint, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def wave_no(rows: DataFrame, arrival: Column, n_waves: int = WAVES) -> Column:
+def wave_no(rows: DataFrame, arrival: Column, n_waves: int) -> Column:
     """Numbers, from 0, that cut all rows into consecutive waves of similar size along a numeric ``arrival``."""
+    if n_waves < 1:
+        raise ValueError(f"there must be at least one wave, not {n_waves}")
     shares = [wave / n_waves for wave in range(1, n_waves)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.05) if shares else []
     return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(
-    rows: DataFrame, id_column: str, job: Callable[[DataFrame], DataStreamWriter], folder: str, n_waves: int = WAVES
-) -> None:
-    """Deliver ``rows`` to the job in the order of their ids, as Parquet files under ``<folder>/inbox``.
+def _replay(rows: DataFrame, name: str, job: Job, folder: str, n_waves: int) -> None:
+    """Write all waves in one pass, then publish them one by one under ``<folder>/inbox``.
 
-    All waves are written in one pass and then published one by one. Rows that an earlier replay
-    published there are not delivered again.
+    Rows that an earlier replay published there are not delivered again.
     """
-    spark, inbox, replay_id = rows.sparkSession, f"{folder}/inbox", uuid.uuid4().hex
+    spark, id_column, inbox, replay_id = rows.sparkSession, _ID_COLUMNS[name], f"{folder}/inbox", uuid.uuid4().hex
     if child_names(spark, inbox):
         delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
         rows = rows.join(delivered, id_column, "left_anti")
@@ -46,8 +60,16 @@ def replay(
     rows.withColumn("wave", wave_no(rows, F.col(id_column), n_waves)).write.partitionBy("wave").parquet(pending)
 
     make_folder(spark, inbox)
-    writer = job(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+    writer = job(watch_table(spark, name, inbox))
     for wave in range(n_waves):
         if exists(spark, f"{pending}/wave={wave}"):
             rename(spark, f"{pending}/wave={wave}", f"{inbox}/{replay_id}-{wave}")
         catch_up(writer)
+
+
+def feed(job: Job, folder: str, tables: Tables, name: str, source_dir: str | None, n_waves: int) -> None:
+    """Give the job that lives in ``folder`` what is new in ``source_dir``, or else replay the named table."""
+    if source_dir:
+        catch_up(job(watch_table(tables.spark, name, source_dir)))
+    else:
+        _replay(tables[name], name, job, folder, n_waves)

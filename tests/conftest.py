@@ -17,7 +17,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_every_job_has_help(capsys):
         assert "--data" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parent.with_name("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_follow_the_job_and_the_run_date_is_today():
     parser = build_parser()
     daily = parser.parse_args(["daily_run", "--data", "x", "--no-harvest"])

@@ -28,6 +28,11 @@ def test_harvested_files_keep_other_columns_and_are_replaced_by_a_rerun(spark, t
     ]
 
 
+def test_a_harvest_can_skip_the_pages_of_earlier_runs(spark, awkward_data, tmp_path):
+    rows = plans.harvest_pages(spark, awkward_data, out_dir=tmp_path, fetched_since=moment(9))
+    assert set(tuples(rows, "page_id")) == {(3,)} and len(list(tmp_path.glob("drop/*"))) == 1
+
+
 def test_a_title_can_neither_leave_the_drop_folder_nor_outgrow_a_file_name(spark, tmp_path):
     titles = ["2026/03/21 /../../x", "2026/03/21 " + "長" * 300, "2026/03/22 " + "長" * 300]
     pages = [(n, "北県", "url", moment(1), page(title, [[MODEL, 1, 1, 1, 1, 1]])) for n, title in enumerate(titles)]

@@ -67,7 +67,7 @@ class ResultPage(HTMLParser):
 def test_daily_files(spark, data):
     expected = []
     for file in table(data, "drop_files"):
-        lines = [next(csv.reader([line])) for line in re.split("\r?\n", file["body"].removeprefix("﻿")) if line]
+        lines = [next(csv.reader([line])) for line in re.split("\r?\n", file["body"].removeprefix("\ufeff")) if line]
         status = "ok"
         for row_no, fields in enumerate(lines[1:] if file["file_name"].endswith(".csv") else [], 1):
             model_name, *numbers = record(lines[0], fields, HEADER.split(","), r"[,+円\s]")

@@ -5,9 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from hallscope import Store, Tables, plans
 from hallscope.functions.dates import rate_period
+from hallscope.sinks import workbooks
 from hallscope.storage import materialize, shared_folder
 from tests.helpers import assert_matches_definition, day
 
@@ -85,3 +87,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("save", ["append_page", "replace_page"])
+def test_a_task_that_dies_after_writing_a_page_leaves_no_trace(spark, awkward_data, tmp_path, monkeypatch, save):
+    def publish(out_dir: Path) -> dict:
+        report = plans.island_setting_report if save == "append_page" else plans.month_rate_report
+        report(spark, awkward_data, out_dir=out_dir)
+        return {path.relative_to(out_dir): path.read_bytes() for path in out_dir.rglob("*") if path.is_file()}
+
+    undisturbed, save_page = publish(tmp_path / "undisturbed"), getattr(workbooks, save)
+
+    def save_and_die(workbook, page) -> None:
+        save_page(workbook, page)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(workbooks, save, save_and_die)
+    assert undisturbed and publish(tmp_path / "retried") == undisturbed

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hallscope import streaming
+from hallscope import Store, Tables, streaming
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sinks.loader import Loader
 from hallscope.streaming import runner
@@ -63,6 +63,15 @@ def test_a_watched_folder_takes_plain_files_as_they_come(spark, awkward_data, tm
         assert added.count() == count
 
 
+def test_a_live_table_follows_a_store_in_place(spark, awkward_data, tmp_path):
+    store, results = Store(spark, tmp_path / "store"), Tables(spark, awkward_data)["results"]
+    for arrived in (results.where("play_date >= '2026-03-05'"), results):
+        store.insert("results", arrived)
+        rates = streaming.stream_rate_refresh(spark, awkward_data, out_dir=tmp_path, source_dir=store.path("results"))
+    assert_matches_definition(rates, "stream_rate_refresh", awkward_data)
+    assert not list(tmp_path.glob("*/inbox"))
+
+
 def test_upserts_replace_whole_keys_and_compact(spark, tmp_path):
     schema = "hall BIGINT, value BIGINT"
     table = KeyedTable(spark, str(tmp_path), schema, ["hall"], max_folders=3)
