@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hallscope.functions.dates import Period, month_start
 from hallscope.functions.text import contains_fragment
 from hallscope.schemas import SCHEMAS
-from hallscope.storage import exists, full_path
+from hallscope.storage import exists, full_path, materialize
 
 MONTH_PARTITION = "play_month"
 
@@ -100,8 +100,8 @@ class Tables:
 
     def results_on(self, hall_days: DataFrame) -> DataFrame:
         """The results of just the given pairs of ``hall_id`` and ``play_date``."""
-        pairs = hall_days.select("hall_id", "play_date").dropna()
-        return self.results_on_dates(pairs).join(pairs.distinct(), pairs.columns, "left_semi")
+        pairs = materialize(hall_days.select("hall_id", "play_date").dropna().distinct())
+        return self.results_on_dates(pairs).join(pairs, pairs.columns, "left_semi")
 
     def with_model(self, rows: DataFrame, family: str | None = None) -> DataFrame:
         """The rows whose model exists and has ``family`` in its name, with ``model_name``."""
@@ -130,7 +130,7 @@ class Tables:
 
     def hall_directory(self) -> DataFrame:
         """The ``hall_id`` of each exact pair of ``prefecture_name`` and ``hall_name``."""
-        return (
+        return materialize(
             self["halls"]
             .join(self["prefectures"], "prefecture_id")
             .groupBy("prefecture_name", "hall_name")

@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHORT_LIVED: ContextVar[list | None] = ContextVar("short_lived_steps", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that Spark uses for ``path``, and the path in its terms."""
@@ -72,36 +75,36 @@ def next_run_folder(spark: SparkSession, path: str) -> str:
     return f"{path}/{max(earlier, default=0) + 1:06d}"
 
 
-def _write_step(frame: DataFrame) -> str:
-    """Write an intermediate table to a folder of its own, with a name that nothing else can have."""
-    path = f"{shared_folder(frame.sparkSession)}/hallscope/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return path
-
-
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder, and read from there.
+    """Compute ``frame`` once, into a new Parquet table in the shared folder, and read from there.
 
     The table outlives any executor, and later steps read only the columns they need. In a join its
     real size decides whether it is broadcast, and if it is not, Spark can split a skewed key of the
     other side, which it cannot do against the output of an aggregate or window. The table is dropped
-    when this application ends.
+    when this application ends, or earlier by :func:`short_lived_steps`.
     """
-    path = _write_step(frame)
-    filesystem, location = _locate(frame.sparkSession, path)
-    filesystem.deleteOnExit(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/hallscope/step-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    filesystem, location = _locate(spark, path)
+    if (short_lived := _SHORT_LIVED.get()) is None:
+        filesystem.deleteOnExit(location)
+    else:
+        short_lived.append((filesystem, location))
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but dropped after the block, so that a stream's batches leave nothing behind."""
-    path = _write_step(frame)
-    filesystem, location = _locate(frame.sparkSession, path)
+def short_lived_steps() -> Iterator[None]:
+    """Drop the tables that :func:`materialize` makes in the block, so that a stream's batches leave none behind."""
+    made = []
+    outer = _SHORT_LIVED.set(made)
     try:
-        yield frame.sparkSession.read.schema(frame.schema).parquet(path)
+        yield
     finally:
-        filesystem.delete(location, True)
+        _SHORT_LIVED.reset(outer)
+        for filesystem, location in made:
+            filesystem.delete(location, True)
 
 
 def run_for_effect(frame: DataFrame) -> None:

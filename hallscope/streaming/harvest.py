@@ -11,7 +11,7 @@ from hallscope.sinks.exports import quarantine
 from hallscope.sinks.keyed_table import KeyedTable
 from hallscope.sources import pages
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import staged, workspace
+from hallscope.storage import materialize, short_lived_steps, workspace
 from hallscope.streaming.runner import WAVES, feed
 
 _SCHEMA = (
@@ -33,7 +33,8 @@ class HarvestedDays:
         return saved_pages.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.folder}/progress")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(pages.parse_pages(spread(batch))) as parsed:
+        with short_lived_steps():
+            parsed = materialize(pages.parse_pages(spread(batch)))
             concurrently(
                 self.tables.spark,
                 lambda: quarantine(pages.rejected_pages(parsed), self.folder, "pages", ["page_id"]),
