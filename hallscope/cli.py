@@ -14,8 +14,10 @@ from hallscope import plans, streaming
 from hallscope.functions.dates import Period
 from hallscope.session import build_session
 from hallscope.sources.database import read_database
+from hallscope.sources.drop_folder import DropFolder
 from hallscope.sources.floor_plans import read_floor_plans
 from hallscope.sources.model_specs import read_spec_file
+from hallscope.sources.pages import read_saved_pages
 from hallscope.sources.tables import Tables
 
 JOBS = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
@@ -24,6 +26,18 @@ JOBS = {name: getattr(package, name) for package in (plans, streaming) for name
 _STORE_WRITERS = ("hallscope.plans.loading", "hallscope.plans.daily", "hallscope.streaming")
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# The tables that can be read from files in their original form.
+_STAND_INS = {
+    "area_maps": ("a folder of JSON floor plans", read_floor_plans),
+    "model_specs": ("a JSON file of figures by model name", read_spec_file),
+    "saved_pages": ("HTML files in a folder per prefecture", read_saved_pages),
+    "drop_files": ("a folder of daily CSV files", lambda spark, folder: DropFolder(spark, folder).read()),
+}
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
@@ -44,7 +58,7 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     else:
         form = {"type": _READERS.get(kind, kind)}
     default = date.today() if option.name == "run_date" else option.default
-    parser.add_argument(f"--{option.name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
+    parser.add_argument(_flag(option.name), default=default, help="default: %(default)s", **form)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", nargs="+", default=[], metavar="FOLDER", help="folders of input tables")
         command.add_argument("--database", metavar="FILE", help="a SQLite file to read the store's four tables from")
-        command.add_argument("--floor-plans", metavar="FOLDER", help="JSON floor plans to use as area_maps")
-        command.add_argument("--model-specs", metavar="FILE", help="a JSON file of figures to use as model_specs")
+        for table, (form, _) in _STAND_INS.items():
+            command.add_argument(_flag(table), metavar="PATH", help=f"read the table {table} from {form}")
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
         if not job.__module__.startswith(_STORE_WRITERS):
             command.add_argument("--hall", metavar="TEXT", help="only the first hall whose name contains this")
@@ -68,10 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     frames = read_database(spark, arguments.database) if arguments.database else {}
-    if arguments.floor_plans:
-        frames["area_maps"] = read_floor_plans(spark, arguments.floor_plans)
-    if arguments.model_specs:
-        frames["model_specs"] = read_spec_file(spark, arguments.model_specs)
+    for table, (_, read) in _STAND_INS.items():
+        if path := getattr(arguments, table):
+            frames[table] = read(spark, path)
     tables = Tables(spark, *arguments.data, **frames)
     return tables.of_hall(arguments.hall) if getattr(arguments, "hall", None) else tables
 

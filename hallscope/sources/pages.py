@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.functions import any_null, html_text
@@ -24,6 +24,21 @@ _TITLE = rf"(?s)({_DATE}) (.+?) データまとめ"
 _ADDRESS = r"/([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})-(.+)-data/"
 
 
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``saved_pages`` table from HTML files that lie in a folder per prefecture.
+
+    A page counts as fetched when its file was last written, and its path stands in for its address.
+    """
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.html", recursiveFileLookup=True).load(folder)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("page_id"),
+        F.element_at(F.split("path", "/"), -2).alias("prefecture_name"),
+        F.col("path").alias("url"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("html"),
+    )
+
+
 def _dashed(day: Column) -> Column:
     return F.translate(day, "/", "-")
 

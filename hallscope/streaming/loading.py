@@ -37,7 +37,7 @@ def stream_load_drop_folder(
         catch_up(writer)
     else:
         recorded = store["drop_files"]
-        own_wave = wave_no(recorded, F.unix_seconds("arrived_at"), n_waves)
+        own_wave = wave_no(recorded, F.zeroifnull(F.unix_seconds("arrived_at")), n_waves)
         for wave in range(n_waves):
             folder.deliver(recorded.where(own_wave == wave))
             catch_up(writer)

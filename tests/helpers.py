@@ -106,7 +106,8 @@ def _order(row: tuple) -> list:
 
 
 def run_sql(data: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    """The statement's result in DuckDB. One thread is used, since with several it fails at random on some joins."""
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()

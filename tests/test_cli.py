@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hallscope.cli import JOBS, build_parser, main
-from tests.helpers import day, tuples
+from tests.helpers import MODEL, day, page, tuples, write_tables
 
 
 def test_every_job_has_help(capsys):
@@ -37,6 +37,17 @@ def test_an_extract_of_one_hall_period_and_model(spark, awkward_data, tmp_path):
     assert saved == [(1, 1, "other", day("2026-03-02")), (2, 1, "other", day("2026-03-01"))]
 
 
+def test_pages_and_daily_files_are_read_from_their_own_folders(spark, tmp_path):
+    saved = tmp_path / "pages" / "北県" / "first page.html"
+    saved.parent.mkdir(parents=True)
+    saved.write_text(page("2026/03/21 一号店", [[MODEL, unit, 1, 1, 1, 1] for unit in (1, 2, 2)]), encoding="utf-8")
+    data, drop = ["--data", write_tables(tmp_path / "data")], f"{tmp_path}/drop"
+    main(["harvest_pages", *data, "--saved-pages", f"{tmp_path}/pages", "--drop-dir", drop])
+    main(["load_manifest", *data, "--drop-files", drop, "--save", f"{tmp_path}/out"])
+    manifest = tuples(spark.read.parquet(f"{tmp_path}/out"), "status", "play_date", "rows_added", "rows_ignored")
+    assert manifest == [("loaded", day("2026-03-21"), 2, 1)]
+
+
 def test_missing_inputs_are_named(spark, awkward_data, tmp_path):
     with pytest.raises(FileNotFoundError, match="results.parquet"):
         main(["weekday_rate", "--data", str(tmp_path)])

@@ -24,7 +24,9 @@ def data(tmp_path_factory) -> str:
     )
 
 
-def test_rate_sheets_have_days_then_total_and_counts(spark, data, tmp_path):
+@pytest.mark.parametrize("batch_rows", [1, 10000])
+def test_rate_sheets_have_days_then_total_and_counts(spark, setting, data, tmp_path, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     plans.rate_report(spark, data, out_dir=tmp_path)
     assert read_sheet(tmp_path, "UNIT_RATE") == [
         [STAMP, "", *["MEDAL_RATE"] * 4],
