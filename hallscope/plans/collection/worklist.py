@@ -38,7 +38,7 @@ def _numbered(results: DataFrame) -> DataFrame:
     offsets = results.groupBy(*hall_day).agg(newer_rows.alias("newer_rows"))
     return (
         with_ranks(results, hall_day, day_pos=["unit_no", "result_id"])
-        .join(offsets.hint("shuffle_hash"), hall_day)
+        .join(offsets.hint("merge"), hall_day)
         .withColumn("row_pos", F.col("newer_rows") + F.col("day_pos"))
     )
 

@@ -64,7 +64,7 @@ def _with_features(results: DataFrame) -> DataFrame:
     thousands = F.least(F.greatest(F.floor(F.col("game") / 1000), F.lit(0)), F.lit(10))
     return (
         days.withColumns({"last_hit": last_time(F.col("hit").cast("int")), "last_spins": last_time(thousands)})
-        .join(model_records.join(hall_records, hall_day, "left").hint("shuffle_hash"), model_day)
+        .join(model_records.join(hall_records, hall_day, "left").hint("merge"), model_day)
         .select("result_id", "play_date", "hit", *_FEATURES)
     )
 

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Results compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # For the same reason, a table is far larger in memory than its files when it comes to a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # Jobs share many stages, and by default Spark keeps the compiled code of only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # No day is too late for the live rates, so their state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

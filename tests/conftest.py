@@ -15,6 +15,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # On a few rows, time goes into generating and compiling code rather than into running it.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # A task gets a second attempt, as it would on a cluster.
