@@ -13,14 +13,13 @@ from hallscope.storage import workspace
 from hallscope.streaming.runner import WAVES, catch_up, wave_no
 
 
-def load_as_delivered(deliveries: DataFrame, store: Store) -> DataStreamWriter:
-    """Load each batch of deliveries into the store.
+def load_as_delivered(folder: DropFolder, store: Store) -> DataStreamWriter:
+    """Load the folder's files into the store as they appear.
 
     Repeats are recognised in the store and not in stream state, so there is no watermark: no day
     is too late, no repeat too old, and a replayed batch adds nothing.
     """
-    writer = deliveries.writeStream.foreachBatch(lambda batch, _: Loader(store).load(batch))
-    return writer.option("checkpointLocation", f"{store.root}/progress")
+    return folder.watch(Loader(store).load).option("checkpointLocation", f"{store.root}/progress")
 
 
 def stream_load_drop_folder(
@@ -32,7 +31,7 @@ def stream_load_drop_folder(
     """
     store = Store(spark, workspace(spark, out_dir), data)
     folder = DropFolder(spark, drop_dir or f"{store.root}/drop")
-    writer = load_as_delivered(folder.watch(), store)
+    writer = load_as_delivered(folder, store)
     if drop_dir:
         catch_up(writer)
     else:

@@ -63,6 +63,14 @@ def test_a_watched_folder_takes_plain_files_as_they_come(spark, awkward_data, tm
         assert added.count() == count
 
 
+def test_a_stream_records_a_file_of_no_bytes_once(spark, awkward_data, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ["南県_ＧＡＭＭＡ_2026-03-22.csv", "no date.csv"]:
+        Path(tmp_path, "in", name).touch()
+        streaming.stream_load_drop_folder(spark, awkward_data, out_dir=tmp_path, drop_dir=tmp_path / "in")
+    assert tuples(Loader(Store(spark, tmp_path)).manifest(), "status") == [("bad_name",), ("empty",)]
+
+
 def test_a_live_table_follows_a_store_in_place(spark, awkward_data, tmp_path):
     store, results = Store(spark, tmp_path / "store"), Tables(spark, awkward_data)["results"]
     for arrived in (results.where("play_date >= '2026-03-05'"), results):
