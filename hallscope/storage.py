@@ -75,6 +75,27 @@ def next_run_folder(spark: SparkSession, path: str) -> str:
     return f"{path}/{max(earlier, default=0) + 1:06d}"
 
 
+class ScratchFolder:
+    """A new folder inside the shared one, which lasts no longer than this application."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark)}/hallscope/step-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+        if (short_lived := _SHORT_LIVED.get()) is not None:
+            short_lived.append(self)
+
+    def drop(self) -> None:
+        """Free the space now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+    def drop_partition(self, column: str, value: str) -> None:
+        """Free the space of one partition of the table in this folder."""
+        self._filesystem.delete(self._location.suffix(f"/{column}={value}"), True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a new Parquet table in the shared folder, and read from there.
 
@@ -83,15 +104,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     other side, which it cannot do against the output of an aggregate or window. The table is dropped
     when this application ends, or earlier by :func:`short_lived_steps`.
     """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/hallscope/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    filesystem, location = _locate(spark, path)
-    if (short_lived := _SHORT_LIVED.get()) is None:
-        filesystem.deleteOnExit(location)
-    else:
-        short_lived.append((filesystem, location))
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = ScratchFolder(frame.sparkSession)
+    frame.write.mode("append").parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -103,8 +118,8 @@ def short_lived_steps() -> Iterator[None]:
         yield
     finally:
         _SHORT_LIVED.reset(outer)
-        for filesystem, location in made:
-            filesystem.delete(location, True)
+        for folder in made:
+            folder.drop()
 
 
 def run_for_effect(frame: DataFrame) -> None:
