@@ -27,6 +27,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
 _CHUNKS_PER_CALL = 256
 
 
@@ -50,16 +51,15 @@ class Vocabulary:
 
 
 def safe_cuts(added_tokens: Iterable[str]) -> np.ndarray:
-    """Between which two bytes a text may be cut: before the space that leads a word, and after a word's last letter."""
+    """By pair of adjacent bytes, where a text may be cut: before the space that leads a word, and after its letters."""
     spelled = [token.encode() for token in added_tokens]
     word_leads = sorted(set(range(256)) - _SPACE_LEADS - {token[0] for token in spelled})
-    cuts = np.zeros((2, 256, 256), bool)
-    before_pair, within_pair = cuts
-    before_pair[np.ix_(list(b" \n"), word_leads)] = True
-    within_pair[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(list(b" \n"), word_leads)] = _BEFORE_PAIR
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _WITHIN_PAIR
     for first, second in chain.from_iterable(map(pairwise, spelled)):
-        cuts[:, first, second] = False
-    return (before_pair + 2 * within_pair).astype(np.uint8).ravel()
+        cuts[first, second] = 0
+    return cuts.ravel()
 
 
 class ChunkEncoder:
@@ -72,11 +72,11 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all the texts. Bytes that are not UTF-8 count as the replacement character."""
         data, text_bounds = flat_bytes(texts)
-        verdicts = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[:-2] = verdicts == 1
-        is_bound[1:-1] |= verdicts == 2
         is_bound[text_bounds] = True
+        verdicts = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]] * ~is_bound[1:-1]
+        is_bound[:-2] |= verdicts == _BEFORE_PAIR
+        is_bound[1:-1] |= verdicts == _WITHIN_PAIR
         chunk_bounds = np.flatnonzero(is_bound)
         chunks = binary_column(data, chunk_bounds).dictionary_encode()
         encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
