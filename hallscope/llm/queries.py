@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.llm.bpe import decode_documents, encode_documents
 from hallscope.llm.chat import rotate_perspectives
 from hallscope.llm.corpus import read_table
+from hallscope.llm.cross_polytope import near_duplicate_vectors
+from hallscope.llm.exact_repeats import remove_exact_repeats
+from hallscope.llm.language_model import score_documents
 from hallscope.llm.packing import pack_documents
+from hallscope.llm.passages import remove_repeated_passages
 from hallscope.llm.quality import judge_documents
 from hallscope.llm.simhash import simhash_groups
 from hallscope.llm.token_shards import write_token_shards
@@ -33,6 +38,27 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pitman_yor_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a model learned from six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(_documents(spark, sf_dir), held_out)
+
+
+def suffix_array_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document loses when all repeated strings of 400 bytes go, and a digest of what is left."""
+    return remove_exact_repeats(_documents(spark, sf_dir), min_bytes=400).select(
+        *("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans")),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too, and what it lost."""
+    return remove_repeated_passages(_documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "spans", "text"
+    )
+
+
 def wavelet_shards(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus as token shards, and report each document's place and checksum as read back from them."""
     folder = workspace(spark, out_dir)
@@ -47,6 +73,11 @@ def balanced_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates of its own label, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures and verdict, with cutoffs calibrated per language on ``labels``."""
     judged = judge_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -55,3 +86,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("failed_rules", ",").alias("failed_rules"),
         "risk_bound",
     )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document and decode its ids again, and report the digests of both."""
+    path = tokenizer_file(BYTE_TOKENIZER)
+    encoded = encode_documents(_documents(spark, sf_dir), path).withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = F.sha2("text", 256).alias("decoded_sha256")
+    return decode_documents(encoded, path).select("doc_id", "n_tokens", "ids_sha256", decoded)

@@ -22,9 +22,9 @@ class Step:
     so a job needs the disk of its largest step rather than that of all its steps.
     """
 
-    def __init__(self, frame: DataFrame, partition_by: str | None = None):
+    def __init__(self, frame: DataFrame, partition_by: str | None = None, folder: ScratchFolder | None = None):
         spark = frame.sparkSession
-        self._folder = ScratchFolder(spark)
+        self._folder = folder or ScratchFolder(spark)
         self._partition_by = partition_by
         before = spark.conf.get(_DROP_SHUFFLE_FILES)
         spark.conf.set(_DROP_SHUFFLE_FILES, "true")
