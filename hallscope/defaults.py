@@ -23,6 +23,10 @@ HIT_RATE = 1.05
 # With fewer spins than this, a day says too little about a machine's setting.
 MIN_SPINS = 5000
 
+# No machine can be spun more often than this in a day, and no bonus pays more medals than this.
+MAX_SPINS = 20_000
+MAX_BONUS_MEDALS = 480
+
 # Bonus counts are compared with what this setting would give.
 BENCHMARK_SETTING = 5
 

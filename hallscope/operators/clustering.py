@@ -6,7 +6,6 @@ each iteration is one aggregation that returns a row per cluster, and lost clust
 """
 
 import json
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -56,7 +55,8 @@ def with_clusters(
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean, for arrays of ``size`` doubles.
 
     The ``k`` most common values of the ``seed`` column give the first centres. Iteration ends once
-    at most the ``tolerance`` share of rows lies nearer to another cluster's mean than to its own.
+    at most the ``tolerance`` share of rows lies nearer to another cluster's mean than to its own,
+    and it is an error if that takes more than ``max_iterations``.
     There are ``k`` clusters, none empty, unless there are fewer distinct points.
     """
     rows = materialize(rows)
@@ -67,15 +67,16 @@ def with_clusters(
 
     # Whenever there is a split, the centres are the means of its clusters.
     split = None
-    for iteration in count(1):
+    for _ in range(max_iterations):
         clusters = _regroup(rows, point, centres, split)
         moved = sum(cluster.n_moved for cluster in clusters) / sum(cluster.n_rows for cluster in clusters)
-        if split is not None and (moved <= tolerance or iteration >= max_iterations):
-            break
+        if split is not None and moved <= tolerance:
+            distance = F.get(_distances(point, centres), "cluster_no")
+            return rows.withColumn("cluster_no", split).withColumn("distance", distance)
         means = [cluster.mean for cluster in clusters]
         outliers = [cluster.outlier for cluster in clusters if cluster.outlier]
         if len(clusters) < k and outliers:
             centres, split = [*means, max(outliers)[point]], None
         else:
             centres, split = means, _nearest(point, [centres[cluster.number] for cluster in clusters])
-    return rows.withColumn("cluster_no", split).withColumn("distance", F.get(_distances(point, centres), "cluster_no"))
+    raise RuntimeError(f"the clusters did not settle within {max_iterations} iterations")

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallscope.defaults import HOLDOUT_START
+from hallscope.defaults import HOLDOUT_START, MAX_SPINS
 from hallscope.operators.posterior import HIGH_SETTINGS
 from hallscope.plans.learning.linear import linear_score
 from hallscope.plans.learning.quality import report_quality
@@ -17,11 +17,6 @@ from hallscope.sources.setting_labels import known_settings
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize, next_run_folder, workspace
 
-# Values beyond these come from faulty counters, and are clipped so that they cannot sway the fit.
-_MAX_SPINS = 20_000
-_MAX_EXTRA_BONUSES = 30
-_MAX_MEDALS = 6_000
-
 _BONUSES = ("bb", "rb")
 _FEATURES = ["spins", "log_spins", "net_medals", "extra_bb", "extra_rb"]
 
@@ -30,10 +25,10 @@ def _clip(value: Column, limit: int) -> Column:
     return F.greatest(F.least(F.zeroifnull(value), F.lit(limit)), F.lit(-limit))
 
 
-def _save_usual_rates(training_days: DataFrame, path: str) -> DataFrame:
+def _save_usual_rates(training_days: DataFrame, max_spins: int, path: str) -> DataFrame:
     """Learn each model's bonuses per spin from its sound days, save them, and read them back."""
     usual = (
-        training_days.where(F.col("game").between(F.greatest(*_BONUSES), _MAX_SPINS))
+        training_days.where(F.col("game").between(F.greatest(*_BONUSES), max_spins))
         .groupBy("model_id")
         .agg(*((F.sum(name) / F.sum("game")).alias(f"usual_{name}") for name in _BONUSES))
     )
@@ -41,12 +36,14 @@ def _save_usual_rates(training_days: DataFrame, path: str) -> DataFrame:
     return usual.sparkSession.read.schema(usual.schema).parquet(path)
 
 
-def _with_features(days: DataFrame, usual_rates: DataFrame) -> DataFrame:
+def _with_features(
+    days: DataFrame, usual_rates: DataFrame, max_spins: int, max_medals: int, max_extra_bonuses: int
+) -> DataFrame:
     """Add how long a machine was played, what it paid, and its bonuses beyond its model's usual ones."""
-    spins = _clip(F.col("game"), _MAX_SPINS)
-    features = {"spins": spins, "log_spins": F.log(spins), "net_medals": _clip(F.col("medals"), _MAX_MEDALS)}
+    spins = _clip(F.col("game"), max_spins)
+    features = {"spins": spins, "log_spins": F.log(spins), "net_medals": _clip(F.col("medals"), max_medals)}
     for name in _BONUSES:
-        features[f"extra_{name}"] = _clip(F.col(name) - spins * F.col(f"usual_{name}"), _MAX_EXTRA_BONUSES)
+        features[f"extra_{name}"] = _clip(F.col(name) - spins * F.col(f"usual_{name}"), max_extra_bonuses)
     return days.join(usual_rates, "model_id", "left").withColumns(features)
 
 
@@ -72,13 +69,23 @@ def _with_chances(days: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def setting_classifier(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, holdout_start: date = HOLDOUT_START
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
+    max_spins: int = MAX_SPINS,
+    max_medals: int = 6_000,
+    max_extra_bonuses: int = 30,
 ) -> DataFrame:
     """Train on the settings known before ``holdout_start`` and estimate those of all later days.
 
     The model, a multinomial logistic regression, is saved with its quality on the held-out labels
     in a numbered folder under ``setting_classifier``, and the reloaded copy does the scoring. With
     nothing to train on, all settings are equally likely.
+
+    Features beyond the three limits come from faulty counters, and are clipped so that they cannot
+    sway the fit. Days of more than ``max_spins`` are scored, but do not count towards a model's usual rates.
     """
     tables = Tables(spark, data)
     folder = next_run_folder(spark, f"{workspace(spark, out_dir)}/setting_classifier")
@@ -87,7 +94,8 @@ def setting_classifier(
         (F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0) & F.col("medals").isNotNull()
     )
     labelled = eligible.join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
-    days = _with_features(labelled, _save_usual_rates(eligible.where(~held_out), f"{folder}/usual_rates"))
+    usual_rates = _save_usual_rates(eligible.where(~held_out), max_spins, f"{folder}/usual_rates")
+    days = _with_features(labelled, usual_rates, max_spins, max_medals, max_extra_bonuses)
     label = (F.col("known_setting") - 1).alias("label")
     examples = materialize(days.where(~held_out & F.col("known_setting").isNotNull()).select(label, *_FEATURES))
 

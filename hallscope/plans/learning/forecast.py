@@ -36,7 +36,7 @@ def _track_record(*peers: Column | str) -> Column:
     return F.rint(F.log(hits / (results - hits)) * 10) / 10
 
 
-def _with_features(results: DataFrame) -> DataFrame:
+def _with_features(results: DataFrame, full_day_spins: int) -> DataFrame:
     """Describe each result by what was known on the morning of its day, and by nothing later.
 
     Track records are running sums over daily counts, so their windows are bounded by the calendar.
@@ -61,7 +61,7 @@ def _with_features(results: DataFrame) -> DataFrame:
     def last_time(value: Column) -> Column:
         return F.zeroifnull(F.when(F.lag("play_date").over(seat) < F.col("play_date"), F.lag(value).over(seat)))
 
-    thousands = F.least(F.greatest(F.floor(F.col("game") / 1000), F.lit(0)), F.lit(10))
+    thousands = F.least(F.greatest(F.floor(F.col("game") / 1000), F.lit(0)), F.lit(full_day_spins // 1000))
     return (
         days.withColumns({"last_hit": last_time(F.col("hit").cast("int")), "last_spins": last_time(thousands)})
         .join(model_records.join(hall_records, hall_day, "left").hint("merge"), model_day)
@@ -79,18 +79,24 @@ def _fit_chance(cases: DataFrame) -> Column:
 
 
 def next_day_hit_forecast(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, holdout_start: date = HOLDOUT_START
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
+    full_day_spins: int = 10_000,
 ) -> DataFrame:
     """Train on the days before ``holdout_start`` and forecast each later result's chance of a hit.
 
     A hit is a well-played day that pays at least 105 percent. A forecast uses only earlier days:
-    the track records of the hall and the model, and how the seat did last time.
+    the track records of the hall and the model, and how the seat did last time, where anything from
+    ``full_day_spins`` up counts as one full day.
 
     Features take few distinct values, so the training days collapse into weighted cases in one
     pass and the logistic regression iterates over those alone. Its quality on the held-out days is
     written to a numbered folder under ``hit_forecast``.
     """
-    days = materialize(_with_features(Tables(spark, data)["results"]))
+    days = materialize(_with_features(Tables(spark, data)["results"], full_day_spins))
     held_out = F.col("play_date") >= holdout_start
     cases = materialize(days.where(~held_out).groupBy(F.col("hit").cast("double").alias("label"), *_FEATURES).count())
     forecasts = days.where(held_out).select("result_id", "play_date", "hit", _fit_chance(cases).alias("p_hit"))

@@ -5,13 +5,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.defaults import MAX_SPINS
 from hallscope.functions.rates import MEDALS_PER_SPIN
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize
 
 # The constants, and the counter that each is paid for.
 _TERMS = {"pay_bb": "bb", "pay_rb": "rb", "pay_spin": "game"}
-_MAX_SPINS = 20_000
 # A fit needs a determinant above this share of the product of its matrix's diagonal.
 _MIN_CONDITION = 1e-6
 
@@ -34,7 +34,7 @@ def payout_constants_fit(spark: SparkSession, data: Data, *, min_results: int =
     """
     counters, staked = list(_TERMS.values()), F.col("game") * MEDALS_PER_SPIN
     plausible = (
-        F.col("game").between(1, _MAX_SPINS)
+        F.col("game").between(1, MAX_SPINS)
         & (F.col("bb") >= 0)
         & (F.col("rb") >= 0)
         & (F.col("medals") != 0)
