@@ -84,17 +84,31 @@ def backfill_worklist(spark: SparkSession, data: Data, *, run_date: date = RUN_D
     )
 
 
-def short_days(spark: SparkSession, data: Data) -> DataFrame:
-    """Stored days with fewer units than the stored days on both sides: collections that broke off.
+def short_days(
+    spark: SparkSession, data: Data, *, n_days: int = 7, min_missing: int = 3, min_percent: int = 10
+) -> DataFrame:
+    """Stored days with clearly fewer units than is usual on both sides: collections that broke off.
 
-    The gap checks count such a day as present, so this is the list of days to fetch again.
+    The gap checks count such a day as present, so this is the list of days to fetch again. Usual on one
+    side is the upper median of up to ``n_days`` stored days, and expected is the smaller of the two, so
+    a hall that grows or shrinks for good is not reported. A day is short if it lacks at least
+    ``min_missing`` units and ``min_percent`` percent. A hall's first and last day have only one side, and
+    are never reported.
     """
     days = Window.partitionBy("hall_id").orderBy("play_date")
+
+    def usual(first: int, last: int) -> Column:
+        sizes = F.sort_array(F.collect_list("n_rows").over(days.rowsBetween(first, last)))
+        return F.get(sizes, (F.size(sizes) / 2).cast("int"))
+
+    missing = F.col("missing_rows")
     return (
         _hall_days(Tables(spark, data)["results"])
-        .withColumn("expected_rows", F.least(F.lag("n_rows").over(days), F.lead("n_rows").over(days)))
+        .withColumns({"before": usual(-n_days, -1), "after": usual(1, n_days)})
+        .dropna(subset=["before", "after"])
+        .select("hall_id", "play_date", "n_rows", F.least("before", "after").alias("expected_rows"))
         .withColumn("missing_rows", F.col("expected_rows") - F.col("n_rows"))
-        .where(F.col("missing_rows") > 0)
+        .where((missing >= max(min_missing, 1)) & (100 * missing >= min_percent * F.col("expected_rows")))
     )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallscope.defaults import FAMILY
+from hallscope.defaults import FAMILY, MAX_BONUS_MEDALS, MAX_SPINS
 from hallscope.functions.dates import Period
-from hallscope.functions.rates import payout, summed, zero_if_negligible
+from hallscope.functions.rates import MEDALS_PER_SPIN, payout, summed, zero_if_negligible
 from hallscope.operators.keys import first_per_key
 from hallscope.operators.mixture import fit_setting_mix
 from hallscope.operators.posterior import high_percent, percent, score, scored_days
@@ -136,19 +136,39 @@ def hall_setting_mix(spark: SparkSession, data: Data, *, iterations: int = 20) -
     )
 
 
+def _is_possible() -> Column:
+    """Whether a played day's counters can be true: no more is lost than staked, or won than stake and bonuses allow."""
+    bb, rb, staked = F.zeroifnull("bb"), F.zeroifnull("rb"), F.col("game") * MEDALS_PER_SPIN
+    return (
+        F.col("game").between(1, MAX_SPINS)
+        & (F.least(bb, rb) >= 0)
+        & (F.greatest(bb, rb) <= F.col("game"))
+        & F.col("medals").between(-staked, staked + (bb.cast("double") + rb) * MAX_BONUS_MEDALS)
+    )
+
+
 def payout_implied_setting(spark: SparkSession, data: Data, *, period: Period | None = None) -> DataFrame:
     """For each hall and model, the setting whose published payout is nearest to what was really paid.
 
     Unlike the estimates from bonus counts, this also sees the days that players gave up on early.
-    Halls that show no medals for a model, and models without published payouts, are left out.
+    Played days with impossible counters or medals do not count, and ``n_left_out`` says how many they
+    are. Halls that show no medals for a model, and models without published payouts, get no row.
     """
-    tables = Tables(spark, data)
+    tables, counts = Tables(spark, data), F.col("is_possible")
+    played = tables.results(period).where((F.col("game") != 0) & F.col("medals").isNotNull())
     sums = (
-        tables.with_model(tables.results(period).where((F.col("game") > 0) & F.col("medals").isNotNull()))
+        tables.with_model(played.withColumn("is_possible", _is_possible()))
+        .withColumns({name: F.when(counts, F.col(name)) for name in ("game", "medals")})
         .groupBy("hall_id", "model_name")
-        .agg(F.count("*").alias("n_results"), *summed("game", "medals"), F.bool_or(F.col("medals") != 0).alias("shown"))
+        .agg(
+            F.count_if(counts).alias("n_results"),
+            F.count_if(~counts).alias("n_left_out"),
+            *summed("game", "medals"),
+            F.bool_or(F.col("medals") != 0).alias("shown"),
+        )
         .where("shown")
-        .select("hall_id", "model_name", "n_results", "game", "medals", (payout() * 100).alias("paid_pct"))
+        .drop("shown")
+        .withColumn("paid_pct", payout() * 100)
     )
     published = published_settings(tables["model_specs"]).dropna(subset=["payout_pct"])
     closeness = [F.abs(F.col("paid_pct") - F.col("payout_pct")), "setting_no"]
