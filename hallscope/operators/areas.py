@@ -2,16 +2,18 @@
 
 Matching seats to ranges is a range join, which Spark would run as a nested loop per hall. Here seat
 numbers are cut into blocks of eight sizes. A range is filed under the one or two blocks that it
-touches, of the smallest size that is as wide as it is, and a seat looks up its block of each size.
-That is an equality join in which no range is ever expanded into its seats, and a seat meets only
-the ranges near it, however long the plan of a giant hall is.
+touches, of the smallest size that is as wide as it is, and a seat looks up its block of each size
+that its plan uses. That is an equality join in which no range is ever expanded into its seats, and a
+seat meets only the ranges near it, however long the plan of a giant hall is. The fallback plan, which
+many halls share, is filed once per task, and each hall looks into one of the copies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.schemas import SEAT
-from hallscope.sources.floor_plans import FALLBACK_PLAN, PLAN_SUFFIX, parse_rules
+from hallscope.session import shuffle_partitions
+from hallscope.sources.floor_plans import FALLBACK_PLAN, PLAN_SUFFIX, parse_rules, rule_widths
 from hallscope.storage import materialize
 
 # The area of a seat that no rule covers.
@@ -25,42 +27,59 @@ def _block_of(seat: str) -> Column:
     return F.expr(f"shiftright({seat}, bits)")
 
 
-def _filed_ranges(rules: DataFrame) -> DataFrame:
-    """Each distinct range of a plan with the first ``rule`` that has it, once per block that it is filed under."""
-    width = F.try_subtract("end_unit", "start_unit")
+def _bits_for(width: Column) -> Column:
     *smaller, largest = _BLOCK_BITS
+    return F.coalesce(*(F.when(width < 2**bits, bits) for bits in smaller), F.lit(largest))
+
+
+def _n_copies(area_maps: DataFrame, file_name: str) -> Column:
+    return F.when(F.col(file_name) == FALLBACK_PLAN, shuffle_partitions(area_maps.sparkSession)).otherwise(1)
+
+
+def _filed_ranges(area_maps: DataFrame) -> DataFrame:
+    """Each distinct range of a plan with the first ``rule`` that has it, once per block that it is filed under."""
     return (
-        rules.where("valid")
+        parse_rules(area_maps)
+        .where("valid")
         .groupBy("file_name", "start_unit", "end_unit")
         .agg(F.min(F.struct("rule_pos", "area")).alias("rule"))
-        .withColumn("bits", F.coalesce(*(F.when(width < 2**bits, bits) for bits in smaller), F.lit(largest)))
+        .withColumn("bits", _bits_for(F.try_subtract("end_unit", "start_unit")))
         .withColumn("range_block", F.explode(F.sequence(_block_of("start_unit"), _block_of("end_unit"))))
+        .withColumn("range_copy", F.explode(F.sequence(F.lit(0), _n_copies(area_maps, "file_name") - 1)))
         .withColumnsRenamed({"file_name": "range_file", "bits": "range_bits"})
     )
 
 
+def seat_lookups(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
+    """The seats of known halls, once for each ``map_file``, ``copy``, ``bits`` and ``block`` to look into."""
+    sizes = F.array_distinct(F.transform(rule_widths(), _bits_for))
+    plans = area_maps.select("file_name", F.struct("file_name", sizes.alias("sizes")).alias("plan"))
+    fallback = plans.where(F.col("file_name") == FALLBACK_PLAN).select("plan").limit(1).scalar()
+    own_plans = halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("file_name"))
+    hall_plans = own_plans.join(plans, "file_name", "left").select("hall_id", F.coalesce("plan", fallback).alias("plan"))
+    return (
+        seats.join(hall_plans, "hall_id")
+        .select(*seats.columns, F.col("plan.file_name").alias("map_file"), F.explode_outer("plan.sizes").alias("bits"))
+        .withColumns({"copy": F.pmod(F.hash("hall_id"), _n_copies(area_maps, "map_file")), "block": _block_of("unit_no")})
+    )
+
+
 def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
     """Add ``map_file``, ``area`` and ``rule_pos`` to distinct rows that each name a seat.
 
-    The first rule whose range holds the seat wins. A hall without a plan of its own is pointed to
-    the fallback plan, whether or not that exists. Seats of unknown halls are dropped.
+    The first rule whose range holds the seat wins. The plan is the hall's own or else the fallback;
+    ``map_file`` is null if neither exists. Seats of unknown halls are dropped.
     """
-    own_files = halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("own_file"))
     holds_seat = (
         (F.col("map_file") == F.col("range_file"))
+        & (F.col("copy") == F.col("range_copy"))
         & (F.col("bits") == F.col("range_bits"))
-        & (_block_of("unit_no") == F.col("range_block"))
+        & (F.col("block") == F.col("range_block"))
         & F.col("unit_no").between(F.col("start_unit"), F.col("end_unit"))
     )
-    # One of a seat's lookups stays even if it finds nothing, so that an uncovered seat is not lost.
-    needed = F.col("rule").isNotNull() | (F.col("bits") == _BLOCK_BITS[0])
     return (
-        seats.join(own_files, "hall_id")
-        .join(area_maps.select("file_name"), F.col("own_file") == F.col("file_name"), "left")
-        .withColumn("map_file", F.coalesce("file_name", F.lit(FALLBACK_PLAN)))
-        .withColumn("bits", F.explode(F.lit(_BLOCK_BITS)))
-        .join(_filed_ranges(parse_rules(area_maps)), holds_seat, "left")
-        .where(needed)
+        seat_lookups(seats, halls, area_maps)
+        .join(_filed_ranges(area_maps), holds_seat, "left")
         .groupBy(*seats.columns, "map_file")
         .agg(F.min("rule").alias("rule"))
         .select(*seats.columns, "map_file", F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"), "rule.rule_pos")

@@ -22,6 +22,15 @@ def _elements() -> Column:
     return whole_json("body").try_cast("array<variant>")
 
 
+def rule_widths() -> Column:
+    """For a file's ``body``, how far each rule's last seat lies from its first."""
+
+    def width(rule: Column) -> Column:
+        return F.try_subtract(json_field(rule, "$.end", "integer"), json_field(rule, "$.start", "integer"))
+
+    return F.transform(_elements(), width)
+
+
 def unreadable_plans(area_maps: DataFrame) -> DataFrame:
     """The files that are no complete JSON array, with a ``reason``."""
     reason = F.when(whole_json("body").isNull(), "invalid_json").otherwise("not_an_array")

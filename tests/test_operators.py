@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from hallscope.operators.areas import OTHER_AREA, place_seats
+from hallscope.operators.areas import OTHER_AREA, place_seats, seat_lookups
 from hallscope.operators.grids import grid
 from hallscope.operators.hall_search import resolve_halls
 from hallscope.operators.keys import with_new_ids
@@ -88,7 +88,18 @@ def test_a_seat_gets_the_first_rule_that_holds_it(spark):
 
     expected = [(hall, unit, area(rules, unit)) for hall, rules in enumerate(plans.values(), 1) for unit in units]
     assert tuples(placed, "hall_id", "unit_no", "area") == sorted(expected)
-    assert set(tuples(placed.where("hall_id = 3"), "map_file", "rule_pos")) == {(FALLBACK_PLAN, None)}
+    assert set(tuples(placed.where("hall_id = 3"), "map_file", "rule_pos")) == {(None, None)}
+
+
+def test_halls_on_the_fallback_plan_look_into_different_copies_of_it(spark):
+    given = (
+        frame(spark, [(hall, unit) for hall in range(40) for unit in (1, 5000)], "hall_id BIGINT, unit_no BIGINT"),
+        frame(spark, [(hall, str(hall), 1) for hall in range(40)], SCHEMAS["halls"]),
+        frame(spark, [(FALLBACK_PLAN, '[{"area": "a", "start": 1, "end": 999}]')], SCHEMAS["area_maps"]),
+    )
+    sizes = [row["count"] for row in seat_lookups(*given).groupBy("map_file", "copy", "bits", "block").count().collect()]
+    assert sum(sizes) == 80 and max(sizes) < 20
+    assert set(tuples(place_seats(*given), "unit_no", "area")) == {(1, "a"), (5000, OTHER_AREA)}
 
 
 def test_earlier_overlaps(spark):
