@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -16,6 +17,7 @@ from hallscope.session import build_session
 from hallscope.sources.database import read_database
 from hallscope.sources.drop_folder import DropFolder
 from hallscope.sources.floor_plans import read_floor_plans
+from hallscope.sources.lists import LISTS, read_list
 from hallscope.sources.model_specs import read_spec_file
 from hallscope.sources.pages import read_saved_pages
 from hallscope.sources.tables import Tables
@@ -23,7 +25,13 @@ from hallscope.sources.tables import Tables
 JOBS = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 # Jobs that write to a store must see all of it, so only the others can be narrowed to one hall.
-_STORE_WRITERS = ("hallscope.plans.loading", "hallscope.plans.daily", "hallscope.streaming")
+_STORE_WRITERS = (
+    "hallscope.plans.bootstrap",
+    "hallscope.plans.collection.second_source.second_source_load",
+    "hallscope.plans.daily",
+    "hallscope.plans.loading",
+    "hallscope.streaming",
+)
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 # The tables that can be read from files in their original form.
@@ -32,6 +40,7 @@ _STAND_INS = {
     "model_specs": ("a JSON file of figures by model name", read_spec_file),
     "saved_pages": ("HTML files in a folder per prefecture", read_saved_pages),
     "drop_files": ("a folder of daily CSV files", lambda spark, folder: DropFolder(spark, folder).read()),
+    **{table: ("a CSV list with a header", partial(read_list, table=table)) for table in LISTS},
 }
 
 
@@ -73,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         for table, (form, _) in _STAND_INS.items():
             command.add_argument(_flag(table), metavar="PATH", help=f"read the table {table} from {form}")
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
-        if not job.__module__.startswith(_STORE_WRITERS):
+        if not f"{job.__module__}.{name}".startswith(_STORE_WRITERS):
             command.add_argument("--hall", metavar="TEXT", help="only the first hall whose name contains this")
         for option in _options(job):
             _add_option(command, option)
@@ -93,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    if not (arguments.data or arguments.database):
+    if not (arguments.data or arguments.database or getattr(arguments, "lists_dir", None)):
         parser.error("name the input with --data or --database")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -11,6 +11,9 @@ from hallscope.functions import ColumnOrName, as_column
 HISTORY_DAYS = 38
 LONG_RUN_MONTHS = 100
 
+# Further back than this, dates cannot be represented.
+_CALENDAR_MONTHS = 70_000_000
+
 
 def month_start(day: ColumnOrName = "play_date") -> Column:
     """The first day of the month: a cheap grouping key to format after aggregating."""
@@ -39,7 +42,7 @@ def calendar_parts(day: ColumnOrName = "play_date") -> dict[str, Column]:
 
 
 class Period(NamedTuple):
-    """A range of days with both ends included.
+    """A range of days with both ends included, or without a lower bound if its start is null.
 
     Built from a plain date, the ends fold to constants and reach the Parquet scan. Built from
     a column, every row gets its own window.
@@ -55,7 +58,7 @@ class Period(NamedTuple):
 
     def contains(self, day: ColumnOrName = "play_date") -> Column:
         """Whether the day lies in the period."""
-        return as_column(day).between(self.start, self.end)
+        return (self.start.isNull() | (as_column(day) >= self.start)) & (as_column(day) <= self.end)
 
 
 def _months_before(run_date: date | Column, months: int | Column) -> Column:
@@ -83,8 +86,14 @@ def long_run_period(run_date: date | Column) -> Period:
 
 
 def history_period(run_date: date | Column, extra_months: int | Column = 0) -> Period:
-    """The 38 days before the run date and that date itself, reaching back further by any extra months."""
-    return Period.of(F.date_sub(_months_before(run_date, extra_months), HISTORY_DAYS), run_date)
+    """The 38 days before the run date and that date itself, reaching back further by any extra months.
+
+    A start before the calendar's is no lower bound, and one after its end leaves the period empty.
+    """
+    months = F.lit(extra_months)
+    start = F.date_sub(_months_before(run_date, months.try_cast("int")), HISTORY_DAYS)
+    after_the_end = F.when(months < -_CALENDAR_MONTHS, F.date_add(F.lit(run_date), 1))
+    return Period.of(after_the_end.when(months <= _CALENDAR_MONTHS, start), run_date)
 
 
 def predict_period(run_date: date | Column) -> Period:

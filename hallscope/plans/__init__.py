@@ -6,6 +6,7 @@ Jobs that also write take ``out_dir``; without it they use a new folder in ``spa
 
 from hallscope.plans.bonuses.intervals import bonus_central_intervals, bonus_odds_confidence, bonus_sigma_bands
 from hallscope.plans.bonuses.spreads import bonus_count_distribution, bonus_histogram, bonus_observed_vs_expected
+from hallscope.plans.bootstrap import store_bootstrap
 from hallscope.plans.collection.coverage import (
     backfill_worklist,
     extract_summary,
@@ -16,7 +17,12 @@ from hallscope.plans.collection.coverage import (
     stored_days,
 )
 from hallscope.plans.collection.harvest import harvest_manifest, harvest_pages, page_identity
-from hallscope.plans.collection.second_source import alias_suggestions, second_source_export, second_source_reconcile
+from hallscope.plans.collection.second_source import (
+    alias_suggestions,
+    second_source_export,
+    second_source_load,
+    second_source_reconcile,
+)
 from hallscope.plans.collection.worklist import hall_lookup, worklist_due_days, worklist_extract
 from hallscope.plans.daily import daily_run
 from hallscope.plans.floor.maps import area_map_audit, area_rules, floor_plan_draft, unit_areas
@@ -132,6 +138,7 @@ __all__ = [
     "rescore_saved_csv",
     "rolling_medal_ranks",
     "second_source_export",
+    "second_source_load",
     "second_source_reconcile",
     "setting_carryover",
     "setting_classifier",
@@ -141,6 +148,7 @@ __all__ = [
     "sheet_workbook_export",
     "short_days",
     "store_audit",
+    "store_bootstrap",
     "store_create",
     "stored_days",
     "unit_areas",

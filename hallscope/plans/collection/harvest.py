@@ -12,6 +12,7 @@ from hallscope.sinks.exports import quarantine
 from hallscope.sinks.named_files import write_named_files
 from hallscope.sources import pages
 from hallscope.sources.daily_files import RECORD_COLUMNS
+from hallscope.sources.drop_folder import HARVESTED
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize, workspace
 
@@ -37,22 +38,21 @@ def harvest_pages(
 ) -> DataFrame:
     """Write one cleansed CSV file per hall and day into the drop folder, and return its rows.
 
-    The newest good page of a hall-day wins, and rejected pages go to ``quarantine/pages``.
+    The files go into the subfolder ``harvested``, so a rerun replaces its own and never a delivered
+    one. The newest good page of a hall-day wins, and rejected pages go to ``quarantine/pages``.
     ``fetched_since`` spares a regular run the pages that earlier ones have seen, and ``only_halls``
-    narrows the harvest to pairs of ``prefecture_name`` and ``hall_name``.
+    narrows the harvest to its distinct pairs of ``prefecture_name`` and ``hall_name``.
     """
     tables, root = Tables(spark, data), workspace(spark, out_dir)
     saved = tables["saved_pages"]
     if fetched_since is not None:
         saved = saved.where(F.col("fetched_at") >= fetched_since)
-    parsed = materialize(pages.parse_pages(spread(saved)))
-    accepted = pages.accepted_pages(parsed)
-    if only_halls is not None:
-        accepted = accepted.join(only_halls, ["prefecture_name", "hall_name"], "left_semi")
+    parsed = materialize(pages.parse_pages(spread(saved), only_halls))
+    accepted, folder = pages.accepted_pages(parsed), f"{drop_dir or f'{root}/drop'}/{HARVESTED}"
     units = pages.page_units(pages.newest_versions(accepted), tables["model_aliases"], "other_headers")
     concurrently(
         spark,
-        lambda: write_named_files(pages.to_daily_files(units), drop_dir or f"{root}/drop"),
+        lambda: write_named_files(pages.to_daily_files(units), folder),
         lambda: quarantine(pages.rejected_pages(parsed), root, "pages", ["page_id"]),
     )
     return units.select("file_name", "row_no", "page_id", *RECORD_COLUMNS)

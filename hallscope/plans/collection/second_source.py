@@ -4,18 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.functions import any_null
+from hallscope.operators.aliases import apply_aliases
 from hallscope.operators.deliveries import with_differences
 from hallscope.operators.keys import first_per_key
 from hallscope.schemas import COUNTERS, UNIT_DAY
 from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine, write_csv
-from hallscope.sources.tables import Data, Tables
+from hallscope.sinks.store import Store
+from hallscope.sources.tables import Data, Tables, distinct_days
 from hallscope.sources.unit_lists import FIELDS, parse_unit_lists
-from hallscope.storage import materialize, next_run_folder, workspace
+from hallscope.storage import materialize, materialize_with, next_run_folder, workspace
 
 _ORIGIN = ["capture_id", "row_no", "hall_id", "play_date", "model_name"]
 
 
+def _unreadable(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("ok")).select(*_ORIGIN, F.lit("unreadable_row").alias("reason"), "row_text")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The readable row of each machine-day that was captured last."""
+    return first_per_key(rows.where("ok"), UNIT_DAY, [F.desc("captured_at"), F.desc("capture_id"), "row_no"])
+
+
 def second_source_export(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Every text row of the second source under the store's column names.
 
@@ -24,12 +35,11 @@ def second_source_export(spark: SparkSession, data: Data, *, out_dir: str | None
     """
     root = workspace(spark, out_dir)
     rows = materialize(parse_unit_lists(Tables(spark, data)["unit_lists"]))
-    faults = rows.where(~F.col("ok")).select(*_ORIGIN, F.lit("unreadable_row").alias("reason"), "row_text")
     export = next_run_folder(spark, f"{root}/second_source")
     concurrently(
         spark,
         lambda: write_csv(rows.where("ok").select(*_ORIGIN, *FIELDS), export, byte_order_mark=True),
-        lambda: quarantine(faults, root, "unit_lists", ["capture_id", "row_no"]),
+        lambda: quarantine(_unreadable(rows), root, "unit_lists", ["capture_id", "row_no"]),
     )
     return rows.select(*_ORIGIN, "ok", *FIELDS)
 
@@ -41,8 +51,7 @@ def second_source_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     Differences are the second source's value less the stored one.
     """
     tables = Tables(spark, data)
-    readable = parse_unit_lists(tables["unit_lists"]).where("ok")
-    newest = first_per_key(readable, UNIT_DAY, [F.desc("captured_at"), F.desc("capture_id"), "row_no"])
+    newest = _newest(parse_unit_lists(tables["unit_lists"]))
     stored = tables.results_on(tables["unit_lists"]).drop("model_id")
     status = (
         F.when(F.col("kept_result_id").isNull(), "not_stored")
@@ -55,6 +64,39 @@ def second_source_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def second_source_load(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
+    """Fill the store's gaps with the machine-days that only the second source has, under canonical model names.
+
+    The newest capture of a machine-day counts, and a stored result never changes. Returns each gap:
+    'added' as read back from the store, or 'unknown_hall' or 'no_model'. Those two go to
+    ``quarantine/unit_lists`` with the unreadable rows. Loading again adds nothing.
+    """
+    given, store, key = Tables(spark, data), Store(spark, workspace(spark, out_dir), data), list(UNIT_DAY)
+    rows, days = materialize_with(parse_unit_lists(given["unit_lists"]), distinct_days())
+    status = F.when(F.isnull("is_known"), "unknown_hall").when(F.length("model_name") > 0, "added").otherwise("no_model")
+    gaps, n_usable = materialize_with(
+        apply_aliases(_newest(rows), given["model_aliases"])
+        .join(given.results_on_dates(days).hint("merge"), key, "left_anti")
+        .join(store["halls"].select("hall_id", F.lit(True).alias("is_known")), "hall_id", "left")
+        .select(*_ORIGIN, "unit_no", *COUNTERS, "row_text", status.alias("status")),
+        F.count_if(F.col("status") == "added"),
+    )
+    usable, refused = gaps.where("status = 'added'"), gaps.where("status != 'added'")
+    faults = _unreadable(rows).union(refused.select(*_ORIGIN, "status", "row_text"))
+    concurrently(
+        spark,
+        lambda: store.register("models", usable),
+        lambda: quarantine(faults, store.root, "unit_lists", ["capture_id", "row_no"]),
+    )
+    unseen = usable.join(store.results_on_dates(days).hint("merge"), key, "left_anti")
+    results = unseen.join(store.model_directory(), "model_name").select(*key, "model_id", *COUNTERS)
+    store.add_unseen("results", results, n_usable)
+
+    added = store.with_model(usable.select(*key, "capture_id", "status").join(store.results_on_dates(days), key))
+    columns = [*key, "capture_id", "status", "model_name", *COUNTERS]
+    return added.select(*columns).union(refused.select(*columns))
+
+
 def alias_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """Entries for the alias list: what the store calls the machines that the second source spells otherwise.
 

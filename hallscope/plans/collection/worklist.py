@@ -11,8 +11,8 @@ from hallscope.functions.rates import summed
 from hallscope.operators.hall_search import resolve_halls
 from hallscope.operators.ranking import with_ranks
 from hallscope.schemas import COUNTERS
-from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize
+from hallscope.sources.tables import Data, Tables, distinct_days
+from hallscope.storage import materialize, materialize_with
 
 # No entry asks for a day before this one, however long its period.
 EARLIEST_DAY = date(2000, 1, 1)
@@ -73,16 +73,17 @@ def worklist_due_days(spark: SparkSession, data: Data, *, run_date: date = RUN_D
     tables = Tables(spark, data)
     horizon, days_ago = (run_date - EARLIEST_DAY).days, F.col("days_ago")
     asked = F.sequence(days_ago, days_ago + F.least(F.col("period_days") - 1, horizon - days_ago))
-    due = materialize(
+    due, days = materialize_with(
         _resolved(tables)
         .where(F.col("hall_id").isNotNull() & days_ago.between(1, horizon) & (F.col("period_days") >= 1))
         .groupBy("hall_id", "days_ago", "period_days")
         .agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_entry_id"))
         .withColumn("age", F.explode_outer(asked))
         .groupBy("hall_id", F.date_sub(F.lit(run_date), F.col("age").cast("int")).alias("play_date"))
-        .agg(*summed("n_entries"), F.min("first_entry_id").alias("first_entry_id"))
+        .agg(*summed("n_entries"), F.min("first_entry_id").alias("first_entry_id")),
+        distinct_days(),
     )
-    stored = tables.results_on_dates(due).groupBy("hall_id", "play_date").agg(F.count("*").alias("stored_units"))
+    stored = tables.results_on_dates(days).groupBy("hall_id", "play_date").agg(F.count("*").alias("stored_units"))
     return (
         due.join(stored, ["hall_id", "play_date"], "left")
         .fillna(0, ["stored_units"])

@@ -6,50 +6,60 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallscope.defaults import EVENT_DAYS, FAMILY, RUN_DATE
-from hallscope.functions.dates import sheet_period
+from hallscope.defaults import EVENT_DAYS, FAMILY, HIT_RATE, RUN_DATE
+from hallscope.functions.dates import Period, history_period, sheet_period
 from hallscope.functions.rates import summed
+from hallscope.operators.areas import with_area
 from hallscope.plans.collection.harvest import harvest_pages
 from hallscope.plans.loading.files import open_drop_folder
-from hallscope.plans.reports.day_of_month import RATE_SHEETS, rate_report
-from hallscope.plans.reports.history import history_report, history_results
-from hallscope.plans.reports.unit_dates import day_sheets
+from hallscope.plans.reports.day_of_month import RATE_SHEETS, lay_out_rates
+from hallscope.plans.reports.history import lay_out_history
+from hallscope.plans.reports.unit_dates import lay_out_days
+from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
 from hallscope.session import concurrently
 from hallscope.sinks.loader import Loader
 from hallscope.sinks.store import Store
+from hallscope.sinks.workbooks import Workbooks
 from hallscope.sources.tables import Data, Tables
-from hallscope.storage import materialize, workspace
-
-# A thousand years either way covers any history, and keeps a mistyped entry inside the calendar.
-_MAX_EXTRA_MONTHS = 12_000
+from hallscope.storage import materialize, materialize_with, workspace
 
 
 def _listed_halls(tables: Tables) -> DataFrame:
     """The halls that the worklist names exactly, each with the longest history asked for."""
-    months = F.greatest(F.least(F.zeroifnull("extra_months"), F.lit(_MAX_EXTRA_MONTHS)), F.lit(-_MAX_EXTRA_MONTHS))
     return (
         tables["halls"]
         .join(tables["prefectures"], "prefecture_id")
         .join(tables["hall_worklist"], ["prefecture_name", "hall_name"])
-        .groupBy("hall_id", "hall_name", "prefecture_id", "prefecture_name")
-        .agg(F.max(months).cast("int").alias("extra_months"))
+        .groupBy("hall_id", "hall_name", "prefecture_name")
+        .agg(F.max(F.zeroifnull("extra_months")).alias("extra_months"))
     )
 
 
-def _sheet_sources(rate_results: DataFrame, history: DataFrame, sheets: list[str]) -> DataFrame:
-    """Per hall and sheet, the results that went into it."""
+def _extract(tables: Tables, listed: DataFrame, most_months: int, run_date: date, family: str) -> DataFrame:
+    """All results that any sheet needs, named and placed, and marked ``for_rates`` and ``for_history``."""
+    rates, history = sheet_period(run_date), history_period(run_date, most_months)
+    either = Period(F.when(history.start.isNotNull(), F.least(rates.start, history.start)), rates.end)
+    uses = {"for_rates": rates.contains(), "for_history": history_period(run_date, F.col("extra_months")).contains()}
+    selected = (
+        tables.with_model(tables.results(either), family)
+        .join(listed, "hall_id")
+        .withColumns(uses)
+        .where("for_rates OR for_history")
+        .select(*UNIT_DAY, "model_name", *COUNTERS, *uses)
+    )
+    return materialize(with_area(selected, listed, tables["area_maps"]))
 
-    def per_day(results: DataFrame, *fed_sheets) -> DataFrame:
-        days = results.groupBy("hall_id", "play_date").agg(F.count("*").alias("source_rows"), *summed("game", "medals"))
-        return days.withColumn("sheet", F.explode(F.array(*map(F.lit, fed_sheets))))
 
+def _sheet_sources(extract: DataFrame, sheets: list[str]) -> DataFrame:
+    """Per hall and sheet, the results that went into it."""
+    rate_sheets = [*RATE_SHEETS, F.format_string("DAY%d", F.dayofmonth("play_date"))]
+    fed = [*(F.when(F.col("for_rates"), name) for name in rate_sheets), F.when(F.col("for_history"), "HISTORY")]
     return (
-        per_day(rate_results, *RATE_SHEETS, F.format_string("DAY%d", F.dayofmonth("play_date")))
-        .unionByName(per_day(history, "HISTORY"))
+        extract.withColumn("sheet", F.explode(F.array(*fed)))
         .where(F.col("sheet").isin(sheets))
         .groupBy("hall_id", "sheet")
         .agg(
-            *summed("source_rows"),
+            F.count("*").alias("source_rows"),
             F.min("play_date").alias("first_date"),
             F.max("play_date").alias("last_date"),
             *summed("game", "medals"),
@@ -75,30 +85,31 @@ def daily_run(
 ) -> DataFrame:
     """Harvest the listed halls' pages, load the drop folder and rewrite the listed halls' sheets.
 
-    The switches turn off harvesting or single reports, and ``fetched_since`` skips older pages. A
-    rerun leaves the same store and sheets. Returns the run's record: for each hall and sheet, the
-    results that it was made from.
+    Delivered files take precedence over harvested ones, and all sheets are made from one extract of
+    the store. The switches turn off harvesting or single reports, and ``fetched_since`` skips older
+    pages. A rerun leaves the same store and sheets. Returns the run's record: for each hall and
+    sheet, the results that it was made from.
     """
     root = workspace(spark, out_dir)
     store = Store(spark, root, data)
-    folder, listed = concurrently(
-        spark, lambda: open_drop_folder(store, drop_dir), lambda: materialize(_listed_halls(store))
+    folder, (listed, most_months) = concurrently(
+        spark,
+        lambda: open_drop_folder(store, drop_dir),
+        lambda: materialize_with(_listed_halls(store), F.zeroifnull(F.max("extra_months"))),
     )
     if harvest:
         harvest_pages(spark, store, out_dir=root, drop_dir=folder.path, fetched_since=fetched_since, only_halls=listed)
     Loader(store).load_folder(folder)
 
-    tables, period = store.replace(halls=listed.select(*store["halls"].columns)), sheet_period(run_date)
-    options = {"out_dir": root, "run_date": run_date, "family": family}
-    sheets = [name for name, wanted in zip(RATE_SHEETS, (model_rate, island_rate, unit_rate)) if wanted]
-    reports = [partial(rate_report, period=period, sheets=tuple(sheets))] if sheets else []
+    extract = _extract(store, listed, most_months, run_date, family)
+    recent, reports = extract.where("for_rates"), []
+    if names := [name for name, wanted in zip(RATE_SHEETS, (model_rate, island_rate, unit_rate)) if wanted]:
+        by_day = recent.groupBy(*SEAT, "area", "model_name", F.dayofmonth("play_date").alias("day"))
+        reports.append(partial(lay_out_rates, by_day.agg(*summed("game", "medals")), names, HIT_RATE))
     if day_rate:
-        reports.append(day_sheets)
-        sheets += [f"DAY{day}" for day in EVENT_DAYS]
+        reports.append(partial(lay_out_days, recent, EVENT_DAYS))
     if history:
-        reports.append(partial(history_report, extra_months=listed))
-        sheets.append("HISTORY")
-    concurrently(spark, *(partial(report, spark, tables, **options) for report in reports))
-
-    rate_results = tables.of_known_halls(tables.with_model(tables.results(period), family))
-    return _sheet_sources(rate_results, history_results(tables, run_date, family, listed), sheets)
+        reports.append(partial(lay_out_history, extract.where("for_history"), store["model_specs"]))
+    sheets = [sheet for _, laid_out in concurrently(spark, *reports) for sheet in laid_out]
+    Workbooks(listed, root).replace(run_date, *sheets)
+    return _sheet_sources(extract, [sheet.name for sheet in sheets])

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallscope.defaults import FAMILY, RUN_DATE
+from hallscope.defaults import RUN_DATE
 from hallscope.functions.dates import Period, calendar_parts
 from hallscope.functions.rates import rate_columns, summed
 from hallscope.functions.seats import unit_last_digit
@@ -36,7 +36,7 @@ def rate_grid(
     *,
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
-    family: str = FAMILY,
+    family: str | None = None,
     period: Period | None = None,
     day_of_month: int | None = None,
     line: Sequence[str] = ("area", "model_name"),
@@ -48,8 +48,8 @@ def rate_grid(
     """Each hall's sums, rates and mean medals by any lines and columns, for questions that no report answers.
 
     Lines are made of model_name, area, unit_no or any of the column keys: play_date, year, month,
-    day, weekday, last_digit and unit_last. All dates count unless a period or a day of the month is
-    given. Writes the named sheet, with all seven measures under each heading.
+    day, weekday, last_digit and unit_last. All models and dates count unless a family, a period or a
+    day of the month is given. Writes the named sheet, with all eight measures under each heading.
     """
     _check_keys(line, column)
     tables = Tables(spark, data)
@@ -65,12 +65,8 @@ def rate_grid(
     )
     if totals:
         sums = grid(sums, line, column, ["n_results", *COUNTERS])
-    cells = materialize(sums).withColumns(rate_columns())
-    Workbooks(spark, out_dir).replace(run_date, Sheet(sheet, cells, line, column, FULL_MEASURES, newest_first))
-    return cells.select(
-        "hall_id",
-        *(label(key).alias(f"{key}_label") for key in (*line, column)),
-        "n_results",
-        *FULL_MEASURES.values(),
-        (F.col("medals") / F.col("n_results")).alias("mean_medals"),
-    )
+    cells = materialize(sums).withColumns({**rate_columns(), "mean_medals": F.col("medals") / F.col("n_results")})
+    measures = {**FULL_MEASURES, "MEAN_MEDALS": "mean_medals"}
+    Workbooks(tables["halls"], out_dir).replace(run_date, Sheet(sheet, cells, line, column, measures, newest_first))
+    labels = (label(key).alias(f"{key}_label") for key in (*line, column))
+    return cells.select("hall_id", *labels, "n_results", *measures.values())

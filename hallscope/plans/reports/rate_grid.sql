@@ -1,4 +1,4 @@
--- uses: family_results, unit_areas
+-- uses: named_results, unit_areas
 WITH sums AS (
     SELECT
         hall_id,
@@ -10,7 +10,7 @@ WITH sums AS (
         sum(medals)::BIGINT AS medals,
         sum(bb)::BIGINT AS bb,
         sum(rb)::BIGINT AS rb
-    FROM family_results
+    FROM named_results
     JOIN unit_areas USING (hall_id, unit_no)
     GROUP BY hall_id, CUBE ((area, model_name), isodow(play_date))
 )

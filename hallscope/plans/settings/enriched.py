@@ -8,7 +8,7 @@ from hallscope.operators.areas import place_seats
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
 from hallscope.operators.posterior import five_more, rescore
 from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
-from hallscope.sinks.exports import read_csv, write_csv_per_hall
+from hallscope.sinks.exports import current_export, publish_csv_per_hall, read_csv
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize, workspace
 
@@ -25,19 +25,17 @@ def enrich_unit_days(
 ) -> DataFrame:
     """Every machine-day with names, odds, area, calendar parts and its chance of a high setting.
 
-    No column is null: what is missing or undefined reads 0. Each hall's rows are written as CSV
-    under ``enriched``, in place of its earlier ones.
+    No column is null: what is missing or undefined reads 0. The rows are written as CSV, hall by hall,
+    and take the place of the whole earlier export ``enriched``.
     """
     tables = Tables(spark, data)
     seats = place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"])
     named_seats = materialize(tables.with_hall(seats).select(*SEAT, "hall_name", "area"))
     days = tables.with_model(tables["results"].join(named_seats, list(SEAT)))
-    rows = (
-        with_daily_figures(days, tables["model_specs"], cherry_aimed)
-        .select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")
-        .withColumns({**calendar_parts(), "unit_last": unit_last_digit().cast("string")})
-    )
-    write_csv_per_hall(rows, f"{workspace(spark, out_dir)}/enriched")
+    scored = with_daily_figures(days, tables["model_specs"], cherry_aimed)
+    scored = materialize(scored.select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area"))
+    rows = scored.withColumns({**calendar_parts(), "unit_last": unit_last_digit().cast("string")})
+    publish_csv_per_hall(rows, f"{workspace(spark, out_dir)}/enriched")
     return rows
 
 
@@ -53,7 +51,7 @@ def rescore_saved_csv(
         enrich_unit_days(spark, data, out_dir=out_dir)
         saved_dir = f"{out_dir}/enriched"
     saved = (
-        read_csv(spark, saved_dir, ENRICHED_SCHEMA)
+        read_csv(spark, current_export(spark, str(saved_dir)), ENRICHED_SCHEMA)
         .fillna("")
         .withColumnRenamed("five_more", "five_more_saved")
         .select(*UNIT_DAY, "hall_name", "model_name", "area", *COUNTERS, "grape_odds", "five_more_saved")

@@ -1,4 +1,4 @@
-"""Spark sessions, the library's tuning setting, and running independent actions side by side."""
+"""Spark sessions, the library's tuning settings, and running independent actions side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hallscope.maxGroupRows"
+MAX_BATCH_BYTES = "spark.hallscope.maxBatchBytes"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +46,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of input files that a live table takes in one batch; one file is always taken."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(16 << 30)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that this session's owner has chosen for the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,11 @@
 """Writing files under exact names from the executors, which Spark's own writers cannot do."""
 
+import io
+import posixpath
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 
@@ -19,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Characters that cannot stand in a file name, and their percent codes.
 _ESCAPES = {"/": "2F", ":": "3A", "\\": "5C", "\0": "00"}
 _MAX_NAME_BYTES = 255
+_STAND_IN = r"long-[0-9a-f]{64}\.csv"
+_BUFFER_BYTES = 1 << 18
 
 
 def escape_name(name: Column) -> Column:
@@ -46,10 +51,23 @@ class SharedFolder:
         """Create the folder unless it exists."""
         self.filesystem.create_dir(self.path)
 
-    def files(self) -> list[fs.FileInfo]:
-        """The files directly inside, but for those that Spark too treats as hidden."""
-        listed = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
-        return [file for file in listed if file.is_file and not file.base_name.startswith(("_", "."))]
+    def relative(self, entry: fs.FileInfo) -> str:
+        """The path of an entry from this folder."""
+        return entry.path.removeprefix(self.path).strip("/")
+
+    def entries(self, subfolder: str = "", recursive: bool = False) -> list[fs.FileInfo]:
+        """What lies directly in a subfolder, or all files below it, but for those that Spark too treats as hidden."""
+        selector = fs.FileSelector(f"{self.path}/{subfolder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+        listed = (entry for entry in self.filesystem.get_file_info(selector) if entry.is_file or not recursive)
+        return [entry for entry in listed if not re.search("(^|/)[_.]", self.relative(entry))]
+
+    def size(self, name: str) -> int | None:
+        """The file's length, or None if there is no such file."""
+        return self.filesystem.get_file_info(f"{self.path}/{name}").size
+
+    def open(self, name: str) -> io.BufferedReader:
+        """The file, to be read in parts."""
+        return io.BufferedReader(self.filesystem.open_input_file(f"{self.path}/{name}"), _BUFFER_BYTES)
 
     def read(self, name: str) -> bytes | None:
         """The file's content, or None if there is no such file."""
@@ -59,33 +77,49 @@ class SharedFolder:
         except FileNotFoundError:
             return None
 
+    def draft(self, parts: Iterable[bytes]) -> uuid.UUID:
+        """Stream the parts into a new hidden file, to be published or discarded."""
+        draft = uuid.uuid4()
+        with self.filesystem.open_output_stream(self._draft_path(draft), None, _BUFFER_BYTES) as stream:
+            for part in parts:
+                stream.write(part)
+        return draft
+
+    def publish(self, draft: uuid.UUID, name: str) -> None:
+        """Make a draft appear whole under a name."""
+        self.filesystem.move(self._draft_path(draft), f"{self.path}/{name}")
+
+    def discard(self, draft: uuid.UUID) -> None:
+        """Remove a draft that turned out not to be needed."""
+        self.filesystem.delete_file(self._draft_path(draft))
+
     def write(self, name: str, content: bytes) -> None:
         """Create or replace a file, in a way that makes retried tasks and reruns harmless.
 
-        The file appears whole, by a rename from a hidden draft, and one that has the right content
-        already is left untouched.
+        The file appears whole, and one that has the right content already is left untouched. A name
+        that is too long for a file system gets a stand-in, and is kept in a hidden file beside that.
         """
-        if self.read(name) == content:
-            return
-        draft = f"{self.path}/.{uuid.uuid4().hex}"
-        with self.filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        self.filesystem.move(draft, f"{self.path}/{name}")
+        if len(name.encode()) > _MAX_NAME_BYTES:
+            full_name, name = name.encode(), f"long-{sha256(name.encode()).hexdigest()}.csv"
+            self.write(f"_{name}.name", full_name)
+        if self.read(name) != content:
+            self.publish(self.draft([content]), name)
 
+    def full_name(self, path: str) -> str:
+        """The name under which the file at a relative path was written."""
+        folder, name = posixpath.split(path)
+        kept = self.read(posixpath.join(folder, f"_{name}.name")) if re.fullmatch(_STAND_IN, name) else None
+        return kept.decode() if kept else name
 
-def _shortened(name: str) -> str:
-    """A name that is too long for a file system keeps its start and its ending around a digest."""
-    encoded = name.encode()
-    if len(encoded) <= _MAX_NAME_BYTES:
-        return name
-    return f"{encoded[:200].decode(errors='ignore')}~{sha256(encoded).hexdigest()[:16]}{name[-4:]}"
+    def _draft_path(self, draft: uuid.UUID) -> str:
+        return f"{self.path}/.{draft.hex}"
 
 
 def _write_batches(folder_uri: str, batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
     folder = SharedFolder(folder_uri)
     for batch in batches:
         for name, body in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
-            folder.write(_shortened(name), body)
+            folder.write(name, body)
         yield RecordBatch.from_pydict({"n_files": [batch.num_rows]})
 
 

@@ -86,25 +86,25 @@ def _is_unreadable(unit: Column) -> Column:
     return any_null(*(unit[name] for name in PAGE_HEADERS))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, only_halls: DataFrame | None = None) -> DataFrame:
     """One row per page with its ``hall_name``, ``file_name`` and array of ``units``.
 
     A page is taken whole or not at all: ``reason`` is null for an accepted page and says what is
-    wrong with a rejected one. Only rejected pages keep their ``html``.
+    wrong with a rejected one. Only rejected pages keep their ``html``. Pages whose title names
+    another hall than ``only_halls`` has are left out, before their tables are parsed.
     """
-    markup = F.col("markup")
-    parts = with_computed(
-        pages.withColumn("markup", html_text.markup("html")),
-        title=html_text.title(markup),
-        table=html_text.table_rows(html_text.element_content(markup, TABLE_ELEMENT)),
-    ).withColumns({"title": html_text.visible_text(F.col("title")), "header": F.get("table", 0)})
+    markup, hall = F.col("markup"), ["prefecture_name", "hall_name"]
+    titled = with_computed(pages.withColumn("markup", html_text.markup("html")), title=html_text.title(markup))
+    titled = titled.withColumn("title", html_text.visible_text(F.col("title")))
+    titled = with_computed(titled, hall_name=extract("title", _TITLE, 2))
+    if only_halls is not None:
+        wanted = only_halls.select(*hall, F.lit(True).alias("is_wanted"))
+        titled = titled.join(wanted, hall, "left").where("is_wanted OR hall_name IS NULL")
+    parts = with_computed(titled, table=html_text.table_rows(html_text.element_content(markup, TABLE_ELEMENT)))
+    parts = parts.withColumn("header", F.get("table", 0))
     headers = {"model_name": MODEL_HEADER, **PAGE_HEADERS}
     bound = with_computed(parts, positions=header_positions("header", headers), other_positions=_other_positions())
-    parsed = with_computed(
-        bound,
-        hall_name=extract("title", _TITLE, 2),
-        units=F.transform(F.slice("table", 3, F.size("table")), _unit),
-    )
+    parsed = with_computed(bound, units=F.transform(F.slice("table", 3, F.size("table")), _unit))
     reason = (
         F.when(F.col("html").isNull(), "fetch_failed")
         .when(F.col("hall_name").isNull(), "no_title")

@@ -8,14 +8,20 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallscope.functions import ColumnOrName
 from hallscope.functions.dates import Period, month_start
 from hallscope.functions.text import contains_fragment
 from hallscope.schemas import SCHEMAS
-from hallscope.storage import exists, full_path, materialize
+from hallscope.storage import exists, full_path, materialize, materialize_with
 
 MONTH_PARTITION = "play_month"
 
 
+def distinct_days(day: ColumnOrName = "play_date") -> Column:
+    """An aggregate: the dates that occur, as texts. The calendar bounds the list."""
+    return F.sort_array(F.collect_set(day)).cast("array<string>")
+
+
 def _is_one_of(column: str, days: list[str]) -> Column:
     return F.expr(f"{column} IN ({', '.join(f'DATE {day!r}' for day in days)})") if days else F.lit(False)
 
@@ -84,24 +90,23 @@ class Tables:
         """The results of a period, or all. Months outside the period are never opened."""
         if period is None:
             return self["results"]
-        months = F.col(MONTH_PARTITION).between(month_start(period.start), period.end)
+        months = Period(month_start(period.start), period.end).contains(MONTH_PARTITION)
         return self._union("results", _of_months(self.parts("results"), months)).where(period.contains())
 
-    def results_on_dates(self, dated: DataFrame) -> DataFrame:
-        """The results of all halls on the ``play_date`` values that occur in ``dated``.
+    def results_on_dates(self, days: list[str]) -> DataFrame:
+        """The results of all halls on these days, as :func:`distinct_days` gives them.
 
-        The distinct dates, a list bounded by the calendar, are pushed into the scan, so checking a
-        delivery against the store costs what its days cost and not what the store does.
+        The days are pushed into the scan, so checking a delivery against the store costs what its
+        days cost and not what the store does.
         """
-        days = sorted(dated.agg(F.collect_set("play_date").cast("array<string>")).first()[0])
         months = sorted({f"{day[:-2]}01" for day in days})
         parts = _of_months(self.parts("results"), _is_one_of(MONTH_PARTITION, months))
         return self._union("results", parts).where(_is_one_of("play_date", days))
 
     def results_on(self, hall_days: DataFrame) -> DataFrame:
         """The results of just the given pairs of ``hall_id`` and ``play_date``."""
-        pairs = materialize(hall_days.select("hall_id", "play_date").dropna().distinct())
-        return self.results_on_dates(pairs).join(pairs, pairs.columns, "left_semi")
+        pairs, days = materialize_with(hall_days.select("hall_id", "play_date").dropna().distinct(), distinct_days())
+        return self.results_on_dates(days).join(pairs, pairs.columns, "left_semi")
 
     def with_model(self, rows: DataFrame, family: str | None = None) -> DataFrame:
         """The rows whose model exists and has ``family`` in its name, with ``model_name``."""

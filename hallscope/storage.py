@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SHORT_LIVED: ContextVar[list | None] = ContextVar("short_lived_steps", default=None)
@@ -109,6 +109,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
+def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
+    """The table of :func:`materialize`, and then the values of some aggregates, which cost no pass of their own."""
+    seen, named = Observation(), [aggregate.alias(f"figure{n}") for n, aggregate in enumerate(aggregates)]
+    return materialize(frame.observe(seen, *named)), *seen.get.values()
+
+
 @contextmanager
 def short_lived_steps() -> Iterator[None]:
     """Drop the tables that :func:`materialize` makes in the block, so that a stream's batches leave none behind."""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hallscope.functions.dates import month_text
 from hallscope.functions.rates import summed
 from hallscope.operators.skew import spread
 from hallscope.session import concurrently
 from hallscope.sinks.exports import quarantine
-from hallscope.sinks.keyed_table import KeyedTable
+from hallscope.sinks.keyed_table import MonthlyKeyedTable
 from hallscope.sources import pages
 from hallscope.sources.tables import Data, Tables
 from hallscope.storage import materialize, short_lived_steps, workspace
@@ -26,7 +27,9 @@ class HarvestedDays:
     def __init__(self, tables: Tables, folder: str):
         self.tables = tables
         self.folder = folder
-        self.table = KeyedTable(tables.spark, f"{folder}/table", _SCHEMA, ["file_name"])
+        day = F.regexp_extract("file_name", r"(.{10})\.csv\z", 1).try_cast("date")
+        month = F.coalesce(month_text(day), F.lit("undated"))
+        self.table = MonthlyKeyedTable(tables.spark, f"{folder}/table", _SCHEMA, ["file_name"], month)
 
     def follow(self, saved_pages: DataFrame) -> DataStreamWriter:
         """Keep the table current from a stream of pages, which may come in any order."""
@@ -35,16 +38,18 @@ class HarvestedDays:
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_steps():
             parsed = materialize(pages.parse_pages(spread(batch)))
+            accepted = pages.accepted_pages(parsed)
+            months = self.table.months_of(accepted)
             concurrently(
                 self.tables.spark,
                 lambda: quarantine(pages.rejected_pages(parsed), self.folder, "pages", ["page_id"]),
-                lambda: self.table.upsert(self._merged(pages.accepted_pages(parsed)), batch_id),
+                lambda: self.table.upsert(self._merged(accepted, self.table.read(months)), months, batch_id),
             )
 
-    def _merged(self, accepted: DataFrame) -> DataFrame:
+    def _merged(self, accepted: DataFrame, stored: DataFrame) -> DataFrame:
         """For each hall-day that these pages show, the rows of the newest among them and the stored page."""
         version = ["file_name", "page_id", "fetched_at"]
-        stored = self.table.read().join(accepted.select("file_name").distinct(), "file_name", "left_semi")
+        stored = stored.join(accepted.select("file_name").distinct(), "file_name", "left_semi")
         stored_pages = stored.where(F.col("row_no") == 1).select(*version, "n_versions")
         kept = (
             stored_pages.unionByName(accepted.select(*version, F.lit(1).alias("n_versions")))

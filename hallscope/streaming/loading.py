@@ -1,4 +1,8 @@
-"""Loading files as they arrive."""
+"""Loading files as they arrive.
+
+Spark's file source knows a file by its path, so it would miss a name that is delivered again. The
+stream therefore follows a journal, in which each delivery is entered once under its own id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,19 +11,42 @@ from pyspark.sql.streaming import DataStreamWriter
 from hallscope.schemas import COUNTERS, UNIT_DAY
 from hallscope.sinks.loader import Loader
 from hallscope.sinks.store import Store
-from hallscope.sources.drop_folder import DropFolder
+from hallscope.sources.drop_folder import LISTING_SCHEMA, DropFolder
 from hallscope.sources.tables import Data
-from hallscope.storage import workspace
-from hallscope.streaming.runner import WAVES, catch_up, wave_no
+from hallscope.storage import make_folder, short_lived_steps, workspace
+from hallscope.streaming.runner import ANY_FILE_AGE, WAVES, catch_up, wave_no
 
 
-def load_as_delivered(folder: DropFolder, store: Store) -> DataStreamWriter:
-    """Load the folder's files into the store as they appear.
+class DeliveryStream:
+    """The deliveries of a drop folder on their way into a store, by way of its ``journal``."""
 
-    Repeats are recognised in the store and not in stream state, so there is no watermark: no day
-    is too late, no repeat too old, and a replayed batch adds nothing.
-    """
-    return folder.watch(Loader(store).load).option("checkpointLocation", f"{store.root}/progress")
+    def __init__(self, folder: DropFolder, store: Store):
+        self.spark = store.spark
+        self.folder = folder
+        self.store = store
+        self.journal = f"{store.root}/journal"
+        make_folder(self.spark, self.journal)
+
+    def poll(self) -> None:
+        """Enter the new deliveries in the journal, in their order of arrival, as one file per batch."""
+        with short_lived_steps():
+            for batch in self.folder.waiting(self.spark.read.schema(LISTING_SCHEMA).parquet(self.journal)):
+                batch.coalesce(1).write.mode("append").parquet(self.journal)
+
+    def keep_polling(self) -> DataStreamWriter:
+        """A stream that polls at every trigger, to run beside :meth:`load` without end."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return ticks.writeStream.foreachBatch(lambda *_: self.poll())
+
+    def load(self) -> DataStreamWriter:
+        """Load the journal's deliveries, batch by batch.
+
+        Repeats are recognised in the store and not in stream state, so there is no watermark: no day
+        is too late, no repeat too old, and a replayed batch adds nothing.
+        """
+        reader = self.spark.readStream.schema(LISTING_SCHEMA).options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=1)
+        writer = reader.parquet(self.journal).writeStream.option("checkpointLocation", f"{self.store.root}/progress")
+        return writer.foreachBatch(lambda listed, _: Loader(self.store).load(self.folder.read(listed)))
 
 
 def stream_load_drop_folder(
@@ -27,17 +54,22 @@ def stream_load_drop_folder(
 ) -> DataFrame:
     """Watch the drop folder, load what is new, and read back the added results with their file.
 
-    Without ``drop_dir``, the recorded ``drop_files`` are dropped again in their order of arrival.
+    A name that comes again is a new delivery. Without ``drop_dir``, the recorded ``drop_files`` are
+    dropped again in their order of arrival.
     """
     store = Store(spark, workspace(spark, out_dir), data)
-    folder = DropFolder(spark, drop_dir or f"{store.root}/drop")
-    writer = load_as_delivered(folder, store)
+    stream = DeliveryStream(DropFolder(spark, drop_dir or f"{store.root}/drop"), store)
+
+    def take_what_is_new() -> None:
+        stream.poll()
+        catch_up(stream.load())
+
     if drop_dir:
-        catch_up(writer)
+        take_what_is_new()
     else:
         recorded = store["drop_files"]
         own_wave = wave_no(recorded, F.zeroifnull(F.unix_seconds("arrived_at")), n_waves)
         for wave in range(n_waves):
-            folder.deliver(recorded.where(own_wave == wave))
-            catch_up(writer)
+            stream.folder.deliver(recorded.where(own_wave == wave))
+            take_what_is_new()
     return store.with_model(store.loaded_results()).select(*UNIT_DAY, "model_name", *COUNTERS, "file_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hallscope.schemas import SCHEMAS
-from hallscope.sources.drop_folder import ANY_FILE_AGE
+from hallscope.session import max_batch_bytes
 from hallscope.sources.tables import Tables
 from hallscope.storage import child_names, exists, make_folder, rename
 
@@ -23,14 +23,20 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 WAVES = 3
 
+# A stream must never ignore a file for being old.
+ANY_FILE_AGE = "36500d"
+
 # The tables that can be streamed, and the id in whose order each is replayed.
 _ID_COLUMNS = {"results": "result_id", "saved_pages": "page_id"}
 
 
 def watch_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """A stream of the named table's rows, as Parquet files of them appear anywhere under ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    """A stream of the named table's rows, as Parquet files of them appear anywhere under ``folder``.
+
+    A backlog is worked off in batches of bounded size.
+    """
+    options = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": max_batch_bytes(spark)}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(str(folder), recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

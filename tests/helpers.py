@@ -129,12 +129,7 @@ def assert_matches_definition(result: DataFrame | pa.Table, name: str, data: str
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
-def sheet_pages(out_dir, sheet: str, hall_id: int = 1) -> list[list[list[str]]]:
-    """The rows of each page of a sheet."""
-    workbook = Path(out_dir, "workbooks", f"hall_id={hall_id}")
-    paths = sorted(workbook.glob(f"{sheet}.*"), key=lambda path: (len(path.name), path.name))
-    return [list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in paths]
-
-
 def read_sheet(out_dir, sheet: str, hall_id: int = 1) -> list[list[str]]:
-    return [row for page_rows in sheet_pages(out_dir, sheet, hall_id) for row in page_rows]
+    """The rows of a sheet; none if the hall has no such sheet."""
+    path = Path(out_dir, "workbooks", f"hall_id={hall_id}", f"{sheet}.csv")
+    return list(csv.reader(path.read_text(encoding="utf-8").splitlines())) if path.exists() else []

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hallscope.cli import JOBS, build_parser, main
-from tests.helpers import MODEL, day, page, tuples, write_tables
+from tests.helpers import MODEL, csv_body, day, page, read_sheet, tuples, write_tables
 
 
 def test_every_job_has_help(capsys):
@@ -48,6 +48,31 @@ def test_pages_and_daily_files_are_read_from_their_own_folders(spark, tmp_path):
     assert manifest == [("loaded", day("2026-03-21"), 2, 1)]
 
 
+def test_from_an_empty_folder_and_three_lists_to_loaded_rows_and_sheets(spark, tmp_path):
+    files = {
+        "lists/prefectures.csv": "\ufeffprefecture_name\r\n北県\r\n北県\r\n南県\r\n",
+        "lists/hall_worklist.csv": 'hall_name,prefecture_name\n一号店,北県\n"二, 号店",南県\n三号店,西県\n',
+        "lists/model_aliases.csv": f"alias_name,canonical_name\nalias,{MODEL}\n",
+        "drop/北県_一号店_2026-03-09.csv": csv_body(f"{MODEL},1,100,30,0,0"),
+        "drop/西県_三号店_2026-03-09.csv": csv_body(f"{MODEL},1,100,30,0,0"),
+        "pages/北県/saved.html": page("2026/03/09 一号店", [["alias", unit, 200, -6, 0, 0] for unit in (1, 2)]),
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    folders = {"--lists-dir": "lists", "--drop-dir": "drop", "--saved-pages": "pages", "--out-dir": "store"}
+    options = ["--run-date=2026-03-24", *(f"{flag}={tmp_path / folder}" for flag, folder in folders.items())]
+    for run in ("first", "second"):
+        main(["store_bootstrap", *options, "--save", f"{tmp_path}/{run}"])
+    first, second = (spark.read.parquet(f"{tmp_path}/{run}") for run in ("first", "second"))
+    assert tuples(first) == tuples(second)
+    assert tuples(first.drop("hall_id")) == [
+        ("北県", "一号店", 2, 1, 1, 1, day("2026-03-09"), day("2026-03-09"), 300, 24),
+        ("南県", "二, 号店", 0, 0, 0, 0, None, None, 0, 0),
+    ]
+    assert read_sheet(tmp_path / "store", "DAY9", tuples(first)[0][2])[-1][:4] == ["total", "total", "300", "24"]
+
+
 def test_missing_inputs_are_named(spark, awkward_data, tmp_path):
     with pytest.raises(FileNotFoundError, match="results.parquet"):
         main(["weekday_rate", "--data", str(tmp_path)])

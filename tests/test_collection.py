@@ -3,7 +3,7 @@
 import csv
 import json
 
-from hallscope import Tables, plans
+from hallscope import DropFolder, Tables, plans
 from hallscope.sources.floor_plans import read_floor_plans
 from hallscope.sources.model_specs import read_spec_file
 from tests.helpers import MODEL, day, moment, page, spec_body, tuples, write_tables
@@ -19,7 +19,7 @@ def test_harvested_files_keep_other_columns_and_are_replaced_by_a_rerun(spark, t
             model_aliases=[("alias", MODEL)],
         )
         plans.harvest_pages(spark, data, out_dir=tmp_path)
-    (written,) = (tmp_path / "drop").iterdir()
+    (written,) = (tmp_path / "drop" / "harvested").iterdir()
     assert written.name == "北県_A&B_2026-03-21.csv"
     assert written.read_bytes().decode().split("\r\n") == [
         "\ufeffmodel_name,unit_no,game,medals,BB,RB,メモ",
@@ -30,14 +30,23 @@ def test_harvested_files_keep_other_columns_and_are_replaced_by_a_rerun(spark, t
 
 def test_a_harvest_can_skip_the_pages_of_earlier_runs(spark, awkward_data, tmp_path):
     rows = plans.harvest_pages(spark, awkward_data, out_dir=tmp_path, fetched_since=moment(9))
-    assert set(tuples(rows, "page_id")) == {(3,)} and len(list(tmp_path.glob("drop/*"))) == 1
+    assert set(tuples(rows, "page_id")) == {(3,)} and len(list(tmp_path.glob("drop/*/*"))) == 1
 
 
 def test_a_title_can_neither_leave_the_drop_folder_nor_outgrow_a_file_name(spark, tmp_path):
     titles = ["2026/03/21 /../../x", "2026/03/21 " + "長" * 300, "2026/03/22 " + "長" * 300]
     pages = [(n, "北県", "url", moment(1), page(title, [[MODEL, 1, 1, 1, 1, 1]])) for n, title in enumerate(titles)]
-    plans.harvest_pages(spark, write_tables(tmp_path / "data", saved_pages=pages), out_dir=tmp_path)
-    assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path / "drop"] * 3
+    rows = plans.harvest_pages(spark, write_tables(tmp_path / "data", saved_pages=pages), out_dir=tmp_path)
+    assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path / "drop" / "harvested"] * 3
+    assert tuples(DropFolder(spark, tmp_path / "drop").read(), "file_name") == tuples(rows, "file_name")
+
+
+def test_harvested_files_read_back_as_the_returned_rows_but_for_line_breaks(spark, tmp_path):
+    units = [[name, unit, 1, 1, 1, 1] for unit, name in enumerate(["a\tb", "c\rd", "e\x1f,f", "g\r\nh"])]
+    data = write_tables(tmp_path / "data", saved_pages=[(1, "北県", "url", moment(1), page("2026/03/21 一号店", units))])
+    returned = tuples(plans.harvest_pages(spark, data, out_dir=tmp_path), "row_no", "model_name")
+    files = Tables(spark, drop_files=DropFolder(spark, tmp_path / "drop").read())
+    assert tuples(plans.drop_file_rows(spark, files), "row_no", "model_name") == [*returned[:3], (4, "g h")]
 
 
 def test_every_page_is_accounted_for_and_rejected_ones_are_quarantined_once(spark, awkward_data, tmp_path):
@@ -115,3 +124,10 @@ def test_enriched_rows_survive_the_round_trip_through_csv(spark, tmp_path):
     saved = plans.rescore_saved_csv(spark, data, saved_dir=f"{tmp_path}/enriched")
     shared = [name for name in saved.columns if name in rows.columns]
     assert tuples(saved, *shared) == tuples(rows, *shared)
+
+
+def test_an_export_replaces_the_whole_earlier_one(spark, tmp_path):
+    for hall_id in (1, 2):
+        results = [(1, hall_id, 1, 1, day("2026-03-01"), 1, 1, 1, 1)]
+        data = write_tables(tmp_path / str(hall_id), halls=[(hall_id, "hall", 1)], results=results)
+        assert tuples(plans.rescore_saved_csv(spark, data, out_dir=tmp_path), "hall_id") == [(hall_id,)]

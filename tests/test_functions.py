@@ -72,7 +72,7 @@ def test_fields_split_as_the_standard_reader_splits_them(spark):
 
 
 def test_any_text_survives_as_a_field(spark):
-    texts = ["plain", " a ", 'say "hi", twice', '"', "#1", "𠮷", ""]
+    texts = ["plain", " a ", 'say "hi", twice', '"', "#1", "𠮷", "", "a\tb\rc\x01"]
     round_trip = csv_text.split_fields(csv_text.text_field(F.col("x")))
     assert evaluate(spark, round_trip, texts) == [[value] for value in texts]
 

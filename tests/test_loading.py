@@ -1,5 +1,6 @@
 """The store and its loader. All files, the corrupt ones too, are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from hallscope import DropFolder, Store, Tables, plans
 from hallscope.schemas import SCHEMAS
 from hallscope.sinks.loader import Loader
 from hallscope.storage import shared_folder
-from tests.helpers import csv_body, day, frame, moment, tuples, write_tables
+from tests.helpers import MODEL, csv_body, day, frame, moment, page, tuples, write_tables
 
 STORED = (10, 1, 1, 1, day("2026-03-01"), None, None, None, None)
 
@@ -121,6 +122,72 @@ def test_deliveries_with_any_name_pass_through_a_folder_unchanged(spark, folder)
     assert tuples(folder.read()) == tuples(deliveries)
 
 
+def test_names_of_any_length_load_and_agree_with_the_dry_run(spark, tmp_path):
+    halls = [(n, "x" * length, 1) for n, length in enumerate([219, 233, 5000])]
+    files = [(n, f"北県_{name}_2026-03-02.csv", moment(1), csv_body("new,1,8,8,8,8")) for n, name, _ in halls]
+    data = write_tables(tmp_path / "base", halls=halls, drop_files=files)
+    assert tuples(plans.load_drop_folder(spark, data, out_dir=tmp_path), "hall_id") == [(0,), (1,), (2,)]
+    dry_run = plans.load_manifest(spark, data)
+    assert tuples(Loader(Store(spark, tmp_path)).manifest(), *dry_run.columns) == tuples(dry_run)
+    assert tuples(DropFolder(spark, tmp_path / "archive").read()) == tuples(Tables(spark, data)["drop_files"])
+
+
+def test_a_backlog_in_subfolders_loads_in_batches_and_the_earliest_file_wins(spark, store, tmp_path):
+    for age in range(3):
+        path = tmp_path / "in" / f"day {age}" / "北県_一号店_2026-03-02.csv"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(csv_body(f"new,9,{age},0,0,0", f"new,{age},{age},0,0,0").encode())
+        os.utime(path, (0, 1000 - age))
+    folder = DropFolder(spark, tmp_path / "in", batch_files=2)
+    assert [batch.count() for batch in folder.waiting()] == [2, 1]
+    Loader(store).load_folder(folder)
+    assert tuples(store.loaded_results(), "unit_no", "game") == [(0, 0), (1, 1), (2, 2), (9, 2)]
+
+
+def test_among_thousands_of_settled_files_only_the_new_one_is_opened(folder):
+    for number in range(3000):
+        drop(folder, f"{number}.csv")
+    (settled,) = folder.waiting()
+    drop(folder, "new.csv", "new,1,8,8,8,8")
+    (batch,) = folder.waiting(settled)
+    assert tuples(folder.read(batch), "file_name", "body") == [("new.csv", csv_body("new,1,8,8,8,8"))]
+
+
+def test_a_waiting_file_wins_over_a_harvested_one_of_the_same_name(spark, tmp_path, folder):
+    html = page("2026/03/21 一号店", [[MODEL, unit, 7, 0, 0, 0] for unit in (1, 3)])
+    data = write_tables(
+        tmp_path / "base",
+        results=[(1, 1, 1, 1, day("0900-01-01"), 0, 0, 0, 0)],
+        saved_pages=[(1, "北県", "url", moment(1), html)],
+        hall_worklist=[(1, "北県", "一号店", 1, 1, 2**63 - 1)],
+    )
+    drop(folder, name := "北県_一号店_2026-03-21.csv", f"{MODEL},1,5,0,0,0", f"{MODEL},2,5,0,0,0")
+    delivered = Path(folder.path, name).read_bytes()
+    record = plans.daily_run(spark, data, out_dir=tmp_path, drop_dir=folder.path)
+    assert tuples(Store(spark, tmp_path).loaded_results(), "unit_no", "game") == [(1, 5), (2, 5), (3, 7)]
+    assert Path(folder.path, name).read_bytes() == delivered
+    assert delivered in [path.read_bytes() for path in tmp_path.glob("archive/*")]
+    # More extra months than the calendar has mean the whole history.
+    assert tuples(record.where("sheet = 'HISTORY'"), "source_rows") == [(4,)]
+
+
+def test_the_second_source_fills_only_gaps_and_only_once(spark, tmp_path):
+    def capture(number: int, hall_id: int, hour: int, model_name: str | None, *units: tuple) -> tuple:
+        texts = [f"{unit} {game} 1 2 -3 -- -- --" for unit, game in units]
+        return number, hall_id, day("2026-03-01"), moment(hour), model_name, texts
+
+    newest = capture(1, 1, 2, "alias", (1, 10), (2, 20), (2, 21), ("?", 0))
+    lists = [newest, newest, capture(2, 1, 1, "old", (2, 22)), capture(3, 9, 1, "x", (3, 30)), capture(4, 1, 1, "", (4, 40))]
+    aliases = [("alias", "unseen"), ("unseen", "never")]
+    data = write_tables(tmp_path / "base", results=[STORED], unit_lists=lists, model_aliases=aliases)
+    for _ in range(2):
+        gaps = tuples(plans.second_source_load(spark, data, out_dir=tmp_path), "unit_no", "status", "model_name", "game")
+        assert gaps == [(2, "added", "unseen", 20), (3, "unknown_hall", "x", 30), (4, "no_model", "", 40)]
+        assert tuples(Store(spark, tmp_path, data)["results"], "unit_no", "game") == [(1, None), (2, 20)]
+    reasons = tuples(spark.read.parquet(f"{tmp_path}/quarantine/unit_lists"), "reason")
+    assert reasons == [("no_model",), ("unknown_hall",), ("unreadable_row",)]
+
+
 def test_insert_enforces_required_columns_and_natural_keys(spark, tmp_path):
     store = Store(spark, tmp_path)
     first = [(2, "a", 1), (1, "a", 1), (3, "a", 2), (4, None, 1), (5, "A", 1)]

@@ -89,17 +89,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize("save", ["append_page", "replace_page"])
-def test_a_task_that_dies_after_writing_a_page_leaves_no_trace(spark, awkward_data, tmp_path, monkeypatch, save):
+@pytest.mark.parametrize("save", ["append_to_sheet", "replace_sheet"])
+def test_a_task_that_dies_after_writing_a_sheet_leaves_no_trace(spark, awkward_data, tmp_path, monkeypatch, save):
     def publish(out_dir: Path) -> dict:
-        report = plans.island_setting_report if save == "append_page" else plans.month_rate_report
+        report = plans.island_setting_report if save == "append_to_sheet" else plans.month_rate_report
         report(spark, awkward_data, out_dir=out_dir)
         return {path.relative_to(out_dir): path.read_bytes() for path in out_dir.rglob("*") if path.is_file()}
 
-    undisturbed, save_page = publish(tmp_path / "undisturbed"), getattr(workbooks, save)
+    undisturbed, save_sheet = publish(tmp_path / "undisturbed"), getattr(workbooks, save)
 
-    def save_and_die(workbook, page) -> None:
-        save_page(workbook, page)
+    def save_and_die(*sheet) -> None:
+        save_sheet(*sheet)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 

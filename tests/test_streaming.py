@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hallscope import Store, Tables, streaming
-from hallscope.sinks.keyed_table import KeyedTable
+from hallscope import DropFolder, Store, Tables, streaming
+from hallscope.session import MAX_BATCH_BYTES
+from hallscope.sinks.keyed_table import KeyedTable, MonthlyKeyedTable
 from hallscope.sinks.loader import Loader
 from hallscope.streaming import runner
+from hallscope.streaming.loading import DeliveryStream
 from tests.helpers import assert_matches_definition, csv_body, frame, tuples
 
 UPSERTING = [
@@ -63,6 +65,34 @@ def test_a_watched_folder_takes_plain_files_as_they_come(spark, awkward_data, tm
         assert added.count() == count
 
 
+def test_a_name_that_comes_again_is_a_new_delivery_across_a_restart(spark, awkward_data, tmp_path):
+    store = Store(spark, tmp_path, awkward_data)
+    for lines in (["other,1,5,5,5,5"], ["other,1,6,6,6,6", "other,2,6,6,6,6"]):
+        stream = DeliveryStream(DropFolder(spark, tmp_path / "in"), store)
+        Path(tmp_path, "in", "南県_ＧＡＭＭＡ_2026-03-22.csv").write_bytes(csv_body(*lines).encode())
+        stream.keep_polling().trigger(once=True).start().awaitTermination()
+        runner.catch_up(stream.load())
+    assert tuples(store.loaded_results(), "unit_no", "game") == [(1, 5), (2, 6)]
+    assert tuples(Loader(store).manifest(), "rows_added", "rows_ignored") == [(1, 0), (1, 1)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, setting, awkward_data, tmp_path):
+    setting(MAX_BATCH_BYTES, 1)
+    Tables(spark, awkward_data)["results"].repartition(3).write.parquet(f"{tmp_path}/backlog")
+    rates = streaming.stream_rate_refresh(spark, awkward_data, out_dir=tmp_path, source_dir=tmp_path / "backlog")
+    assert_matches_definition(rates, "stream_rate_refresh", awkward_data)
+    assert len(list(tmp_path.glob("live_rates/progress/commits/[0-9]*"))) == 3
+
+
+def test_an_upsert_touches_only_its_own_months(spark, tmp_path):
+    schema = "month STRING, value BIGINT"
+    table = MonthlyKeyedTable(spark, str(tmp_path), schema, ["month"], F.col("month"))
+    for version, rows in enumerate([[("01", 1), ("02", 2)], [("02", 3)]]):
+        table.upsert(batch := frame(spark, rows, schema), table.months_of(batch), version)
+    assert tuples(table.read()) == [("01", 1), ("02", 3)] and len(list(tmp_path.glob("01/*"))) == 1
+    assert all("/02/" in name for name in table.read(["02"]).inputFiles())
+
+
 def test_a_stream_records_a_file_of_no_bytes_once(spark, awkward_data, tmp_path):
     (tmp_path / "in").mkdir()
     for name in ["南県_ＧＡＭＭＡ_2026-03-22.csv", "no date.csv"]:

@@ -2,9 +2,10 @@
 
 import pytest
 
-from hallscope import Store, plans
+from hallscope import Store, Tables, plans
+from hallscope.functions.dates import Period
 from hallscope.session import MAX_GROUP_ROWS
-from tests.helpers import MODEL, day, numbered, read_sheet, sheet_pages, spec_body, tuples, write_tables
+from tests.helpers import MODEL, day, numbered, read_sheet, spec_body, tuples, write_tables
 
 STAMP = "UPDATED: 2026-03-24"
 
@@ -42,7 +43,6 @@ def test_rate_sheets_have_days_then_total_and_counts(spark, setting, data, tmp_p
         [MODEL, "1.0", "1.0"],
         ["total", "1.0", "1.0"],
     ]
-    assert len(sheet_pages(tmp_path, "UNIT_RATE")) == 1
 
 
 def test_day_sheets_interleave_measures_and_replace_only_their_own_day(spark, data, tmp_path):
@@ -85,7 +85,22 @@ def test_appending_writes_the_header_only_into_an_empty_sheet(spark, data, tmp_p
         ["その他", "total", "total"],
     ]
     plans.island_setting_report(spark, data, out_dir=tmp_path, run_date=day("2026-03-25"))
-    assert read_sheet(tmp_path, "MORE5") == [*first, ["UPDATED: 2026-03-25", "", "", *first[1][3:]], *first[2:]]
+    assert read_sheet(tmp_path, "MORE5") == [["UPDATED: 2026-03-25", *first[0][1:]], *first[1:], *first[2:]]
+    plans.island_setting_report(spark, data, out_dir=tmp_path, clear=True)
+    assert read_sheet(tmp_path, "MORE5") == first
+
+
+def test_appended_blocks_of_other_dates_are_aligned_under_one_header(spark, data, tmp_path):
+    for first, last in [("03-11", "03-12"), ("03-12", "03-13"), ("02-02", "02-02")]:
+        period = Period.of(day(f"2026-{first}"), day(f"2026-{last}"))
+        plans.island_setting_report(spark, data, out_dir=tmp_path, period=period)
+    _, headings, *lines = read_sheet(tmp_path, "MORE5")
+    assert headings[3:] == ["2026-03-13", "2026-03-12", "2026-03-11", "2026-02-02"]
+    assert [line[3:] for line in lines if line[:3] == ["a, front", MODEL, "2"]] == [
+        ["", "0.0", "0.0", ""],
+        ["0.0", "0.0", "", ""],
+        ["", "", "", "0.0"],
+    ]
 
 
 def test_a_repeated_addition_is_appended_once(spark, data, tmp_path):
@@ -93,34 +108,36 @@ def test_a_repeated_addition_is_appended_once(spark, data, tmp_path):
     for run_date in ["2026-03-24", "2026-03-24", "2026-03-25", "2026-03-25"]:
         plans.island_setting_report(spark, data, out_dir=tmp_path, run_date=day(run_date))
         sizes.append(len(read_sheet(tmp_path, "MORE5")))
-    assert sizes == [6, 6, 11, 11]
+    assert sizes == [6, 6, 10, 10]
 
 
-@pytest.mark.parametrize(
-    ("report", "sheets"),
-    [
-        (plans.model_unit_rate_report, ["MODEL_UNIT_RATE"]),
-        (plans.rate_report, ["MODEL_RATE", "ISLAND_RATE", "UNIT_RATE"]),
-        (plans.history_report, ["HISTORY"]),
-    ],
-)
-def test_an_oversized_sheet_continues_on_pages_that_are_cleared_when_it_shrinks(
-    spark, setting, data, tmp_path, report, sheets
-):
-    setting(MAX_GROUP_ROWS, 4)
-    report(spark, data, out_dir=tmp_path)
-    split = {sheet: sheet_pages(tmp_path, sheet) for sheet in sheets}
-    setting(MAX_GROUP_ROWS, 10**6)
-    report(spark, data, out_dir=tmp_path)
+@pytest.mark.parametrize("report", [plans.model_unit_rate_report, plans.rate_report, plans.history_report])
+def test_sheets_do_not_depend_on_the_size_of_tasks(spark, setting, data, tmp_path, report):
+    def written(max_rows: int) -> dict:
+        setting(MAX_GROUP_ROWS, max_rows)
+        report(spark, data, out_dir=(out_dir := tmp_path / str(max_rows)))
+        return {path.relative_to(out_dir): path.read_bytes() for path in out_dir.rglob("*.csv")}
 
-    def filled_cells(rows: list[list[str]]) -> list[dict]:
-        measures, headings, *lines = rows
-        return [{key: text for key, text in zip(zip(measures, headings), line) if text} for line in lines]
+    assert written(4) == written(10**6) != {}
 
-    for sheet, pages in split.items():
-        whole, *outlived = sheet_pages(tmp_path, sheet)
-        assert len(pages) > 1 and outlived == [[]] * (len(pages) - 1)
-        assert [line for rows in pages for line in filled_cells(rows)] == filled_cells(whole)
+
+def test_a_giant_hall_gets_one_complete_sheet(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    days = [(unit, day("2026-02-09" if unit < 2000 else "2026-03-09")) for unit in range(2100)]
+    data = write_tables(tmp_path / "data", results=numbered((1, 1, *played, 1, 0, 0, 0) for played in days))
+    plans.day_sheets(spark, data, out_dir=tmp_path)
+    _, headings, *lines = read_sheet(tmp_path, "DAY9")
+    assert headings[2::7] == ["total", "2026-03-09", "2026-02-09"] and lines[-1][2::7] == ["2100", "100", "2000"]
+    assert [line[1] for line in lines] == [*map(str, range(2100)), "total"]
+    assert [path.name for path in tmp_path.glob("workbooks/*/*")] == ["DAY9.csv"]
+
+
+def test_a_hall_of_the_run_keeps_no_stale_sheet_and_others_are_untouched(spark, data, tmp_path):
+    plans.rate_report(spark, data, out_dir=tmp_path)
+    other = read_sheet(tmp_path, "MODEL_RATE", hall_id=2)
+    plans.rate_report(spark, Tables(spark, data).of_hall("一号"), out_dir=tmp_path, run_date=day("2027-05-20"))
+    assert read_sheet(tmp_path, "MODEL_RATE") == [["UPDATED: 2027-05-20"], ["model_name"]]
+    assert read_sheet(tmp_path, "MODEL_RATE", hall_id=2) == other
 
 
 def test_the_export_publishes_and_lists_every_sheet(spark, data, tmp_path):
@@ -143,7 +160,7 @@ def test_a_second_daily_run_leaves_the_same_store_and_sheets(spark, awkward_data
 
     first = run()
     assert len([sheet for (hall_id, _), sheet in first[1].items() if hall_id == 1 and sheet]) == 6
-    assert not sheet_pages(tmp_path, "MODEL_RATE", hall_id=3)
+    assert not read_sheet(tmp_path, "MODEL_RATE", hall_id=3)
     assert run() == first
 
 
@@ -168,13 +185,14 @@ def test_a_grid_takes_any_lines_and_columns(spark, data, tmp_path):
         ("total", "2026-02", 2, 0.975, -75.0),
         ("total", "total", 3, 0.983, -50.0),
     ]
-    assert read_sheet(tmp_path, "NINES")[1][::7] == ["unit_last", "total", "2026-02", "2026-01"]
+    assert read_sheet(tmp_path, "NINES")[1][::8] == ["unit_last", "total", "2026-02", "2026-01"]
 
     plans.rate_grid(spark, data, out_dir=tmp_path, totals=False, **options)
-    assert [row[::7] for row in read_sheet(tmp_path, "NINES")[1:]] == [
-        ["unit_last", "2026-02", "2026-01"],
-        ["0", "111.1", "111.1"],
-        ["2", "111.1", ""],
+    assert [[row[0], *row[7:9], *row[15:]] for row in read_sheet(tmp_path, "NINES")] == [
+        [STAMP, "TOTAL_RATE", "MEAN_MEDALS", "TOTAL_RATE", "MEAN_MEDALS"],
+        ["unit_last", "2026-02", "2026-02", "2026-01", "2026-01"],
+        ["0", "111.1", "-300.0", "111.1", "0.0"],
+        ["2", "111.1", "150.0", "", ""],
     ]
 
 
