@@ -11,6 +11,7 @@ from hallscope.llm.arrays import bounds_of, changes, ranges, run_bounds
 
 _UNFILLED = -1
 _MAX_WAVE = 1 << 16
+_MIN_COMPARISONS = 1 << 13
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -116,10 +117,13 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     pending = ours = np.flatnonzero(~reducible)
     theirs = neighbours[pending]
     while len(pending):
-        difference = eight_bytes[ours] ^ eight_bytes[theirs]
+        # The fewer comparisons are left, the further each goes in one step.
+        reach = 8 * max(_MIN_COMPARISONS // len(pending), 1)
+        steps = np.arange(0, reach, 8)[:, None]
+        difference = eight_bytes[np.minimum(ours + steps, n)] ^ eight_bytes[np.minimum(theirs + steps, n)]
         equal_bytes = np.bitwise_count((difference - np.uint64(1)) & ~difference) // 8
-        agreed = np.minimum(equal_bytes, n - np.maximum(ours, theirs))
-        ends[pending] = ours + agreed
-        going = np.flatnonzero(agreed == 8)
-        pending, ours, theirs = pending[going], ours[going] + 8, theirs[going] + 8
+        agreed = np.where(difference == 0, reach, steps + equal_bytes).min(axis=0)
+        ends[pending] = ours + (agreed := np.minimum(agreed, n - np.maximum(ours, theirs)))
+        going = np.flatnonzero(agreed == reach)
+        pending, ours, theirs = pending[going], ours[going] + reach, theirs[going] + reach
     return np.maximum.accumulate(ends) - np.arange(n, dtype=np.int32)
