@@ -64,3 +64,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if climbed.where(~F.col("is_own") | F.col("grandparent").isNotNull()).isEmpty():
             return merged.rows.select("node", F.col("parent").alias("component_id"))
         pointers, earlier = climbed.select("node", F.coalesce("grandparent", "parent").alias("parent")), merged
+
+
+def with_component_ids(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each stored ``node`` its component's ``root`` node, and its least ``first_id`` as ``component_id``."""
+    roots = connected_components(links).withColumnRenamed("component_id", "root")
+    members = points.select("node", "first_id").join(roots.union(roots.select("root", "root").distinct()), "node")
+    least = Step(members.groupBy("root").agg(F.min("first_id").alias("component_id"))).rows
+    return (
+        points.join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(least, "root", "left")
+        .withColumn("component_id", F.coalesce("component_id", "first_id"))
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hallscope.llm.arrays import run_bounds, scramble
-from hallscope.llm.components import connected_components, spanning_stars
+from hallscope.llm.components import spanning_stars, with_component_ids
 from hallscope.llm.steps import Step
 from hallscope.llm.tasks import Batches, Rows, map_batches, whole_groups
 
@@ -99,9 +99,9 @@ def _hash(index: CrossPolytopeIndex, batches: Batches) -> Iterator[Rows]:
 
 
 def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> DataFrame:
-    """Which ``point`` ``visits`` or ``resides`` in which ``tile``. A full bucket is a grid of visitors by residents."""
-    entries = points.select("point", "label", F.posexplode("buckets").alias("place", "code")).select(
-        "point",
+    """Which ``node`` ``visits`` or ``resides`` in which ``tile``. A full bucket is a grid of visitors by residents."""
+    entries = points.select("node", "label", F.posexplode("buckets").alias("place", "code")).select(
+        "node",
         F.xxhash64("label", "code").alias("bucket"),
         F.floor(F.col("place") / index.n_probes).cast("int").alias("table"),
         (F.col("place") % index.n_probes == 0).alias("is_home"),
@@ -112,7 +112,7 @@ def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> Data
         .where("n_visitors > 1 AND n_residents > 0")
     )
     n_rows, n_columns = F.ceil(F.col("n_visitors") / tile_size), F.ceil(F.col("n_residents") / tile_size)
-    row, column, cell = F.pmod(F.xxhash64("point"), n_rows), F.pmod(F.xxhash64("point"), n_columns), F.col("cell")
+    row, column, cell = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns), F.col("cell")
     along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
     along_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
     cells = F.when(F.col("is_home"), F.array_union(along_row, along_column)).otherwise(along_row)
@@ -120,14 +120,14 @@ def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> Data
         entries.join(grids.rows, "bucket")
         .withColumn("cell", F.explode(cells))
         .select(
-            *("point", "table", F.xxhash64("bucket", "cell").alias("tile")),
+            *("node", "table", F.xxhash64("bucket", "cell").alias("tile")),
             (F.floor(cell / n_columns) == row).alias("visits"),
             (F.col("is_home") & (cell % n_columns == column)).alias("resides"),
         )
     )
 
 
-def _first_meetings(buckets: np.ndarray, table: int, points: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _first_meetings(buckets: np.ndarray, table: int, nodes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Of the pairs (visitor, resident) of a table, those that no earlier table has, and each in one direction."""
 
     def meet(visitors: np.ndarray, residents: np.ndarray, where: int) -> np.ndarray:
@@ -138,14 +138,14 @@ def _first_meetings(buckets: np.ndarray, table: int, points: np.ndarray, pairs:
         for direction in (1, -1):
             if pairs.size:
                 pairs = pairs.compress(~meet(*pairs[::direction], earlier), axis=1)
-    return pairs.compress((points[pairs[0]] < points[pairs[1]]) | ~meet(*pairs[::-1], table), axis=1)
+    return pairs.compress((nodes[pairs[0]] < nodes[pairs[1]]) | ~meet(*pairs[::-1], table), axis=1)
 
 
 def _verify(index: CrossPolytopeIndex, threshold: float, batches: Batches) -> Iterator[Rows]:
-    """Rows are either a ``point`` with a part of its ``n_links``, or a link from ``node`` to ``parent``."""
+    """A row has either a part of a ``node``'s ``n_links``, or a link to a ``parent``."""
     for batch in whole_groups(batches, "tile", 8 << 20):
-        names = ("point", "node", "copies", "table", "visits", "resides")
-        points, nodes, copies, tables, visits, resides = (np.asarray(batch[name]) for name in names)
+        names = ("node", "copies", "table", "visits", "resides")
+        nodes, copies, tables, visits, resides = (np.asarray(batch[name]) for name in names)
         buckets = batch["buckets"].flatten().to_numpy().reshape(-1, index.n_tables, index.n_probes)
         n_links, forest = np.zeros(batch.num_rows, np.int64), [np.empty((2, 0), np.int64)]
         for first, stop in pairwise(run_bounds(batch["tile"].to_numpy())):
@@ -155,10 +155,11 @@ def _verify(index: CrossPolytopeIndex, threshold: float, batches: Batches) -> It
             if is_close.any():
                 rows, columns = np.nonzero(is_close)
                 pairs = np.stack((visitors[rows], residents[columns]))
-                pairs = first + _first_meetings(buckets[first:stop], tables[first], points[first:stop], pairs)
+                pairs = first + _first_meetings(buckets[first:stop], tables[first], nodes[first:stop], pairs)
                 np.add.at(n_links, pairs.ravel(), copies[pairs[::-1].ravel()])
-                forest.append(nodes[pairs] if pairs.shape[1] < stop - first else np.stack(spanning_stars(*nodes[pairs])))
-        yield {"point": points[n_links > 0], "n_links": n_links[n_links > 0]}
+                is_sparse = pairs.shape[1] < stop - first
+                forest.append(nodes[pairs] if is_sparse else np.stack(spanning_stars(*nodes[pairs])))
+        yield {"node": nodes[n_links > 0], "n_links": n_links[n_links > 0]}
         yield dict(zip(("node", "parent"), spanning_stars(*np.hstack(forest))))
 
 
@@ -181,9 +182,8 @@ def near_duplicate_vectors(
     bucket is capped. Identical vectors collapse before the search and are always linked.
 
     A row links with nothing if its id, label or ``embedding`` is null, or if the vector is empty, zero or
-    has a null or non-finite component. Vectors of different lengths are not compared. Repeated rows
-    count as other rows, and linkable rows with one id share a component. No rows give no rows. Other
-    columns are ignored.
+    has a null or non-finite component. Vectors of different lengths are not compared. Rows that repeat
+    an id, or a whole row, count as other rows. No rows give no rows. Other columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -191,21 +191,19 @@ def near_duplicate_vectors(
     distinct = (
         rows.where(_is_comparable())
         .groupBy("label", "embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("point", F.monotonically_increasing_id())
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     schema = StructType([*distinct.schema, *StructType.fromDDL("buckets ARRAY<BIGINT>")])
     points = Step(map_batches(distinct, partial(_hash, index), schema)).rows
-    tiles = _tiles(points, index, tile_size).join(points.drop("label"), "point")
-    verify, schema = partial(_verify, index, threshold), "point BIGINT, n_links BIGINT, node BIGINT, parent BIGINT"
+    tiles = _tiles(points, index, tile_size).join(points.drop("label"), "node")
+    verify, schema = partial(_verify, index, threshold), "node BIGINT, n_links BIGINT, parent BIGINT"
     findings = Step(map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), verify, schema)).rows
+    counts = findings.dropna(subset="n_links").groupBy("node").agg(F.sum("n_links").alias("n_links"))
     results = Step(
-        points.join(findings.dropna(subset="point").groupBy("point").agg(F.sum("n_links").alias("n")), "point", "left")
-        .join(connected_components(findings.select("node", "parent")), "node", "left")
-        .select(
-            *("label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")),
-            F.coalesce("component_id", "node").alias("component_id"),
-        )
+        with_component_ids(points, findings.select("node", "parent"))
+        .join(counts, "node", "left")
+        .select("label", "embedding", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"), "component_id")
     )
     linked = rows.where(_is_comparable()).join(results.rows, ["label", "embedding"])
     alone = rows.where(~_is_comparable()).select("vec_id", F.lit(0), "vec_id")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.llm.arrays import ranges
-from hallscope.llm.components import connected_components
+from hallscope.llm.components import with_component_ids
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
 from hallscope.llm.steps import Step
 from hallscope.llm.tasks import Batches, Rows, map_batches, text_slices
@@ -111,20 +111,18 @@ def hamming_links(
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = Step(fingerprints(documents, shingle_words)).rows
-    points = Step(prints.groupBy("fingerprint").agg(F.min("key.doc_id").alias("node")).dropna()).rows
-    components = connected_components(hamming_links(points, max_distance, max_distance // 2 + 1))
-    labels = points.join(components, "node", "left")
-    labels = labels.select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    component = F.when(F.col("key.doc_id").isNotNull(), F.col("component_id"))
-    return prints.join(labels, "fingerprint", "left").withColumn("component_id", component)
+    points = Step(prints.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first_id"))).rows
+    points = points.withColumn("node", F.col("fingerprint"))
+    labels = with_component_ids(points, hamming_links(points, max_distance, max_distance // 2 + 1))
+    return prints.join(labels.select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
 
     Equal fingerprints collapse before the search, so copies cost a row each and never a pair. Null
-    and wordless texts share fingerprint zero and link like any other. Every row comes back, repeated
-    ones too; rows with the same id are in the same component, and a row without an id is in none.
+    and wordless texts share fingerprint zero and link like any other. Every row comes back and is judged
+    by its own text, also if its id is repeated or null; a component without any id has a null one.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     return _grouped(documents, shingle_words, max_distance).select("key.doc_id", "fingerprint", "component_id")
@@ -133,14 +131,12 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each group of :func:`simhash_groups`, the one with the smallest id, with all its columns.
 
-    If several rows have that id, a hash of their content picks one. Rows without an id are in no group, and stay.
+    If several rows have that id, a hash of their content picks one. A row without an id stays only if
+    its whole group lacks one.
     """
     leaders = _grouped(documents, shingle_words, max_distance).where("key.doc_id <=> component_id")
-    winners = Step(
-        leaders.groupBy("component_id", F.when(F.isnull("component_id"), F.col("key")))
-        .agg(F.min("key").alias("key"), (F.count("component_id") > 1).alias("is_tied"))
-        .select("key", "is_tied")
-    ).rows
+    winners = leaders.groupBy("root").agg(F.min("key").alias("key"), (F.count("*") > 1).alias("is_tied"))
+    winners = Step(winners.drop("root")).rows
     kept = documents.select(document_key(), F.struct("*").alias("row")).join(winners, "key")
     if not winners.where("is_tied").isEmpty():
         one_each = first_per_key(kept.where("is_tied"), ["key"], [F.xxhash64(F.col("row").cast("string"))])

@@ -28,10 +28,10 @@ def plain_components(nodes, links):
 
 def plain_groups(rows):
     prints = [(name, plain_fingerprint(text)) for name, text in rows]
-    named = [row for row in prints if row[0] is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(named, 2) if (x ^ y).bit_count() <= 2]
-    components = plain_components([name for name, _ in named], links)
-    return [(name, fingerprint, components.get(name)) for name, fingerprint in prints]
+    links = [(x, y) for (_, x), (_, y) in combinations(prints, 2) if (x ^ y).bit_count() <= 2]
+    roots = plain_components([bits for _, bits in prints], links)
+    least = {roots[bits]: name for name, bits in sorted(row for row in prints if row[0] is not None)[::-1]}
+    return [(name, bits, least.get(roots[bits])) for name, bits in prints]
 
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, medium_data):
@@ -51,7 +51,8 @@ def test_the_index_finds_every_close_pair_also_in_crowded_buckets(spark, distanc
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(4)]
     bits = [0, 1, 2, 20, 21, 31, 32, 42, 43, 62, 63]
-    values = list({rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(bits, rng.randrange(6))) for _ in range(300)})
+    flips = [sum(1 << bit for bit in rng.sample(bits, rng.randrange(6))) for _ in range(300)]
+    values = list({rng.choice(centres) ^ flip for flip in flips})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     points = spark.createDataFrame(list(enumerate(signed)), "node BIGINT, fingerprint BIGINT")
     found = {tuple(sorted(link)) for link in hamming_links(points, distance, n_segments, max_bucket).collect()}
@@ -71,7 +72,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     given = documents(spark, [*ODD_ROWS, (8, prose(7, 120))])
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert bag(kept.select("doc_id").collect()) == bag([name] for name in (1, 4, 5, -6, 7, None, None, 2**62))
+    assert bag(kept.select("doc_id").collect()) == bag([name] for name in (1, 4, 5, -6, 7, 7, None, 2**62))
 
 
 def test_no_rows(spark):
