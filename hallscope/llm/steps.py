@@ -1,6 +1,9 @@
 """Intermediate tables of the long jobs, kept in the shared folder so that a lost executor costs one step at most."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hallscope.storage import ScratchFolder
 
@@ -15,6 +18,19 @@ _PARQUET_OPTIONS = {
 }
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Only whoever turns the setting on turns it off again, so jobs in several threads never leave it on."""
+    was_off = spark.conf.get(_DROP_SHUFFLE_FILES) != "true"
+    if was_off:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+
+
 class Step:
     """The ``rows`` of a frame, computed once and stored.
 
@@ -26,12 +42,8 @@ class Step:
         spark = frame.sparkSession
         self._folder = folder or ScratchFolder(spark)
         self._partition_by = partition_by
-        before = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
+        with _dropping_shuffle_files(spark):
             frame.write.options(**_PARQUET_OPTIONS).parquet(self._folder.path, "append", partition_by)
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
