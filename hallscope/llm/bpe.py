@@ -48,7 +48,7 @@ def _spellings(definition: dict) -> dict[int, bytes]:
 
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras = list(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
     extras += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     extras += [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
@@ -95,7 +95,8 @@ class Merges:
             # Of equal merges the leftmost is made first.
             is_left = self._made_at[lefts] > self._made_at[rights]
             until = np.where(is_left, self._made_at[lefts], self._made_at[rights] + 1)
-            lefts, rights = np.where(is_left, self._rights[lefts], lefts), np.where(is_left, rights, self._lefts[rights])
+            lefts = np.where(is_left, self._rights[lefts], lefts)
+            rights = np.where(is_left, rights, self._lefts[rights])
         return apart
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -156,7 +157,8 @@ class Merges:
             following[at] = following[following[at]]
             preceding[following[at]] = at
             for first, second in ((preceding[at], at), (at, following[at])):
-                if first >= 0 and second < n and (pair := tokens[first] * self._n_tokens + tokens[second]) in self._pairs:
+                pair = tokens[first] * self._n_tokens + tokens[second] if first >= 0 and second < n else -1
+                if pair in self._pairs:
                     heappush(queue, (self._pairs.get_loc(pair), first, tokens[first], tokens[second]))
         word[:] = tokens
 

@@ -48,8 +48,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _anchor_runs(min_bytes: int, slack: int, seed: int, batches: Batches) -> Iterator[Rows]:
     """Runs of consecutive windows with one anchor, which ``recurs`` if it stands twice in the run itself."""
     gram, base = min_bytes - slack, int(scramble(np.array([256]), seed)[0]) | 1
-    codes = scramble(np.arange(256), seed)
-    powers, inverses = (np.cumprod(np.full(_HASH_BLOCK + min_bytes, x, np.uint64)) for x in (base, pow(base, -1, 2**64)))
+    codes, longest = scramble(np.arange(256), seed), _HASH_BLOCK + min_bytes
+    powers, inverses = (np.cumprod(np.full(longest, factor, np.uint64)) for factor in (base, pow(base, -1, 2**64)))
     for batch in text_slices(batches, 4 << 20):
         data, bounds = flat_bytes(batch["text"])
         edges = np.union1d(bounds, bounds - min_bytes + 1)

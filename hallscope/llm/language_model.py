@@ -102,7 +102,7 @@ def _distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.
     return [column[examples] for column in columns], places
 
 
-def _ngrams(sweep: _Sweep, tokens: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+def _ngrams(sweep: _Sweep, tokens: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
     """A block's distinct n-grams, newest word first, after their franchises; and each token's place among them."""
     columns = [tokens]
     for _ in range(sweep.model.order - 1):
@@ -234,7 +234,8 @@ def _reseat_franchise(sweep: _Sweep, post: Post) -> Iterator[Rows]:
         tables, free = np.minimum(customers, 1), np.flatnonzero(customers > 1)
         weight = sweep.model.levels[level - 1].strength + seatings[level - 1].all_customers
         in_parent = (rng.standard_gamma(chances[level - 1] * weight) / weight)[franchise.parents[level][free]]
-        tables[free] = sweep.model.levels[level].reseat(rng, customers[free], seatings[level].all_tables[free], in_parent)
+        all_tables = seatings[level].all_tables[free]
+        tables[free] = sweep.model.levels[level].reseat(rng, customers[free], all_tables, in_parent)
         return tables
 
     yield from franchise.seat(post, sweep.number + 1, gibbs_step)
@@ -328,7 +329,8 @@ def score_documents(
     blocks.drop("words")
     train_tokens, n_types = vocabulary.figures(2)
     sweep = replace(sweep, train_tokens=train_tokens, n_types=n_types, root_tables=n_types)
-    counted = Mail(deliver(partial(_count_ngrams, sweep), blocks.of("documents", "codes", "asked"), vocabulary.of("ids")))
+    coded = blocks.of("documents", "codes", "asked")
+    counted = Mail(deliver(partial(_count_ngrams, sweep), coded, vocabulary.of("ids")))
     blocks.drop("codes", "asked")
     vocabulary.drop("ids")
     franchises = Mail(deliver(partial(_open_franchise, sweep), counted.of("ngrams")))

@@ -55,7 +55,7 @@ class PassageSearch:
 
 
 def _windows(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
-    """In bytes: where a window's shortest subsequences may start, from ``start`` to ``last``, and where they ``end``."""
+    """In bytes, a window's shortest subsequences begin from ``start`` to ``last``, and reach up to ``end``."""
     for batch in text_slices(batches):
         words = Words(batch["text"])
         shingles = shingle_hashes(words.hashes(), search.shingle_words)
@@ -78,11 +78,10 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> Step:
     """Each window that is not the earliest of its min-hash, beside that ``source``."""
     windows = Step(map_batches(texts, partial(_windows, search), _WINDOWS))
     placed = windows.rows.select("signature", "hash_no", F.struct("key", "start", "last", "end").alias("place"))
-    earliest = Step(
-        placed.groupBy("signature").agg(F.min("place").alias("source"), F.count("*").alias("n_alike")).where("n_alike > 1")
-    )
+    groups = placed.groupBy("signature").agg(F.min("place").alias("source"), F.count("*").alias("n_alike"))
+    earliest = Step(groups.where("n_alike > 1"))
     later = placed.join(earliest.rows, "signature").where("place != source")
-    collisions = Step(later.select("place.*", "hash_no", "source", (F.col("n_alike") > 2).alias("has_peers")).distinct())
+    collisions = Step(later.selectExpr("place.*", "hash_no", "source", "n_alike > 2 AS has_peers").distinct())
     windows.drop()
     earliest.drop()
     return collisions
@@ -182,7 +181,8 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
         return np.searchsorted(addresses, (rows << 32) + batch[column].flatten().field(field).to_numpy())
 
     def spans(firsts: np.ndarray, stops: np.ndarray) -> Rows:
-        return {"key": batch["key"].take(word_rows[firsts]), "start": words.starts[firsts], "end": words.ends[stops - 1]}
+        keys = batch["key"].take(word_rows[firsts])
+        return {"key": keys, "start": words.starts[firsts], "end": words.ends[stops - 1]}
 
     candidates = batch["candidates"].flatten()
     extents = zip(words_at("candidates", "start"), words_at("candidates", "end"))

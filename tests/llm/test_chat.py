@@ -25,7 +25,8 @@ def test_each_participant_plays_the_assistant_once(spark):
         "<|im_start|>assistant\nBye<|im_end|>\n"
     )
     assert views["bo"].turn_mask == [False, False, True, False, True] and views["bo"].n_loss_chars == 25
-    assert {me: trained_on(row) for me, row in views.items()} == {"Ann Lee": ["Hi 🙂"], "bo": ["Yo", "Bye"], "cy": ["Hey"]}
+    expected = {"Ann Lee": ["Hi 🙂"], "bo": ["Yo", "Bye"], "cy": ["Hey"]}
+    assert {me: trained_on(row) for me, row in views.items()} == expected
 
 
 def test_nulls_ties_repeats_and_forged_markers(spark):

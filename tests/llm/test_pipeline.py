@@ -2,7 +2,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hallscope.llm.queries import BYTE_TOKENIZER
@@ -11,14 +10,16 @@ from tests.llm.test_tokens import library
 
 
 def with_metadata(frame):
-    return frame.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
+    return frame.selectExpr("*", "'en' AS lang", "CAST(NULL AS STRING) AS source", "0L AS n_chars")
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 80) for n in range(200)} | {200: prose(200, 20_000)}
     junk = {n: prose(n, 80).replace(" ", "### ") for n in range(300, 320)}
-    planted = {400: "too short", 401: None, 402: clean[5], 403: edited(clean[200], 7), 404: f"{prose(404, 60)} {clean[6]}"}
-    with_metadata(documents(spark, list((clean | junk | planted).items()))).write.parquet(f"{tmp_path}/documents.parquet")
+    planted = {400: "too short", 401: None, 402: clean[5], 403: edited(clean[200], 7)}
+    planted[404] = f"{prose(404, 60)} {clean[6]}"
+    given = with_metadata(documents(spark, list((clean | junk | planted).items())))
+    given.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(n, 1) for n in range(180)] + [(n, 0) for n in range(300, 310)]
     spark.createDataFrame(labels, "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
     ids = defaultdict(list)

@@ -24,9 +24,9 @@ from hallscope.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_rows
 
 PARTS = [
-    *["The", " quick", "brown", "aaaa", "'s", "'LL", "'", "12", "３", ".", "!!", "<", "|", "-" * 9, "\x00", "\x01", "\x1c"],
+    *["The", " quick", "brown", "aaaa", "'s", "'LL", "'", "12", "３", ".", "!!", "<", "|", "-" * 9],
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", " ", "　", "é", "é", "̸", "ΟΔΟΣ", "日本", "🙂"],
-    *["࢏", "\U00011de0", "<|endoftext|>", "<|startoftext|>"],
+    *["࢏", "\U00011de0", "\x00", "\x01", "\x1c", "<|endoftext|>", "<|startoftext|>"],
 ]
 
 
@@ -183,9 +183,10 @@ def test_the_packing_query_places_each_id_once_with_little_padding(spark, medium
 
 
 def test_odd_rows_pack_in_many_pools_and_assemble(spark):
-    pieces = pack_documents(documents(spark, ODD_ROWS), tokenizer_file(BYTE_TOKENIZER), 1, Packing(256), pool_pieces=300)
+    pieces = pack_documents(documents(spark, ODD_ROWS), tokenizer_file(BYTE_TOKENIZER), 1, Packing(256), 300)
     placed = pieces.collect()
-    assert sum(assert_gapless(placed, 256).values()) == sum(len(library_ids(BYTE_TOKENIZER, t)) + 1 for _, t in ODD_ROWS)
+    n_tokens = sum(len(library_ids(BYTE_TOKENIZER, text)) + 1 for _, text in ODD_ROWS)
+    assert sum(assert_gapless(placed, 256).values()) == n_tokens
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 256, pad_id=7).collect()}
     for piece in placed:
         assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)
