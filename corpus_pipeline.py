@@ -29,7 +29,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group whose SimHash fingerprints lie 2 bits apart at most.
 
-    Null and wordless texts form one group, and so do repeated rows. Rows without an id stay.
+    Null and wordless texts form one group, and so do repeated rows. A null id loses to any other.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
