@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from hallscope.llm.__main__ import QUERIES, main
 from hallscope.llm.queries import BYTE_TOKENIZER
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.llm.test_tokens import library
@@ -44,3 +45,8 @@ def test_cutting_recounts_characters_and_packing_takes_odd_rows(spark, small_dat
     assert cut.where("doc_id = 8").select("text", "n_chars").collect() == [("é ", 2)]
     assert corpus_pipeline.pack_sequences(spark, cut, small_data).where("start = 0").count() == len(ODD_ROWS) + 1
     assert corpus_pipeline.pack_sequences(spark, cut.limit(0), small_data).count() == 0
+
+
+def test_the_command_line_offers_every_query(spark, small_data, tmp_path):
+    main(["chat_perspectives", "--data", small_data, "--save", f"{tmp_path}/out"])
+    assert len(QUERIES) == 10 and spark.read.parquet(f"{tmp_path}/out").count() > 0
