@@ -30,7 +30,7 @@ def header_positions(header: str, headings: Mapping[str, str]) -> Column:
 
 
 def text_field(text: Column) -> Column:
-    """Any text as one CSV field; null is empty. A record is one line, so a line break, and only that, becomes a space."""
+    """Any text as one CSV field, null being empty. A record is one line, so a line break becomes a space."""
     plain = F.coalesce(text.cast("string"), F.lit(""))
     escaped = F.replace(F.regexp_replace(plain, r"\r?\n", " "), F.lit('"'), F.lit('""'))
     return F.when(plain.rlike(r'^#|[",\p{Cntrl}]'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(plain)

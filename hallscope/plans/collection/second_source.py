@@ -73,7 +73,8 @@ def second_source_load(spark: SparkSession, data: Data, *, out_dir: str | None =
     """
     given, store, key = Tables(spark, data), Store(spark, workspace(spark, out_dir), data), list(UNIT_DAY)
     rows, days = materialize_with(parse_unit_lists(given["unit_lists"]), distinct_days())
-    status = F.when(F.isnull("is_known"), "unknown_hall").when(F.length("model_name") > 0, "added").otherwise("no_model")
+    has_model = F.length("model_name") > 0
+    status = F.when(F.isnull("is_known"), "unknown_hall").when(has_model, "added").otherwise("no_model")
     gaps, n_usable = materialize_with(
         apply_aliases(_newest(rows), given["model_aliases"])
         .join(given.results_on_dates(days).hint("merge"), key, "left_anti")

@@ -177,11 +177,13 @@ def test_the_second_source_fills_only_gaps_and_only_once(spark, tmp_path):
         return number, hall_id, day("2026-03-01"), moment(hour), model_name, texts
 
     newest = capture(1, 1, 2, "alias", (1, 10), (2, 20), (2, 21), ("?", 0))
-    lists = [newest, newest, capture(2, 1, 1, "old", (2, 22)), capture(3, 9, 1, "x", (3, 30)), capture(4, 1, 1, "", (4, 40))]
+    lists = [newest, newest, capture(2, 1, 1, "old", (2, 22))]
+    lists += [capture(3, 9, 1, "x", (3, 30)), capture(4, 1, 1, "", (4, 40))]
     aliases = [("alias", "unseen"), ("unseen", "never")]
     data = write_tables(tmp_path / "base", results=[STORED], unit_lists=lists, model_aliases=aliases)
     for _ in range(2):
-        gaps = tuples(plans.second_source_load(spark, data, out_dir=tmp_path), "unit_no", "status", "model_name", "game")
+        loaded = plans.second_source_load(spark, data, out_dir=tmp_path)
+        gaps = tuples(loaded, "unit_no", "status", "model_name", "game")
         assert gaps == [(2, "added", "unseen", 20), (3, "unknown_hall", "x", 30), (4, "no_model", "", 40)]
         assert tuples(Store(spark, tmp_path, data)["results"], "unit_no", "game") == [(1, None), (2, 20)]
     reasons = tuples(spark.read.parquet(f"{tmp_path}/quarantine/unit_lists"), "reason")

@@ -97,7 +97,7 @@ def test_halls_on_the_fallback_plan_look_into_different_copies_of_it(spark):
         frame(spark, [(hall, str(hall), 1) for hall in range(40)], SCHEMAS["halls"]),
         frame(spark, [(FALLBACK_PLAN, '[{"area": "a", "start": 1, "end": 999}]')], SCHEMAS["area_maps"]),
     )
-    sizes = [row["count"] for row in seat_lookups(*given).groupBy("map_file", "copy", "bits", "block").count().collect()]
+    sizes = [row[-1] for row in seat_lookups(*given).groupBy("map_file", "copy", "bits", "block").count().collect()]
     assert sum(sizes) == 80 and max(sizes) < 20
     assert set(tuples(place_seats(*given), "unit_no", "area")) == {(1, "a"), (5000, OTHER_AREA)}
 

@@ -99,7 +99,8 @@ def test_rolling_sums_skip_days_that_all_lack_and_break_on_days_that_one_lacks(r
     expected = [("1", 14, 2, 2), ("2", 14, 2, 2), ("3", 0, 1, 2), ("4", None, 0, 1), ("total", 22, None, 5)]
     assert [row[1:] for row in islands[-5:]] == expected
     assert {row[2] for row in islands[:-5]} == {None}
-    units = run(plans.rolling_medal_ranks, results, "play_date unit_no rolling3 rolling5 rolling7 rank1 rank3 rank5 rank7")
+    columns = "play_date unit_no rolling3 rolling5 rolling7 rank1 rank3 rank5 rank7"
+    units = run(plans.rolling_medal_ranks, results, columns)
     expected = [(6, 10, 14, 3, 3, 2, 2)] * 2 + [(0, 0, 0, 2, 2, 1, 1), (-3, None, None, 1, 1, 0, 0)]
     assert [row[2:] for row in units[-4:]] == expected
 
@@ -126,7 +127,8 @@ def test_central_intervals_are_exact_quantiles(run):
         sums = list(accumulate(binomial(hits, spins, BIG) for hits in range(60)))
         for level in (50, 60, 70, 80, 90):
             low, high = (sum(total < share for total in sums) for share in (0.5 - level / 200, 0.5 + level / 200))
-            expected.append((spins, level, low, high, spins / low if low else None, sum(low <= n <= high for n in counts)))
+            n_inside = sum(low <= bb <= high for bb in counts)
+            expected.append((spins, level, low, high, spins / low if low else None, n_inside))
     results = [result(bb, game=spins, bb=bb) for spins, counts in days.items() for bb in counts]
     found = run(plans.bonus_central_intervals, results, "game level_pct low_count high_count worst_odds n_inside")
     assert_same_rows(found, expected)
@@ -184,7 +186,8 @@ def test_a_missing_or_unscored_day_breaks_the_carryover(run):
 
 def test_halls_with_equal_means_share_a_rank(run):
     results = [result(1, hall=hall, **HIGH) for hall in (1, 2, 3, 9)] + [result(2, **LOW), result(2, hall=2, game=None)]
-    found = run(plans.hall_high_setting_ranking, results, "hall_id n_results mean_game n_scored mean_p6 prefecture_rank")
+    columns = "hall_id n_results mean_game n_scored mean_p6 prefecture_rank"
+    found = run(plans.hall_high_setting_ranking, results, columns)
     assert found == [(1, 2, 561_000, 2, 0.5, 3), (2, 2, 127_000, 1, 1.0, 1), (3, 1, 254_000, 1, 1.0, 1)]
 
 
@@ -263,7 +266,8 @@ def test_lines_that_are_idle_in_the_second_column_are_dropped_but_still_counted(
 def test_the_history_orders_models_by_their_newest_day(run):
     results = [result(1), result(3, model=2), result(99, march(2), model=2), result(5, march(2), model=2)]
     lines = run(plans.history_sheet_layout, results, "line_no line_kind unit_no")
-    assert [unit or kind for _, kind, unit in lines] == [5, "area_gap", 99, "area_gap", "model_gap", 1, "area_gap", "model_gap"]
+    expected = [5, "area_gap", 99, "area_gap", "model_gap", 1, "area_gap", "model_gap"]
+    assert [unit or kind for _, kind, unit in lines] == expected
 
 
 def test_picks_are_the_three_installed_seats_that_paid_least_in_a_week(run):
@@ -308,7 +312,8 @@ def test_gaps_in_the_calendar(run):
     results = [result(1, march(18), None, model=9, game=None), result(1, march(21), 30), result(2, march(21), model=2)]
     missing = run(plans.missing_dates, results, "hall_id missing_date n_missing")
     assert len(missing) == 233 + 2 * 235 and missing[228:233] == [(1, march(n), 233) for n in (17, 19, 20, 22, 23)]
-    assert run(plans.backfill_worklist, results, "gap_start days_ago period_days") == [(march(19), 4, 2), (march(22), 1, 2)]
+    found = run(plans.backfill_worklist, results, "gap_start days_ago period_days")
+    assert found == [(march(19), 4, 2), (march(22), 1, 2)]
     found = run(plans.stored_days, results, "play_date n_rows n_models medal_rate")
     assert found == [(march(18), 1, 1, None), (march(21), 2, 2, 1.05)]
     assert run(plans.extract_summary, results)[:2] == [
@@ -319,7 +324,8 @@ def test_gaps_in_the_calendar(run):
 
 def test_short_days_are_small_against_both_sides(run):
     sizes = {1: [2, 5, 5, 2, 2, 5, 5, 3], 2: [40, 40, 37, 40, 20, 20, 20]}
-    results = [result(u, march(n), hall=hall) for hall in sizes for n, size in enumerate(sizes[hall], 1) for u in range(size)]
+    days = [(hall, march(n), size) for hall in sizes for n, size in enumerate(sizes[hall], 1)]
+    results = [result(unit, played, hall=hall) for hall, played, size in days for unit in range(size)]
     assert run(plans.short_days, results) == [(1, march(4), 2, 5, 3), (1, march(5), 2, 5, 3)]
 
 
@@ -370,12 +376,13 @@ def test_the_second_source_is_held_against_the_store(run):
 
     results, lists = [result(1), result(2, medals=5), result(3, rb=None)], [capture(1, 2, 100), capture(2, 1, 9)]
     found = run(plans.second_source_reconcile, results, "unit_no status medals_diff rb_diff", unit_lists=lists * 2)
-    assert found == [(1, "equal", 0, 0), (2, "differs", -5, 0), (3, "incomplete", 0, None), (4, "not_stored", None, None)]
+    assert found[:2] == [(1, "equal", 0, 0), (2, "differs", -5, 0)]
+    assert found[2:] == [(3, "incomplete", 0, None), (4, "not_stored", None, None)]
 
 
 def test_a_page_s_address_and_title_are_read_apart(run):
     url = "https://halldata.example/2026-3-9-a-%e5-data-b-data/#top"
-    pages = [(url, page("2026/03/09 A&amp;B", [])), (url, page("2026/13/45 C", [])), ("https://elsewhere.example", None)]
+    pages = [(url, page("2026/03/09 A&amp;B", [])), (url, page("2026/13/45 C", [])), ("elsewhere", None)]
     assert run(plans.page_identity, saved_pages=numbered(("北県", url, moment(0), html) for url, html in pages)) == [
         (1, "2026-03-09", "A_%E5_DATA_B", "2026-03-09", "A&B", True),
         (2, "2026-03-09", "A_%E5_DATA_B", "2026-13-45", "C", False),
