@@ -50,23 +50,23 @@ def _filed_ranges(area_maps: DataFrame) -> DataFrame:
     )
 
 
-def seat_lookups(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
+def seat_lookups(seats: DataFrame, halls: DataFrame, area_maps: DataFrame, *of_hall: str) -> DataFrame:
     """The seats of known halls, once for each ``map_file``, ``copy``, ``bits`` and ``block`` to look into."""
     sizes = F.array_distinct(F.transform(rule_widths(), _bits_for))
     plans = area_maps.select("file_name", F.struct("file_name", sizes.alias("sizes")).alias("plan"))
     fallback = plans.where(F.col("file_name") == FALLBACK_PLAN).select("plan").limit(1).scalar()
-    own_plans = halls.select("hall_id", F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("file_name"))
+    own_plans = halls.select("hall_id", *of_hall, F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("file_name"))
     plan = F.coalesce("plan", fallback).alias("plan")
     return (
-        seats.join(own_plans.join(plans, "file_name", "left").select("hall_id", plan), "hall_id")
-        .select(*seats.columns, F.col("plan.file_name").alias("map_file"), F.explode_outer("plan.sizes").alias("bits"))
+        seats.join(own_plans.join(plans, "file_name", "left").select("hall_id", *of_hall, plan), "hall_id")
+        .select("*", F.col("plan.file_name").alias("map_file"), F.explode_outer("plan.sizes").alias("bits"))
         .withColumn("copy", F.pmod(F.hash("hall_id"), _n_copies(area_maps, "map_file")))
         .withColumn("block", _block_of("unit_no"))
     )
 
 
-def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> DataFrame:
-    """Add ``map_file``, ``area`` and ``rule_pos`` to distinct rows that each name a seat.
+def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame, *of_hall: str) -> DataFrame:
+    """Add ``map_file``, ``area``, ``rule_pos`` and any columns ``of_hall`` to distinct rows that each name a seat.
 
     The first rule whose range holds the seat wins. The plan is the hall's own or else the fallback;
     ``map_file`` is null if neither exists. Seats of unknown halls are dropped.
@@ -78,12 +78,13 @@ def place_seats(seats: DataFrame, halls: DataFrame, area_maps: DataFrame) -> Dat
         & (F.col("block") == F.col("range_block"))
         & F.col("unit_no").between(F.col("start_unit"), F.col("end_unit"))
     )
+    kept = [*seats.columns, *of_hall, "map_file"]
     return (
-        seat_lookups(seats, halls, area_maps)
+        seat_lookups(seats, halls, area_maps, *of_hall)
         .join(_filed_ranges(area_maps), holds_seat, "left")
-        .groupBy(*seats.columns, "map_file")
+        .groupBy(*kept)
         .agg(F.min("rule").alias("rule"))
-        .select(*seats.columns, "map_file", F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"), "rule.rule_pos")
+        .select(*kept, F.coalesce("rule.area", F.lit(OTHER_AREA)).alias("area"), "rule.rule_pos")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hallscope.defaults import EVENT_DAYS, FAMILY, HIT_RATE, RUN_DATE
 from hallscope.functions.dates import Period, history_period, sheet_period
 from hallscope.functions.rates import summed
-from hallscope.operators.areas import with_area
+from hallscope.operators.areas import place_seats
 from hallscope.plans.collection.harvest import harvest_pages
 from hallscope.plans.loading.files import open_drop_folder
 from hallscope.plans.reports.day_of_month import RATE_SHEETS, lay_out_rates
@@ -40,14 +40,15 @@ def _extract(tables: Tables, listed: DataFrame, most_months: int, run_date: date
     rates, history = sheet_period(run_date), history_period(run_date, most_months)
     either = Period(F.when(history.start.isNotNull(), F.least(rates.start, history.start)), rates.end)
     uses = {"for_rates": rates.contains(), "for_history": history_period(run_date, F.col("extra_months")).contains()}
-    selected = (
-        tables.with_model(tables.results(either), family)
-        .join(listed, "hall_id")
+    results = tables.results(either)
+    seats = place_seats(results.select(*SEAT).distinct(), listed, tables["area_maps"], "extra_months")
+    return materialize(
+        tables.with_model(results, family)
+        .join(materialize(seats), list(SEAT))
         .withColumns(uses)
         .where("for_rates OR for_history")
-        .select(*UNIT_DAY, "model_name", *COUNTERS, *uses)
+        .select(*UNIT_DAY, "model_name", "area", *COUNTERS, *uses)
     )
-    return materialize(with_area(selected, listed, tables["area_maps"]))
 
 
 def _sheet_sources(extract: DataFrame, sheets: list[str]) -> DataFrame:

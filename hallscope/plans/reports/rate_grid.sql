@@ -1,4 +1,4 @@
--- uses: named_results, unit_areas
+-- uses: filled_results, unit_areas
 WITH sums AS (
     SELECT
         hall_id,
@@ -10,7 +10,8 @@ WITH sums AS (
         sum(medals)::BIGINT AS medals,
         sum(bb)::BIGINT AS bb,
         sum(rb)::BIGINT AS rb
-    FROM named_results
+    FROM filled_results
+    JOIN models USING (model_id)
     JOIN unit_areas USING (hall_id, unit_no)
     GROUP BY hall_id, CUBE ((area, model_name), isodow(play_date))
 )

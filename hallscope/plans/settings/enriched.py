@@ -29,8 +29,8 @@ def enrich_unit_days(
     and take the place of the whole earlier export ``enriched``.
     """
     tables = Tables(spark, data)
-    seats = place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"])
-    named_seats = materialize(tables.with_hall(seats).select(*SEAT, "hall_name", "area"))
+    seats = place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"], "hall_name")
+    named_seats = materialize(seats.select(*SEAT, "hall_name", "area"))
     days = tables.with_model(tables["results"].join(named_seats, list(SEAT)))
     scored = with_daily_figures(days, tables["model_specs"], cherry_aimed)
     scored = materialize(scored.select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area"))
