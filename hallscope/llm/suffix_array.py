@@ -56,11 +56,9 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ranked: np.ndarr
     numbers = numbers[ranked]
     spans = np.diff(leftmost, append=len(symbols) - 1)[numbers]
     differs = changes(spans)
-    doubtful, offset = np.flatnonzero(~differs), 0
-    while len(doubtful):
-        same = symbols[ranked[doubtful] + offset] == symbols[ranked[doubtful - 1] + offset]
-        differs[doubtful] = ~same
-        doubtful, offset = doubtful.compress(same & (spans[doubtful] > offset)), offset + 1
+    doubtful = np.flatnonzero(~differs)
+    ours, theirs = (symbols[ranges(ranked[places], spans[doubtful] + 1)] for places in (doubtful, doubtful - 1))
+    differs[doubtful] = np.logical_or.reduceat(ours != theirs, bounds_of(spans[doubtful] + 1)[:-1])
     names = np.empty(len(leftmost), np.int32)
     names[numbers] = np.cumsum(differs) - 1
     return names
@@ -74,17 +72,19 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     order = np.where(for_smaller, np.int32(0), np.int32(_UNFILLED))
     seed_runs = run_bounds(symbols[seeds])
     order[ranges(buckets[symbols[seeds[seed_runs[:-1]]] + 1] - np.diff(seed_runs), np.diff(seed_runs))] = seeds
-    _scan(order, np.roll(symbols * ~smaller, 1), buckets[:-1].copy())
+    runs = run_bounds(symbols)
+    _scan(order, np.roll(symbols * ~smaller, 1), buckets[:-1].copy(), runs)
     order[1:][for_smaller[1:]] = _UNFILLED
-    _scan(order[::-1], np.roll(symbols * smaller, 1), len(symbols) - buckets[1:])
+    _scan(order[::-1], np.roll(symbols * smaller, 1), len(symbols) - buckets[1:], runs)
     return order
 
 
-def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
+def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray, runs: np.ndarray) -> None:
     """Walk ``order`` and put each suffix's predecessor at the head of its bucket, ``before[suffix]``, if not zero.
 
     The walk takes all slots up to the next unfilled one in a single step. None of those can change
-    any more, so the outcome is that of taking them one by one.
+    any more, so the outcome is that of taking them one by one. Inside ``runs`` of one symbol, each step
+    would just fill the slots of the next, so those steps are taken together.
     """
     at, reach = 0, 64
     while at < len(order):
@@ -99,6 +99,13 @@ def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
         slots = heads[targets] + counter - np.maximum.accumulate(counter * changes(targets))
         order[slots] = wave[inducing[turns]] - 1
         np.maximum.at(heads, targets, slots + 1)
+        for symbol in targets[slots == at]:
+            following = order[at : heads[symbol]].astype(np.int64)
+            n_steps = (following - runs[runs.searchsorted(following, "right") - 1]).min()
+            along_runs = (following - np.arange(1, n_steps + 1)[:, None]).ravel()
+            order[heads[symbol] : heads[symbol] + len(along_runs)] = along_runs
+            heads[symbol] += len(along_runs)
+            at += len(along_runs)
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:

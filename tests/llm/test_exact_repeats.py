@@ -41,6 +41,13 @@ def test_induced_sorting_and_common_prefixes_match_plain_sorting(parts, times):
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 
+def test_long_runs_and_periods_are_sorted():
+    n = 1_000_000
+    assert np.array_equal(suffix_array(np.frombuffer(b"a" * n, np.uint8)), np.arange(n)[::-1])
+    assert np.array_equal(suffix_array(np.frombuffer(b"a" * n + b"b", np.uint8)), np.arange(n + 1))
+    assert np.array_equal(suffix_array(np.frombuffer(b"ab" * n, np.uint8))[:n], np.arange(0, 2 * n, 2)[::-1])
+
+
 def test_the_query_matches_counting_every_window(spark, small_data):
     expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in plain_removal(stored_rows(small_data), 400)]
     assert bag(suffix_array_repeats(spark, small_data).collect()) == bag(expected)
