@@ -33,6 +33,15 @@ def sums_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray
     return sums
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, in log(width) passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal half-open intervals that the given ones cover, in order."""
     order = np.argsort(starts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallscope.llm.arrays import bounds_of, changes, ranges, run_bounds, scramble
+from hallscope.llm.arrays import bounds_of, changes, ranges, run_bounds, scramble, sliding_minimum
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
 from hallscope.llm.spans import cut_spans
 from hallscope.llm.steps import Step
@@ -37,14 +37,6 @@ _FEW_RUNS = 24
 _HOME_BYTES = 8192
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _anchor_runs(min_bytes: int, slack: int, seed: int, batches: Batches) -> Iterator[Rows]:
     """Runs of consecutive windows with one anchor, which ``recurs`` if it stands twice in the run itself."""
     gram, base = min_bytes - slack, int(scramble(np.array([256]), seed)[0]) | 1
@@ -57,7 +49,7 @@ def _anchor_runs(min_bytes: int, slack: int, seed: int, batches: Batches) -> Ite
             block = data[origin : origin + _HASH_BLOCK + min_bytes - 1]
             sums = np.append(np.uint64(0), np.cumsum(codes.take(block) * powers[: len(block)]))
             grams = scramble((sums[gram:] - sums[:-gram]) * inverses[: len(sums) - gram]).view(np.int64)
-            anchors = _sliding_minimum(grams, slack + 1)
+            anchors = sliding_minimum(grams, slack + 1)
             inner_edges = edges[slice(*np.searchsorted(edges, [origin, origin + len(anchors)]))]
             cuts = np.union1d(run_bounds(anchors), inner_edges - origin)
             n_parts = -(-np.diff(cuts) // min_bytes)

@@ -6,8 +6,9 @@
 4. Candidates are verified by the Jaccard similarity of their shingles, and trimmed to what matches.
 
 The earliest window of a min-hash may hold a mere fragment of what two later documents share. The
-subsequences which that can affect are therefore also matched with each other by their content, so
-that no exact repeat is lost.
+subsequences which that can affect are therefore matched with each other too: by their content, so that
+no exact repeat is lost, and by steps 2 to 4 again with the min-hashes of both their ends as signature,
+which no fragment has.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.llm.arrays import ranges, scramble
+from hallscope.llm.arrays import changes, ranges, scramble, sliding_minimum
 from hallscope.llm.compact_windows import cartesian_windows, shingle_hashes
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
 from hallscope.llm.spans import cut_spans
@@ -29,7 +30,10 @@ from hallscope.llm.tasks import Batches, Rows, map_batches, text_slices
 from hallscope.llm.words import Words
 
 _WINDOWS = f"signature BIGINT, hash_no TINYINT, key {KEY_TYPE}, start INT, last INT, end INT"
-_FINDINGS = f"key {KEY_TYPE}, start INT, end INT, source_id BIGINT, similarity DOUBLE, digest BINARY"
+_FINDINGS = f"{_WINDOWS}, source_id BIGINT, similarity DOUBLE, digest BINARY"
+_END_HASHES = 2
+# Verification looks this many bytes beyond a candidate, where a passage may go on without a collision.
+_MARGIN = 64
 
 
 @dataclass(frozen=True)
@@ -74,15 +78,13 @@ def _windows(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
             }
 
 
-def _collisions(texts: DataFrame, search: PassageSearch) -> Step:
-    """Each window that is not the earliest of its min-hash, beside that ``source``."""
-    windows = Step(map_batches(texts, partial(_windows, search), _WINDOWS))
-    placed = windows.rows.select("signature", "hash_no", F.struct("key", "start", "last", "end").alias("place"))
+def _collisions(windows: DataFrame) -> Step:
+    """Each window that is not the earliest of its signature, beside that ``source``."""
+    placed = windows.select("signature", "hash_no", F.struct("key", "start", "last", "end").alias("place"))
     groups = placed.groupBy("signature").agg(F.min("place").alias("source"), F.count("*").alias("n_alike"))
     earliest = Step(groups.where("n_alike > 1"))
     later = placed.join(earliest.rows, "signature").where("place != source")
     collisions = Step(later.selectExpr("place.*", "hash_no", "source", "n_alike > 2 AS has_peers").distinct())
-    windows.drop()
     earliest.drop()
     return collisions
 
@@ -132,10 +134,18 @@ def _similarity(passage: np.ndarray, source: np.ndarray) -> float:
     return max(len(ours & stretch) / len(ours | stretch) for stretch in stretches)
 
 
+def _best_split(shared: np.ndarray, width: int) -> int:
+    """The widest gap. A long range is split near its middle if it can be, so that splitting costs n log n in all."""
+    gaps, margin = np.diff(shared), len(shared) // 4
+    if len(shared) > 16 * width and gaps[margin:-margin].max() > 1:
+        return margin + np.argmax(gaps[margin:-margin]) + 1
+    return np.argmax(gaps) + 1
+
+
 def similar_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
     """The (start, stop, similarity) of long ranges of our shingles that are similar to a part of the source.
 
-    A range begins and ends with a shared shingle. One that fails is split at its widest gap, or halved.
+    A range begins and ends with a shared shingle. One that fails is split at a gap, or halved.
     """
     if len(ours) >= search.width and ours.tobytes() in source.tobytes():
         yield 0, len(ours), 1.0
@@ -151,15 +161,15 @@ def similar_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch)
         if is_dense and (similarity := _similarity(ours[start : start + length], source)) >= search.threshold:
             yield start, start + length, similarity
         elif len(shared) < length:
-            pending += np.split(shared, [np.argmax(np.diff(shared)) + 1])
+            pending += np.split(shared, [_best_split(shared, search.width)])
         elif middle:
             pending += [shared[: middle + search.width - 1], shared[middle:]]
 
 
 def _compare(search: PassageSearch, ours: np.ndarray, extents: zip, quotes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The passages in these extents of our words, and at which words a subsequence starts that a quote has exactly."""
+    """The passages in these extents of our shingles, and where a subsequence starts that a quote has exactly."""
     quoted, tail, exactly = Words(quotes), search.shingle_words - 1, replace(search, threshold=1.0)
-    ours, theirs = (shingle_hashes(hashes, search.shingle_words) for hashes in (ours, quoted.hashes()))
+    theirs = shingle_hashes(quoted.hashes(), search.shingle_words)
     found, is_copy = [], np.zeros(len(ours), bool)
     for number, (first, end) in enumerate(extents):
         source = theirs[quoted.bounds[number] : quoted.bounds[number + 1] - tail]
@@ -171,10 +181,10 @@ def _compare(search: PassageSearch, ours: np.ndarray, extents: zip, quotes: pa.A
 
 
 def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
-    """Rows with a ``similarity`` are passages. Those with a ``digest`` are subsequences still to be matched."""
+    """Rows with a ``similarity`` are passages. Those with a ``digest`` or ``signature`` are still to be matched."""
     words = Words(batch["text"])
     word_hashes, word_rows = words.hashes(), np.repeat(np.arange(batch.num_rows), words.counts)
-    addresses = (word_rows << 32) + words.starts
+    shingles, addresses = shingle_hashes(word_hashes, search.shingle_words), (word_rows << 32) + words.starts
 
     def words_at(column: str, field: str) -> np.ndarray:
         rows = np.repeat(np.arange(batch.num_rows), batch[column].value_lengths().to_numpy())
@@ -186,7 +196,7 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
 
     candidates = batch["candidates"].flatten()
     extents = zip(words_at("candidates", "start"), words_at("candidates", "end"))
-    found, is_copy = _compare(search, word_hashes, extents, candidates.field("quote"))
+    found, is_copy = _compare(search, shingles, extents, candidates.field("quote"))
     source_ids = candidates.field("source_id").take(found["number"])
     yield spans(found["first"], found["stop"]) | {"source_id": source_ids, "similarity": found["similarity"]}
 
@@ -196,6 +206,14 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
     unsettled = np.flatnonzero((n_behind > search.n_hashes - search.min_collisions) & ~is_copy)
     digests = [xxhash.xxh3_128_digest(word_hashes[at : at + search.min_words]) for at in unsettled.tolist()]
     yield spans(unsettled, unsettled + search.min_words) | {"digest": digests}
+    end_width = max(search.width // 4, 1)
+    for hash_no in range(_END_HASHES):
+        least = sliding_minimum(scramble(shingles, search.n_hashes + hash_no), end_width)
+        signatures = scramble(least[unsettled]) ^ least[unsettled + search.width - end_width]
+        opens = changes(signatures) | changes(unsettled - np.arange(len(unsettled))) | changes(word_rows[unsettled])
+        firsts, lasts = unsettled[opens], unsettled[np.roll(opens, -1)]
+        window = {"signature": signatures[opens].view(np.int64), "hash_no": np.full(len(firsts), hash_no)}
+        yield spans(firsts, lasts + search.min_words) | window | {"last": words.starts[lasts]}
 
 
 def _verify_all(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
@@ -203,30 +221,50 @@ def _verify_all(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
         yield from _verify(search, batch)
 
 
-def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
-    texts = documents.select(document_key(), text_bytes())
-    collisions = _collisions(texts, search)
-    quote = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
-    candidate = F.struct("start", "end", F.col("source_key.doc_id").alias("source_id"), quote.alias("quote"))
-    quoted = texts.withColumnRenamed("key", "source_key").join(_candidates(collisions.rows, search), "source_key")
-    crowds = collisions.rows.where("has_peers").select("key", F.struct("start", "last").alias("crowd"))
+def _quote() -> Column:
+    """A candidate's part of its source ``text``. A byte that no text has spoils any word that the margin cuts."""
+    start, end = F.greatest(F.col("source_start") - _MARGIN, F.lit(0)), F.col("source_end") + _MARGIN
+    before, after = (F.when(is_cut, b"\xff").otherwise(b"") for is_cut in (start > 0, end < F.length("text")))
+    return F.concat(before, F.substring("text", start + 1, end - start), after)
+
+
+def _verified(texts: DataFrame, collisions: DataFrame, search: PassageSearch) -> Step:
+    """Bring each document the quotes of its candidates and its windows that have peers, for :func:`_verify`."""
+    extent = F.greatest(F.col("start") - _MARGIN, F.lit(0)).alias("start"), (F.col("end") + _MARGIN).alias("end")
+    candidate = F.struct(*extent, F.col("source_key.doc_id").alias("source_id"), _quote().alias("quote"))
+    quoted = texts.withColumnRenamed("key", "source_key").join(_candidates(collisions, search), "source_key")
+    crowds = collisions.where("has_peers").select("key", F.struct("start", "last").alias("crowd"))
     suspects = (
         quoted.select("key", candidate.alias("candidate"))
         .unionByName(crowds, allowMissingColumns=True)
         .groupBy("key")
         .agg(F.collect_set("candidate").alias("candidates"), F.collect_list("crowd").alias("crowds"))
+        .where((F.size("candidates") > 0) | (F.size("crowds") > search.n_hashes - search.min_collisions))
     )
-    findings = Step(map_batches(texts.join(suspects, "key"), partial(_verify_all, search), _FINDINGS))
+    return Step(map_batches(texts.join(suspects, "key"), partial(_verify_all, search), _FINDINGS))
+
+
+def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
+    texts = documents.select(document_key(), text_bytes())
+    windows = Step(map_batches(texts, partial(_windows, search), _WINDOWS))
+    collisions = _collisions(windows.rows)
+    windows.drop()
+    first = _verified(texts, collisions.rows, search)
     collisions.drop()
 
-    unsettled = findings.rows.where("digest IS NOT NULL")
+    collisions = _collisions(first.rows.dropna(subset="signature"))
+    by_ends = replace(search, n_hashes=_END_HASHES, min_collisions=1)
+    second = _verified(texts, collisions.rows.withColumn("has_peers", F.lit(False)), by_ends)
+
+    unsettled = first.rows.dropna(subset="digest")
     holders = unsettled.groupBy("digest").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"))
     shared = Step(holders.where("earliest != latest"))
     repeats = unsettled.join(shared.rows, "digest").where("key != earliest")
-    repeats = repeats.select("key", "start", "end", "earliest.doc_id", F.lit(1.0))
-    passages = Step(findings.rows.where("digest IS NULL").drop("digest").union(repeats))
-    findings.drop()
-    shared.drop()
+    repeats = repeats.select("key", "start", "end", F.col("earliest.doc_id").alias("source_id"), F.lit(1.0))
+    similar = first.rows.union(second.rows).dropna(subset="similarity")
+    passages = Step(similar.select("key", "start", "end", "source_id", "similarity").union(repeats))
+    for step in (first, collisions, second, shared):
+        step.drop()
     return passages.rows
 
 

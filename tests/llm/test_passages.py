@@ -70,6 +70,15 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert [len(found[name]) for name in range(1000, 1040)] == [80] + [20] * 39
 
 
+def test_fragments_and_a_distant_relative_do_not_hide_a_near_repeat(spark):
+    words = (passage := prose(1, 140)).split()
+    decoys = [(at, f"{prose(at + 200, 60)} {' '.join(words[at : at + 20])}") for at in range(0, 130, 10)]
+    decoys.append((500, edited(passage, *range(5, 140, 18))))
+    near = edited(passage, 45, 95).replace("edit95", "two words")
+    found = remaining(spark, [*decoys, (1000, passage), (1001, near)])
+    assert found == {name: text.split() for name, text in decoys} | {1000: words, 1001: []}
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     loop = (20, " ".join([prose(3, 10)] * 30))
     given = documents(spark, [*ODD_ROWS, loop, (30, f" {prose(7, 120)}\n"), (31, f"{prose(9, 120)} ü")])
