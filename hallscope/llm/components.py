@@ -53,12 +53,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two integer columns. Direction, repeats, loops and links with a null end make no difference.
     """
-    pointers = map_batches(links.toDF("node", "parent").dropna(), _thin_out, _POINTERS).drop("is_own")
-    earlier = None
+    # Which links are kept depends on their order. They are stored, so that a task that is run again cannot differ.
+    earlier = Step(map_batches(links.toDF("node", "parent").dropna(), _thin_out, "node BIGINT, parent BIGINT"))
+    pointers = earlier.rows
     while True:
         merged = Step(map_batches(pointers.repartition("node").sortWithinPartitions("node"), _merge, _POINTERS))
-        if earlier:
-            earlier.drop()
+        earlier.drop()
         above = merged.rows.where("is_own").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         climbed = merged.rows.join(above, "parent", "left")
         if climbed.where(~F.col("is_own") | F.col("grandparent").isNotNull()).isEmpty():

@@ -20,7 +20,7 @@ from hallscope.llm.corpus import corpus_size, doc_id, text_bytes
 from hallscope.llm.tasks import Batches, Rows, binary_column, flat_bytes, map_batches, text_slices, whole_groups
 from hallscope.llm.tokenizing import ID_TYPE, Vocabulary, library_encoder, with_end_id
 
-_CUT = "doc_id BIGINT, start BIGINT, doc_tokens BIGINT, repeat BIGINT, ids BINARY"
+_CUT = "doc_id BIGINT, content BIGINT, repeat BIGINT, start BIGINT, doc_tokens BIGINT, ids BINARY"
 _PLACED = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT,"
     " cost DOUBLE, ids BINARY"
@@ -78,25 +78,25 @@ class Packing:
 
 
 def _cut(vocabulary: Vocabulary, end_id: int, capacity: int, batches: Batches) -> Iterator[Rows]:
-    """``repeat`` numbers the rows of a batch that share an id, so that they go to different pools."""
-    for whole in batches:
-        seen = Counter()
-        for batch in text_slices([whole], 2 << 20):
-            ids, bounds = with_end_id(vocabulary.load(library_encoder).encode(batch["text"]), end_id)
-            repeats = np.zeros(batch.num_rows, np.int64)
-            for row, name in enumerate(batch["doc_id"].to_pylist()):
-                repeats[row] = seen[name]
-                seen[name] += 1
-            lengths = np.diff(bounds)
-            n_pieces = -(-lengths // capacity)
-            rows, starts = np.repeat(np.arange(batch.num_rows), n_pieces), ranges(0, n_pieces) * capacity
-            yield {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts,
-                "doc_tokens": lengths[rows],
-                "repeat": repeats[rows],
-                "ids": binary_column(ids, np.append(bounds[rows] + starts, len(ids))),
-            }
+    """``repeat`` numbers a task's identical rows, so that they go to different pools."""
+    seen = Counter()
+    for batch in text_slices(batches, 2 << 20):
+        ids, bounds = with_end_id(vocabulary.load(library_encoder).encode(batch["text"]), end_id)
+        repeats = np.zeros(batch.num_rows, np.int64)
+        for row, content in enumerate(batch["content"].to_pylist()):
+            repeats[row] = seen[content]
+            seen[content] += 1
+        lengths = np.diff(bounds)
+        n_pieces = -(-lengths // capacity)
+        rows, starts = np.repeat(np.arange(batch.num_rows), n_pieces), ranges(0, n_pieces) * capacity
+        yield {
+            "doc_id": batch["doc_id"].take(rows),
+            "content": batch["content"].take(rows),
+            "repeat": repeats[rows],
+            "start": starts,
+            "doc_tokens": lengths[rows],
+            "ids": binary_column(ids, np.append(bounds[rows] + starts, len(ids))),
+        }
 
 
 def _pack_pools(packing: Packing, n_pools: int, batches: Batches) -> Iterator[Rows]:
@@ -132,11 +132,12 @@ def pack_documents(
     n_rows, n_bytes = corpus_size(documents)
     n_pools = (n_rows + n_bytes // packing.capacity) // pool_pieces + 1
     cut = partial(_cut, Vocabulary(documents.sparkSession, tokenizer_path), end_id, packing.capacity)
+    texts = documents.select(doc_id(), text_bytes()).withColumn("content", F.xxhash64("doc_id", "text"))
     pools = (
-        map_batches(documents.select(doc_id(), text_bytes()), cut, _CUT)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", "repeat"), F.lit(n_pools)))
+        map_batches(texts, cut, _CUT)
+        .withColumn("pool", F.pmod(F.xxhash64("content", "repeat", "start"), F.lit(n_pools)))
         .repartition("pool")
-        .sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
+        .sortWithinPartitions("pool", "doc_id", "content", "start")
     )
     return map_batches(pools, partial(_pack_pools, packing, n_pools), _PLACED)
 
