@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hallscope.llm.language_model import LanguageModel, score_documents
 from hallscope.llm.parcels import decode_varints, encode_varints
 from hallscope.llm.queries import pitman_yor_scores
-from hallscope.llm.restaurants import PitmanYor, draw_tables, log_stirling_numbers
+from hallscope.llm.restaurants import PitmanYor, Seating, draw_tables, log_stirling_numbers
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_rows, words_of
 
 BRIEF = LanguageModel(burn_in=0, n_samples=1)
@@ -102,17 +102,11 @@ def test_parallel_sweeps_agree_with_reseating_one_customer_at_a_time(spark, orde
     assert found == pytest.approx(np.log10(np.mean(chances[15:], axis=0)).sum(), rel=0.01)
 
 
-def test_the_chances_of_all_next_words_add_up_to_one(spark):
-    # Nothing follows the unknown word in training, so "new" after it costs the root's share for unknown words.
-    rows = [(1, "a a a a"), (2, "a"), (3, ""), (-1, ""), (-2, "new"), (-3, "new new"), (-4, "a"), (-5, "new a")]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") < 0, BRIEF)
-    chance = {row.doc_id: 10**row.score for row in scored.collect()}
-    unknown, ratio = chance[-3] / chance[-2], chance[-5] / chance[-4]
-    # With u for P(new | start): the root gives end chance[-2] / u, and gives a (1 - chance[-1] - u) * ratio / u.
-    first_unknown = (chance[-2] + (1 - chance[-1]) * ratio) / (1 - unknown + ratio)
-    level = BRIEF.levels[1]
-    n_tables = (first_unknown / unknown * (level.strength + 3) - level.strength) / level.discount
-    assert min(abs(n_tables - 2), abs(n_tables - 3)) < 1e-4
+def test_a_restaurant_hands_the_discounted_mass_to_its_parent():
+    process, parent = PitmanYor(discount=0.5, strength=1.0), np.array([0.2, 0.3, 0.5])
+    chances = process.predict(Seating(np.array([3, 1, 0]), np.array([2, 1, 0]), 4, 3), parent)
+    assert chances == pytest.approx([0.5, 0.25, 0.25])
+    assert process.predict(Seating(np.zeros(3), np.zeros(3), 0, 0), parent) == pytest.approx(parent)
 
 
 def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, medium_data):
