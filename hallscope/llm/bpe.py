@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, pre_tokenizers
 
-from hallscope.llm.arrays import bounds_of, ranges, run_bounds
+from hallscope.llm.arrays import ranges, run_bounds
 from hallscope.llm.corpus import doc_id, text_bytes
 from hallscope.llm.tasks import Batches, Rows, binary_column, flat_bytes, map_batches, text_slices
 from hallscope.llm.tokenizing import ID_TYPE, ChunkEncoder, Encoded, Vocabulary, safe_cuts
