@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hallscope.llm.arrays import bounds_of, changes, ranges, run_bounds, scramble, sliding_minimum
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
-from hallscope.llm.spans import cut_spans
+from hallscope.llm.spans import beside_texts, cut_spans
 from hallscope.llm.steps import Step
 from hallscope.llm.suffix_array import permuted_common_prefixes, suffix_array
 from hallscope.llm.tasks import Batches, Rows, binary_column, flat_bytes, map_batches, text_slices, whole_groups
@@ -157,7 +157,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int, max_runs: int, shard_bytes:
         runs = Step(map_batches(pieces, partial(_anchor_runs, min_bytes, slack, seed), _RUNS))
         routes = _routes(runs.rows, max_runs)
         runs.drop()
-        dealt = map_batches(pieces.join(routes.rows, ["key", "start"]), partial(_deal, min_bytes), _PIECES)
+        routed = pieces.join(beside_texts(routes.rows), ["key", "start"])
+        dealt = map_batches(routed, partial(_deal, min_bytes), _PIECES)
         shards = dealt.repartition("shard").sortWithinPartitions("shard")
         findings = Step(map_batches(shards, partial(_search, min_bytes, shard_bytes), _FINDINGS)).rows
         routes.drop()

@@ -36,6 +36,11 @@ def _cut(batches: Batches) -> Iterator[Rows]:
         }
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Findings per text, for a join that does not sort the texts. They grow with the corpus and are never broadcast."""
+    return findings.hint("shuffle_hash")
+
+
 def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Remove from each binary ``text`` the ``spans`` (``key``, ``start``, ``end``) with its key, which may overlap.
 
@@ -43,4 +48,4 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """
     gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_CUT)])
-    return map_batches(texts.join(gathered, "key", "left"), _cut, schema)
+    return map_batches(texts.join(beside_texts(gathered), "key", "left"), _cut, schema)
