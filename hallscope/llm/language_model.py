@@ -15,9 +15,10 @@ A Gibbs sweep reseats all franchises in parallel against the ledgers' totals of
 Newman et al., "Distributed Algorithms for Topic Models" (2009), and then reseats the root.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,7 @@ def _ngrams(sweep: _Sweep, tokens: np.ndarray, n_tokens: np.ndarray) -> tuple[np
 
 
 def _split_words(sweep: _Sweep, block_bytes: int, batches: Batches) -> Iterator[Rows]:
+    """A block keeps its tokens as ``codes`` of its distinct words, and asks for those words' ids and counts."""
     for number, batch in enumerate(text_slices(batches, block_bytes)):
         post, words = Post((TaskContext.get().partitionId() << 32) + number), Words(batch["text"])
         hashes, codes = words.dictionary()
@@ -142,6 +144,7 @@ def _number_words(sweep: _Sweep, post: Post) -> Iterator[Rows]:
 
 
 def _count_ngrams(sweep: _Sweep, post: Post) -> Iterator[Rows]:
+    """A block takes its unigram scores from the answers, and sends the franchises its n-grams' training counts."""
     _, _, held_out, n_tokens = post.read("documents", 4)
     ids, counts = post.read("ids", 2)[:, _inverse(post.read("asked", 1)[0])]
     codes, firsts = post.read("codes", 1)[0], bounds_of(n_tokens)[:-1]
@@ -193,7 +196,7 @@ class _Franchise:
             chances.append(process.predict(seating, chances[-1][parents]))
         return seatings, chances
 
-    def seat(self, post: Post, number: int, choose_tables) -> Iterator[Rows]:
+    def seat(self, post: Post, number: int, choose_tables: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[Rows]:
         """Take ``choose_tables(level, customers)`` from the longest contexts up, and tell the ledgers."""
         customers, by_level, totals = self.counts, [], np.zeros((2, len(self.contexts)), np.int64)
         for level in range(len(self.parents) - 1, 0, -1):
@@ -227,6 +230,7 @@ def _read_franchise(sweep: _Sweep, post: Post) -> _Franchise:
 
 
 def _reseat_franchise(sweep: _Sweep, post: Post) -> Iterator[Rows]:
+    """Draw each dish's probability in the parent, and then the tables of the cells that have a choice."""
     franchise, rng = _read_franchise(sweep, post), sweep.rng(post, 0)
     seatings, chances = franchise.predictions(sweep, post)
 
@@ -242,6 +246,7 @@ def _reseat_franchise(sweep: _Sweep, post: Post) -> Iterator[Rows]:
 
 
 def _balance_ledger(sweep: _Sweep, post: Post) -> Iterator[Rows]:
+    """Add up the franchises' shares of each restaurant, reseat the root, and tell each franchise its totals."""
     keys, *parts = post.read("contexts", 3)
     distinct, places = np.unique(keys, return_inverse=True)
     totals = (sums_by(places, part, len(distinct))[places] for part in parts)
@@ -261,6 +266,7 @@ def _average(samples: list[_Sweep], post: Post) -> Iterator[Rows]:
 
 
 def _answer(post: Post) -> Iterator[Rows]:
+    """Give each block the log probabilities of its n-grams, in the order in which it sent them."""
     surprises, steps = post.read("surprises", 1)[0], post.read("steps", 1)[0]
     yield post.send("answers", np.repeat(*post.read("askers", 2)), surprises[np.cumsum(steps) % len(surprises)])
 
@@ -278,31 +284,45 @@ def _add_up(sweep: _Sweep, post: Post) -> Iterator[Rows]:
     }
 
 
+class _Sample(NamedTuple):
+    """The state of the chain after one sweep: the franchises' tables and the ledgers' answers."""
+
+    sweep: _Sweep
+    seated: Mail
+    ledgers: Mail
+
+    def parcels(self) -> DataFrame:
+        """All of it, addressed to the franchises."""
+        number = self.sweep.number
+        return self.seated.of(f"tables{number}").union(self.ledgers.of(f"totals{number}", f"root{number}"))
+
+    def drop(self) -> None:
+        """Release what is stored of it."""
+        number = self.sweep.number
+        self.seated.drop(f"tables{number}")
+        self.ledgers.drop(f"totals{number}", f"root{number}")
+
+
+def _close_sweep(sweep: _Sweep, seated: Mail) -> _Sample:
+    ledgers = Mail(deliver(partial(_balance_ledger, sweep), seated.of("contexts", "dishes")))
+    seated.drop("contexts", "dishes")
+    root_customers, root_tables = ledgers.figures(2)
+    return _Sample(replace(sweep, root_customers=root_customers, root_tables=root_tables), seated, ledgers)
+
+
 def _sample_seatings(sweep: _Sweep, franchises: Mail) -> Mail:
     """Run the chain, and return the log of each cell's predictive probability averaged over its last samples."""
-    seated, kept, last = franchises, [], sweep.model.burn_in + sweep.model.n_samples
-
-    def release(sample: _Sweep, _: DataFrame, *steps: Mail) -> None:
-        for step in steps:
-            step.drop(*(f"{kind}{sample.number}" for kind in ("tables", "totals", "root")))
-
-    while True:
-        ledgers = Mail(deliver(partial(_balance_ledger, sweep), seated.of("contexts", "dishes")))
-        seated.drop("contexts", "dishes")
-        root_customers, root_tables = ledgers.figures(2)
-        sweep = replace(sweep, root_customers=root_customers, root_tables=root_tables)
-        state = seated.of(f"tables{sweep.number}").union(ledgers.of(f"totals{sweep.number}", f"root{sweep.number}"))
-        kept.append((sweep, state, seated, ledgers))
-        if sweep.number == last:
-            break
-        seated = Mail(deliver(partial(_reseat_franchise, sweep), franchises.of("cells"), state))
-        if sweep.number <= sweep.model.burn_in:
-            release(*kept.pop())
-        sweep = replace(sweep, number=sweep.number + 1)
-    samples, states, *_ = zip(*kept)
-    averaged = Mail(deliver(partial(_average, samples), franchises.of("cells"), *states))
-    for sample in kept:
-        release(*sample)
+    samples = [_close_sweep(sweep, franchises)]
+    for number in range(sweep.model.burn_in + sweep.model.n_samples):
+        latest = samples[-1]
+        seated = Mail(deliver(partial(_reseat_franchise, latest.sweep), franchises.of("cells"), latest.parcels()))
+        if number <= sweep.model.burn_in:
+            samples.pop().drop()
+        samples.append(_close_sweep(replace(latest.sweep, number=number + 1), seated))
+    average = partial(_average, [sample.sweep for sample in samples])
+    averaged = Mail(deliver(average, franchises.of("cells"), *(sample.parcels() for sample in samples)))
+    for sample in samples:
+        sample.drop()
     franchises.drop("cells")
     return averaged
 

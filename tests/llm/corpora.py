@@ -1,10 +1,14 @@
-"""Small corpora for the tests. All of their text is made up."""
+"""Small corpora, all of whose text is made up, and helpers that several tests share."""
 
 import random
 import re
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
+
+from hallscope.llm.tokenizing import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,6 +56,19 @@ def stored_rows(folder: str) -> list[tuple]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+def plain_components(nodes, links):
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            groups |= dict.fromkeys(joined := groups[one] | groups[other], joined)
+    return {node: min(group) for node, group in groups.items()}
+
+
+@cache
+def library(name):
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def bag(rows) -> list[tuple]:
     """Rows in an order that does not depend on the one they came in."""
     return sorted(map(tuple, rows), key=repr)

@@ -3,8 +3,7 @@ import pytest
 
 from hallscope.llm.cross_polytope import CrossPolytopeIndex, hadamard_transform, near_duplicate_vectors
 from hallscope.llm.queries import embedding_duplicates
-from tests.llm.corpora import bag
-from tests.llm.test_simhash import plain_components
+from tests.llm.corpora import bag, plain_components
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 

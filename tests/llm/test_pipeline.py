@@ -6,8 +6,7 @@ import pytest
 import corpus_pipeline
 from hallscope.llm.__main__ import QUERIES, main
 from hallscope.llm.queries import BYTE_TOKENIZER
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose
-from tests.llm.test_tokens import library
+from tests.llm.corpora import ODD_ROWS, documents, edited, library, prose
 
 
 def with_metadata(frame):

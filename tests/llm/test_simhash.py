@@ -8,7 +8,7 @@ import xxhash
 from hallscope.llm.components import connected_components
 from hallscope.llm.queries import simhash_components
 from hallscope.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, stored_rows, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, plain_components, prose, stored_rows, words_of
 
 
 def plain_fingerprint(text):
@@ -18,14 +18,6 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def plain_components(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            groups |= dict.fromkeys(joined := groups[one] | groups[other], joined)
-    return {node: min(group) for node, group in groups.items()}
-
-
 def plain_groups(rows):
     prints = [(name, plain_fingerprint(text)) for name, text in rows]
     links = [(x, y) for (_, x), (_, y) in combinations(prints, 2) if (x ^ y).bit_count() <= 2]

@@ -13,15 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from hallscope.llm import token_shards
 from hallscope.llm.bpe import decode_documents, encode_documents, speculative_encoder
 from hallscope.llm.packing import Packing, assemble_sequences, pack_documents
 from hallscope.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, balanced_packing, bpe_round_trip, wavelet_shards
 from hallscope.llm.token_shards import Shard, write_token_shards
 from hallscope.llm.tokenizing import library_encoder, tokenizer_file
 from hallscope.llm.wavelet import WaveletMatrix
-from tests.llm.corpora import ODD_ROWS, bag, documents, stored_rows
+from tests.llm.corpora import ODD_ROWS, bag, documents, library, stored_rows
 
 PARTS = [
     *["The", " quick", "brown", "aaaa", "'s", "'LL", "'", "12", "３", ".", "!!", "<", "|", "-" * 9],
@@ -30,11 +32,6 @@ PARTS = [
 ]
 
 
-@cache
-def library(name):
-    return Tokenizer.from_file(tokenizer_file(name))
-
-
 @cache
 def library_ids(name, text):
     return library(name).encode(text or "", add_special_tokens=False).ids
@@ -147,6 +144,20 @@ def test_many_shards_read_back_count_and_find(spark, setting, tmp_path):
         Shard.from_bytes(content[:-1] + bytes([content[-1] ^ 1]))
 
 
+def test_a_task_that_dies_after_writing_its_shards_leaves_no_trace(spark, tmp_path, monkeypatch):
+    write_files = token_shards._write_files
+
+    def write_and_die(*arguments):
+        yield from write_files(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(token_shards, "_write_files", write_and_die)
+    shards = write_token_shards(documents(spark, ODD_ROWS[:9]), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, 200)
+    assert {path.name for path in tmp_path.glob("shards/*")} == {row.file for row in shards.manifest.collect()}
+    assert shards.documents().count() == 9
+
+
 def test_no_rows_give_no_shards_and_no_pieces(spark, tmp_path):
     nothing, path = documents(spark, []), tokenizer_file(BYTE_TOKENIZER)
     assert write_token_shards(nothing, str(tmp_path), path, 1).documents().count() == 0
