@@ -123,6 +123,10 @@ def test_sheets_do_not_depend_on_the_size_of_tasks(spark, setting, data, tmp_pat
 
 def test_a_giant_hall_gets_one_complete_sheet(spark, setting, tmp_path):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        setting(f"spark.sql.adaptive.{name}", 1000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     days = [(unit, day("2026-02-09" if unit < 2000 else "2026-03-09")) for unit in range(2100)]
     data = write_tables(tmp_path / "data", results=numbered((1, 1, *played, 1, 0, 0, 0) for played in days))
     plans.day_sheets(spark, data, out_dir=tmp_path)
