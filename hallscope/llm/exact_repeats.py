@@ -10,7 +10,6 @@ window on to another pass, with longer anchors, until no anchor is too frequent.
 exact, and no shard grows with the number of copies.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
@@ -25,7 +24,16 @@ from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
 from hallscope.llm.spans import beside_texts, cut_spans
 from hallscope.llm.steps import Step
 from hallscope.llm.suffix_array import permuted_common_prefixes, suffix_array
-from hallscope.llm.tasks import Batches, Rows, binary_column, flat_bytes, map_batches, text_slices, whole_groups
+from hallscope.llm.tasks import (
+    Batches,
+    Rows,
+    binary_column,
+    first_copies,
+    flat_bytes,
+    map_batches,
+    text_slices,
+    whole_groups,
+)
 
 _RUNS = f"anchor BIGINT, recurs BOOLEAN, key {KEY_TYPE}, start INT, first INT, n_windows INT"
 _PIECES = f"shard BIGINT, is_split BOOLEAN, key {KEY_TYPE}, start INT, text BINARY"
@@ -92,18 +100,10 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return binary_column(np.frombuffer(joined, np.uint8), bounds_of(ends - starts))
 
 
-def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Identical rows share one key and so one result, which a third of them cannot change."""
-    seen, wanted = Counter(), []
-    for name in zip(*(column.to_pylist() for column in (*batch["key"].flatten(), batch["start"]))):
-        seen[name] += 1
-        wanted.append(seen[name] <= 2)
-    return batch if all(wanted) else batch.filter(wanted)
-
-
 def _deal(min_bytes: int, batches: Batches) -> Iterator[Rows]:
     """The bytes under the routed runs, adjoining runs for the same shard as one piece."""
-    for batch in text_slices(map(_at_most_twice, batches), 1 << 17):
+    # Identical rows share one key and so one result, which a third of them cannot change.
+    for batch in text_slices(first_copies(batches, 2, "start"), 1 << 17):
         data, bounds = flat_bytes(batch["text"])
         rows = np.repeat(np.arange(batch.num_rows), batch["routes"].value_lengths().to_numpy())
         firsts, n_windows, shards, is_split = map(np.asarray, batch["routes"].flatten().flatten())

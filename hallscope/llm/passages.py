@@ -11,7 +11,7 @@ no exact repeat is lost, and by steps 2 to 4 again with the min-hashes of both t
 which no fragment has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -26,7 +26,7 @@ from hallscope.llm.compact_windows import cartesian_windows, shingle_hashes
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
 from hallscope.llm.spans import cut_spans
 from hallscope.llm.steps import Step
-from hallscope.llm.tasks import Batches, Rows, map_batches, text_slices
+from hallscope.llm.tasks import Batches, Rows, first_copies, map_batches, text_slices
 from hallscope.llm.words import Words
 
 _WINDOWS = f"signature BIGINT, hash_no TINYINT, key {KEY_TYPE}, start INT, last INT, end INT"
@@ -60,7 +60,7 @@ class PassageSearch:
 
 def _windows(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
     """In bytes, a window's shortest subsequences begin from ``start`` to ``last``, and reach up to ``end``."""
-    for batch in text_slices(batches):
+    for batch in text_slices(first_copies(batches, 1)):
         words = Words(batch["text"])
         shingles = shingle_hashes(words.hashes(), search.shingle_words)
         for hash_no in range(search.n_hashes):
@@ -84,39 +84,45 @@ def _collisions(windows: DataFrame) -> Step:
     groups = placed.groupBy("signature").agg(F.min("place").alias("source"), F.count("*").alias("n_alike"))
     earliest = Step(groups.where("n_alike > 1"))
     later = placed.join(earliest.rows, "signature").where("place != source")
-    collisions = Step(later.selectExpr("place.*", "hash_no", "source", "n_alike > 2 AS has_peers").distinct())
+    collisions = Step(later.selectExpr("place.*", "hash_no", "source", "n_alike > 2 AS has_peers"))
     earliest.drop()
     return collisions
 
 
-def _overlap(one: Column, other: Column, far_side: str) -> Column:
-    return (one["start"] <= other[far_side]) & (other["start"] <= one[far_side])
-
-
 def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join, as a sweep along each pair of documents.
 
     The intervals of one hash function never overlap, so only its latest can be open where another
     begins. Collisions that touch form a chain, which is a candidate if enough overlap somewhere in it.
     """
-    along = Window.partitionBy("key", "source_key").orderBy("start", "hash_no")
-    so_far, source = along.rowsBetween(Window.unboundedPreceding, 0), F.col("source")
+    # The hash in front gives the sort a prefix to compare, which keys of several fields lack.
+    pair = ["pair_hash", "key", "source_key"]
+    along = Window.partitionBy(*pair).orderBy("start", "hash_no")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+
+    def overlaps(earlier: Callable[[str], Column], far_side: str) -> Column:
+        """Whether an earlier collision's intervals, which reach up to ``far_side``, meet this one's in both texts."""
+        return (
+            (earlier(far_side) >= F.col("start"))
+            & (earlier(f"source_{far_side}") >= F.col("source_start"))
+            & (earlier("source_start") <= F.col(f"source_{far_side}"))
+        )
 
-    def is_open(hash_no: int) -> Column:
-        latest = F.last(F.when(F.col("hash_no") == hash_no, F.struct("last", "source")), ignorenulls=True).over(so_far)
-        return F.when((latest["last"] >= F.col("start")) & _overlap(latest["source"], source, "last"), 1).otherwise(0)
+    def latest(hash_no: int, name: str) -> Column:
+        return F.last(F.when(F.col("hash_no") == hash_no, F.col(name)), ignorenulls=True).over(so_far)
 
-    touches = (F.lag("end").over(along) >= F.col("start")) & _overlap(F.lag("source").over(along), source, "end")
+    n_open = sum(F.when(overlaps(partial(latest, n), "last"), 1).otherwise(0) for n in range(search.n_hashes))
+    touches = overlaps(lambda name: F.lag(name).over(along), "end")
     return (
-        collisions.withColumn("source_key", source["key"])
+        collisions.withColumns({f"source_{name}": F.col("source")[name] for name in ("key", "start", "last", "end")})
         .where("key != source_key")
-        .withColumns({"n_open": sum(map(is_open, range(search.n_hashes))), "breaks": F.when(touches, 0).otherwise(1)})
+        .withColumn("pair_hash", F.xxhash64("key", "source_key"))
+        .withColumns({"n_open": n_open, "breaks": F.when(touches, 0).otherwise(1)})
         .withColumn("chain", F.sum("breaks").over(so_far))
-        .groupBy("key", "source_key", "chain")
+        .groupBy(*pair, "chain")
         .agg(
-            *(F.min("start").alias("start"), F.max("end").alias("end")),
-            *(F.min("source.start").alias("source_start"), F.max("source.end").alias("source_end")),
-            F.max("n_open").alias("n_open"),
+            *(F.min(name).alias(name) for name in ("start", "source_start")),
+            *(F.max(name).alias(name) for name in ("end", "source_end", "n_open")),
         )
         .where(F.col("n_open") >= search.min_collisions)
     )
@@ -204,7 +210,8 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
     firsts, lasts = words_at("crowds", "start"), words_at("crowds", "last")
     n_behind = np.bincount(ranges(firsts, lasts + 1 - firsts), minlength=len(word_rows))
     unsettled = np.flatnonzero((n_behind > search.n_hashes - search.min_collisions) & ~is_copy)
-    digests = [xxhash.xxh3_128_digest(word_hashes[at : at + search.min_words]) for at in unsettled.tolist()]
+    content, size = word_hashes.tobytes(), search.min_words * word_hashes.itemsize
+    digests = [xxhash.xxh3_128_digest(content[at : at + size]) for at in (unsettled * word_hashes.itemsize).tolist()]
     yield spans(unsettled, unsettled + search.min_words) | {"digest": digests}
     end_width = max(search.width // 4, 1)
     for hash_no in range(_END_HASHES):
@@ -257,8 +264,8 @@ def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     second = _verified(texts, collisions.rows.withColumn("has_peers", F.lit(False)), by_ends)
 
     unsettled = first.rows.dropna(subset="digest")
-    holders = unsettled.groupBy("digest").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"))
-    shared = Step(holders.where("earliest != latest"))
+    holders = unsettled.groupBy("digest").agg(F.min("key").alias("earliest"), F.count("*").alias("n_alike"))
+    shared = Step(holders.where("n_alike > 1"))
     repeats = unsettled.join(shared.rows, "digest").where("key != earliest")
     repeats = repeats.select("key", "start", "end", F.col("earliest.doc_id").alias("source_id"), F.lit(1.0))
     similar = first.rows.union(second.rows).dropna(subset="similarity")

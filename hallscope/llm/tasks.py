@@ -1,5 +1,6 @@
 """Running array code inside Spark tasks on a bounded amount of data at a time."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -59,6 +60,16 @@ def text_slices(batches: Batches, max_bytes: int = 1 << 20) -> Iterator[pa.Recor
             first = stop
 
 
+def first_copies(batches: Batches, n_copies: int, *also_by: str) -> Iterator[pa.RecordBatch]:
+    """Of each batch's rows that agree in their document ``key`` and in further columns, the first few."""
+    for batch in batches:
+        seen, wanted = Counter(), []
+        for name in zip(*(column.to_pylist() for column in (*batch["key"].flatten(), *map(batch.column, also_by)))):
+            seen[name] += 1
+            wanted.append(seen[name] <= n_copies)
+        yield batch if all(wanted) else batch.filter(wanted)
+
+
 def whole_groups(batches: Batches, key: str, min_bytes: int = 0) -> Iterator[pa.RecordBatch]:
     """Rows sorted by an integer ``key``, in batches that end where the key first changes after ``min_bytes``."""
     held, held_bytes, last_key = [], 0, None
