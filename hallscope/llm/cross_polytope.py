@@ -4,6 +4,10 @@ After Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015). A
 nearest to a vector after a pseudo-random rotation, and several hashes make a bucket. In each table a
 vector lives in its best bucket and also visits the next best. Visitors are compared with residents
 in tiles of bounded size, which return counts and a spanning forest instead of pairs.
+
+Vectors within half the threshold's angle of one centre are all linked to each other, by the triangle
+inequality. Crowded buckets are searched for such cliques first. Their members are counted rather than
+paired, and meet only other vectors in tiles, so a mass of near copies costs its size and not its square.
 """
 
 from collections.abc import Iterator
@@ -22,8 +26,11 @@ from hallscope.llm.components import spanning_stars, with_component_ids
 from hallscope.llm.steps import Step
 from hallscope.llm.tasks import Batches, Rows, map_batches, whole_groups
 
+_MEMBERS = "node BIGINT, clique BIGINT"
 _MIN_AXES = 64
 _VALUES_AT_ONCE = 1 << 15
+# A clique's radius falls short of half the angle by this much in cosine, which is far more than any rounding error.
+_SAFETY = 1e-9
 
 
 def hadamard_transform(columns: np.ndarray) -> np.ndarray:
@@ -86,43 +93,132 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _hash(index: CrossPolytopeIndex, batches: Batches) -> Iterator[Rows]:
+def _of_one_length(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, within each of which every ``embedding`` is equally long."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             rows, stride = np.flatnonzero(lengths == length), max(_VALUES_AT_ONCE // max(length, _MIN_AXES), 16)
             for first in range(0, len(rows), stride):
-                some = batch.take(rows[first : first + stride])
-                buckets = index.buckets(_units(some["embedding"]))
-                listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), index.n_tables * index.n_probes)
-                yield dict(zip(some.column_names, some.columns)) | {"buckets": listed}
+                yield batch.take(rows[first : first + stride])
 
 
-def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> DataFrame:
-    """Which ``node`` ``visits`` or ``resides`` in which ``tile``. A full bucket is a grid of visitors by residents."""
-    entries = points.select("node", "label", F.posexplode("buckets").alias("place", "code")).select(
-        "node",
-        F.xxhash64("label", "code").alias("bucket"),
+def _hash(index: CrossPolytopeIndex, batches: Batches) -> Iterator[Rows]:
+    for batch in _of_one_length(batches):
+        buckets = index.buckets(_units(batch["embedding"]))
+        listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), index.n_tables * index.n_probes)
+        yield dict(zip(batch.column_names, batch.columns)) | {"buckets": listed}
+
+
+def _entries(points: DataFrame, index: CrossPolytopeIndex, *keep: str) -> DataFrame:
+    """One row for each ``bucket`` that a ``node`` probes, with its ``table`` and whether it ``is_home``."""
+    return points.select("node", "label", *keep, F.posexplode("buckets").alias("place", "code")).select(
+        *("node", *keep, F.xxhash64("label", "code").alias("bucket")),
         F.floor(F.col("place") / index.n_probes).cast("int").alias("table"),
         (F.col("place") % index.n_probes == 0).alias("is_home"),
     )
-    grids = Step(
+
+
+def _cosines(batch: pa.RecordBatch) -> np.ndarray:
+    return (_units(batch["embedding"]) * _units(batch["centre"])).sum(axis=1)
+
+
+def _sum_neighbours(threshold: float, batches: Batches) -> Iterator[Rows]:
+    """By ``clique`` and ``axis``, a batch's ``total`` of the unit vectors that are linked to their ``centre``."""
+    for batch in _of_one_length(batches):
+        units, (cliques, places) = _units(batch["embedding"]), np.unique(batch["clique"], return_inverse=True)
+        totals = np.zeros((len(cliques), units.shape[1]))
+        np.add.at(totals, places, units * (_cosines(batch) >= threshold)[:, None])
+        rows, axes = np.indices(totals.shape).reshape(2, -1)
+        yield {"clique": cliques[rows], "axis": axes, "total": totals.ravel()}
+
+
+def _admit(threshold: float, batches: Batches) -> Iterator[Rows]:
+    for batch in _of_one_length(batches):
+        members = batch.filter(_cosines(batch) >= ((1 + threshold) / 2) ** 0.5 + _SAFETY)
+        yield {"node": members["node"], "clique": members["clique"]}
+
+
+def _with_cliques(points: DataFrame, index: CrossPolytopeIndex, threshold: float, crowd_size: int) -> DataFrame:
+    """Add each point's ``clique``, or null. A clique has the number of a pivot, and lies around its neighbours' mean.
+
+    Buckets choose their pivot, and points choose among cliques, by the same hash. Near copies thus
+    agree on one clique even where the borders of buckets run between them.
+    """
+
+    def chosen(node: str) -> Column:
+        return F.min_by(node, F.xxhash64(node)).alias("clique")
+
+    homes = _entries(points, index).where("is_home")
+    sizes = homes.groupBy("bucket").agg(F.count("*").alias("n_residents"), chosen("node"))
+    crowded = Step(sizes.where(F.col("n_residents") >= crowd_size)).rows
+    if crowded.isEmpty():
+        return points.withColumn("clique", F.lit(None).cast("bigint"))
+    vectors = points.select("node", "embedding")
+    offers = Step(homes.join(crowded, "bucket").select("node", "clique").distinct().join(vectors, "node"))
+    pivots = offers.rows.where("node = clique").select("clique", F.col("embedding").alias("centre"))
+    add_up, schema = partial(_sum_neighbours, threshold), "clique BIGINT, axis BIGINT, total DOUBLE"
+    centres = Step(
+        map_batches(offers.rows.join(pivots, "clique"), add_up, schema)
+        .groupBy("clique", "axis")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("clique")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
+        .where(F.exists("centre", lambda total: total != 0))
+    )
+    members = map_batches(offers.rows.join(centres.rows, "clique"), partial(_admit, threshold), _MEMBERS)
+    marked = Step(points.join(members.groupBy("node").agg(chosen("clique")), "node", "left"))
+    offers.drop()
+    centres.drop()
+    return marked.rows
+
+
+def _grids(entries: DataFrame) -> DataFrame:
+    """For each bucket with pairs to compare, how many visit and reside in ``all`` and in its largest clique."""
+    sizes = F.struct(F.count("*").alias("visitors"), F.count_if("is_home").alias("residents"))
+    cliques = entries.where("clique IS NOT NULL").groupBy("bucket", "clique").agg(sizes.alias("core"))
+    largest = cliques.groupBy("bucket").agg(F.max(F.struct("core", F.col("clique").alias("core_id"))).alias("largest"))
+    return (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("n_visitors"), F.count_if("is_home").alias("n_residents"))
-        .where("n_visitors > 1 AND n_residents > 0")
+        .agg(sizes.alias("all"))
+        .where("all.visitors > 1 AND all.residents > 0")
+        .join(largest.select("bucket", "largest.*"), "bucket", "left")
+        .where(F.col("all.visitors") > F.zeroifnull("core.visitors"))
     )
-    n_rows, n_columns = F.ceil(F.col("n_visitors") / tile_size), F.ceil(F.col("n_residents") / tile_size)
-    row, column, cell = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns), F.col("cell")
-    along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    along_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    cells = F.when(F.col("is_home"), F.array_union(along_row, along_column)).otherwise(along_row)
+
+
+def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> DataFrame:
+    """Which ``node`` ``visits`` or ``resides`` in which ``tile``.
+
+    A bucket is a grid of visitors by residents. Its largest clique takes the last rows and columns,
+    and the tiles where those cross are left out.
+    """
+    in_core = F.col("clique") == F.col("core_id")
+
+    def side(kind: str) -> tuple[Column, Column]:
+        """Along one side of the grid, a node's own line and the lines that it has to meet."""
+        n_core = F.zeroifnull(F.col("core")[kind])
+        core, others = F.ceil(n_core / tile_size), F.ceil((F.col("all")[kind] - n_core) / tile_size)
+        line = F.pmod(F.xxhash64("node"), F.greatest(F.when(in_core, core).otherwise(others), F.lit(1)))
+        n_met = F.when(in_core, others).otherwise(others + core)
+        return line + F.when(in_core, others).otherwise(0), F.array_remove(F.sequence(F.lit(0), n_met), n_met)
+
+    def cell(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    (own_row, rows), (own_column, columns) = side("visitors"), side("residents")
+    along_row = F.transform(columns, lambda column: cell(F.col("own_row"), column))
+    along_column = F.transform(F.array_remove(rows, F.col("own_row")), lambda row: cell(row, F.col("own_column")))
+    cells = F.when(F.col("is_home"), F.concat(along_row, along_column)).otherwise(along_row)
+    entries = _entries(points, index, "clique")
     return (
-        entries.join(grids.rows, "bucket")
+        entries.join(Step(_grids(entries)).rows, "bucket")
+        .withColumns({"own_row": own_row, "own_column": own_column})
         .withColumn("cell", F.explode(cells))
         .select(
             *("node", "table", F.xxhash64("bucket", "cell").alias("tile")),
-            (F.floor(cell / n_columns) == row).alias("visits"),
-            (F.col("is_home") & (cell % n_columns == column)).alias("resides"),
+            (F.col("cell.row") == F.col("own_row")).alias("visits"),
+            (F.col("is_home") & (F.col("cell.column") == F.col("own_column"))).alias("resides"),
         )
     )
 
@@ -142,16 +238,17 @@ def _first_meetings(buckets: np.ndarray, table: int, nodes: np.ndarray, pairs: n
 
 
 def _verify(index: CrossPolytopeIndex, threshold: float, batches: Batches) -> Iterator[Rows]:
-    """A row has either a part of a ``node``'s ``n_links``, or a link to a ``parent``."""
+    """A row has either a part of a ``node``'s ``n_links`` outside its clique, or a link to a ``parent``."""
     for batch in whole_groups(batches, "tile", 8 << 20):
-        names = ("node", "copies", "table", "visits", "resides")
-        nodes, copies, tables, visits, resides = (np.asarray(batch[name]) for name in names)
+        names = ("node", "clique", "copies", "table", "visits", "resides")
+        nodes, cliques, copies, tables, visits, resides = (np.asarray(batch[name]) for name in names)
         buckets = batch["buckets"].flatten().to_numpy().reshape(-1, index.n_tables, index.n_probes)
         n_links, forest = np.zeros(batch.num_rows, np.int64), [np.empty((2, 0), np.int64)]
         for first, stop in pairwise(run_bounds(batch["tile"].to_numpy())):
             units = _units(batch["embedding"][first:stop])
             visitors, residents = np.flatnonzero(visits[first:stop]), np.flatnonzero(resides[first:stop])
-            is_close = (units[visitors] @ units[residents].T >= threshold) & (visitors[:, None] != residents)
+            are_strangers = cliques[first + visitors, None] != cliques[first + residents]
+            is_close = (units[visitors] @ units[residents].T >= threshold) & are_strangers
             if is_close.any():
                 rows, columns = np.nonzero(is_close)
                 pairs = np.stack((visitors[rows], residents[columns]))
@@ -174,12 +271,14 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     index: CrossPolytopeIndex = CrossPolytopeIndex(),
     tile_size: int = 1024,
+    crowd_size: int = 64,
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine, in double precision, is ``threshold`` or more.
 
     Each row comes back with ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` (it has that id). No pair below the threshold is linked, and no
-    bucket is capped. Identical vectors collapse before the search and are always linked.
+    bucket is capped. Identical vectors collapse before the search and are always linked. A task compares
+    about ``tile_size`` vectors with as many, and a bucket of ``crowd_size`` or more is searched for a clique.
 
     A row links with nothing if its id, label or ``embedding`` is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths are not compared. Rows that repeat
@@ -195,15 +294,23 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     schema = StructType([*distinct.schema, *StructType.fromDDL("buckets ARRAY<BIGINT>")])
-    points = Step(map_batches(distinct, partial(_hash, index), schema)).rows
-    tiles = _tiles(points, index, tile_size).join(points.drop("label"), "node")
+    hashed = Step(map_batches(distinct, partial(_hash, index), schema)).rows
+    marked = _with_cliques(hashed, index, threshold, crowd_size)
+    by_clique = marked.dropna(subset="clique").groupBy("clique")
+    cliques = Step(by_clique.agg(F.sum("copies").alias("members"), F.min("node").alias("leader"))).rows
+    # Any other point is a clique of its own, under a number that no pivot has.
+    points = marked.withColumn("clique", F.coalesce("clique", F.bitwise_not("node")))
+    tiles = _tiles(marked, index, tile_size).join(points.drop("label", "first_id"), "node")
     verify, schema = partial(_verify, index, threshold), "node BIGINT, n_links BIGINT, parent BIGINT"
     findings = Step(map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), verify, schema)).rows
     counts = findings.dropna(subset="n_links").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.zeroifnull("n_links") + F.coalesce("members", "copies") - 1
+    links = findings.select("node", "parent").union(marked.join(cliques, "clique").select("node", "leader"))
     results = Step(
-        with_component_ids(points, findings.select("node", "parent"))
+        with_component_ids(points, links)
         .join(counts, "node", "left")
-        .select("label", "embedding", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"), "component_id")
+        .join(cliques, "clique", "left")
+        .select("label", "embedding", n_links.alias("n_links"), "component_id")
     )
     linked = rows.where(_is_comparable()).join(results.rows, ["label", "embedding"])
     alone = rows.where(~_is_comparable()).select("vec_id", F.lit(0), "vec_id")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from hallscope.llm import cross_polytope
 from hallscope.llm.cross_polytope import CrossPolytopeIndex, hadamard_transform, near_duplicate_vectors
 from hallscope.llm.queries import embedding_duplicates
 from tests.llm.corpora import bag, plain_components
@@ -16,6 +17,15 @@ def embeddings(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS point", "2 AS n_links", "3 AS kept")
 
 
+def assert_matches_all_pairs(spark, vectors, labels, **options):
+    names = range(len(vectors))
+    close = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(names), dtype=bool)
+    groups = plain_components(names, np.argwhere(np.triu(close)).tolist())
+    given = embeddings(spark, list(zip(names, vectors.tolist(), labels.tolist())))
+    expected = [(name, int(close[name].sum()), groups[name], groups[name] == name) for name in names]
+    assert bag(near_duplicate_vectors(given, **options).collect()) == bag(expected)
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]) / 4
     assert np.allclose(hadamard_transform(np.eye(16)), matrix)
@@ -38,21 +48,43 @@ def test_links_and_components_match_a_comparison_of_all_pairs(spark, tile_size):
     centres = unit(rng.normal(size=(60, 64)))[np.minimum(rng.integers(100, size=400), 59)]
     vectors = centres + rng.normal(size=(400, 64)) * rng.uniform(0.005, 0.025, size=(400, 1))
     vectors[:40], labels = vectors[40:50].repeat(4, axis=0), rng.integers(2, size=400)
-    close = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(400, dtype=bool)
-    groups = plain_components(range(400), np.argwhere(close).tolist())
-    given = embeddings(spark, list(zip(range(400), vectors.tolist(), labels.tolist())))
-    expected = [(name, int(close[name].sum()), groups[name], groups[name] == name) for name in range(400)]
-    assert bag(near_duplicate_vectors(given, tile_size=tile_size).collect()) == bag(expected)
+    assert_matches_all_pairs(spark, vectors, labels, tile_size=tile_size)
+
+
+def test_neighbouring_cliques_and_their_fringes_match_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    angles = np.concatenate([rng.normal(0, 0.01, 150), rng.normal(0.19, 0.01, 100), rng.uniform(-0.4, 0.6, 150)])
+    plane = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    vectors = np.column_stack((np.cos(angles), np.sin(angles))) @ plane
+    vectors[:40] = vectors[145:155].repeat(4, axis=0)
+    index = CrossPolytopeIndex(n_tables=16)
+    assert_matches_all_pairs(spark, vectors, rng.integers(2, size=400), index=index, tile_size=16, crowd_size=4)
+
+
+def test_a_mass_of_near_copies_is_never_compared_with_itself(spark, monkeypatch):
+    def counting(*arguments):
+        n_placings.append((tiles := lay_tiles(*arguments)).count())
+        return tiles
+
+    rng, n_placings, lay_tiles = np.random.default_rng(3), [], cross_polytope._tiles
+    monkeypatch.setattr(cross_polytope, "_tiles", counting)
+    noise = np.where(np.arange(1000) < 997, 0.008, 0.018)[:, None]
+    vectors = unit(rng.normal(size=(1, 64))) + rng.normal(size=(1000, 64)) * noise
+    assert_matches_all_pairs(spark, vectors, np.zeros(1000, int), tile_size=16)
+    index = CrossPolytopeIndex()
+    assert 0 < n_placings[0] < len(vectors) * index.n_tables * index.n_probes
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("crowd_size", [64, 1])
+def test_odd_rows(spark, crowd_size):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
     alone += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 0), (23, [1.0, 2.0], 1)]
     alone += [(24, [-1.0, -2.0], 0), (None, [1.0, 2.0], 0)]
     linked = [(30, [1.0, 2.0], 0), (31, [1e-200, 2e-200], 0), (32, [1e200, 2e200], 0), (32, [1e200, 2e200], 0)]
     expected = [(name, 0, name, True) for name, *_ in alone] + [(name, 3, 30, name == 30) for name, *_ in linked]
-    assert bag(near_duplicate_vectors(embeddings(spark, alone + linked)).collect()) == bag(expected)
+    found = near_duplicate_vectors(embeddings(spark, alone + linked), crowd_size=crowd_size)
+    assert bag(found.collect()) == bag(expected)
 
 
 def test_unrelated_vectors_are_all_kept(spark, small_data):
