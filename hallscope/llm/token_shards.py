@@ -14,7 +14,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hallscope.llm.arrays import bounds_of, run_bounds
@@ -31,6 +31,7 @@ _MAGIC = b"TOKWM001"
 _HEADER = "<8sQQB"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _IDS_PER_BATCH = 1 << 20
+_TASK_DIGITS = 8
 
 
 class Shard:
@@ -85,12 +86,25 @@ def _fill_shards(vocabulary: Vocabulary, end_id: int, shard_tokens: int, batches
 def _write_files(folder_uri: str, fill: Callable[[Batches], Iterable[Shard]], batches: Batches) -> Iterator[Rows]:
     for number, shard in enumerate(fill(batches)):
         content, task = shard.to_bytes(), TaskContext.get().partitionId()
-        name = f"{task:08d}-{number:06d}-{xxhash.xxh3_64_hexdigest(content)}.wm"
+        name = f"{task:0{_TASK_DIGITS}d}-{number:06d}-{xxhash.xxh3_64_hexdigest(content)}.wm"
         SharedFolder(folder_uri).write(name, content)
         sizes = {"n_documents": len(shard.documents), "n_tokens": shard.matrix.length, "n_bytes": len(content)}
         yield {"file": [name], **{column: [size] for column, size in sizes.items()}}
 
 
+def with_starts(files: DataFrame) -> DataFrame:
+    """Add each file's ``start``: a running sum within each thousand tasks' files, on top of one over the thousands."""
+
+    def tokens_before(window: WindowSpec) -> Column:
+        return F.sum("n_tokens").over(window) - F.col("n_tokens")
+
+    files = files.withColumn("thousand", F.substring("file", 1, _TASK_DIGITS - 3))
+    totals = files.groupBy("thousand").agg(F.sum("n_tokens").alias("n_tokens"))
+    origins = totals.select("thousand", tokens_before(Window.orderBy("thousand")).alias("start"))
+    start = F.col("start") + tokens_before(Window.partitionBy("thousand").orderBy("file"))
+    return files.join(origins, "thousand").withColumn("start", start).drop("thousand")
+
+
 def _visit_files(folder_uri: str, visit: Callable[[Shard, int], Iterable[Rows]], batches: Batches) -> Iterator[Rows]:
     for batch in batches:
         for name, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
@@ -181,8 +195,6 @@ def write_token_shards(
     fill = partial(_fill_shards, Vocabulary(spark, tokenizer_path), end_id, shard_tokens)
     write = partial(_write_files, make_folder(spark, f"{folder}/shards"), fill)
     files = Step(map_batches(ordered, write, "file STRING, n_documents BIGINT, n_tokens BIGINT, n_bytes BIGINT"))
-    # This running sum has one row per file, that is per several million ids.
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.rows.withColumn("start", start).write.parquet(f"{folder}/manifest.parquet")
+    with_starts(files.rows).write.parquet(f"{folder}/manifest.parquet")
     files.drop()
     return TokenShards(spark, folder)

@@ -144,6 +144,13 @@ def test_many_shards_read_back_count_and_find(spark, setting, tmp_path):
         Shard.from_bytes(content[:-1] + bytes([content[-1] ^ 1]))
 
 
+def test_starts_run_on_through_the_files_of_thousands_of_tasks(spark):
+    files = [(f"{task:08d}-{n:06d}", 1 + task % 7 + n) for task in range(0, 12_000, 37) for n in range(task % 3)]
+    starts = accumulate((n_tokens for _, n_tokens in files), initial=0)
+    placed = token_shards.with_starts(spark.createDataFrame(files[::-1], "file STRING, n_tokens BIGINT"))
+    assert bag(placed.collect()) == bag((*file, start) for file, start in zip(files, starts))
+
+
 def test_a_task_that_dies_after_writing_its_shards_leaves_no_trace(spark, tmp_path, monkeypatch):
     write_files = token_shards._write_files
 
