@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions import ColumnOrName, as_column
 from hallscope.operators.skew import by_group_size
-from hallscope.session import shuffle_partitions
+from hallscope.session import max_group_rows, shuffle_partitions
 from hallscope.storage import materialize
 
 Order = Sequence[ColumnOrName]
@@ -23,12 +23,15 @@ def sort_key(order: Order) -> Column:
     return F.struct(*(as_column(part).alias(f"part{number}") for number, part in enumerate(order)))
 
 
-def with_ranks(rows: DataFrame, group: Sequence[str], **orders: Order) -> DataFrame:
+def with_ranks(rows: DataFrame, group: Sequence[str], at_most: int | None = None, /, **orders: Order) -> DataFrame:
     """Add one rank column per keyword: one plus the number of the group's rows that sort lower.
 
     Each keyword lists the values to sort by, ascending. Ties share a rank, so an order that ends in
     a unique column numbers the rows. A row whose first value is null gets no rank and is not counted.
+    Groups are measured first, unless they are known to have ``at_most`` so few rows that each fits a task.
     """
+    if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+        return _rank_within_tasks(rows, group, orders)
     ranked = by_group_size(
         rows,
         group,
