@@ -56,9 +56,10 @@ def seat_lookups(seats: DataFrame, halls: DataFrame, area_maps: DataFrame, *of_h
     plans = area_maps.select("file_name", F.struct("file_name", sizes.alias("sizes")).alias("plan"))
     fallback = plans.where(F.col("file_name") == FALLBACK_PLAN).select("plan").limit(1).scalar()
     own_plans = halls.select("hall_id", *of_hall, F.concat("hall_name", F.lit(PLAN_SUFFIX)).alias("file_name"))
-    plan = F.coalesce("plan", fallback).alias("plan")
     return (
-        seats.join(own_plans.join(plans, "file_name", "left").select("hall_id", *of_hall, plan), "hall_id")
+        seats.join(own_plans, "hall_id")
+        .join(plans, "file_name", "left")
+        .select(*seats.columns, *of_hall, F.coalesce("plan", fallback).alias("plan"))
         .select("*", F.col("plan.file_name").alias("map_file"), F.explode_outer("plan.sizes").alias("bits"))
         .withColumn("copy", F.pmod(F.hash("hall_id"), _n_copies(area_maps, "map_file")))
         .withColumn("block", _block_of("unit_no"))
