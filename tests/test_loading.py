@@ -8,7 +8,6 @@ import pytest
 from hallscope import DropFolder, Store, Tables, plans
 from hallscope.schemas import SCHEMAS
 from hallscope.sinks.loader import Loader
-from hallscope.storage import shared_folder
 from tests.helpers import MODEL, csv_body, day, frame, moment, page, tuples, write_tables
 
 STORED = (10, 1, 1, 1, day("2026-03-01"), None, None, None, None)
@@ -98,12 +97,13 @@ def test_nothing_is_archived_if_storing_fails(store, folder, monkeypatch):
     assert archived(store) == [] and Loader(store).manifest() is None
 
 
-def test_a_load_leaves_no_intermediate_tables_behind(spark, store, folder):
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("*/step-*"))
+def test_a_load_leaves_no_intermediate_tables_behind(store, folder, tmp_path_factory, monkeypatch):
+    # Other applications may be using the session's shared folder at the same time.
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("hallscope.storage.shared_folder", lambda _: str(shared))
     drop(folder, "北県_一号店_2026-03-02.csv", "new,1,8,8,8,8")
     Loader(store).load_folder(folder)
-    assert store.loaded_results().count() == 1 and set(shared.glob("*/step-*")) == before
+    assert store.loaded_results().count() == 1 and list(shared.rglob("*")) == [shared / "hallscope"]
 
 
 def test_loads_that_are_numbered_by_several_tasks_never_share_an_id(tiny_tasks, store, folder):
