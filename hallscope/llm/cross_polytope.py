@@ -190,14 +190,15 @@ def _grids(entries: DataFrame) -> DataFrame:
 def _tiles(points: DataFrame, index: CrossPolytopeIndex, tile_size: int) -> DataFrame:
     """Which ``node`` ``visits`` or ``resides`` in which ``tile``.
 
-    A bucket is a grid of visitors by residents. Its largest clique takes the last rows and columns,
-    and the tiles where those cross are left out.
+    A bucket that overflows one tile is a grid of visitors by residents. Its largest clique takes the
+    last rows and columns, and the tiles where those cross are left out.
     """
-    in_core = F.col("clique") == F.col("core_id")
+    overflows = F.col("all.visitors") > tile_size
+    in_core = overflows & (F.col("clique") == F.col("core_id"))
 
     def side(kind: str) -> tuple[Column, Column]:
         """Along one side of the grid, a node's own line and the lines that it has to meet."""
-        n_core = F.zeroifnull(F.col("core")[kind])
+        n_core = F.zeroifnull(F.when(overflows, F.col("core")[kind]))
         core, others = F.ceil(n_core / tile_size), F.ceil((F.col("all")[kind] - n_core) / tile_size)
         line = F.pmod(F.xxhash64("node"), F.greatest(F.when(in_core, core).otherwise(others), F.lit(1)))
         n_met = F.when(in_core, others).otherwise(others + core)
