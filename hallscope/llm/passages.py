@@ -6,32 +6,39 @@
 4. Candidates are verified by the Jaccard similarity of their shingles, and trimmed to what matches.
 
 The earliest window of a min-hash may hold a mere fragment of what two later documents share. The
-subsequences which that can affect are therefore matched with each other too: by their content, so that
-no exact repeat is lost, and by steps 2 to 4 again with the min-hashes of both their ends as signature,
-which no fragment has.
+subsequences which that can affect are therefore matched by their content, so that no exact repeat is
+lost. Every window that is still not cut whole then meets all distinct earlier holders of its min-hash,
+in tiles of bounded size, and the pairs that have enough in common go through steps 3 and 4 too.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.llm.arrays import changes, ranges, scramble, sliding_minimum
+from hallscope.llm.arrays import bounds_of, changes, ranges, run_bounds, scramble
 from hallscope.llm.compact_windows import cartesian_windows, shingle_hashes
 from hallscope.llm.corpus import KEY_TYPE, document_key, text_bytes
-from hallscope.llm.spans import cut_spans
+from hallscope.llm.spans import beside_texts, cut_spans
 from hallscope.llm.steps import Step
-from hallscope.llm.tasks import Batches, Rows, first_copies, map_batches, text_slices
+from hallscope.llm.tasks import Batches, Rows, first_copies, flat_bytes, map_batches, text_slices, whole_groups
 from hallscope.llm.words import Words
 
 _WINDOWS = f"signature BIGINT, hash_no TINYINT, key {KEY_TYPE}, start INT, last INT, end INT"
-_FINDINGS = f"{_WINDOWS}, source_id BIGINT, similarity DOUBLE, digest BINARY"
-_END_HASHES = 2
+_FINDINGS = f"{_WINDOWS}, source_id BIGINT, similarity DOUBLE, digest BINARY, content BIGINT"
+_PLACE = f"STRUCT<key: {KEY_TYPE}, start: INT, last: INT, end: INT>"
+_MEETINGS = f"hash_no TINYINT, place {_PLACE}, source {_PLACE}, start INT, end INT, similarity DOUBLE"
+# The holders of a signature are dealt into blocks of about this many. Every two blocks form a tile.
+_BLOCK_WINDOWS = 8192
+# Keeps rounding from ruling out a range that lies exactly on the threshold.
+_SLACK = 1e-6
 # Verification looks this many bytes beyond a candidate, where a passage may go on without a collision.
 _MARGIN = 64
 
@@ -84,7 +91,7 @@ def _collisions(windows: DataFrame) -> Step:
     groups = placed.groupBy("signature").agg(F.min("place").alias("source"), F.count("*").alias("n_alike"))
     earliest = Step(groups.where("n_alike > 1"))
     later = placed.join(earliest.rows, "signature").where("place != source")
-    collisions = Step(later.selectExpr("place.*", "hash_no", "source", "n_alike > 2 AS has_peers"))
+    collisions = Step(later.selectExpr("place.*", "signature", "hash_no", "source", "n_alike > 2 AS has_peers"))
     earliest.drop()
     return collisions
 
@@ -97,7 +104,7 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """
     # The hash in front gives the sort a prefix to compare, which keys of several fields lack.
     pair = ["pair_hash", "key", "source_key"]
-    along = Window.partitionBy(*pair).orderBy("start", "hash_no")
+    along = Window.partitionBy(*pair).orderBy("start", "hash_no", "source_start")
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
 
     def overlaps(earlier: Callable[[str], Column], far_side: str) -> Column:
@@ -192,9 +199,9 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
     word_hashes, word_rows = words.hashes(), np.repeat(np.arange(batch.num_rows), words.counts)
     shingles, addresses = shingle_hashes(word_hashes, search.shingle_words), (word_rows << 32) + words.starts
 
-    def words_at(column: str, field: str) -> np.ndarray:
+    def words_at(column: str, field: str, shift: int = 0) -> np.ndarray:
         rows = np.repeat(np.arange(batch.num_rows), batch[column].value_lengths().to_numpy())
-        return np.searchsorted(addresses, (rows << 32) + batch[column].flatten().field(field).to_numpy())
+        return np.searchsorted(addresses, (rows << 32) + batch[column].flatten().field(field).to_numpy() + shift)
 
     def spans(firsts: np.ndarray, stops: np.ndarray) -> Rows:
         keys = batch["key"].take(word_rows[firsts])
@@ -213,14 +220,13 @@ def _verify(search: PassageSearch, batch: pa.RecordBatch) -> Iterator[Rows]:
     content, size = word_hashes.tobytes(), search.min_words * word_hashes.itemsize
     digests = [xxhash.xxh3_128_digest(content[at : at + size]) for at in (unsettled * word_hashes.itemsize).tolist()]
     yield spans(unsettled, unsettled + search.min_words) | {"digest": digests}
-    end_width = max(search.width // 4, 1)
-    for hash_no in range(_END_HASHES):
-        least = sliding_minimum(scramble(shingles, search.n_hashes + hash_no), end_width)
-        signatures = scramble(least[unsettled]) ^ least[unsettled + search.width - end_width]
-        opens = changes(signatures) | changes(unsettled - np.arange(len(unsettled))) | changes(word_rows[unsettled])
-        firsts, lasts = unsettled[opens], unsettled[np.roll(opens, -1)]
-        window = {"signature": signatures[opens].view(np.int64), "hash_no": np.full(len(firsts), hash_no)}
-        yield spans(firsts, lasts + search.min_words) | window | {"last": words.starts[lasts]}
+
+    crowds = batch["crowds"].flatten()
+    extents = np.stack((words_at("crowds", "start", -_MARGIN), words_at("crowds", "end", _MARGIN)))
+    slices = (content[low:high] for low, high in (extents.T * word_hashes.itemsize).tolist())
+    contents = np.fromiter(map(xxhash.xxh3_64_intdigest, slices), np.uint64).view(np.int64)
+    windows = {field.name: column for field, column in zip(crowds.type, crowds.flatten())}
+    yield windows | {"key": batch["key"].take(word_rows[firsts]), "content": contents}
 
 
 def _verify_all(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
@@ -240,17 +246,203 @@ def _verified(texts: DataFrame, collisions: DataFrame, search: PassageSearch) ->
     extent = F.greatest(F.col("start") - _MARGIN, F.lit(0)).alias("start"), (F.col("end") + _MARGIN).alias("end")
     candidate = F.struct(*extent, F.col("source_key.doc_id").alias("source_id"), _quote().alias("quote"))
     quoted = texts.withColumnRenamed("key", "source_key").join(_candidates(collisions, search), "source_key")
-    crowds = collisions.where("has_peers").select("key", F.struct("start", "last").alias("crowd"))
+    crowd = F.struct("signature", "hash_no", "start", "last", "end")
+    crowds = collisions.where("has_peers").select("key", crowd.alias("crowd"))
     suspects = (
         quoted.select("key", candidate.alias("candidate"))
         .unionByName(crowds, allowMissingColumns=True)
         .groupBy("key")
         .agg(F.collect_set("candidate").alias("candidates"), F.collect_list("crowd").alias("crowds"))
-        .where((F.size("candidates") > 0) | (F.size("crowds") > search.n_hashes - search.min_collisions))
     )
     return Step(map_batches(texts.join(suspects, "key"), partial(_verify_all, search), _FINDINGS))
 
 
+def _promising(is_shared: np.ndarray, is_kept: np.ndarray, rows: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The rows with a long, dense range of shingles that has shared ends and holds a word which is still kept.
+
+    The arguments have a value per word, row after row. Verification can cut nothing more from any other row.
+    """
+    shared, kept = np.flatnonzero(is_shared), np.append(np.flatnonzero(is_kept), len(rows) + search.shingle_words)
+    least_ends = np.maximum(shared + search.width, kept[np.searchsorted(kept, shared)] - search.shingle_words + 2) - 1
+    rows = rows[shared]
+    # The level drops from row to row by more than any row can make up for.
+    level = np.arange(len(shared)) - search.threshold * shared - rows * (np.bincount(rows).max(initial=0) + 2)
+    best = np.append(np.maximum.accumulate(level[::-1])[::-1], -np.inf)
+    return np.unique(rows[best[np.searchsorted(shared, least_ends)] >= level - 1 + search.threshold - _SLACK])
+
+
+def _is_dense_as_set(codes: np.ndarray, is_shared: np.ndarray, is_kept: np.ndarray, search: PassageSearch) -> bool:
+    """The test of :func:`_promising` for one row, with a repeated shingle counted once, as the similarity does."""
+    order, previous = np.argsort(codes, kind="stable"), np.empty(len(codes), int)
+    previous[order] = np.where(changes(codes[order]), -1, np.roll(order, 1))
+    lasts, n_kept = np.flatnonzero(is_shared), bounds_of(is_kept)
+    firsts = lasts[lasts + search.width - 1 <= lasts[-1], None]
+    is_new = (previous < firsts) & (firsts <= np.arange(len(codes)))
+    n_shared, n_distinct = is_new[:, lasts].cumsum(axis=1), is_new.cumsum(axis=1)[:, lasts]
+    gains = (lasts + 1 - firsts >= search.width) & (n_kept[lasts + search.shingle_words] > n_kept[firsts])
+    return (gains & (n_shared >= search.threshold * n_distinct - _SLACK)).any()
+
+
+class _Tiles:
+    """The quoted windows of whole tiles, sorted by tile and document, with an index of their shingles."""
+
+    def __init__(self, search: PassageSearch, batch: pa.RecordBatch):
+        self.search, self.words = search, (words := Words(batch["quote"]))
+        numbers, tiles = np.arange(batch.num_rows), batch["tile"].to_numpy()
+        self.rows = np.repeat(numbers, words.counts)
+        self.shingles = shingle_hashes(words.hashes(), search.shingle_words)
+        data, bounds = flat_bytes(batch["quote"])
+        spoilt_first, spoilt_last = data[bounds[:-1]] == 0xFF, data[bounds[1:] - 1] == 0xFF
+        self.firsts = words.bounds[:-1] + spoilt_first
+        self.sizes = words.bounds[1:] - spoilt_last - self.firsts - search.shingle_words + 1
+        self.origins = np.maximum(batch["place"].field("start").to_numpy() - _MARGIN, 0) - spoilt_first
+
+        cuts, addresses = batch["cuts"].flatten(), (self.rows << 32) + words.starts
+        shifts = np.repeat((numbers << 32) - self.origins, batch["cuts"].value_lengths().fill_null(0).to_numpy())
+        lows, highs = (np.searchsorted(addresses, shifts + cuts.field(side).to_numpy()) for side in ("start", "end"))
+        self.is_kept = np.asarray(batch["cuts"].is_valid())[self.rows]
+        self.is_kept[ranges(lows, highs - lows)] = False
+
+        ids, text_hashes = batch["place"].field("key").flatten()
+        names = (tiles, ids.fill_null(0), ids.is_null(), text_hashes)
+        is_new = np.any([changes(np.asarray(name)) for name in names], axis=0)
+        self.n_earlier = np.maximum.accumulate(numbers * is_new)
+        self.codes = pa.array(self.shingles ^ scramble(tiles)[self.rows]).dictionary_encode().indices.to_numpy()
+        entries = np.sort((self.codes.astype(np.int64) << 32) + self.rows)
+        entries = entries[changes(entries)]
+        self.holders, self.holder_bounds = entries & 0xFFFFFFFF, run_bounds(entries >> 32)
+        self.is_seen = self.holders[self.holder_bounds[self.codes]] < self.n_earlier[self.rows]
+
+    def suspects(self) -> np.ndarray:
+        """The rows that could lose more, going by the shingles of all earlier documents in their tile together."""
+        return _promising(self.is_seen, self.is_kept, self.rows, self.search)
+
+    def _extent(self, row: int) -> slice:
+        return slice(self.firsts[row], self.firsts[row] + self.sizes[row])
+
+    def _partners(self, row: int, is_kept: np.ndarray) -> np.ndarray:
+        """A range around a kept word has a shared shingle on each side, so the holders on the rarer side suffice."""
+        codes, kept = self.codes[self._extent(row)], np.flatnonzero(is_kept)
+        counts = (self.holder_bounds[codes + 1] - self.holder_bounds[codes]) * self.is_seen[self._extent(row)]
+        lefts, rights = np.minimum(kept + 1, len(codes)), np.maximum(kept - self.search.shingle_words + 1, 0)
+        sums = bounds_of(counts)
+        is_left = sums[lefts] <= sums[-1] - sums[rights]
+        counts[lefts[is_left].max(initial=0) : rights[~is_left].min(initial=len(codes))] = 0
+        codes = np.unique(codes[counts > 0])
+        firsts = self.holder_bounds[codes]
+        holders = self.holders[ranges(firsts, self.holder_bounds[codes + 1] - firsts)]
+        return np.flatnonzero(np.bincount(holders)[: self.n_earlier[row]])
+
+    def _close_ones(self, row: int, is_kept: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Those of the partners that could cost the row more words."""
+        distinct, places = np.unique(self.codes[self._extent(row)], return_inverse=True)
+        theirs, numbers = self.codes[ranges(self.firsts[partners], self.sizes[partners])], np.arange(len(partners))
+        slots = np.searchsorted(distinct[:-1], theirs)
+        is_hit, holds = distinct[slots] == theirs, np.zeros((len(partners), len(distinct)), bool)
+        holds[np.repeat(numbers, self.sizes[partners])[is_hit], slots[is_hit]] = True
+        # Partners that hold the same ones of our shingles are judged once.
+        _, examples, kinds = np.unique(holds.view(f"V{len(distinct)}").ravel(), return_index=True, return_inverse=True)
+        is_shared = np.zeros((len(examples), len(is_kept)), bool)
+        is_shared[:, : len(places)] = holds[examples][:, places]
+        rows = np.repeat(np.arange(len(examples)), len(is_kept))
+        close = _promising(is_shared.ravel(), np.tile(is_kept, len(examples)), rows, self.search)
+        if len(distinct) < len(places):
+            close = [kind for kind in close if _is_dense_as_set(places, is_shared[kind], is_kept, self.search)]
+        is_close = np.zeros(len(examples), bool)
+        is_close[close] = True
+        return partners[is_close[kinds]]
+
+    def meetings(self, row: int) -> Iterator[tuple]:
+        """The (row, partner, start, end, similarity) of each passage, and each pair compared with three nulls."""
+        ours, tail = self._extent(row), self.search.shingle_words - 1
+        is_kept = self.is_kept[ours.start : ours.stop + tail]
+        partners, n_next = self._partners(row, is_kept), 32
+        while len(partners):
+            some, partners, n_kept = partners[:n_next], partners[n_next:], is_kept.sum()
+            for partner in self._close_ones(row, is_kept, some).tolist():
+                yield row, partner, None, None, None
+                source = self.shingles[self._extent(partner)]
+                for start, stop, similarity in similar_ranges(self.shingles[ours], source, self.search):
+                    if is_kept[start : stop + tail].any():
+                        is_kept[start : stop + tail] = False
+                        first, last = ours.start + start, ours.start + stop + tail - 1
+                        yield row, partner, self.words.starts[first], self.words.ends[last], similarity
+                if is_kept.sum() < n_kept:
+                    partners = self._partners(row, is_kept)
+                    partners = partners[partners > partner]
+                    break
+            n_next = min(4 * n_next, 2048)
+
+
+def _meet(search: PassageSearch, batches: Batches) -> Iterator[Rows]:
+    """Rows with a ``similarity`` are passages. The others are collisions, whose passage may go on beyond the quotes."""
+    for batch in whole_groups(batches, "tile", 1 << 19):
+        tiles = _Tiles(search, batch)
+        meetings = chain.from_iterable(map(tiles.meetings, tiles.suspects().tolist()))
+        for some in batched(meetings, 1 << 14):
+            rows, partners, starts, ends, similarities = map(list, zip(*some))
+            yield {
+                "hash_no": batch["hash_no"].take(rows),
+                "place": batch["place"].take(rows),
+                "source": batch["place"].take(partners),
+                "start": pc.add(pa.array(starts, pa.int64()), tiles.origins[rows]),
+                "end": pc.add(pa.array(ends, pa.int64()), tiles.origins[rows]),
+                "similarity": similarities,
+            }
+
+
+def _merged_cuts(passages: DataFrame) -> DataFrame:
+    """Each document's passages as maximal ``cuts``."""
+    along = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("breaks", F.when(reach >= F.col("start"), 0).otherwise(1))
+        .withColumn("run", F.sum("breaks").over(along))
+        .groupBy("key", "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("cut"))
+        .groupBy("key")
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
+
+
+def _distinct_holders(windows: DataFrame, passages: DataFrame) -> Step:
+    """Windows that are not cut whole, with the ``cuts`` near them, and the earliest of each content among the rest."""
+    start, end = F.col("start"), F.col("end")
+    cuts = F.coalesce("cuts", F.array())
+    near = F.filter(cuts, lambda cut: (cut["start"] < end + _MARGIN) & (cut["end"] > start - _MARGIN))
+    is_open = ~F.exists(cuts, lambda cut: (cut["start"] <= start) & (cut["end"] >= end))
+    place = F.struct("key", "start", "last", "end")
+    return Step(
+        windows.join(beside_texts(_merged_cuts(passages)), "key", "left")
+        .withColumns({"cuts": F.when(is_open, near), "open_place": F.when(is_open, place)})
+        .groupBy("content", "signature", "hash_no", "open_place", "cuts")
+        .agg(F.min(place).alias("place"))
+        .drop("content", "open_place")
+    )
+
+
+def _meetings(texts: DataFrame, holders: DataFrame, search: PassageSearch) -> Step:
+    """Bring each window that has ``cuts`` together with every earlier holder of its signature, for :func:`_meet`."""
+    key = F.col("place.key")
+    groups = holders.groupBy("signature").agg(
+        F.min(key).alias("earliest"),
+        F.max(F.when(F.col("cuts").isNotNull(), key)).alias("last_open"),
+        F.ceil(F.count("*") / _BLOCK_WINDOWS).alias("n_blocks"),
+    )
+    crowds = Step(groups.where("last_open > earliest").drop("earliest"))
+    members = holders.join(crowds.rows, "signature").where(key <= F.col("last_open"))
+    members = members.withColumns({"key": key, "source_start": F.col("place.start"), "source_end": F.col("place.end")})
+    n_blocks, block = F.col("n_blocks"), F.pmod(F.xxhash64("place"), F.col("n_blocks"))
+    others = F.filter(F.sequence(F.lit(0), n_blocks - 1), lambda other: (other != block) | (n_blocks == 1))
+    tiles = F.transform(others, lambda other: F.xxhash64("signature", F.least(block, other), F.greatest(block, other)))
+    quoted = texts.join(beside_texts(members), "key").withColumn("quote", _quote())
+    tiled = quoted.select(F.explode(tiles).alias("tile"), "hash_no", "place", "cuts", "quote")
+    gathered = tiled.repartition("tile").sortWithinPartitions("tile", "place")
+    meetings = Step(map_batches(gathered, partial(_meet, search), _MEETINGS))
+    crowds.drop()
+    return meetings
+
+
 def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     texts = documents.select(document_key(), text_bytes())
     windows = Step(map_batches(texts, partial(_windows, search), _WINDOWS))
@@ -259,18 +451,26 @@ def _passages(documents: DataFrame, search: PassageSearch) -> DataFrame:
     first = _verified(texts, collisions.rows, search)
     collisions.drop()
 
-    collisions = _collisions(first.rows.dropna(subset="signature"))
-    by_ends = replace(search, n_hashes=_END_HASHES, min_collisions=1)
-    second = _verified(texts, collisions.rows.withColumn("has_peers", F.lit(False)), by_ends)
-
     unsettled = first.rows.dropna(subset="digest")
     holders = unsettled.groupBy("digest").agg(F.min("key").alias("earliest"), F.count("*").alias("n_alike"))
     shared = Step(holders.where("n_alike > 1"))
     repeats = unsettled.join(shared.rows, "digest").where("key != earliest")
     repeats = repeats.select("key", "start", "end", F.col("earliest.doc_id").alias("source_id"), F.lit(1.0))
-    similar = first.rows.union(second.rows).dropna(subset="similarity")
-    passages = Step(similar.select("key", "start", "end", "source_id", "similarity").union(repeats))
-    for step in (first, collisions, second, shared):
+    columns = ["key", "start", "end", "source_id", "similarity"]
+    known = Step(first.rows.dropna(subset="similarity").select(columns).union(repeats))
+    distinct = _distinct_holders(first.rows.dropna(subset="signature"), known.rows)
+    first.drop()
+    shared.drop()
+
+    meetings = _meetings(texts, distinct.rows, search)
+    distinct.drop()
+    pairs = meetings.rows.where("similarity IS NULL")
+    pairs = pairs.selectExpr("place.*", "0L AS signature", "hash_no", "source", "false AS has_peers")
+    second = _verified(texts, pairs, replace(search, min_collisions=1))
+    met = meetings.rows.withColumns({"key": F.col("place.key"), "source_id": F.col("source.key.doc_id")})
+    similar = met.select(columns).union(second.rows.select(columns)).dropna(subset="similarity")
+    passages = Step(known.rows.union(similar))
+    for step in (known, meetings, second):
         step.drop()
     return passages.rows
 

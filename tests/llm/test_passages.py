@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hallscope.llm import passages as passage_search
 from hallscope.llm.arrays import scramble
-from hallscope.llm.compact_windows import cartesian_windows
+from hallscope.llm.compact_windows import cartesian_windows, shingle_hashes
 from hallscope.llm.passages import drop_repeated_passages, find_passages, remove_repeated_passages
 from hallscope.llm.queries import repeated_passages
+from hallscope.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, WORD, bag, documents, edited, prose, stored_rows, words_of
 
 
@@ -79,6 +82,39 @@ def test_fragments_and_a_distant_relative_do_not_hide_a_near_repeat(spark):
     assert found == {name: text.split() for name, text in decoys} | {1000: words, 1001: []}
 
 
+def fragments(texts):
+    """Documents that hold every shingle of the texts, but no two of them in a row."""
+    for n, words in enumerate(map(str.split, texts)):
+        pieces = (f"{' '.join(words[at : at + 5])} {prose(10_000 + 200 * n + at, 50)}" for at in range(len(words) - 4))
+        yield n, " ".join(pieces)
+
+
+def min_hashes(text):
+    shingles = shingle_hashes(Words(pa.array([text.encode()])).hashes(), 5)[:-4]
+    return np.array([scramble(shingles, hash_no).min() for hash_no in range(4)])
+
+
+def test_near_repeats_are_found_when_earlier_documents_hold_all_their_shingles(spark):
+    texts = [prose(n, 50) for n in range(100)]
+    rows = [*fragments(texts), *enumerate(texts, 1000)]
+    near = [(2000 + n, edited(text, 5 + n % 40)) for n, text in enumerate(texts)]
+    found = remaining(spark, rows + near)
+    assert all(found[name] == text.split() for name, text in rows)
+    # Min-hashing promises a comparison only to pairs that agree under two of the hash functions.
+    agreeing = [name for (name, text), source in zip(near, texts) if sum(min_hashes(text) == min_hashes(source)) >= 2]
+    assert len(agreeing) >= 0.9 * len(near) and [name for name in agreeing if found[name]] == []
+
+
+@pytest.mark.parametrize("block_windows", [7, 1000])
+def test_each_of_many_relatives_finds_its_own_near_repeat(spark, monkeypatch, block_windows):
+    monkeypatch.setattr(passage_search, "_BLOCK_WINDOWS", block_windows)
+    texts = [f"{prose(n + 100, 6)} {prose(1, 38)} {prose(n + 200, 6)}" for n in range(30)]
+    rows = [(n, f"{prose(n + 300, 30)} {text} {prose(n + 400, 30)}") for n, text in enumerate(texts)]
+    near = [(n, f"{prose(n, 30)} {edited(text, 7)} {prose(n + 100, 30)}") for n, text in enumerate(texts, 1000)]
+    expected = rows + [(n, f"{prose(n, 30)} {prose(n + 100, 30)}") for n, _ in near]
+    assert remaining(spark, rows + near) == {name: text.split() for name, text in expected}
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     loop = (20, " ".join([prose(3, 10)] * 30))
     given = documents(spark, [*ODD_ROWS, loop, (30, f" {prose(7, 120)}\n"), (31, f"{prose(9, 120)} ü")])
