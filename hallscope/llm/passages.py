@@ -155,11 +155,8 @@ def _best_split(shared: np.ndarray, width: int) -> int:
     return np.argmax(gaps) + 1
 
 
-def similar_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
-    """The (start, stop, similarity) of long ranges of our shingles that are similar to a part of the source.
-
-    A range begins and ends with a shared shingle. One that fails is split at a gap, or halved.
-    """
+def _split_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
+    """The similar ranges that come of trying the whole, and splitting what fails at a gap or in half."""
     if len(ours) >= search.width and ours.tobytes() in source.tobytes():
         yield 0, len(ours), 1.0
         return
@@ -179,6 +176,57 @@ def similar_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch)
             pending += [shared[: middle + search.width - 1], shared[middle:]]
 
 
+def _dense_ranges(shared: np.ndarray, n_foreign: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """From each shared shingle on, the shortest and the longest range worth verifying, as places in ``shared``.
+
+    ``n_foreign`` counts the shingles that only the source has, up to each shared one. That gives the size of
+    every range's union as a difference, exactly so if both texts have their shingles once and in one order.
+    """
+    places = np.arange(len(shared))
+    shortest = np.searchsorted(shared, shared + search.width - 1)
+    level = places - search.threshold * (shared + bounds_of(np.abs(np.diff(n_foreign)) * (np.diff(shared) > 1)))
+    n_beyond = np.searchsorted(np.maximum.accumulate(level[::-1]), level - 1 + search.threshold - _SLACK)
+    longest = len(shared) - 1 - n_beyond
+    windows, reaches = np.stack((places, shortest)), np.stack((places, longest))
+    firsts, lasts = trials = np.hstack((windows[:, shortest < len(shared)], reaches[:, longest > shortest]))
+    return trials[:, lasts + 1 - firsts >= search.threshold * (shared[lasts] + 1 - shared[firsts])].T
+
+
+def similar_ranges(ours: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
+    """The (start, stop, similarity) of long ranges of our shingles that are similar to a part of the source.
+
+    A range begins and ends with a shared shingle, and ranges may overlap. Splitting settles most words at
+    once. A window slides over the rest, so that a passage is found whatever stands next to it.
+    """
+    tail = search.shingle_words - 1
+    is_kept = np.ones(len(ours) + tail + 1, bool)
+    for start, stop, similarity in _split_ranges(ours, source, search):
+        is_kept[start : stop + tail] = False
+        yield start, stop, similarity
+    if not is_kept[:-1].any():
+        return
+    order = np.argsort(source, kind="stable")
+    lows, highs = (np.searchsorted(source[order], ours, side) for side in ("left", "right"))
+    shared = np.flatnonzero(lows < highs)
+    if len(shared) < search.threshold * search.width or not is_kept[shared[0] : shared[-1] + 1 + tail].any():
+        return
+    lows, highs = order[lows[shared]], order[highs[shared] - 1] + 1
+    trials = _dense_ranges(shared, np.cumsum(~np.isin(source, ours))[lows], search)
+    while len(trials):
+        # Of the ranges that hold the first word still kept, the one that reaches furthest goes first.
+        kept, (starts, ends) = np.flatnonzero(is_kept), shared[trials].T
+        gains = kept[np.searchsorted(kept, starts)]
+        order = np.lexsort((-ends, gains))
+        trials = trials[order[(gains <= ends + tail)[order]]]
+        for first, last in trials:
+            trials, start, stop = trials[1:], shared[first], shared[last] + 1
+            matching = source[lows[first : last + 1].min() : highs[first : last + 1].max()]
+            if (similarity := _similarity(ours[start:stop], matching)) >= search.threshold:
+                is_kept[start : stop + tail] = False
+                yield start, stop, similarity
+                break
+
+
 def _compare(search: PassageSearch, ours: np.ndarray, extents: zip, quotes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The passages in these extents of our shingles, and where a subsequence starts that a quote has exactly."""
     quoted, tail, exactly = Words(quotes), search.shingle_words - 1, replace(search, threshold=1.0)
@@ -188,7 +236,7 @@ def _compare(search: PassageSearch, ours: np.ndarray, extents: zip, quotes: pa.A
         source = theirs[quoted.bounds[number] : quoted.bounds[number + 1] - tail]
         for start, stop, similarity in similar_ranges(ours[first : end - tail], source, search):
             found.append((number, start := first + start, first + stop + tail, similarity))
-            for low, high, _ in similar_ranges(ours[start : first + stop], source, exactly):
+            for low, high, _ in _split_ranges(ours[start : first + stop], source, exactly):
                 is_copy[start + low : start + high - search.width + 1] = True
     return np.array(found, [("number", int), ("first", int), ("stop", int), ("similarity", float)]), is_copy
 

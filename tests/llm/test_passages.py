@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,6 +67,27 @@ def test_near_repeats_at_the_threshold_are_found(spark):
     assert len(found) >= 0.9 * len(sources)
 
 
+def test_a_heavily_edited_stretch_does_not_hide_the_passage_beside_it(spark):
+    def plain_remainder(text, source):
+        words = text.split()
+        ours, theirs = ([tuple(line[at : at + 5]) for at in range(len(line) - 4)] for line in (words, source.split()))
+        shared, cut = [at for at, shingle in enumerate(ours) if shingle == theirs[at]], set()
+        for first, last in combinations(shared, 2):
+            one, other = set(ours[first : last + 1]), set(theirs[first : last + 1])
+            if last + 5 - first >= 50 and len(one & other) / len(one | other) >= 0.8:
+                cut.update(range(first, last + 5))
+        return [word for at, word in enumerate(words) if at not in cut]
+
+    places = [40, 80, *range(120, 220, 12)]
+    # In the third text, the first 46 words lie in a similar passage of 98 words, but in none of 50.
+    edits = [places, [219 - place for place in places], [46, 51, *range(98, 220, 12)]]
+    sources = [prose(n, 220) for n in (1, 2, 3)]
+    texts = [edited(source, *places) for source, places in zip(sources, edits)]
+    found = remaining(spark, list(enumerate(sources + texts)))
+    assert found == dict(enumerate([*map(str.split, sources), *map(plain_remainder, texts, sources)]))
+    assert found[3] == texts[0].split()[132:]
+
+
 def test_earlier_fragments_do_not_hide_a_repeat(spark):
     words = prose(1, 60).split()
     decoys = [(at, f"{prose(at + 100, 60)} {' '.join(words[at : at + 5])} {prose(at + 200, 60)}") for at in range(56)]
