@@ -138,6 +138,58 @@ def test_each_of_many_relatives_finds_its_own_near_repeat(spark, monkeypatch, bl
     assert remaining(spark, rows + near) == {name: text.split() for name, text in expected}
 
 
+def loose_copies(n_copies, seed=0):
+    """Copies of one text in each of which a few words are replaced, dropped, added or said again."""
+    rng = np.random.default_rng(seed)
+    for name in range(n_copies):
+        words = prose(1, 130).split()
+        for at in rng.integers(10, 120, size=5).tolist():
+            new, word = f"new{name}x{at}", words[at]
+            words[at : at + 1] = [[new], [new], [new], [], [new, word], words[at - 6 : at + 1]][rng.integers(6)]
+        yield name, " ".join(words)
+
+
+def test_what_is_stored_for_loose_copies_grows_with_their_number_not_with_their_pairs(spark, monkeypatch):
+    sizes = []
+
+    class CountedStep(passage_search.Step):
+        def __init__(self, frame):
+            super().__init__(frame)
+            sizes.append(self.rows.count())
+
+    monkeypatch.setattr(passage_search, "Step", CountedStep)
+    rows = [(n, edited(prose(1, 130), *range(20, 130, 24), mark=f"edit{n}x")) for n in range(150)]
+    remaining(spark, rows)
+    n_windows, *later = sizes
+    assert max(later) <= n_windows + 130 * len(rows)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_family_loses_the_words_that_verifying_all_its_pairs_would_cut(seed):
+    search, texts = passage_search.PassageSearch(), [text.encode() for _, text in loose_copies(60, seed)]
+    shingles = [shingle_hashes(Words(pa.array([text])).hashes(), 5)[:-4] for text in texts]
+    expected = [np.ones(len(own) + 4, bool) for own in shingles]
+    for earlier, later in combinations(range(len(texts)), 2):
+        for start, stop, _ in passage_search.similar_ranges(shingles[later], shingles[earlier], search):
+            expected[later][start : stop + 4] = False
+    places = [{"key": {"doc_id": n, "text_hash": 0}, "start": 0} for n in range(len(texts))]
+    cuts = pa.array([[]] * len(texts), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+    batch = pa.record_batch({"tile": [0] * len(texts), "place": places, "cuts": cuts, "quote": texts})
+    tiles = passage_search._Tiles(search, batch)
+    assert [passage for row in tiles.suspects() for passage in tiles.passages(row)]
+    assert tiles.is_kept.tolist() == np.concatenate(expected).tolist()
+
+
+@pytest.mark.parametrize(("period", "is_similar"), [(30, False), (40, False), (45, True)])
+def test_texts_that_go_round_in_circles_are_settled_in_a_few_comparisons(monkeypatch, period, is_similar):
+    calls, similarity = [], passage_search._similarity
+    monkeypatch.setattr(passage_search, "_similarity", lambda *pair: calls.append(pair) or similarity(*pair))
+    texts = (" ".join([line] * 20).encode() for line in (prose(1, period), edited(prose(1, period), 12)))
+    ours, source = (shingle_hashes(Words(pa.array([text])).hashes(), 5)[:-4] for text in texts)
+    assert bool(list(passage_search.similar_ranges(ours, source, passage_search.PassageSearch()))) == is_similar
+    assert len(calls) < 50
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     loop = (20, " ".join([prose(3, 10)] * 30))
     given = documents(spark, [*ODD_ROWS, loop, (30, f" {prose(7, 120)}\n"), (31, f"{prose(9, 120)} ü")])
