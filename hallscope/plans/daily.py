@@ -10,6 +10,7 @@ from hallscope.defaults import EVENT_DAYS, FAMILY, HIT_RATE, RUN_DATE
 from hallscope.functions.dates import Period, history_period, sheet_period
 from hallscope.functions.rates import summed
 from hallscope.operators.areas import place_seats
+from hallscope.operators.skew import gather_halls
 from hallscope.plans.collection.harvest import harvest_pages
 from hallscope.plans.loading.files import open_drop_folder
 from hallscope.plans.reports.day_of_month import RATE_SHEETS, lay_out_rates
@@ -56,11 +57,13 @@ def _sheet_sources(extract: DataFrame, sheets: list[str]) -> DataFrame:
     rate_sheets = [*RATE_SHEETS, F.format_string("DAY%d", F.dayofmonth("play_date"))]
     fed = [*(F.when(F.col("for_rates"), name) for name in rate_sheets), F.when(F.col("for_history"), "HISTORY")]
     return (
-        extract.withColumn("sheet", F.explode(F.array(*fed)))
+        extract.groupBy("hall_id", "play_date", "for_rates", "for_history")
+        .agg(F.count("*").alias("source_rows"), *summed("game", "medals"))
+        .withColumn("sheet", F.explode(F.array(*fed)))
         .where(F.col("sheet").isin(sheets))
         .groupBy("hall_id", "sheet")
         .agg(
-            F.count("*").alias("source_rows"),
+            *summed("source_rows"),
             F.min("play_date").alias("first_date"),
             F.max("play_date").alias("last_date"),
             *summed("game", "medals"),
@@ -105,7 +108,7 @@ def daily_run(
     extract = _extract(store, listed, most_months, run_date, family)
     recent, reports = extract.where("for_rates"), []
     if names := [name for name, wanted in zip(RATE_SHEETS, (model_rate, island_rate, unit_rate)) if wanted]:
-        by_day = recent.groupBy(*SEAT, "area", "model_name", F.dayofmonth("play_date").alias("day"))
+        by_day = gather_halls(recent).groupBy(*SEAT, "area", "model_name", F.dayofmonth("play_date").alias("day"))
         reports.append(partial(lay_out_rates, by_day.agg(*summed("game", "medals")), names, HIT_RATE))
     if day_rate:
         reports.append(partial(lay_out_days, recent, EVENT_DAYS))

@@ -55,3 +55,8 @@ def test_a_grid_shuffles_again_only_if_a_hall_is_too_large_for_a_task(spark, set
 def test_the_history_is_summed_and_ranked_after_one_shuffle(spark, data, written):
     assert_matches_definition(plans.history_report(spark, data), "history_report", data)
     assert [len(shuffles(plan)) for plan in written if "rank(" in plan] == [1]
+
+
+def test_the_daily_run_makes_its_rate_sheets_after_one_shuffle(spark, data, written):
+    assert_matches_definition(plans.daily_run(spark, data), "daily_run", data)
+    assert [len(shuffles(plan)) for plan in written if "hit_days" in plan] == [1]
