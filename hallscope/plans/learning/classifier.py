@@ -93,7 +93,8 @@ def setting_classifier(
     eligible = tables["results"].where(
         (F.col("game") > 0) & (F.col("bb") >= 0) & (F.col("rb") >= 0) & F.col("medals").isNotNull()
     )
-    labelled = eligible.join(known_settings(tables["setting_labels"]), list(UNIT_DAY), "left")
+    # Labels grow with the results, so they are never broadcast, and the far larger results are never sorted.
+    labelled = eligible.join(known_settings(tables["setting_labels"]).hint("shuffle_hash"), list(UNIT_DAY), "left")
     usual_rates = _save_usual_rates(eligible.where(~held_out), max_spins, f"{folder}/usual_rates")
     days = _with_features(labelled, usual_rates, max_spins, max_medals, max_extra_bonuses)
     label = (F.col("known_setting") - 1).alias("label")

@@ -60,3 +60,8 @@ def test_the_history_is_summed_and_ranked_after_one_shuffle(spark, data, written
 def test_the_daily_run_makes_its_rate_sheets_after_one_shuffle(spark, data, written):
     assert_matches_definition(plans.daily_run(spark, data), "daily_run", data)
     assert [len(shuffles(plan)) for plan in written if "hit_days" in plan] == [1]
+
+
+def test_labels_are_joined_without_a_broadcast_or_a_sort(spark, data, written):
+    plans.setting_classifier(spark, data)
+    assert set(re.findall(r"(\w+Join) \[hall_id", "\n".join(written))) == {"ShuffledHashJoin"}
