@@ -65,3 +65,11 @@ def test_the_daily_run_makes_its_rate_sheets_after_one_shuffle(spark, data, writ
 def test_labels_are_joined_without_a_broadcast_or_a_sort(spark, data, written):
     plans.setting_classifier(spark, data)
     assert set(re.findall(r"(\w+Join) \[hall_id", "\n".join(written))) == {"ShuffledHashJoin"}
+
+
+def test_island_totals_take_more_tasks_rather_than_larger_ones(spark, setting, data):
+    setting(MAX_GROUP_ROWS, 10)
+    totals = plans.island_totals(spark, data)
+    assert len(shuffles(plan_of(totals))) == 1
+    assert totals.rdd.getNumPartitions() >= len(RESULTS) / 10
+    assert_matches_definition(totals, "island_totals", data)
