@@ -73,3 +73,10 @@ def test_island_totals_take_more_tasks_rather_than_larger_ones(spark, setting, d
     assert len(shuffles(plan_of(totals))) == 1
     assert totals.rdd.getNumPartitions() >= len(RESULTS) / 10
     assert_matches_definition(totals, "island_totals", data)
+
+
+def test_rate_cells_and_their_hits_are_made_in_bounded_tasks(spark, setting, data, written):
+    setting(MAX_GROUP_ROWS, 10)
+    assert_matches_definition(plans.rate_report(spark, data), "rate_report", data)
+    [[shuffle]] = [shuffles(plan) for plan in written if "hit_days" in plan]
+    assert int(re.search(r"\(hall_id#\w+, (\d+)\)", shuffle)[1]) >= 32
