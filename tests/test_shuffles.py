@@ -80,3 +80,10 @@ def test_rate_cells_and_their_hits_are_made_in_bounded_tasks(spark, setting, dat
     assert_matches_definition(plans.rate_report(spark, data), "rate_report", data)
     [[shuffle]] = [shuffles(plan) for plan in written if "hit_days" in plan]
     assert int(re.search(r"\(hall_id#\w+, (\d+)\)", shuffle)[1]) >= 32
+
+
+def test_the_audit_after_a_restart_counts_distinct_keys_without_shuffling_them(spark, tmp_path):
+    data = write_tables(tmp_path / "data", results=numbered(RESULTS[:10] + RESULTS[:2]))
+    audit = plans.load_resume(spark, data)
+    assert not any("play_date" in shuffle for shuffle in shuffles(plan_of(audit)))
+    assert tuples(audit, "month", "n_rows", "n_keys") == [("2026-01", 6, 4), ("2026-02", 4, 4), ("2026-03", 2, 2)]
