@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hallscope import Tables, plans
+from hallscope import Store, Tables, plans
 from hallscope.operators.grids import grid
 from hallscope.operators.skew import gather_halls
 from hallscope.session import MAX_GROUP_ROWS
@@ -87,3 +87,13 @@ def test_the_audit_after_a_restart_counts_distinct_keys_without_shuffling_them(s
     audit = plans.load_resume(spark, data)
     assert not any("play_date" in shuffle for shuffle in shuffles(plan_of(audit)))
     assert tuples(audit, "month", "n_rows", "n_keys") == [("2026-01", 6, 4), ("2026-02", 4, 4), ("2026-03", 2, 2)]
+
+
+def test_results_enter_an_empty_store_after_one_shuffle_and_later_ones_only_if_new(spark, data, tmp_path, written):
+    given, store = Tables(spark, data)["results"], Store(spark, tmp_path / "store")
+    store.create("results")
+    store.insert("results", given.union(given).where("unit_no = 1"))
+    assert len(shuffles(written[-1])) == 1
+    for _ in range(2):
+        store.insert("results", given)
+        assert tuples(store["results"]) == tuples(given)
