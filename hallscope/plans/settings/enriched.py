@@ -1,12 +1,14 @@
 """The preprocessed machine-days that analysts take away as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hallscope.functions.dates import calendar_parts
 from hallscope.functions.seats import unit_last_digit
 from hallscope.operators.areas import place_seats
 from hallscope.operators.enrichment import FIGURES, with_daily_figures
 from hallscope.operators.posterior import five_more, rescore
+from hallscope.operators.skew import join_in_ranges
 from hallscope.schemas import COUNTERS, SEAT, UNIT_DAY
 from hallscope.sinks.exports import current_export, publish_csv_per_hall, read_csv
 from hallscope.sources.tables import Data, Tables
@@ -20,23 +22,35 @@ ENRICHED_SCHEMA = (
 )
 
 
+def _enriched(days: DataFrame, tables: Tables, cherry_aimed: bool) -> DataFrame:
+    """Complete results that have their hall's name and area. Models are few, so no result has to move."""
+    tables = tables.replace(models=F.broadcast(tables["models"]), model_specs=F.broadcast(tables["model_specs"]))
+    scored = with_daily_figures(tables.with_model(days), tables["model_specs"], cherry_aimed)
+    scored = scored.select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area")
+    return scored.withColumns({**calendar_parts(), "unit_last": unit_last_digit().cast("string")})
+
+
 def enrich_unit_days(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, cherry_aimed: bool = False
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    cherry_aimed: bool = False,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Every machine-day with names, odds, area, calendar parts and its chance of a high setting.
 
-    No column is null: what is missing or undefined reads 0. The rows are written as CSV, hall by hall,
-    and take the place of the whole earlier export ``enriched``.
+    No column is null: what is missing or undefined reads 0. The rows are written as gzipped CSV, hall by
+    hall, and take the place of the whole earlier export ``enriched``. ``compression`` 'none' gives plain files.
     """
     tables = Tables(spark, data)
-    seats = place_seats(tables["results"].select(*SEAT).distinct(), tables["halls"], tables["area_maps"], "hall_name")
+    results = tables["results"]
+    seats = place_seats(results.select(*SEAT).distinct(), tables["halls"], tables["area_maps"], "hall_name")
     named_seats = materialize(seats.select(*SEAT, "hall_name", "area"))
-    days = tables.with_model(tables["results"].join(named_seats, list(SEAT)))
-    scored = with_daily_figures(days, tables["model_specs"], cherry_aimed)
-    scored = materialize(scored.select(*UNIT_DAY, "hall_name", "model_name", *COUNTERS, *FIGURES, "area"))
-    rows = scored.withColumns({**calendar_parts(), "unit_last": unit_last_digit().cast("string")})
-    publish_csv_per_hall(rows, f"{workspace(spark, out_dir)}/enriched")
-    return rows
+    # Only the export needs a hall's rows together. They are gathered bare, as figures cost less to redo than to move.
+    by_hall = join_in_ranges(results, results.count(), named_seats, SEAT)
+    publish_csv_per_hall(_enriched(by_hall, tables, cherry_aimed), f"{workspace(spark, out_dir)}/enriched", compression)
+    return _enriched(results.join(named_seats, list(SEAT)), tables, cherry_aimed)
 
 
 def rescore_saved_csv(
