@@ -54,15 +54,21 @@ def enrich_unit_days(
 
 
 def rescore_saved_csv(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, saved_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    saved_dir: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Estimate the settings again from saved CSV alone, say after published odds were corrected.
 
-    ``saved_dir`` is an earlier export of the enriched rows; without one they are saved first.
+    ``saved_dir`` is an earlier export of the enriched rows, gzipped or plain; without one they are saved
+    first, with this ``compression``. Rows are scored where they are read.
     """
     if saved_dir is None:
         out_dir = workspace(spark, out_dir)
-        enrich_unit_days(spark, data, out_dir=out_dir)
+        enrich_unit_days(spark, data, out_dir=out_dir, compression=compression)
         saved_dir = f"{out_dir}/enriched"
     saved = (
         read_csv(spark, current_export(spark, str(saved_dir)), ENRICHED_SCHEMA)
@@ -70,5 +76,5 @@ def rescore_saved_csv(
         .withColumnRenamed("five_more", "five_more_saved")
         .select(*UNIT_DAY, "hall_name", "model_name", "area", *COUNTERS, "grape_odds", "five_more_saved")
     )
-    rescored = rescore(saved, Tables(spark, data)["model_specs"])
+    rescored = rescore(saved, F.broadcast(Tables(spark, data)["model_specs"]))
     return rescored.select(*saved.columns, five_more().alias("five_more_new"))

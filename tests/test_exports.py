@@ -57,3 +57,12 @@ def test_a_join_in_ranges_treats_missing_repeated_and_null_keys_as_any_join(spar
     known = [(1, 1, "x"), (1, 1, "y"), (1, 2, None), (3, 1, "z"), (4, 1, "z"), (None, 1, "z"), (1, None, "z")]
     lookup = spark.createDataFrame(known, "a INT, b INT, name STRING")
     assert tuples(join_in_ranges(rows, len(keys), lookup, ("a", "b"))) == tuples(rows.join(lookup, ["a", "b"]))
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"compression": "none"}, ".csv")])
+def test_saved_rows_are_scored_again_where_they_are_read(spark, setting, data, tmp_path, options, suffix):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rescored = plans.rescore_saved_csv(spark, data, out_dir=tmp_path, **options)
+    assert {path.suffix for path in exported(tmp_path)} == {suffix}
+    assert not shuffles(plan_of(rescored))
+    assert_matches_definition(rescored, "rescore_saved_csv", data)
