@@ -9,13 +9,13 @@ from hallscope.functions.text import strip
 
 def _up_to(tag: str) -> str:
     """A pattern for all text before the next "<" that ``tag`` follows. It looks ahead only at a "<"."""
-    return rf"[^<]*+(?:<(?!{tag})[^<]*+)*+"
+    return rf"[^<]*(?:<(?!{tag})[^<]*)*+"
 
 
 _NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b" + _up_to(r"/\1\s*>") + "(?:<[^>]*+>)?)"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
-_ROW = r"(?i)<tr\b[^>]*+>(" + _up_to(r"/?tr\b") + ")"
-_CELL = r"(?i)<t[dh]\b[^>]*+>(" + _up_to(r"/?t[dh]\b") + ")"
+_ROW = r"(?i)<tr\b[^>]*>(" + _up_to(r"/?tr\b") + ")"
+_CELL = r"(?i)<t[dh]\b[^>]*>(" + _up_to(r"/?t[dh]\b") + ")"
 _TAG = r"</?[A-Za-z][^>]*>"
 
 
@@ -41,31 +41,33 @@ def decode_entities(text: Column) -> Column:
 
 def visible_text(fragment: Column) -> Column:
     """What a reader sees: no tags, entities decoded, outer white space trimmed."""
-    cleaned = strip(decode_entities(F.regexp_replace(fragment, _TAG, "")))
+    untagged = F.regexp_replace(fragment, _TAG, "")
+    text = F.when(fragment.contains("&"), decode_entities(untagged)).when(fragment.contains("<"), untagged)
+    cleaned = strip(text.otherwise(fragment))
     return F.when(fragment.rlike(r"\A[0-9,./+-]*+\z"), fragment).otherwise(cleaned)
 
 
 def element_content(html: Column, element_id: str) -> Column:
     """The markup inside the first element with this id; empty without one.
 
-    The text after the opening tag is cut before every further tag of the same name, and pieces
+    The text after the opening tag is cut at the "<" of every further tag of the same name, and pieces
     are taken until the nesting depth is back to zero.
     """
-    opening = rf"""(?s)<(\w++)[^<>]*?\s(?i:id)\s*=\s*(["']?){element_id}\2(?=[\s/>])[^>]*>(.*)"""
+    opening = rf"""(?s)<(\w++)[^<>]*?\s(?i:id)\s*=\s*(["']?){element_id}\2(?=[\s/>])[^>]*>"""
     tag = F.regexp_extract(html, opening, 1)
-    before_tag = F.concat(F.lit("(?i)(?=</?"), tag, F.lit(r"[\s>])"))
-    pieces = F.split(F.concat(F.lit(" "), F.regexp_extract(html, opening, 3)), before_tag)
+    tag_start = F.concat(F.lit("<(?i)(?=/?"), tag, F.lit(r"[\s>])"))
+    pieces = F.split(F.concat(F.lit(" "), F.regexp_extract(html, f"{opening}(.*)", 3)), tag_start)
 
     def state(depth: Column, taken: Column) -> Column:
         return F.struct(depth.alias("depth"), taken.alias("taken"))
 
     def step(seen: Column, piece: Column) -> Column:
-        depth = seen["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        depth = seen["depth"] + F.when(piece.startswith("/"), -1).otherwise(1)
         closed = (seen["depth"] == 0) & (seen["taken"] > 0)
         return F.when(closed, seen).otherwise(state(depth, seen["taken"] + F.least(depth, F.lit(1))))
 
     taken = F.aggregate(pieces, state(F.lit(0), F.lit(0)), step)["taken"]
-    return F.array_join(F.slice(pieces, 1, taken), "")
+    return F.array_join(F.slice(pieces, 1, taken), "<")
 
 
 def table_rows(html: Column) -> Column:
